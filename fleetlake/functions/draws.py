@@ -20,7 +20,9 @@ def ticket(seed: int, purpose: str, identity: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(f"{seed}/{purpose}"), *identity)
 
 
-def integer_between(seed: int, purpose: str, identity: Sequence[str], low: int, high: int) -> Column:
+def integer_between(
+    seed: int, purpose: str, identity: Sequence[str], low: int, high: int
+) -> Column:
     """A uniform integer from ``low`` through ``high``."""
     return (F.pmod(ticket(seed, purpose, identity), high - low + 1) + low).cast("int")
 

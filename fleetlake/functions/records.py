@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import date
 from functools import reduce
 from operator import and_
 from typing import Any
@@ -10,6 +11,18 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A bare dollar sign could start a variable, which Spark substitutes even inside quotes.
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+
+
+def sql_literal(value: str | int | date) -> str:
+    """A text, boolean, integer or date as SQL."""
+    if isinstance(value, str):
+        return f"'{value.translate(_SQL_ESCAPES)}'"
+    if isinstance(value, date):
+        return f"DATE'{value}'"
+    return str(value) if isinstance(value, bool) else f"{value:d}L"
+
 
 def one_row_each(records: Iterable[Mapping[str, Any]]) -> Column:
     """Generator: turn each input row into one row per record of columns or constants."""

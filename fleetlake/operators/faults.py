@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.draws import integer_between, normal
 from fleetlake.functions.numbers import quotient, share_of
 from fleetlake.functions.times import utc_hour
-from fleetlake.operators.frames import stack
+from fleetlake.operators.frames import splittable_join, stack
 from fleetlake.operators.metrics import READINGS_PER_DAY
 from fleetlake.operators.readings import KEY
 from fleetlake.operators.running import shuffle_within
@@ -72,13 +72,13 @@ def assign_faults(shuffled: DataFrame, rate: float) -> DataFrame:
 
 
 def _unknown_device_id(devices: DataFrame) -> Column:
-    """An id of its own per row and day. It sorts after every registered id, so it is none of them."""
+    """A different id per row of a day. It sorts after all registered ids, so is none of them."""
     greatest_id = devices.agg(F.max("device_id")).scalar()
     return F.concat_ws("-", greatest_id, F.lit("unknown"), "draw")
 
 
 def spoil_readings(assigned: DataFrame, devices: DataFrame, seed: int) -> DataFrame:
-    """Apply each row's assigned fault. The clean key stays as ``source_device_id``, ``source_ts``."""
+    """Apply each row's fault. The clean key stays as ``source_device_id`` and ``source_ts``."""
 
     def has(fault: str, variant: int) -> Column:
         return (F.col("fault") == fault) & (F.col("variant") == variant)
@@ -139,7 +139,7 @@ def delay_rows(readings: DataFrame, rate: float, seed: int, days: int = LATE_DAY
     )
     late = F.col("device_drawn") & (utc_hour("ts") >= LATE_FROM_HOUR)
     return (
-        readings.join(drawn, _DEVICE_DAY, "left")
+        splittable_join(readings, drawn, _DEVICE_DAY, "left")
         .fillna({"device_drawn": False})
         .withColumn("delivery_date", F.date_add("event_date", F.when(late, days).otherwise(0)))
     )
@@ -158,7 +158,7 @@ def without_outages(rows: DataFrame, outages: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``dt`` no outage of their device covers."""
     covered = F.sequence("dt", F.date_add("dt", F.col("outage_days") - 1))
     silent = outages.select("device_id", F.explode(covered).alias("dt"))
-    return rows.join(silent, _DEVICE_DELIVERY, "left_anti").select(*rows.columns)
+    return splittable_join(rows, silent, _DEVICE_DELIVERY, "left_anti").select(*rows.columns)
 
 
 def outage_effects(

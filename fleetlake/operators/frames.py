@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from fleetlake.functions.records import one_row_each
+from fleetlake.functions.records import sql_literal
 
 
 def stack(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
@@ -33,6 +33,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column])
     return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
+def splittable_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which adaptive execution can always split the hot keys of ``rows``.
+
+    Spark only splits a skewed partition if both sides come straight from a shuffle and no later
+    step relies on the join's partitioning. Adding a hash of the keys to the condition guarantees
+    both, as nothing else is partitioned by it. A small ``lookup`` is still broadcast. The keys
+    must have the same types on both sides.
+    """
+    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
+    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
 def missing_fields(fields: Iterable[StructField], known: Iterable[str]) -> list[StructField]:
     """Those of ``fields`` whose name is not among ``known``, ignoring case."""
     names = {name.lower() for name in known}
@@ -55,9 +67,12 @@ def no_rows(spark: SparkSession, ddl: str) -> DataFrame:
     return align_schema(spark.range(0).select().limit(0), StructType.fromDDL(ddl))
 
 
-def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, Any]]) -> DataFrame:
+def constant_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]]) -> DataFrame:
     """A frame of a few records, such as log entries, that needs no Python worker to be read."""
-    return spark.range(1, numPartitions=1).select(one_row_each(records))
+    names = list(records[0])
+    rows = (", ".join(sql_literal(record[name]) for name in names) for record in records)
+    array = ", ".join(f"struct({row})" for row in rows)
+    return spark.range(1, numPartitions=1).selectExpr(f"inline(array({array}))").toDF(*names)
 
 
 def stamp(rows: DataFrame, column: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import total
 from fleetlake.functions.times import utc_day
-from fleetlake.operators.frames import stack
+from fleetlake.operators.frames import splittable_join, stack
 from fleetlake.sources.scratch import materialize
 
 # Each pass rewrites everything reached so far, so it pays to advance several edges in one.
@@ -30,7 +30,8 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     pass is written to shared storage, which keeps the plan short and survives lost executors.
     """
     edges = materialize(edges.selectExpr("source AS node", "target"))
-    reached = materialize(starts.distinct().selectExpr("search", "node", "0 AS hops", "node AS origin"))
+    starts = starts.selectExpr("search", "node", "0 AS hops", "node AS origin")
+    reached = materialize(starts.distinct())
     frontier, depth = reached, 0
     while not frontier.isEmpty():
         found = [reached]
@@ -38,9 +39,8 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
             frontier = _advance(frontier, edges)
             found.append(frontier)
         nearest = F.min(F.struct("hops", "origin")).alias("nearest")
-        reached = materialize(
-            stack(found).groupBy("search", "node").agg(nearest).select("search", "node", "nearest.*")
-        )
+        best = stack(found).groupBy("search", "node").agg(nearest)
+        reached = materialize(best.select("search", "node", "nearest.*"))
         depth += _HOPS_PER_PASS
         frontier = reached.where(F.col("hops") == depth)
     return reached
@@ -48,7 +48,7 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
     return (
-        frontier.join(edges, "node")
+        splittable_join(frontier, edges, ["node"], "inner")
         .groupBy("search", F.col("target").alias("node"))
         .agg((F.min("hops") + 1).alias("hops"), F.min("origin").alias("origin"))
     )
@@ -72,7 +72,7 @@ def upstream_build_cost(jobs: DataFrame) -> DataFrame:
     upward = table_dependencies(jobs).selectExpr("target AS source", "source AS target")
     ancestry = shortest_hops(built.selectExpr("node AS search", "node"), upward)
     return (
-        ancestry.join(materialize(costs), "node", "left")
+        splittable_join(ancestry, costs, ["node"], "left")
         .groupBy(F.col("search").alias("table_name"))
         .agg(
             total("bytes", F.col("hops") == 0).alias("own_bytes"),

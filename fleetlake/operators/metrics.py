@@ -50,9 +50,9 @@ def user_day_activity(readings: DataFrame, sessions: DataFrame, devices: DataFra
     Two devices on one person see the same walk and the same night, so steps and sleep are the
     greatest per-device sums rather than their total. Heart rate is pooled over all readings.
     """
-    device_days = device_day_activity(readings).join(device_day_sleep(sessions), _DEVICE_DAY, "left")
+    activity, sleep = device_day_activity(readings), device_day_sleep(sessions)
     return (
-        attach_owner(device_days, devices)
+        attach_owner(activity.join(sleep, _DEVICE_DAY, "left"), devices)
         .groupBy(*USER_KEY)
         .agg(
             F.max("steps").alias("steps"),
@@ -95,7 +95,7 @@ def device_day_stats(readings: DataFrame) -> DataFrame:
 
 
 def _watched_devices(devices: DataFrame, reported: DataFrame) -> DataFrame:
-    """Activated devices with ``watched_from``: activation, or the first day that anyone reported."""
+    """Activated devices with ``watched_from``: their activation, or the first day with data."""
     first_day = reported.agg(F.min("event_date")).scalar()
     known = devices.withColumn("first_day", first_day).dropna(subset=["activated_on", "first_day"])
     return known.withColumn("watched_from", F.greatest("activated_on", "first_day"))
@@ -116,7 +116,7 @@ def device_day_spine(devices: DataFrame, reported: DataFrame, last_day: date) ->
 def device_health(stats: DataFrame, devices: DataFrame, last_day: date) -> DataFrame:
     """The :func:`device_day_stats` of every expected day, so that silent days appear as rows."""
     count = or_zero("readings_count")
-    spine = device_day_spine(devices, stats.withColumnRenamed("metric_date", "event_date"), last_day)
+    spine = device_day_spine(devices, stats.selectExpr("metric_date AS event_date"), last_day)
     return spine.join(stats, _DEVICE_DAY, "left").select(
         *spine.columns,
         count.alias("readings_count"),

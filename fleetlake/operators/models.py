@@ -8,11 +8,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import quotient
-from fleetlake.functions.times import utc_hour
+from fleetlake.functions.times import elapsed_micros, utc_hour
 from fleetlake.functions.tracks import SLOT_MICROS
 from fleetlake.operators.readings import VITAL_RANGES
 
@@ -26,18 +26,19 @@ def battery_drain_model(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device model, the least-squares line of battery drain in five minutes on steps.
 
     An example is a reading with the one exactly five minutes before it, unless the battery was
-    charged in between. That is a join on the readings' own key, which no device can skew.
+    charged in between. The two share their offset from the five-minute grid, and a device has at
+    most 288 readings a day at one offset, so even a flooding device makes no large window.
     """
-    timed = readings.select("device_id", "ts", "battery", F.col("steps").cast("double"))
-    before = timed.select(
+    offset = F.pmod(F.unix_micros("ts"), SLOT_MICROS)
+    series = Window.partitionBy("device_id", offset).orderBy("ts")
+    changes = readings.select(
         "device_id",
-        F.timestamp_micros(F.unix_micros("ts") + SLOT_MICROS).alias("ts"),
-        F.col("battery").alias("battery_before"),
+        F.col("steps").cast("double"),
+        (F.lag("battery").over(series) - F.col("battery")).alias("drain"),
+        elapsed_micros(F.lag("ts").over(series), "ts").alias("elapsed"),
     )
-    examples = timed.join(before, ["device_id", "ts"]).where(
-        "steps IS NOT NULL AND battery <= battery_before"
-    )
-    steps, drain = F.col("steps"), F.col("battery_before") - F.col("battery")
+    steps, drain = F.col("steps"), F.col("drain")
+    examples = changes.where((F.col("elapsed") == SLOT_MICROS) & steps.isNotNull() & (drain >= 0))
     terms = {"n": F.lit(1), "x": steps, "y": drain, "xx": steps * steps, "xy": steps * drain}
     per_device = examples.groupBy("device_id").agg(
         *(F.sum(term).alias(name) for name, term in terms.items()),
@@ -126,7 +127,6 @@ def classification_scores(predictions: DataFrame) -> DataFrame:
     return (
         outcomes.rollup("label")
         .agg(F.count("*").alias("examples"), F.count_if("hit").alias("correct"))
-        .selectExpr(
-            "coalesce(label, 'all') AS kind", "examples", "correct", "correct / examples AS hit_rate"
-        )
+        .selectExpr("coalesce(label, 'all') AS kind", "examples", "correct")
+        .withColumn("hit_rate", F.try_divide("correct", "examples"))
     )

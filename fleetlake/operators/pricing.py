@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.numbers import or_zero, quotient, total
 from fleetlake.functions.records import one_row_each
 from fleetlake.functions.times import elapsed_micros, partition_day
+from fleetlake.operators.frames import splittable_join
 from fleetlake.operators.running import exact_medians, range_totals
 from fleetlake.operators.spend import finished_queries
 from fleetlake.settings import GIB, LIST_PRICES, MIB, STORAGE_CLASSES, Prices, StorageClass
@@ -69,15 +70,12 @@ def scan_estimate(
         F.coalesce(F.unix_date("first_day"), F.lit(-_ENDLESS)).alias("start"),
         (F.coalesce(F.unix_date("last_day"), F.lit(_ENDLESS)) + 1).alias("stop"),
     )
-    day_partitions = sized.where("at IS NOT NULL")
-    in_range = range_totals(spans, day_partitions, _TABLE, ["days_scanned", "bytes"], _DAYS_PER_BLOCK)
+    dated = sized.where("at IS NOT NULL")
+    in_range = range_totals(spans, dated, _TABLE, ["days_scanned", "bytes"], _DAYS_PER_BLOCK)
     whole_tables = sized.groupBy(*_TABLE).agg(
         total("bytes").alias("full_bytes"), total("bytes", F.isnull("at")).alias("always_read")
     )
-    # Joining on a key of its own shuffles the totals afresh, without which adaptive execution
-    # could not split the requests for one table.
-    table = F.struct(*_TABLE).alias("table")
-    priced = in_range.select("*", table).join(whole_tables.select("*", table), "table", "left")
+    priced = splittable_join(in_range, whole_tables, _TABLE, "left")
     scanned, full = F.col("bytes") + or_zero("always_read"), or_zero("full_bytes")
     return priced.select(
         "request_id",
@@ -125,7 +123,7 @@ def storage_class_cost(
     """
     per_gib = {kind.name: kind.store + kind.read * read_share for kind in classes}
     cheapest = F.when(F.col("live_bytes") * scale > 0, min(per_gib, key=per_gib.get))
-    offers = one_row_each({"storage_class": name, "price": price} for name, price in per_gib.items())
+    offers = one_row_each({"storage_class": name, "price": usd} for name, usd in per_gib.items())
     return table_sizes.select("*", offers).select(
         "table_name",
         "storage_class",
@@ -169,7 +167,7 @@ def workload_run_medians(jobs: DataFrame) -> DataFrame:
         .dropna(subset=[*keys, "start_time", "end_time"])
         .select(*keys, one_row_each({"measure": name, "ms": ms} for name, ms in measures.items()))
     )
-    medians = (F.max(F.when(F.col("measure") == name, F.col("median"))).alias(name) for name in measures)
+    medians = (total("median", F.col("measure") == name).alias(name) for name in measures)
     return (
         exact_medians(timings, [*keys, "measure"], "ms")
         .groupBy(*keys)

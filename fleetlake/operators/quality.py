@@ -215,12 +215,12 @@ def reconcile(tallies: DataFrame, silver: DataFrame, quarantine: DataFrame) -> D
     )
     loaded = silver.selectExpr("batch_date", "row_count AS silver_rows")
     held = quarantine.selectExpr("batch_date", "row_count AS quarantined_rows")
-    counts = ("total_rows", "silver_rows", "quarantined_rows", "duplicates_removed", "raw_duplicates")
+    parts = ("silver_rows", "quarantined_rows", "duplicates_removed", "raw_duplicates")
     unstored = F.expr("total_rows - silver_rows - quarantined_rows")
     return (
         stack([delivered, loaded, held], fill_missing=True)
         .groupBy("batch_date")
-        .agg(*_sums(*counts))
+        .agg(*_sums("total_rows", *parts))
         .withColumn("balanced", unstored == F.col("duplicates_removed"))
         .withColumn("raw_balanced", unstored == F.col("raw_duplicates"))
     )
@@ -233,14 +233,13 @@ def silent_devices(
 
     ``filled_later`` tells a device that was only late from one that never reported that day.
     """
-    reported = reporting_days(readings, devices, lookback_days).withColumnRenamed("event_date", "dt")
+    reported = reporting_days(readings, devices, lookback_days)
     return (
         active_devices(devices)
-        .join(reported, ["device_id", "dt"], "left")
+        .join(reported.withColumnRenamed("event_date", "dt"), ["device_id", "dt"], "left")
         .where("first_delivered IS NULL OR first_delivered > dt")
-        .selectExpr(
-            "dt AS batch_date", "device_id", "user_id", "first_delivered IS NOT NULL AS filled_later"
-        )
+        .withColumn("filled_later", F.col("first_delivered").isNotNull())
+        .selectExpr("dt AS batch_date", "device_id", "user_id", "filled_later")
     )
 
 

@@ -2,7 +2,8 @@
 
 Raw readings and the device registry both carry their delivery day ``dt``. A reading is judged by
 the window and the registry of its own delivery, so the same plan serves one day or a whole history.
-The registry holds one row per device and day.
+The registry holds one row per device and day. It grows with the fleet, so no join forces it into a
+broadcast.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.records import all_of
 from fleetlake.functions.times import in_lookback, utc_day
-from fleetlake.operators.frames import first_per_key
+from fleetlake.operators.frames import first_per_key, splittable_join
 from fleetlake.settings import LOOKBACK_DAYS
 
 KEY = ("device_id", "ts")
@@ -61,17 +62,13 @@ def sound_readings(readings: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
 
 def of_registered_devices(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Rows, raw or already aggregated, whose device is in the registry of their delivery."""
-    return rows.join(devices, ["device_id", "dt"], "left_semi")
+    return splittable_join(rows, devices, ["device_id", "dt"], "left_semi")
 
 
 def flag_registered(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add ``registered``: whether the row's device is in the registry of its delivery.
-
-    The registry grows with the fleet, so it is not forced into a broadcast. Both sides enter the
-    join as plain shuffles, which lets adaptive execution split the rows of a hot device.
-    """
+    """Add ``registered``: whether the row's device is in the registry of its delivery."""
     listed = devices.select("device_id", "dt", F.lit(True).alias("registered"))
-    return rows.join(listed, ["device_id", "dt"], "left").fillna({"registered": False})
+    return splittable_join(rows, listed, ["device_id", "dt"], "left").fillna({"registered": False})
 
 
 def _settle_reason(faulted: DataFrame, devices: DataFrame) -> DataFrame:
@@ -164,7 +161,7 @@ def rejections_by_reason(
 def releasable_readings(quarantine: DataFrame, devices: DataFrame) -> DataFrame:
     """Quarantined readings, one per key, whose only fault was a device now in ``devices``."""
     orphans = quarantine.where((F.col("quarantine_reason") == "orphan_device") & is_plausible())
-    return dedup_readings(orphans.join(devices, "device_id", "left_semi"))
+    return dedup_readings(splittable_join(orphans, devices, ["device_id"], "left_semi"))
 
 
 def compare_readings(old: DataFrame, new: DataFrame) -> DataFrame:

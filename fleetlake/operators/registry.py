@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.records import one_row_each
+from fleetlake.operators.frames import splittable_join
 
 AGE_BANDS = ("18-24", "25-34", "35-44", "45-54", "55-64", "65+")
 
@@ -25,7 +26,7 @@ def attach_owner(facts: DataFrame, devices: DataFrame) -> DataFrame:
 
 def attach_profile(facts: DataFrame, users: DataFrame) -> DataFrame:
     """Add the user's attributes from one day's registry; rows of unlisted users drop out."""
-    return facts.join(users.select("user_id", *USER_ATTRIBUTES), "user_id")
+    return splittable_join(facts, users.select("user_id", *USER_ATTRIBUTES), ["user_id"], "inner")
 
 
 def ownership(devices: DataFrame, users: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def ownership(devices: DataFrame, users: DataFrame) -> DataFrame:
     This is a full outer join in two halves, because Spark can split a user with very many devices
     in a left join but not in a full one.
     """
-    owned = devices.join(users, "user_id", "left")
+    owned = splittable_join(devices, users, ["user_id"], "left")
     idle = users.join(devices.select("user_id").distinct(), "user_id", "left_anti")
     return owned.unionByName(idle, allowMissingColumns=True).select(
         "device_id", *DEVICE_ATTRIBUTES, *USER_ATTRIBUTES
@@ -43,7 +44,8 @@ def ownership(devices: DataFrame, users: DataFrame) -> DataFrame:
 
 def registry_changes(devices: DataFrame) -> DataFrame:
     """Devices that were added, removed or changed from each registry delivery to the next."""
-    delivery_days = devices.select("dt").distinct().agg(F.array_sort(F.collect_list("dt")).alias("days"))
+    in_order = F.array_sort(F.collect_list("dt"))
+    delivery_days = devices.select("dt").distinct().agg(in_order.alias("days"))
     calendar = delivery_days.select("days", F.posexplode("days").alias("place", "dt")).select(
         "dt",
         F.get("days", F.col("place") - 1).alias("previous_dt"),
@@ -65,7 +67,11 @@ def registry_changes(devices: DataFrame) -> DataFrame:
         "old": F.col("previous_entry"),
         "new": F.col("entry"),
     }
-    departure = {"dt": F.when(F.col("leaves"), F.col("next_dt")), "old": F.col("entry"), "new": None}
+    departure = {
+        "dt": F.when(F.col("leaves"), F.col("next_dt")),
+        "old": F.col("entry"),
+        "new": None,
+    }
     steps = entries.select("device_id", one_row_each([arrival, departure]))
     change = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed").otherwise("changed")
     return steps.where("dt IS NOT NULL AND NOT (old <=> new)").select(

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import or_zero, quotient, total
 from fleetlake.functions.times import partition_day
-from fleetlake.operators.frames import first_per_key, stack
+from fleetlake.operators.frames import first_per_key, splittable_join, stack
 from fleetlake.settings import HOT_DAYS, LAYERS
 
 SNAPSHOT_LIFE = timedelta(days=7)
@@ -57,7 +57,8 @@ def expired_partitions(partitions: DataFrame, retention_days: int = 400) -> Data
 def current_snapshots(snapshots: DataFrame) -> DataFrame:
     """The latest commit of each cold table."""
     newest_first = [F.desc("committed_at"), F.desc("snapshot_id")]
-    return first_per_key(snapshots, ["table_name"], newest_first).select("table_name", "snapshot_id")
+    newest = first_per_key(snapshots, ["table_name"], newest_first)
+    return newest.select("table_name", "snapshot_id")
 
 
 def snapshot_retention(
@@ -117,7 +118,7 @@ def kept_manifests(
     """The manifest rows of snapshots that have not expired."""
     recent = snapshots.where(F.col("committed_at") >= now - keep)
     kept = stack(rows.select("snapshot_id") for rows in (recent, current_snapshots(snapshots)))
-    return manifests.join(kept, "snapshot_id", "left_semi")
+    return splittable_join(manifests, kept, ["snapshot_id"], "left_semi")
 
 
 def orphan_files(
@@ -153,16 +154,22 @@ def orphan_files(
 def missing_files(snapshots: DataFrame, manifests: DataFrame, objects: DataFrame) -> DataFrame:
     """Files that a table's current snapshot needs but the store's listing lacks: lost data."""
     listed = objects.where("is_file").select(without_scheme("object_path").alias("path"))
-    absent = manifests.withColumn("path", without_scheme("file_path")).join(listed, "path", "left_anti")
+    named = manifests.withColumn("path", without_scheme("file_path"))
+    absent = named.join(listed, "path", "left_anti")
     return absent.join(current_snapshots(snapshots), "snapshot_id").select(
         "table_name", "file_path", "data_day", "record_count", "file_size_bytes"
     )
 
 
-def cleanup_summary(retention: DataFrame, orphans: DataFrame) -> DataFrame:
-    """Per cold table, the snapshots before and after expiry and the files and bytes to free."""
-    entries = retention.select("table_name", "expired").unionByName(
-        orphans.select("table_name", "size_bytes"), allowMissingColumns=True
+def cleanup_summary(retention: DataFrame, objects: DataFrame, orphans: DataFrame) -> DataFrame:
+    """Per logged or listed table: snapshots before and after expiry, and what there is to free."""
+    entries = stack(
+        [
+            retention.select("table_name", "expired"),
+            objects.select("table_name"),
+            orphans.select("table_name", "size_bytes"),
+        ],
+        fill_missing=True,
     )
     return entries.groupBy("table_name").agg(
         F.count("expired").alias("snapshots_before"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.draws import ticket
 from fleetlake.functions.numbers import or_zero, quotient
+from fleetlake.operators.frames import splittable_join
 
 _DRAW_BLOCKS_PER_TASK = 4
 
@@ -37,7 +38,9 @@ def running_totals(
         order: The order in which amounts accumulate.
         amounts: The integer columns to accumulate; null counts as 0.
     """
-    blocked = rows.withColumn("_block", block)
+    # A block that could be null would push a filter into one of the two passes over the rows, and
+    # they would stop sharing the shuffles that produce them.
+    blocked = rows.withColumn("_block", or_zero(block))
     piece = [*keys, "_block"]
     group = Window.partitionBy(*keys)
     earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -115,18 +118,20 @@ def range_totals(
 ) -> DataFrame:
     """Give each span the sums of ``amounts`` over its key's points with ``start <= at < stop``.
 
-    ``spans`` has the integer columns ``start`` and ``stop``, and ``points`` has ``at``. A sum is
+    ``spans`` has the bigint columns ``start`` and ``stop``, and ``points`` has ``at``. A sum is
     the running total at the span's end minus that at its start. Spans are never paired with their
     points, so the work is linear however long they are and however many overlap. Spans that are
     empty, reversed or have a null key or bound get zeros.
     """
-    bounds = spans.select(*keys, F.explode(F.array("start", "stop")).alias("at")).dropna().distinct()
-    timeline = bounds.withColumn("_is_point", F.lit(False)).unionByName(
+    bounds = spans.select(*keys, F.explode(F.array("start", "stop")).alias("at")).dropna()
+    probes = bounds.distinct().withColumn("_is_point", F.lit(False))
+    timeline = probes.unionByName(
         points.select(*keys, "at", *amounts, F.lit(True).alias("_is_point")),
         allowMissingColumns=True,
     )
     block = quotient(F.col("at"), block_width)
-    below = running_totals(timeline, keys, block, ["at", "_is_point"], amounts).where("NOT _is_point")
+    swept = running_totals(timeline, keys, block, ["at", "_is_point"], amounts)
+    below = swept.where("NOT _is_point")
 
     def below_bound(bound: str) -> DataFrame:
         sums = F.struct(*(F.col(f"{name}_so_far").alias(name) for name in amounts))
@@ -136,8 +141,7 @@ def range_totals(
         difference = F.col(f"_below_stop.{name}") - F.col(f"_below_start.{name}")
         return or_zero(F.when(F.col("start") < F.col("stop"), difference)).alias(name)
 
-    return (
-        spans.join(below_bound("start"), [*keys, "start"], "left")
-        .join(below_bound("stop"), [*keys, "stop"], "left")
-        .select(*spans.columns, *map(between_bounds, amounts))
-    )
+    measured = spans
+    for bound in ("start", "stop"):
+        measured = splittable_join(measured, below_bound(bound), [*keys, bound], "left")
+    return measured.select(*spans.columns, *map(between_bounds, amounts))

@@ -61,7 +61,7 @@ def flooding_devices(readings: DataFrame, share: float = 0.05, slack: float = 0.
         raise ValueError("the slack must lie between 0 and the share")
     candidates = math.ceil(1 / (share - slack))
     tracked = max(candidates, math.ceil(_FREQUENT_ITEMS_ERROR / (slack / 4)))
-    heaviest = F.call_function("approx_top_k", F.col("device_id"), F.lit(candidates), F.lit(tracked))
+    heaviest = F.expr(f"approx_top_k(device_id, {candidates}, {tracked})")
     return (
         readings.where("device_id IS NOT NULL")
         .groupBy(F.col("dt").alias("batch_date"))
@@ -81,7 +81,8 @@ def heart_rate_percentiles(
     error. It also bounds what any one device adds to the joins, and each group's window.
     """
     group = Window.partitionBy("age_band", "hour_of_day")
-    per_device = readings.groupBy("device_id", utc_hour("ts").alias("hour_of_day"), "heart_rate").count()
+    hour = utc_hour("ts").alias("hour_of_day")
+    per_device = readings.groupBy("device_id", hour, "heart_rate").count()
     histogram = (
         attach_profile(attach_owner(per_device, devices), users)
         .groupBy("age_band", "hour_of_day", "heart_rate")

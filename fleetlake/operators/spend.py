@@ -96,7 +96,9 @@ def storage_cost_by_layer(
     return sizes.withColumn("estimated_monthly_cost", (active + long_term) / GIB)
 
 
-def _ledger_rows(wide: DataFrame, category: str, component: str, units: dict[str, str]) -> DataFrame:
+def _ledger_rows(
+    wide: DataFrame, category: str, component: str, units: dict[str, str]
+) -> DataFrame:
     entries = one_row_each(
         {
             "category": category,
@@ -185,7 +187,7 @@ def storage_trend(partitions: DataFrame) -> DataFrame:
 
 def _billed_in_month(jobs: DataFrame) -> DataFrame:
     """Per day with queries: the bytes ``billed`` on it, and ``billed_so_far`` in its month."""
-    daily = finished_queries(jobs).groupBy("cost_date").agg(total("total_bytes_billed").alias("billed"))
+    daily = query_usage(jobs).groupBy("cost_date").agg(total("bytes_billed").alias("billed"))
     month = Window.partitionBy("month_start").orderBy("cost_date")
     return daily.withColumn("month_start", F.trunc("cost_date", "month")).withColumn(
         "billed_so_far", F.sum("billed").over(month)

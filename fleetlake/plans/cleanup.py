@@ -56,4 +56,4 @@ def run_cleanup(
         lambda: lake[KEPT_MANIFESTS].overwrite(manifests),
         lambda: lake[FILES_TO_DELETE].overwrite(orphans),
     )
-    return retention.cleanup_summary(marked, lake[FILES_TO_DELETE].read())
+    return retention.cleanup_summary(marked, store.objects, lake[FILES_TO_DELETE].read())

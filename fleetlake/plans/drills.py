@@ -67,12 +67,14 @@ def fault_detection_drill(
     shuffled = materialize(faults.shuffle_readings(clean, seed))
 
     def drill(percent: int) -> DataFrame:
-        injected = faults.spoil_readings(faults.assign_faults(shuffled, percent / 100), devices, seed)
-        planted = faults.count_faults(injected).selectExpr(
+        assigned = faults.assign_faults(shuffled, percent / 100)
+        planted = faults.count_faults(assigned).selectExpr(
             "event_date AS batch_date", "clean_rows", "duplicate AS injected"
         )
-        tracks = quality.track_tallies(faults.as_deliveries(injected), rules.lookback_days)
-        found = quality.gate_verdicts(quality.delivery_tallies(tracks, devices), rules.blocking_rate)
+        spoiled = faults.as_deliveries(faults.spoil_readings(assigned, devices, seed))
+        tracks = quality.track_tallies(spoiled, rules.lookback_days)
+        tallies = quality.delivery_tallies(tracks, devices)
+        found = quality.gate_verdicts(tallies, rules.blocking_rate)
         return planted.join(found, "batch_date").select(
             F.lit(percent).alias("rate_percent"),
             *planted.columns,

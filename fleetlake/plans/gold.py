@@ -62,7 +62,7 @@ def record_quality(
     deliveries: Days,
     rules: LoadRules = DEFAULT_RULES,
 ) -> dict[date, list[str]]:
-    """Replace the quality report of some deliveries; return the failed checks of the blocked ones."""
+    """Replace the quality report of some deliveries; return each blocked one's failed checks."""
     table = lake[QUALITY_REPORT]
     report = quality.quality_report(tallies, schema_events, rules.blocking_rate)
     table.replace(stamp(report, "checked_at"), deliveries)

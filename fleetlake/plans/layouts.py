@@ -53,7 +53,8 @@ def measure_scan(selection: DataFrame) -> dict[str, int]:
     matched = execution.toRdd().count()
     scan = execution.executedPlan().collectLeaves().head().metrics()
     counters = {"files_read": "numFiles", "bytes_read": "filesSize", "rows_read": "numOutputRows"}
-    return {name: scan.apply(key).value() for name, key in counters.items()} | {"rows_matched": matched}
+    counted = {name: scan.apply(key).value() for name, key in counters.items()}
+    return {**counted, "rows_matched": matched}
 
 
 def scan_savings(
@@ -72,12 +73,9 @@ def scan_savings(
         ]
 
     records = [record for found in map_concurrently(spark, measure, tables) for record in found]
-    figures = constant_rows(spark, records)
-    counters = (F.col(name).cast("bigint") for name in figures.columns[2:])
-    return figures.select(
-        "layout",
-        "question",
-        *counters,
-        (1 - F.try_divide("bytes_read", "table_bytes")).alias("bytes_saving"),
-        (1 - F.try_divide("rows_read", "table_rows")).alias("rows_saving"),
+    return constant_rows(spark, records).withColumns(
+        {
+            "bytes_saving": 1 - F.try_divide("bytes_read", "table_bytes"),
+            "rows_saving": 1 - F.try_divide("rows_read", "table_rows"),
+        }
     )

@@ -52,7 +52,7 @@ def log_new_columns(lake: Lake, zone: LandingZone, deliveries: Mapping[str, Days
         events += drift.schema_events(f"silver_{entity}", known, schemas)
     if events:
         log = lake[SCHEMA_EVENTS]
-        found = constant_rows(lake.spark, (event._asdict() for event in events))
+        found = constant_rows(lake.spark, [event._asdict() for event in events])
         log.append(stamp(drift.unlogged_events(found, log.read()), "detected_at"))
 
 

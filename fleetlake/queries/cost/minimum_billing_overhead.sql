@@ -6,7 +6,8 @@ WITH charges AS (
     WHERE total_bytes_processed > 0
 )
 SELECT cost_date, origin, count(*) AS queries, count(*) FILTER (minimum > metered) AS at_minimum,
-       sum(total_bytes_processed)::BIGINT AS processed_bytes, sum(modelled)::BIGINT AS modelled_bytes,
+       sum(total_bytes_processed)::BIGINT AS processed_bytes,
+       sum(modelled)::BIGINT AS modelled_bytes,
        modelled_bytes - processed_bytes AS overhead_bytes,
        count(*) FILTER (total_bytes_billed IS DISTINCT FROM modelled) AS billed_otherwise
 FROM charges

@@ -6,7 +6,8 @@ WITH candidates AS (
 )
 SELECT request_id, count(*) FILTER (in_range) AS days_scanned,
        sum(if(in_range OR partition_date IS NULL, bytes, 0))::BIGINT AS scan_bytes,
-       sum(bytes)::BIGINT AS full_bytes, (full_bytes - scan_bytes) / nullif(full_bytes, 0) AS saving,
+       sum(bytes)::BIGINT AS full_bytes,
+       (full_bytes - scan_bytes) / nullif(full_bytes, 0) AS saving,
        scan_bytes > 1000000000 AS over_cap
 FROM candidates
 GROUP BY request_id

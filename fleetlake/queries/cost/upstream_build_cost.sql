@@ -1,6 +1,7 @@
 WITH own AS (
     SELECT destination_table AS name,
-           coalesce(sum(total_bytes_billed) FILTER (job_type = 'QUERY' AND state = 'DONE'), 0) AS bytes
+           coalesce(sum(total_bytes_billed) FILTER (job_type = 'QUERY' AND state = 'DONE'), 0)
+               AS bytes
     FROM query_jobs
     WHERE destination_table IS NOT NULL
     GROUP BY name

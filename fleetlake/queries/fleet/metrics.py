@@ -31,7 +31,8 @@ def device_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def no_signal_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days on which a currently registered device has no reading, late data included."""
     data = History(spark, data_dir)
-    return metrics.days_without_signal(data.reporting_days(), data.current("devices"), data.run_date)
+    devices = data.current("devices")
+    return metrics.days_without_signal(data.reporting_days(), devices, data.run_date)
 
 
 def device_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:

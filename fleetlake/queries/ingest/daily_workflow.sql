@@ -1,11 +1,14 @@
-WITH run AS (SELECT batch_date AS today, blocked FROM ${quality_gate} WHERE today = ${latest_delivery}),
+WITH run AS (
+    SELECT batch_date AS today, blocked FROM ${quality_gate} WHERE today = ${latest_delivery}
+),
 aged AS (SELECT *, (SELECT today FROM run) - event_date AS age FROM ${silver_readings}),
 published AS (FROM aged WHERE age <= 7 AND NOT (SELECT blocked FROM run)),
 sizes(table_name, row_count) AS (
     SELECT 'users', count(*) FROM ${current_users}
     UNION ALL SELECT 'devices', count(*) FROM ${current_devices}
     UNION ALL SELECT 'readings', count(*) FROM aged WHERE age <= 90 OR (SELECT blocked FROM run)
-    UNION ALL SELECT 'cold_readings', count(*) FROM aged WHERE age > 90 AND NOT (SELECT blocked FROM run)
+    UNION ALL
+    SELECT 'cold_readings', count(*) FROM aged WHERE age > 90 AND NOT (SELECT blocked FROM run)
     UNION ALL SELECT 'quarantine', count(*) FROM ${quarantine_readings}
     UNION ALL SELECT 'quality_report', 8
     UNION ALL

@@ -43,11 +43,12 @@ def landing_scan_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def count(entity: str, rows: DataFrame) -> DataFrame:
         absent = F.lit(0 if entity == "readings" else None).cast("bigint")
+        filled = F.count("skin_temp") if "skin_temp" in rows.columns else absent
         return rows.agg(
             F.lit(entity).alias("entity"),
             F.count("*").alias("row_count"),
             F.count_distinct("dt").alias("day_count"),
-            (F.count("skin_temp") if "skin_temp" in rows.columns else absent).alias("with_skin_temp"),
+            filled.alias("with_skin_temp"),
         )
 
     return stack(count(*landed) for landed in zone.read_entities(batch_days(month)).items())

@@ -16,7 +16,8 @@ from fleetlake.sources.lake import DEVICES, QUARANTINE, READINGS, SESSIONS, Scra
 def silver_readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver readings after the latest delivery is upserted into the table of the earlier ones."""
     data, lake = Dataset(spark, data_dir), ScratchLake(spark)
-    earlier, latest = data.deliveries(DayRange.before(data.run_date)), data.deliveries([data.run_date])
+    earlier = data.deliveries(DayRange.before(data.run_date))
+    latest = data.deliveries([data.run_date])
     silver.rebuild_readings(lake, earlier.readings, earlier.devices)
     silver.load_readings(lake, latest.readings, latest.devices, [data.run_date])
     return lake[READINGS].read().select(*READING_COLUMNS)

@@ -4,7 +4,8 @@ metrics AS (FROM ${user_daily_metrics} WHERE metric_date >= ${latest_delivery} -
 health AS (FROM ${device_health} WHERE metric_date >= ${latest_delivery} - 7),
 counts(table_name, column_name, rule, violations) AS (
     SELECT 'cost_daily', 'cost_date,category,component,metric', 'unique', count(*)
-        FROM (SELECT 1 FROM ledger GROUP BY cost_date, category, component, metric HAVING count(*) > 1)
+        FROM (SELECT 1 FROM ledger
+              GROUP BY cost_date, category, component, metric HAVING count(*) > 1)
     UNION ALL SELECT 'cost_daily', 'value', 'not_null', count(*) - count(value) FROM ledger
     UNION ALL SELECT 'cost_daily', 'value', 'range', count(*) FROM ledger WHERE value < 0
     UNION ALL SELECT 'cost_daily', 'category', 'accepted_values', count(*)

@@ -22,11 +22,12 @@ counts(table_name, column_name, rule, violations) AS (
     UNION ALL SELECT 'quarantine', 'batch_date', 'not_null', count(*)
         FROM quarantine WHERE batch_date IS NULL
     UNION ALL SELECT 'quarantine', 'quarantine_reason', 'accepted_values', count(*)
-        FROM quarantine
-        WHERE quarantine_reason NOT IN ('null_key', 'out_of_window', 'orphan_device', 'out_of_range')
+        FROM quarantine WHERE quarantine_reason
+            NOT IN ('null_key', 'out_of_window', 'orphan_device', 'out_of_range')
     UNION ALL SELECT 'sessions', 'session_id', 'unique', count(*)
         FROM (SELECT 1 FROM sessions GROUP BY session_id HAVING count(session_id) > 1)
-    UNION ALL SELECT 'sessions', 'session_id', 'not_null', count(*) - count(session_id) FROM sessions
+    UNION ALL SELECT 'sessions', 'session_id', 'not_null', count(*)
+        FROM sessions WHERE session_id IS NULL
     UNION ALL SELECT 'sessions', 'device_id', 'relationship', count(device_id)
         FROM sessions ANTI JOIN devices USING (device_id)
     UNION ALL SELECT 'sessions', 'kind', 'accepted_values', count(*)

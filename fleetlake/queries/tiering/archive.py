@@ -36,8 +36,11 @@ def archive_replayed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     data, lake = History(spark, data_dir), ScratchLake(spark)
     run_date = data.run_date
     earlier, latest = data.deliveries(DayRange.before(run_date)), data.deliveries([run_date])
-    colds = {mode: lake[replace(COLD_READINGS, name=f"cold_{mode}")] for mode in archive.WRITE_MODES}
-    colds["merge"].overwrite(stamp(silver_readings(earlier.readings, earlier.devices), "archived_at"))
+    colds = {
+        mode: lake[replace(COLD_READINGS, name=f"cold_{mode}")] for mode in archive.WRITE_MODES
+    }
+    archived = silver_readings(earlier.readings, earlier.devices)
+    colds["merge"].overwrite(stamp(archived, "archived_at"))
     colds["replace"].overwrite(colds["merge"].read())
     loaded = silver_readings(latest.readings, latest.devices)
     late = materialize(loaded.where(F.col("event_date") < run_date))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
@@ -40,10 +42,14 @@ class Folders:
                 return self._footer_schema(entry)
         return None
 
+    @cached_property
+    def _parquet_options(self) -> JavaObject:
+        return self._class("org.apache.parquet.HadoopReadOptions").builder(self._conf).build()
+
     def _footer_schema(self, entry: JavaObject) -> str:
         files = self._class("org.apache.parquet.hadoop.util.HadoopInputFile")
         readers = self._class("org.apache.parquet.hadoop.ParquetFileReader")
-        reader = readers.open(files.fromStatus(entry, self._conf))
+        reader = readers.open(files.fromStatus(entry, self._conf), self._parquet_options)
         try:
             return reader.getFileMetaData().getSchema().toString()
         finally:

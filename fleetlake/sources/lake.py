@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from threading import Lock
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from fleetlake.functions.records import sql_literal
 from fleetlake.schemas import DELIVERED
 from fleetlake.sources.files import Folders
 from fleetlake.sources.scratch import scratch_folder
-from fleetlake.sources.tables import Table, TableSpec, sql_text
+from fleetlake.sources.tables import Table, TableSpec
 
 _READING = (
     "device_id string, ts timestamp, heart_rate bigint, steps bigint, spo2 bigint, battery bigint"
@@ -51,11 +53,13 @@ QUALITY_REPORT = TableSpec(
     "check_name string, severity string, rows_evaluated bigint, rows_failed bigint,"
     " failure_rate double, threshold double, status string, checked_at timestamp",
     day_column="batch_date",
+    small_days=True,
 )
 COST_DAILY = TableSpec(
     "cost_daily",
     "category string, component string, metric string, value double, unit string",
     day_column="cost_date",
+    small_days=True,
 )
 USER_METRICS = TableSpec(
     "user_daily_metrics",
@@ -110,9 +114,9 @@ class Lake:
         self.root = self._folders.root
         self._tables: dict[TableSpec, Table] = {}
         self._opening = Lock()
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_text(self.root)}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION {sql_literal(self.root)}")
         registered = dict(spark.sql(f"DESCRIBE DATABASE `{database}`").collect())["Location"]
-        if registered != self.root:
+        if unquote(registered) != self.root:
             raise ValueError(f"the database {database} already belongs to {registered}")
 
     def __getitem__(self, spec: TableSpec) -> Table:

@@ -16,15 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fleetlake.days import ALL_DAYS, Days, on_days
+from fleetlake.functions.records import sql_literal
 from fleetlake.operators.frames import align_schema, first_per_key, missing_fields
 
 _WRITE_OPTIONS = {"compression": "zstd", "partitionOverwriteMode": "dynamic"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-def sql_text(text: str) -> str:
-    """``text`` as a SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+_SMALL_DAY_WRITERS = 8
 
 
 @dataclass(frozen=True)
@@ -37,6 +34,7 @@ class TableSpec:
         day_column: The date column that partitions the table, if any.
         order: The order of the rows inside a day.
         unique: Whether the day and ``order`` identify a row.
+        small_days: Whether a day holds only a few rows, however large the fleet is.
     """
 
     name: str
@@ -44,6 +42,7 @@ class TableSpec:
     day_column: str | None = None
     order: tuple[str, ...] = ()
     unique: bool = False
+    small_days: bool = False
 
     @property
     def partition_columns(self) -> tuple[str, ...]:
@@ -60,7 +59,10 @@ class TableSpec:
 
         Ranges of a unique key give each file its own slice of that key, which lets lookups skip
         files. Other orders may tie in most rows, so those tables are split by size instead.
+        Small days cost by the file rather than by the byte, so they are spread over several tasks.
         """
+        if self.small_days:
+            return rows.repartition(_SMALL_DAY_WRITERS, self.day_column)
         if self.unique:
             return rows.repartitionByRange(*self.sort_columns)
         return rows.hint("rebalance", *self.partition_columns)
@@ -70,7 +72,7 @@ class TableSpec:
         return rows.sortWithinPartitions(*self.sort_columns) if self.sort_columns else rows
 
     def write_files(self, rows: DataFrame, folder: str) -> None:
-        """Write the days of ``rows`` to ``folder`` in this layout, without involving the catalog."""
+        """Write the days of ``rows`` to ``folder`` in this layout, bypassing the catalog."""
         rows = align_schema(rows, StructType.fromDDL(self.ddl))
         writer = self.sort(self.distribute(rows)).write.options(**_WRITE_OPTIONS)
         writer.partitionBy(*self.partition_columns).parquet(folder, mode="overwrite")
@@ -99,7 +101,7 @@ class Table:
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.ddl}) USING parquet OPTIONS ({options})"
             + (f" PARTITIONED BY ({spec.day_column})" if spec.day_column else "")
-            + (f" LOCATION {sql_text(location)}" if location else "")
+            + (f" LOCATION {sql_literal(location)}" if location else "")
         )
 
     @property
@@ -227,7 +229,7 @@ class Table:
         return align_schema(rows, self.schema)
 
     def _confine(self, rows: DataFrame, days: Days) -> DataFrame:
-        """Fail the write on a row outside ``days``, which would replace a day not meant to change."""
+        """Fail the write on a row outside ``days``, as it would replace its whole day."""
         day = self.spec.day_column
         refusal = F.raise_error(f"a row lies outside the days being written to {self.name}")
         return rows.withColumn(day, F.when(on_days(day, days), F.col(day)).otherwise(refusal))
@@ -243,8 +245,8 @@ class Table:
         if not replaced:
             self._insert(distributed)
             return
-        written = Observation()
-        self._insert(distributed.observe(written, F.collect_set(self.spec.day_column).alias("days")))
+        written, days = Observation(), F.collect_set(self.spec.day_column)
+        self._insert(distributed.observe(written, days.alias("days")))
         unwritten = set(replaced).difference(written.get["days"])
         if unwritten:
             self.clear(unwritten)

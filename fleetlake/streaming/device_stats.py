@@ -41,7 +41,8 @@ def _extremes() -> list[Column]:
 
 def _merge_tracks(rows: DataFrame, day: str) -> DataFrame:
     """Merge by union, minimum and maximum, none of which changes when a row is seen again."""
-    return rows.groupBy("device_id", "track", day).agg(F.bit_or("slots").alias("slots"), *_extremes())
+    slots = F.bit_or("slots").alias("slots")
+    return rows.groupBy("device_id", "track", day).agg(slots, *_extremes())
 
 
 def update_device_stats(

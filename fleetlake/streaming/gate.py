@@ -24,6 +24,7 @@ LIVE_GATE = TableSpec(
     "total_rows bigint, null_key bigint, out_of_window bigint, orphan_device bigint,"
     " out_of_range bigint, duplicate_rows bigint, blocked boolean",
     day_column="batch_date",
+    small_days=True,
 )
 
 

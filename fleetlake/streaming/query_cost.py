@@ -20,6 +20,7 @@ LIVE_QUERY_COST = TableSpec(
     day_column="cost_date",
     order=("origin",),
     unique=True,
+    small_days=True,
 )
 
 

@@ -18,7 +18,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection.execute("SET TimeZone = 'UTC'")
     for name in INPUT_TABLES:
         path = Path(data_dir, f"{name}.parquet")
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        connection.read_parquet(str(path)).create_view(name)
     return connection
 
 
@@ -28,8 +28,8 @@ def _sorted(table: pa.Table) -> pa.Table:
     return table.sort_by([(field.name, "ascending") for field in fields])
 
 
-def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
-    """Assert equal column names, types and rows, in any row order and up to float noise."""
+def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> int:
+    """Assert equal names, types and rows, in any order and up to float noise; return the count."""
     with connect(data_dir) as connection:
         expected = _sorted(connection.sql(sql).to_arrow_table())
     actual = _sorted(rows.toArrow())
@@ -42,3 +42,4 @@ def assert_matches_sql(rows: DataFrame, sql: str, data_dir: str) -> None:
             np.testing.assert_allclose(found, wanted, rtol=1e-9, atol=1e-12, err_msg=name)
         else:
             assert found.equals(wanted), f"values differ in {name}"
+    return actual.num_rows
