@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A bare dollar sign could start a variable, which Spark substitutes even inside quotes.
-_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"$"})
+_SQL_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\044"})
 
 
 def sql_literal(value: str | int | date) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 from typing import Any
 
@@ -75,6 +76,6 @@ def constant_rows(spark: SparkSession, records: Sequence[Mapping[str, Any]]) ->
     return spark.range(1, numPartitions=1).selectExpr(f"inline(array({array}))").toDF(*names)
 
 
-def stamp(rows: DataFrame, column: str) -> DataFrame:
-    """Add the time of the write as ``column``."""
-    return rows.withColumn(column, F.current_timestamp())
+def stamp(rows: DataFrame, column: str, now: datetime | None = None) -> DataFrame:
+    """Add ``now``, by default the time of the write, as ``column``."""
+    return rows.withColumn(column, F.current_timestamp() if now is None else F.lit(now))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.days import DayRange, Days, on_days, shift
-from fleetlake.operators.frames import align_schema, stack
+from fleetlake.operators.frames import align_schema, stack, stamp
 from fleetlake.operators.readings import KEY, value_columns
 from fleetlake.settings import HOT_DAYS
 from fleetlake.sources.lake import COLD_READINGS, READINGS, Lake
@@ -36,7 +36,7 @@ def copy_to_cold(cold: Table, readings: DataFrame, days: Days, mode: str = "merg
         raise ValueError(f"unknown write mode {mode!r}")
     cold.add_columns(readings.select(*value_columns(readings)).schema)
     now = datetime.now(timezone.utc)
-    rows = align_schema(readings.withColumn("archived_at", F.lit(now)), cold.schema)
+    rows = align_schema(stamp(readings, "archived_at", now), cold.schema)
     if mode == "merge":
         cold.upsert(rows, days)
     else:

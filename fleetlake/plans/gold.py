@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.days import ALL_DAYS, DayRange, Days, during, on_days
 from fleetlake.operators import metrics, quality, spend
-from fleetlake.operators.frames import constant_rows, stamp
+from fleetlake.operators.frames import constant_rows, stack, stamp
 from fleetlake.session import concurrently
 from fleetlake.settings import DEFAULT_RULES, LIST_PRICES, LoadRules, Prices
 from fleetlake.sources.dataset import Batch, Dataset
@@ -49,10 +49,12 @@ def record_cost(lake: Lake, metering: Metering, day: date) -> None:
     lake[COST_DAILY].replace(ledger, [day])
 
 
-def tally(batch: Batch, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
-    """The counts behind the quality checks, one row per delivery of the batch."""
+def tally(batch: Batch, deliveries: Days, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The counts behind the quality checks: one row for each of ``deliveries``, even if empty."""
     tracks = quality.track_tallies(batch.readings, rules.lookback_days)
-    return quality.delivery_tallies(tracks, batch.devices)
+    # A registry row without a device counts toward nothing, but gives its day a row of zeros.
+    days = constant_rows(tracks.sparkSession, [{"dt": day} for day in deliveries])
+    return quality.delivery_tallies(tracks, stack([batch.devices, days], fill_missing=True))
 
 
 def record_quality(

@@ -209,9 +209,10 @@ def release_quarantine(lake: Lake) -> DataFrame:
 
     No silver row is overwritten. The quarantine stays as the record of what each delivery held.
     """
-    silver = lake[READINGS]
-    candidates = releasable_readings(lake[QUARANTINE].read(), lake[DEVICES].read())
-    stored = silver.scan(days_in(candidates, "event_date"), KEY)
-    released = materialize(candidates.join(stored, list(KEY), "left_anti"))
+    silver, key = lake[READINGS], list(KEY)
+    candidates = materialize(releasable_readings(lake[QUARANTINE].read(), lake[DEVICES].read()))
+    # Narrowing silver to the candidates' keys first spares it the shuffle while they are few.
+    taken = silver.scan(days_in(candidates, "event_date"), key).join(candidates, key, "left_semi")
+    released = materialize(candidates.join(taken, key, "left_anti"))
     silver.upsert(stamp(released, "loaded_at"), days_in(released, "event_date"))
     return released

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.operators import faults
+from fleetlake.days import on_days
+from fleetlake.operators import drift, faults, quality
 from fleetlake.operators.readings import KEY, MEASURES
 from fleetlake.plans import drills
 from fleetlake.queries.history import History
+from fleetlake.settings import OPTIONAL_COLUMNS
 from fleetlake.sources.landing import LandingZone
+from fleetlake.sources.scratch import materialize
 
 SEED = 42
 
@@ -41,3 +44,13 @@ def fault_detection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     data = History(spark, data_dir)
     on_time = data.readings().where("batch_date = event_date")
     return drills.fault_detection_drill(on_time, data.delivered("devices"), (2, 8), SEED)
+
+
+def all_faults_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report of deliveries with outages, late rows, row faults and a new column."""
+    data = History(spark, data_dir)
+    devices, on_time = data.delivered("devices"), data.readings().where("batch_date = event_date")
+    spoiled = drills.spoil_deliveries(on_time, devices, 0.02, SEED, new_column_since=data.run_date)
+    arrived = materialize(spoiled.where(on_days("dt", data.delivery_span)))
+    tallies = quality.delivery_tallies(quality.track_tallies(arrived), devices)
+    return quality.quality_report(tallies, drift.first_values(arrived, OPTIONAL_COLUMNS))

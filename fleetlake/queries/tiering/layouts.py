@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from fleetlake.days import DayRange, on_days
 from fleetlake.operators.dashboards import device_summary
 from fleetlake.operators.frames import stack, stamp
+from fleetlake.operators.pricing import billing_model_cost
+from fleetlake.plans.capture import capture_partitions
 from fleetlake.plans.layouts import scan_savings, trial_copies
 from fleetlake.queries.fleet.dashboards import SAMPLE_DEVICE
 from fleetlake.queries.history import History
@@ -40,3 +42,9 @@ def layout_scan_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     cold.overwrite(stamp(hot.read(), "archived_at"))
     with trial_copies(hot) as tables:
         return scan_savings(tables | {"cold": cold}, questions)
+
+
+def tier_storage_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size, compression and monthly cost of the readings as really stored, hot and cold."""
+    data = History(spark, data_dir)
+    return billing_model_cost(capture_partitions(data.store_tiers(), data.run_date))

@@ -3,39 +3,52 @@
 from __future__ import annotations
 
 from functools import cached_property
+from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Folders:
-    """Read-only questions about the folders of the store that holds ``root``."""
+    """The folders of the store that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._jvm = spark._jvm
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
-        self.path = self._class("org.apache.hadoop.fs.Path")
-        self.file_system = self.path(root).getFileSystem(self._conf)
-        self.root: str = self.file_system.makeQualified(self.path(root)).toString()
+        self._path = self._class("org.apache.hadoop.fs.Path")
+        self._store = self._path(root).getFileSystem(self._conf)
+        self.root: str = self._store.makeQualified(self._path(root)).toString()
 
     def _class(self, name: str) -> JavaObject:
         return getattr(self._jvm, name)
 
     def exists(self, folder: str) -> bool:
         """Whether ``folder`` exists."""
-        return self.file_system.exists(self.path(folder))
+        return self._store.exists(self._path(folder))
+
+    def make(self, folder: str) -> None:
+        """Create ``folder`` unless it exists."""
+        self._store.mkdirs(self._path(folder))
+
+    def make_temporary(self, prefix: str) -> str:
+        """Create a folder of a new name under the root, which goes when the application ends."""
+        folder = f"{self.root}/{prefix}-{uuid4().hex}"
+        self.make(folder)
+        self._store.deleteOnExit(self._path(folder))
+        return folder
 
     def child_names(self, folder: str) -> list[str]:
         """Names of the visible entries directly under ``folder``; none if it does not exist."""
         if not self.exists(folder):
             return []
-        entries = self.file_system.listStatus(self.path(folder))
+        entries = self._store.listStatus(self._path(folder))
         names = (entry.getPath().getName() for entry in entries)
         return [name for name in names if _is_visible(name)]
 
     def parquet_layout(self, folder: str) -> str | None:
         """The schema in the footer of one data file in ``folder``, as text; None without files."""
-        entries = self.file_system.listStatusIterator(self.path(folder))
+        entries = self._store.listStatusIterator(self._path(folder))
         while entries.hasNext():
             entry = entries.next()
             if _is_visible(entry.getPath().getName()):
@@ -56,5 +69,20 @@ class Folders:
             reader.close()
 
 
+def list_files(spark: SparkSession, folder: str, table_name: str) -> DataFrame:
+    """The non-empty files under a table's data folder, in the form of a cold store listing.
+
+    No content is read. Paths come without their scheme, whether it has one slash or two.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return files.select(
+        F.regexp_replace("path", r"\A[\w+.-]+:(//)?", "").alias("object_path"),
+        F.lit(table_name).alias("table_name"),
+        F.lit(True).alias("is_file"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("modified_at"),
+    )
+
+
 def _is_visible(name: str) -> bool:
     return not name.startswith(("_", "."))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 from threading import Lock
 from urllib.parse import unquote
 from uuid import uuid4
@@ -99,6 +100,13 @@ RUN_LOG = TableSpec(
 # The silver table into which each delivered entity is loaded.
 SILVER = {"readings": READINGS, "sessions": SESSIONS, "devices": DEVICES, "users": USERS}
 
+# The tables that hold data, by the layer that they are billed to.
+LAYER_TABLES = {
+    "silver": (*SILVER.values(), QUARANTINE),
+    "gold": (QUALITY_REPORT, COST_DAILY, USER_METRICS, DEVICE_HEALTH),
+    "cold": (COLD_READINGS,),
+}
+
 
 class Lake:
     """A database of tables under one root folder: ``lake[READINGS]`` is the readings table.
@@ -160,6 +168,8 @@ class ScratchLake(Lake):
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, scratch_folder(spark, "lake"), f"fleetlake_trial_{uuid4().hex}")
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(self._discard_if_running)
 
     def _open(self, spec: TableSpec) -> Table:
         if self._folders.exists(self.folder(spec)):
@@ -171,3 +181,11 @@ class ScratchLake(Lake):
         with self._opening:
             self._tables.pop(spec, None)
             self.spark.sql(f"DROP TABLE IF EXISTS `{self.database}`.`{spec.name}`")
+
+    def discard(self) -> None:
+        """Drop the whole lake now. Frames that were read from it can no longer be computed."""
+        self.spark.sql(f"DROP DATABASE IF EXISTS `{self.database}` CASCADE")
+
+    def _discard_if_running(self) -> None:
+        if SparkSession.getActiveSession() is not None:
+            self.discard()

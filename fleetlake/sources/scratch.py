@@ -26,12 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _run_folder(spark: SparkSession, parent: str) -> str:
-    """Make a folder that belongs to this run alone and goes away when the application ends."""
-    folders = Folders(spark, parent)
-    own = folders.path(f"{folders.root}/fleetlake-{uuid4().hex}")
-    folders.file_system.mkdirs(own)
-    folders.file_system.deleteOnExit(own)
-    return own.toString()
+    return Folders(spark, parent).make_temporary("fleetlake")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:

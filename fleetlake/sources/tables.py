@@ -130,22 +130,18 @@ class Table:
         stored = (date.fromisoformat(value) for value in values if value != _NULL_PARTITION)
         return sorted(day for day in stored if day in among)
 
-    def inventory(self) -> DataFrame:
-        """Rows, files, bytes and last change of each day, as found in the stored files."""
-        day = self.spec.day_column
-        files = (
-            self.read()
-            .where(F.col(day).isNotNull())
-            .groupBy(
-                day,
-                F.col("_metadata.file_name"),
-                F.col("_metadata.file_size"),
-                F.col("_metadata.file_modification_time"),
-            )
-            .count()
-        )
-        return files.groupBy(day).agg(
-            F.sum("count").alias("row_count"),
+    def inventory(self, **row_amounts: Column) -> DataFrame:
+        """Rows, files, bytes and last change of each day, or of an unpartitioned table.
+
+        Each of ``row_amounts`` is summed over the rows as a further column.
+        """
+        day = list(self.spec.partition_columns)
+        file = (f"_metadata.file_{detail}" for detail in ("name", "size", "modification_time"))
+        amounts = {"row_count": F.lit(1), **row_amounts}
+        sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+        files = self.read().groupBy(*day, *file).agg(*sums).dropna(subset=day)
+        return files.groupBy(*day).agg(
+            *(F.sum(name).alias(name) for name in amounts),
             F.count("*").alias("file_count"),
             F.sum("file_size").alias("size_bytes"),
             F.max("file_modification_time").alias("modified_at"),

@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.functions.times import utc_day
 from fleetlake.functions.tracks import count_slots, slot_bit, track_of
-from fleetlake.operators.readings import of_registered_devices, sound_readings
+from fleetlake.operators.readings import sound_readings
 from fleetlake.settings import LOOKBACK_DAYS
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import TableSpec
-from fleetlake.streaming.sinks import fold_into, start_stream
+from fleetlake.streaming.sinks import fold_into, start_stream, validated
 
 _EXTREMES = "hr_min bigint, hr_max bigint, battery_min bigint, last_reading_at timestamp"
 
@@ -59,13 +59,13 @@ def update_device_stats(
         F.col("battery").alias("battery_min"),
         F.col("ts").alias("last_reading_at"),
     )
-    valid = of_registered_devices(_merge_tracks(singles, "dt"), devices)
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return _merge_tracks(stored.unionByName(validated(arrived, devices)), "event_date")
+
     tracks = lake[DEVICE_TRACKS]
-    days = fold_into(
-        tracks,
-        valid.drop("dt").withColumn("event_date", utc_day("track")),
-        lambda stored, arrived: _merge_tracks(stored.unionByName(arrived), "event_date"),
-    )
+    summary = _merge_tracks(singles, "dt").withColumn("event_date", utc_day("track"))
+    days = fold_into(tracks, summary, combine)
     if days:
         per_day = tracks.scan(days).groupBy("device_id", F.col("event_date").alias("metric_date"))
         stats = per_day.agg(count_slots("slots").alias("readings_count"), *_extremes())

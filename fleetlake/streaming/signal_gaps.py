@@ -14,11 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fleetlake.days import DayRange, on_days, shift
 from fleetlake.functions.times import MICROS_PER_HOUR, elapsed_micros, utc_day, whole_minutes
-from fleetlake.operators.readings import of_registered_devices, sound_readings
+from fleetlake.operators.readings import sound_readings
 from fleetlake.settings import LOOKBACK_DAYS
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import TableSpec
-from fleetlake.streaming.sinks import fold_into, start_stream
+from fleetlake.streaming.sinks import fold_into, start_stream, validated
 
 GAP_MICROS = 24 * MICROS_PER_HOUR
 
@@ -86,11 +86,11 @@ def update_signal_gaps(
     singles = sound_readings(readings, lookback_days).withColumns(
         {"event_date": utc_day("ts"), "first_at": F.col("ts"), "last_at": F.col("ts")}
     )
-    days = fold_into(
-        lake[SIGNAL_SPANS],
-        of_registered_devices(_merge_spans(singles, "dt"), devices).drop("dt"),
-        lambda stored, arrived: _merge_spans(stored.unionByName(arrived)),
-    )
+
+    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+        return _merge_spans(stored.unionByName(validated(arrived, devices)))
+
+    days = fold_into(lake[SIGNAL_SPANS], _merge_spans(singles, "dt"), combine)
     if days:
         _recompute_silences(lake, min(days))
 

@@ -1,15 +1,22 @@
 """Moving readings to the cold tier without losing or doubling any, and what layouts save."""
 
+from datetime import date, datetime, timedelta, timezone
+
 import pytest
 from pyspark.sql import functions as F
 
-from fleetlake.days import ALL_DAYS
+from fleetlake.days import ALL_DAYS, shift
 from fleetlake.operators.readings import silver_readings
+from fleetlake.operators.retention import orphan_files
 from fleetlake.plans import archive
-from fleetlake.queries.tiering.layouts import layout_scan_savings
-from fleetlake.sources.lake import COLD_READINGS, READINGS
+from fleetlake.plans.capture import capture_partitions
+from fleetlake.queries.statements import expand
+from fleetlake.queries.tiering.layouts import layout_scan_savings, tier_storage_cost
+from fleetlake.sources.files import list_files
+from fleetlake.sources.lake import COLD_READINGS, DEVICES, READINGS
 from fleetlake.sources.tables import Table
-from tests.builders import at, batch, column_of, day, reading, rows_of
+from tests.builders import at, batch, column_of, day, frame, reading, rows_of
+from tests.comparison import assert_matches_sql
 
 
 def silver_of(spark, *rows):
@@ -70,3 +77,38 @@ def test_day_partitions_read_less_for_the_same_answer(spark, data_dir):
     for row in figures:
         assert 0 < row.rows_matched <= row.rows_read <= row.table_rows
         assert row.bytes_saving == 0 if row.layout == "flat" else row.bytes_saving > 0.5
+
+
+def test_a_capture_of_the_lake_sizes_every_partition(spark, filled):
+    filled[DEVICES].overwrite(batch(spark, days=[1]).devices)
+    captured = capture_partitions(filled, shift(date.today(), 100))
+    assert captured.dtypes == frame(spark, "table_partitions", []).dtypes
+    columns = ("table_name", "partition_id", "total_rows", "total_logical_bytes", "storage_tier")
+    assert rows_of(captured.where("physical_bytes > 0"), *columns) == [
+        ("devices", None, 2, 2 * (4 + 4 + 6 + 5 + 8), "LONG_TERM"),
+        *(("readings", f"2024010{n}", 1, 4 + 7 * 8, "LONG_TERM") for n in (1, 2, 3, 4)),
+    ]
+
+
+def test_the_cost_of_the_tiers_covers_every_reading(spark, data_dir):
+    priced = tier_storage_cost(spark, data_dir).where("logical_usd > 0 AND physical_usd > 0")
+    per_tier = """
+        SELECT if(tier = 'hot', 'silver', 'cold') AS dataset, sum(row_count)::BIGINT AS row_count
+        FROM ${tier_row_counts} GROUP BY tier
+    """
+    assert_matches_sql(priced.select("dataset", "row_count"), expand(per_tier), data_dir)
+
+
+def test_orphans_are_found_in_a_real_folder_and_left_in_place(spark, tmp_path):
+    used, unused = tmp_path / "day=1" / "in use.parquet", tmp_path / "day=1" / "left over.parquet"
+    used.parent.mkdir()
+    for path in (used, unused):
+        path.write_text("12345")
+    orphans = orphan_files(
+        frame(spark, "cold_snapshots", [(1, "t", None, at(1))]),
+        frame(spark, "cold_manifests", [(1, f"file://{used}")]),
+        list_files(spark, str(tmp_path), "t"),
+        now=datetime.now(timezone.utc) + timedelta(hours=2),
+    )
+    assert rows_of(orphans, "object_path", "size_bytes") == [(str(unused), 5)]
+    assert unused.exists()

@@ -7,12 +7,12 @@ from fractions import Fraction
 import pytest
 from pyspark.errors import PySparkException
 
-from fleetlake.operators import faults
+from fleetlake.operators import drift, faults, quality
 from fleetlake.plans import drills
 from fleetlake.queries.faults import drills as queries
 from fleetlake.queries.history import History
 from fleetlake.sources.scratch import materialize
-from tests.builders import column_of, day, rows_of
+from tests.builders import at, batch, column_of, day, rows_of
 
 VALUES = ("device_id", "ts", "heart_rate", "steps", "spo2", "battery")
 
@@ -143,3 +143,33 @@ def test_a_new_column_is_filled_from_its_first_delivery_on(spark):
     assert injected == rows_of(faults.inject_skin_temp(raw.repartition(3), day(2), 42))
     assert {value for _, dt, value in injected if dt == day(1)} == {None}
     assert all(value == round(value, 1) and 30 < value < 37 for _, _, value in injected[100:])
+
+
+def test_with_all_faults_at_once_each_check_finds_exactly_its_own(spark):
+    fleet = {f"D{number}": "U1" for number in range(100)}
+    full_day = spark.range(100 * 288).selectExpr(
+        "concat('D', id div 288) AS device_id",
+        f"timestamp_seconds({int(at(1, '00:00').timestamp())} + pmod(id, 288) * 300) AS ts",
+        *(f"80 AS {name}" for name in VALUES[2:]),
+        f"DATE'{day(1)}' AS event_date",
+    )
+    devices = batch(spark, owners=fleet, days=[1, 4]).devices
+    spoiled = materialize(drills.spoil_deliveries(full_day, devices, 0.08, 42, day(4)))
+    tallies = quality.delivery_tallies(quality.track_tallies(spoiled), devices)
+    silent, late = 2, round(98 * 288 * 0.08 / 144) * 144
+    quota = round((98 * 288 - late) * 0.08)
+    row_faults = ("duplicate_rows", "null_key", "orphan_device", "out_of_range")
+    assert rows_of(tallies, "batch_date", "silent_devices", "late_keys", *row_faults) == [
+        (day(1), silent, 0, quota, quota, quota, quota),
+        (day(4), len(fleet), late, 0, 0, 0, 0),
+    ]
+    assert rows_of(drift.first_values(spoiled, ["skin_temp"])) == [("skin_temp", day(4))]
+
+
+def test_two_percent_of_every_fault_warn_without_blocking(spark, data_dir, data):
+    report = queries.all_faults_quality_report(spark, data_dir)
+    latest = report.where(report.batch_date == data.run_date)
+    statuses = dict(rows_of(latest, "check_name", "status"))
+    assert {statuses[name] for name in ("duplicate_readings", "null_key")} == {"pass"}
+    assert {statuses[name] for name in ("out_of_range", "orphan_device")} == {"warn"}
+    assert statuses["schema_change"] == "warn"

@@ -111,6 +111,11 @@ def test_a_day_without_its_registries_is_not_loaded(spark, lake, zone):
         load.run_daily(lake, zone, no_metering(spark), day(10))
 
 
+def test_an_empty_delivery_passes_all_eight_checks(spark, lake, zone):
+    run_workflow(lake, zone, batch(spark, days=[]), no_metering(spark), str(day(10)))
+    assert column_of(lake[tables.QUALITY_REPORT].read(), "status") == ["pass"] * 8
+
+
 def test_a_backfill_takes_very_late_rows_and_forgets_earlier_content(spark, lake, zone):
     stale = batch(spark, [reading("D2", at(2)), reading("D7", at(2))]).on([day(2)])
     silver.load_readings(lake, stale.readings, stale.devices, [day(2)])

@@ -135,3 +135,5 @@ def test_dropping_a_scratch_table_frees_its_files_and_can_be_repeated(spark, row
     scratch.drop(KEYED)
     scratch.drop(KEYED)
     assert not path.exists()
+    scratch.discard()
+    assert not spark.catalog.databaseExists(scratch.database)
