@@ -6,6 +6,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta, timezone
+from itertools import chain
 
 from pyspark.sql import SparkSession
 
@@ -17,7 +18,7 @@ from fleetlake.queries import all_queries
 from fleetlake.session import build_session
 from fleetlake.settings import BLOCKING_RATE, HOT_DAYS, LOOKBACK_DAYS, LoadRules
 from fleetlake.sources.dataset import Dataset
-from fleetlake.sources.lake import Lake
+from fleetlake.sources.lake import LAYER_TABLES, Lake
 from fleetlake.sources.landing import LandingZone, MissingDelivery
 from fleetlake.streaming.ingest import start_ingest
 
@@ -118,6 +119,14 @@ def _archive(spark: SparkSession, args: Namespace) -> None:
     log.info("archived %d days", len(moved))
 
 
+def _retired(spark: SparkSession, args: Namespace) -> None:
+    """Print the folders of archived or emptied days, which no table reads any more."""
+    lake = _lake(spark, args)
+    for spec in chain.from_iterable(LAYER_TABLES.values()):
+        for folder in lake[spec].retired_folders():
+            print(folder)
+
+
 def _workflow(spark: SparkSession, args: Namespace) -> None:
     """Land, load and archive one day, and record the outcome."""
     data = Dataset(spark, args.data)
@@ -168,6 +177,7 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "backfill": (_backfill, ("data", "landing", *_LAKE, "date", "since", *_RULES)),
     "release": (_release, _LAKE),
     "archive": (_archive, (*_LAKE, "date", "hot-days", "chunk-days")),
+    "retired": (_retired, _LAKE),
     "workflow": (_workflow, ("data", "landing", *_LAKE, "date", *_RULES, "hot-days")),
     "ingest": (_ingest, ("landing", *_LAKE, *_RULES, "every", "files-per-batch")),
     "cleanup": (_cleanup, ("data", *_LAKE, "now", "keep-days", "min-age-hours")),

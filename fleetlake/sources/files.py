@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
 from uuid import uuid4
 
@@ -31,6 +32,16 @@ class Folders:
         """Create ``folder`` unless it exists."""
         self._store.mkdirs(self._path(folder))
 
+    def mark(self, folder: str, marker: str) -> None:
+        """Put an empty file named ``marker`` into ``folder``."""
+        self._store.createNewFile(self._path(f"{folder}/{marker}"))
+
+    def marked(self, marker: str) -> list[str]:
+        """The folders directly under the root that hold a file named ``marker``."""
+        literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)
+        found = self._store.globStatus(self._path(f"{literal_root}/*/{marker}"))
+        return sorted(entry.getPath().getParent().toString() for entry in found)
+
     def make_temporary(self, prefix: str) -> str:
         """Create a folder of a new name under the root, which goes when the application ends."""
         folder = f"{self.root}/{prefix}-{uuid4().hex}"

@@ -145,6 +145,7 @@ class Lake:
         folder = self.folder(spec)
         known = self.spark.catalog.tableExists(f"`{self.database}`.`{spec.name}`")
         has_history = not known and self._folders.exists(folder)
+        self._folders.make(folder)
         table = Table(self.spark, self.database, spec, folder)
         if has_history:
             table.add_columns(self._schema_of_files(folder))

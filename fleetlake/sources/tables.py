@@ -1,8 +1,9 @@
 """Day-partitioned Parquet tables in the session catalog.
 
-Every change is an ``INSERT OVERWRITE`` of whole days. Spark stages the new files and swaps them in
+Rows change by an ``INSERT OVERWRITE`` of whole days. Spark stages the new files and swaps them in
 when the job commits, so a write may read the days that it replaces, a lost executor only repeats
-its tasks, and a failed write leaves the table as it was. A table has one writer at a time.
+its tasks, and a write that fails before its commit changes nothing. A table has one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -18,11 +19,15 @@ from pyspark.sql.types import StructField, StructType
 from fleetlake.days import ALL_DAYS, Days, on_days
 from fleetlake.functions.records import sql_literal
 from fleetlake.operators.frames import align_schema, first_per_key, missing_fields
+from fleetlake.sources.files import Folders
 
 _WRITE_OPTIONS = {"compression": "zstd", "partitionOverwriteMode": "dynamic"}
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _SMALL_DAY_WRITERS = 8
 
+# Marks the folder of a day that has been dropped from an external table.
+_RETIRED = "_RETIRED"
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -86,8 +91,8 @@ class TableSpec:
 class Table:
     """A catalog table laid out by a :class:`TableSpec`, created on first use.
 
-    With a ``location`` the table is external, and dropping it leaves its files alone. Without one
-    it is managed and lives in its database's folder.
+    With a ``location`` the table is external, and dropping it or some of its days leaves the
+    files alone. Without one it is managed and lives in its database's folder.
     """
 
     def __init__(
@@ -96,7 +101,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.name = f"`{database}`.`{spec.name}`"
-        self.external = location is not None
+        self._external = Folders(spark, location) if location else None
         options = ", ".join(f"{key} '{value}'" for key, value in _WRITE_OPTIONS.items())
         spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({spec.ddl}) USING parquet OPTIONS ({options})"
@@ -196,17 +201,20 @@ class Table:
         self._insert_and_clear(merged.drop("_incoming"), [] if discard is None else stored_days)
 
     def clear(self, days: Days) -> None:
-        """Delete all rows of ``days`` as whole partitions, without reading them."""
-        partitions = [f"PARTITION ({self.spec.day_column} = '{day}')" for day in self.days(days)]
-        if not partitions:
-            return
-        if self.external:
-            # Dropping an external partition only hides its rows until the next refresh.
-            nulls = ", ".join(["NULL"] * (len(self.schema) - 1))
-            for partition in partitions:
-                self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} LIMIT 0")
-        self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {', '.join(partitions)}")
-        self.spark.catalog.refreshTable(self.name)
+        """Take all rows of ``days`` out of the table, as whole partitions and without a job.
+
+        The folders of an external table are not removed. They are marked, so that no refresh
+        brings them back, and :meth:`retired_folders` names them for the store's owner to delete.
+        """
+        stored = self.days(days)
+        if self._external:
+            for day in stored:
+                self._external.mark(f"{self._external.root}/{self.spec.day_column}={day}", _RETIRED)
+        self._drop_partitions(map(str, stored))
+
+    def retired_folders(self) -> list[str]:
+        """The folders whose rows no longer belong to the table. A day written anew is not one."""
+        return self._external.marked(_RETIRED) if self._external else []
 
     def add_columns(self, fields: Iterable[StructField]) -> None:
         """Add those of ``fields`` that the table lacks. No file changes: old rows read null."""
@@ -219,6 +227,12 @@ class Table:
         """Make the files now in the table's folder readable by its name, whoever wrote them."""
         if self.spec.day_column:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
+        self._drop_partitions(folder.rsplit("=", 1)[1] for folder in self.retired_folders())
+
+    def _drop_partitions(self, days: Iterable[str]) -> None:
+        partitions = ", ".join(f"PARTITION ({self.spec.day_column} = '{day}')" for day in days)
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
         self.spark.catalog.refreshTable(self.name)
 
     def _align(self, rows: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ def options(**values):
     return [f"--{name.replace('_', '-')}={value}" for name, value in values.items()]
 
 
-def test_a_blocked_load_exits_with_one_and_the_other_commands_with_zero(lake, zone, data_dir):
+def test_a_blocked_load_exits_with_one_and_others_with_zero(lake, zone, data_dir, capsys):
     places = {"lake": lake.root, "database": lake.database}
     delivery = {"landing": zone.root, "date": "2026-06-25"}
     assert main(["land", *options(data=data_dir, **delivery)]) == 0
@@ -23,6 +23,9 @@ def test_a_blocked_load_exits_with_one_and_the_other_commands_with_zero(lake, zo
     loaded = lake[READINGS].days()
     assert main(["archive", *options(date="2026-07-01", hot_days=1, **places)]) == 0
     assert lake[COLD_READINGS].days() == loaded != []
+    assert main(["retired", *options(**places)]) == 0
+    printed = capsys.readouterr().out.splitlines()
+    assert printed == [f"{lake.folder(READINGS)}/event_date={day}" for day in loaded]
 
 
 def test_after_a_cleanup_a_second_one_finds_nothing(spark, lake, data_dir):

@@ -71,6 +71,18 @@ def test_replacing_a_day_with_no_rows_empties_it_for_good(table, rows):
     assert table.days() == [day(3)]
 
 
+def test_a_cleared_day_keeps_its_files_but_its_rows_never_return(spark, lake, table, rows):
+    files = files_of(table)
+    table.clear([day(2)])
+    assert all(path.exists() for path in files)
+    assert table.retired_folders() == [f"{lake.folder(KEYED)}/day={day(2)}"]
+    assert Lake(spark, lake.root, f"{lake.database}_again")[KEYED].days() == [day(1), day(3)]
+    table.upsert(rows(("z", 9, 2)), [day(2)])
+    table.refresh()
+    assert rows_of(table.scan([day(2)]), "id") == [("z",)]
+    assert table.retired_folders() == []
+
+
 def test_a_row_outside_the_named_days_fails_the_write_and_changes_nothing(table, rows):
     before = content(table)
     with pytest.raises(PySparkException, match="outside the days"):
