@@ -192,19 +192,11 @@ def rows_per_delivery(rows: DataFrame) -> DataFrame:
     return rows.groupBy("batch_date").agg(F.count("*").alias("row_count"))
 
 
-def keys_per_delivery(readings: DataFrame) -> DataFrame:
-    """The number of distinct devices and times of each ``batch_date``, as ``row_count``."""
-    tracks = readings.groupBy("batch_date", "device_id", track_of("ts")).agg(
-        F.bit_or(slot_bit("ts")).alias("slots")
-    )
-    return tracks.groupBy("batch_date").agg(count_slots("slots").alias("row_count"))
-
-
 def reconcile(tallies: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
     """Check that each delivery equals its silver rows, quarantined rows and removed duplicates.
 
-    ``silver`` and ``quarantine`` hold a ``row_count`` by ``batch_date``, counted from what the
-    load produced; ``tallies`` come from the raw rows by another route. ``raw_balanced`` counts
+    ``silver`` and ``quarantine`` hold row counts by ``batch_date`` of what the load accepts and
+    rejects; ``tallies`` come from the raw rows by another route. ``raw_balanced`` counts
     copies among rejected rows as well, and so fails when quarantine holds copies.
     """
     delivered = tallies.selectExpr(

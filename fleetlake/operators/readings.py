@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.records import all_of
 from fleetlake.functions.times import in_lookback, utc_day
+from fleetlake.functions.tracks import count_slots, slot_bit, track_of
 from fleetlake.operators.frames import first_per_key, splittable_join
 from fleetlake.settings import LOOKBACK_DAYS
 
@@ -142,6 +143,23 @@ def reporting_days(
     )
 
 
+def accepted_key_counts(
+    readings: DataFrame, devices: DataFrame, lookback_days: int = LOOKBACK_DAYS
+) -> DataFrame:
+    """The number of silver rows that each delivery gives: its distinct valid keys."""
+    tracks = (
+        sound_readings(readings, lookback_days)
+        .groupBy("dt", "device_id", track_of("ts"))
+        .agg(F.bit_or(slot_bit("ts")).alias("slots"))
+    )
+    per_device = tracks.groupBy("dt", "device_id").agg(count_slots("slots").alias("keys"))
+    return (
+        of_registered_devices(per_device, devices)
+        .groupBy(F.col("dt").alias("batch_date"))
+        .agg(F.sum("keys").alias("row_count"))
+    )
+
+
 def fault_counts(readings: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """The ``row_count`` per delivery, device and own ``fault``: a small stand-in for the rows."""
     fault = own_fault(lookback_days).alias("fault")

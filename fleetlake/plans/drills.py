@@ -16,7 +16,7 @@ from fleetlake.operators.readings import KEY, MEASURES
 from fleetlake.session import map_concurrently
 from fleetlake.settings import DEFAULT_RULES, LoadRules
 from fleetlake.sources.landing import LandingZone
-from fleetlake.sources.scratch import materialize
+from fleetlake.sources.scratch import materialize, materialize_each
 
 log = logging.getLogger(__name__)
 
@@ -38,20 +38,24 @@ def land_with_row_faults(
 def land_with_outages(
     zone: LandingZone, readings: DataFrame, sessions: DataFrame, rate: float, seed: int
 ) -> DataFrame:
-    """Land silver readings and sessions as daily deliveries, without those lost to outages.
+    """Land silver readings and sessions in an empty zone, without those lost to outages.
 
     Returns each reporting device-day with the outage that starts on it, if any, and its numbers of
-    readings and sessions before and after.
+    readings and sessions in the input and in the landed files.
     """
     spark = zone.spark
     raw = {
         "readings": readings.drop("batch_date").withColumnRenamed("event_date", "dt"),
         "sessions": conform(sessions.withColumnRenamed("start_date", "dt"), "sessions"),
     }
-    before = dict(zip(raw, map_concurrently(spark, materialize, raw.values())))
+    before = materialize_each(spark, raw)
     outages = materialize(faults.draw_outages(before["readings"], rate, seed))
-    after = {entity: faults.without_outages(rows, outages) for entity, rows in before.items()}
-    map_concurrently(spark, lambda entity: zone.land(entity, after[entity]), after)
+
+    def land_the_rest(entity: str) -> DataFrame:
+        zone.land(entity, faults.without_outages(before[entity], outages))
+        return zone.read(entity)
+
+    after = dict(zip(before, map_concurrently(spark, land_the_rest, before)))
     return faults.outage_effects(before, after, outages).withColumnRenamed("dt", "event_date")
 
 

@@ -47,9 +47,9 @@ def log_new_columns(lake: Lake, zone: LandingZone, deliveries: Mapping[str, Days
     events = []
     for entity, days in deliveries.items():
         schemas = zone.schemas(entity, days)
-        silver = lake[SILVER[entity]].read()
-        known = schemas[min(schemas)].names if schemas and silver.isEmpty() else silver.columns
-        events += drift.schema_events(f"silver_{entity}", known, schemas)
+        silver = lake[SILVER[entity]]
+        known = schemas[min(schemas)] if schemas and silver.is_empty() else silver.schema
+        events += drift.schema_events(f"silver_{entity}", known.names, schemas)
     if events:
         log = lake[SCHEMA_EVENTS]
         found = constant_rows(lake.spark, [event._asdict() for event in events])

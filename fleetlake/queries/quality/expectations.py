@@ -12,10 +12,9 @@ from fleetlake.operators.readings import KEY, MEASURES, classify_readings, rejec
 from fleetlake.operators.sessions import silver_sessions
 from fleetlake.operators.spend import cost_ledger
 from fleetlake.queries.history import History
-from fleetlake.session import map_concurrently
 from fleetlake.settings import LOOKBACK_DAYS
 from fleetlake.sources.dataset import Dataset
-from fleetlake.sources.scratch import materialize
+from fleetlake.sources.scratch import materialize, materialize_each
 
 
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +88,6 @@ def _sessions_since(data: Dataset, days: DayRange) -> DataFrame:
     return silver_sessions(data.delivered("sessions", days)).where(on_days("start_date", days))
 
 
-def _computed_once(spark: SparkSession, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    return dict(zip(tables, map_concurrently(spark, materialize, tables.values())))
-
-
 def silver_constraint_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the 23 silver constraints, within the lookback window."""
     data = History(spark, data_dir)
@@ -104,7 +99,7 @@ def silver_constraint_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         "sessions": _sessions_since(data, recent),
     }
     registries = {"users": data.current("users"), "devices": data.current("devices")}
-    tables = _computed_once(spark, facts) | registries
+    tables = materialize_each(spark, facts) | registries
     return constraints.constraint_suite(tables, table_rules.SILVER_RULES)
 
 
@@ -121,5 +116,5 @@ def gold_constraint_suite(spark: SparkSession, data_dir: str) -> DataFrame:
         "user_daily_metrics": metrics.user_daily_metrics(readings, sessions, devices),
         "device_health": metrics.device_health(stats, devices, data.run_date),
     }
-    tables = _computed_once(spark, gold) | {"users": data.current("users")}
+    tables = materialize_each(spark, gold) | {"users": data.current("users")}
     return constraints.constraint_suite(tables, table_rules.GOLD_RULES)

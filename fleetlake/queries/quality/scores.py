@@ -43,8 +43,8 @@ def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, devices = data.delivered("readings"), data.delivered("devices")
     return quality.reconcile(
         data.tallies(),
-        quality.keys_per_delivery(readings.valid_readings(raw, devices)),
-        quality.rows_per_delivery(readings.rejected(readings.classify_readings(raw, devices))),
+        readings.accepted_key_counts(raw, devices),
+        readings.rejections_by_reason(raw, devices),
     )
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Mapping
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.session import map_concurrently
 from fleetlake.sources.files import Folders
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -44,3 +46,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder, compression="zstd")
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_each(spark: SparkSession, frames: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """:func:`materialize` several named frames side by side."""
+    return dict(zip(frames, map_concurrently(spark, materialize, frames.values())))

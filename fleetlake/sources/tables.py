@@ -135,6 +135,10 @@ class Table:
         stored = (date.fromisoformat(value) for value in values if value != _NULL_PARTITION)
         return sorted(day for day in stored if day in among)
 
+    def is_empty(self) -> bool:
+        """Whether the table holds no row."""
+        return not self.days() if self.spec.day_column else self.read().isEmpty()
+
     def inventory(self, **row_amounts: Column) -> DataFrame:
         """Rows, files, bytes and last change of each day, or of an unpartitioned table.
 
