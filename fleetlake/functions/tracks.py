@@ -19,18 +19,19 @@ SLOT_MICROS = 5 * MICROS_PER_MINUTE
 SLOTS_PER_TRACK = 48
 
 
-def _slot(instant: str) -> Column:
-    return quotient(F.pmod(F.unix_micros(instant), SLOT_MICROS * SLOTS_PER_TRACK), SLOT_MICROS)
+def slot_of(instant: str, slots: int = SLOTS_PER_TRACK) -> Column:
+    """The place of ``instant``, from 0, on its track of ``slots`` instants."""
+    return quotient(F.pmod(F.unix_micros(instant), SLOT_MICROS * slots), SLOT_MICROS)
 
 
-def track_of(instant: str) -> Column:
+def track_of(instant: str, slots: int = SLOTS_PER_TRACK) -> Column:
     """The first instant of the track on which ``instant`` lies; both share their UTC day."""
-    return F.timestamp_micros(F.unix_micros(instant) - _slot(instant) * SLOT_MICROS)
+    return F.timestamp_micros(F.unix_micros(instant) - slot_of(instant, slots) * SLOT_MICROS)
 
 
 def slot_bit(instant: str) -> Column:
     """The bit that stands for ``instant`` on its track."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), _slot(instant).cast("int"))
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), slot_of(instant).cast("int"))
 
 
 def count_slots(slots: Column | str, where: Column | None = None) -> Column:

@@ -18,8 +18,8 @@ from fleetlake.functions.numbers import quotient, share_of
 from fleetlake.functions.times import utc_hour
 from fleetlake.operators.frames import splittable_join, stack
 from fleetlake.operators.metrics import READINGS_PER_DAY
-from fleetlake.operators.readings import KEY
 from fleetlake.operators.running import shuffle_within
+from fleetlake.schemas import READING_KEY
 
 ROW_FAULTS = ("duplicate", "out_of_range", "null_key", "orphan_device")
 
@@ -48,7 +48,7 @@ def _exact(rate: float) -> Fraction:
 
 def shuffle_readings(readings: DataFrame, seed: int) -> DataFrame:
     """Put each day's readings in a random order, from which faults at any rate can be dealt."""
-    return shuffle_within(readings, ["event_date"], KEY, seed, "row faults")
+    return shuffle_within(readings, ["event_date"], READING_KEY, seed, "row faults")
 
 
 def assign_faults(shuffled: DataFrame, rate: float) -> DataFrame:
@@ -84,7 +84,7 @@ def spoil_readings(assigned: DataFrame, devices: DataFrame, seed: int) -> DataFr
         return (F.col("fault") == fault) & (F.col("variant") == variant)
 
     def any_of(bounds: tuple[int, int]) -> Column:
-        return integer_between(seed, f"value in {bounds}", KEY, *bounds)
+        return integer_between(seed, f"value in {bounds}", READING_KEY, *bounds)
 
     wild_heart_rate = F.when(any_of((0, 1)) == 0, any_of(NEGATIVE_HEART_RATES)).otherwise(
         any_of(RACING_HEART_RATES)
@@ -99,7 +99,7 @@ def spoil_readings(assigned: DataFrame, devices: DataFrame, seed: int) -> DataFr
     }
     return assigned.withColumns(
         {
-            **{f"source_{name}": F.col(name) for name in KEY},
+            **{f"source_{name}": F.col(name) for name in READING_KEY},
             **{name: change.otherwise(F.col(name)) for name, change in spoiled.items()},
             "copies": F.when(F.col("fault") == "duplicate", 2).otherwise(1),
         }
@@ -122,7 +122,7 @@ def count_faults(injected: DataFrame) -> DataFrame:
 def as_deliveries(injected: DataFrame) -> DataFrame:
     """Spoiled rows as raw deliveries of their event day, with copies as rows and no trace left."""
     repeated = injected.withColumn("copies", F.explode(F.array_repeat("copies", "copies")))
-    traces = ("copies", "fault", "batch_date", *(f"source_{name}" for name in KEY))
+    traces = ("copies", "fault", "batch_date", *(f"source_{name}" for name in READING_KEY))
     return repeated.drop(*traces).withColumnRenamed("event_date", "dt")
 
 

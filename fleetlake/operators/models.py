@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.numbers import quotient
 from fleetlake.functions.times import elapsed_micros, utc_hour
 from fleetlake.functions.tracks import SLOT_MICROS
-from fleetlake.operators.readings import VITAL_RANGES
+from fleetlake.schemas import VITAL_RANGES
 
 UNTRAINED_KIND = "day"
 

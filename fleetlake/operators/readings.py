@@ -14,26 +14,14 @@ from pyspark.sql import functions as F
 from fleetlake.functions.records import all_of
 from fleetlake.functions.times import in_lookback, utc_day
 from fleetlake.functions.tracks import count_slots, slot_bit, track_of
-from fleetlake.operators.frames import first_per_key, splittable_join
+from fleetlake.operators.dedup import dedup_readings
+from fleetlake.operators.frames import splittable_join
+from fleetlake.schemas import READING_KEY, VITAL_RANGES, value_columns
 from fleetlake.settings import LOOKBACK_DAYS
 
-KEY = ("device_id", "ts")
-MEASURES = ("heart_rate", "steps", "spo2", "battery")
-
-# Inclusive bounds of the measures that every reading must have. Steps may be null, not negative.
-VITAL_RANGES = {"heart_rate": (30, 250), "spo2": (70, 100), "battery": (0, 100)}
-
 # Why a reading is rejected. Of several reasons, the first in this order is recorded.
 REASONS = ("null_key", "out_of_window", "orphan_device", "out_of_range")
 
-_NOT_MEASURED = {*KEY, "dt", "batch_date", "event_date", "loaded_at", "quarantine_reason"}
-
-
-def value_columns(readings: DataFrame) -> list[str]:
-    """The measures, followed by the optional columns that ``readings`` brings."""
-    extras = [name for name in readings.columns if name not in _NOT_MEASURED.union(MEASURES)]
-    return [*MEASURES, *extras]
-
 
 def has_key() -> Column:
     """Whether a reading names both its device and its time."""
@@ -106,25 +94,11 @@ def valid_readings(
     return valid.withColumnRenamed("dt", "batch_date")
 
 
-def dedup_readings(valid: DataFrame) -> DataFrame:
-    """One silver row per device and time, with its ``event_date``.
-
-    The latest delivery wins. Within it the least values win, so that the winner among conflicting
-    copies does not depend on the order of the rows.
-    """
-    values = value_columns(valid)
-    order = [F.desc("batch_date"), *map(F.asc_nulls_last, values)]
-    widened = (F.col(name).cast("bigint") if name in MEASURES else name for name in values)
-    return first_per_key(valid, KEY, order).select(
-        *KEY, *widened, "batch_date", utc_day("ts").alias("event_date")
-    )
-
-
 def silver_readings(
     readings: DataFrame, devices: DataFrame, lookback_days: int = LOOKBACK_DAYS
 ) -> DataFrame:
     """What an empty silver table holds after loading all deliveries of ``readings`` in order."""
-    return dedup_readings(valid_readings(readings, devices, lookback_days))
+    return dedup_readings(valid_readings(readings, devices, lookback_days), lookback_days)
 
 
 def reporting_days(
@@ -186,9 +160,9 @@ def compare_readings(old: DataFrame, new: DataFrame) -> DataFrame:
     """Per event day, how many silver keys ``new`` has gained, lost, changed and left unchanged."""
 
     def keyed(readings: DataFrame, side: str) -> DataFrame:
-        return readings.select(*KEY, F.struct(*value_columns(readings)).alias(side))
+        return readings.select(*READING_KEY, F.struct(*value_columns(readings.columns)).alias(side))
 
-    both = keyed(old, "old").join(keyed(new, "new"), list(KEY), "full")
+    both = keyed(old, "old").join(keyed(new, "new"), list(READING_KEY), "full")
     return both.groupBy(utc_day("ts").alias("event_date")).agg(
         F.count_if(F.isnull("old")).alias("gained"),
         F.count_if(F.isnull("new")).alias("lost"),

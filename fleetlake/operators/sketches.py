@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.records import one_row_each
 from fleetlake.functions.times import utc_hour
-from fleetlake.operators.readings import KEY, has_key
+from fleetlake.operators.readings import has_key
 from fleetlake.operators.registry import attach_owner, attach_profile
+from fleetlake.schemas import READING_KEY
 
 # 2 ** 14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -25,7 +26,7 @@ def batch_cardinality(readings: DataFrame) -> DataFrame:
 
     The readings are sketched once per delivery; months and the whole are unions of those sketches.
     """
-    identities = {"devices_est": ["device_id"], "keys_est": KEY}
+    identities = {"devices_est": ["device_id"], "keys_est": READING_KEY}
     daily = (
         readings.where(has_key())
         .groupBy("dt")

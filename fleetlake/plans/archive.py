@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.days import DayRange, Days, on_days, shift
 from fleetlake.operators.frames import align_schema, stack, stamp
-from fleetlake.operators.readings import KEY, value_columns
+from fleetlake.schemas import READING_KEY, value_columns
 from fleetlake.settings import HOT_DAYS
 from fleetlake.sources.lake import COLD_READINGS, READINGS, Lake
 from fleetlake.sources.tables import Table
@@ -34,7 +34,7 @@ def copy_to_cold(cold: Table, readings: DataFrame, days: Days, mode: str = "merg
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
-    cold.add_columns(readings.select(*value_columns(readings)).schema)
+    cold.add_columns(readings.select(*value_columns(readings.columns)).schema)
     now = datetime.now(timezone.utc)
     rows = align_schema(stamp(readings, "archived_at", now), cold.schema)
     if mode == "merge":
@@ -102,5 +102,6 @@ def read_history(lake: Lake, days: Days) -> DataFrame:
     if not shared_days:
         return rows
     contested = (F.col("tier") == "cold") & on_days("event_date", shared_days)
-    only_cold = rows.where(contested).join(hot.scan(shared_days, KEY), list(KEY), "left_anti")
+    hot_keys = hot.scan(shared_days, READING_KEY)
+    only_cold = rows.where(contested).join(hot_keys, list(READING_KEY), "left_anti")
     return rows.where(~contested).unionByName(only_cold)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.operators import faults, quality
 from fleetlake.operators.drift import conform
 from fleetlake.operators.frames import stack
-from fleetlake.operators.readings import KEY, MEASURES
+from fleetlake.schemas import MEASURES, READING_KEY
 from fleetlake.session import map_concurrently
 from fleetlake.settings import DEFAULT_RULES, LoadRules
 from fleetlake.sources.landing import LandingZone
@@ -67,14 +67,14 @@ def spoil_deliveries(
     Outages strike first, then some of the remaining rows are held back, and only those on time get
     row faults. No row is hit twice, so each fault shows in a check of its own.
     """
-    clean = materialize(readings.select(*KEY, *MEASURES, "event_date"))
+    clean = materialize(readings.select(*READING_KEY, *MEASURES, "event_date"))
     dated = clean.withColumn("dt", F.col("event_date"))
     heard = faults.without_outages(dated, faults.draw_outages(dated, rate, seed))
     timed = materialize(faults.delay_rows(heard.drop("dt"), rate, seed))
     late = F.col("delivery_date") > F.col("event_date")
     on_time = timed.where(~late).select(clean.columns)
     damaged = faults.as_deliveries(faults.inject_row_faults(on_time, devices, rate, seed))
-    held_back = timed.where(late).selectExpr(*KEY, *MEASURES, "delivery_date AS dt")
+    held_back = timed.where(late).selectExpr(*READING_KEY, *MEASURES, "delivery_date AS dt")
     return faults.inject_skin_temp(damaged.unionByName(held_back), new_column_since, seed)
 
 

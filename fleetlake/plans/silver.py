@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame
 from fleetlake.days import ALL_DAYS, DayRange, Days, days_in, on_days, shift
 from fleetlake.functions.times import utc_day
 from fleetlake.operators import drift
+from fleetlake.operators.dedup import dedup_readings
 from fleetlake.operators.frames import constant_rows, missing_fields, stamp
 from fleetlake.operators.readings import (
-    KEY,
     accepted,
     classify_readings,
-    dedup_readings,
     rejected,
     releasable_readings,
     silver_readings,
 )
 from fleetlake.operators.sessions import clean_sessions, merge_sessions, silver_sessions
+from fleetlake.schemas import READING_KEY
 from fleetlake.session import concurrently, persisted
 from fleetlake.settings import DEFAULT_RULES, LoadRules
 from fleetlake.sources.dataset import Batch
@@ -116,7 +116,7 @@ def load_readings(
         concurrently(
             lake.spark,
             lambda: lake[READINGS].upsert(
-                stamp(dedup_readings(valid), "loaded_at"),
+                stamp(dedup_readings(valid, rules.lookback_days), "loaded_at"),
                 days,
                 newest_by="batch_date",
                 discard=on_days("batch_date", deliveries) if supersede else None,
@@ -209,7 +209,7 @@ def release_quarantine(lake: Lake) -> DataFrame:
 
     No silver row is overwritten. The quarantine stays as the record of what each delivery held.
     """
-    silver, key = lake[READINGS], list(KEY)
+    silver, key = lake[READINGS], list(READING_KEY)
     candidates = materialize(releasable_readings(lake[QUARANTINE].read(), lake[DEVICES].read()))
     # Narrowing silver to the candidates' keys first spares it the shuffle while they are few.
     taken = silver.scan(days_in(candidates, "event_date"), key).join(candidates, key, "left_semi")

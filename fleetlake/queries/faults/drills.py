@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.days import on_days
 from fleetlake.operators import drift, faults, quality
-from fleetlake.operators.readings import KEY, MEASURES
 from fleetlake.plans import drills
 from fleetlake.queries.history import History
+from fleetlake.schemas import MEASURES, READING_KEY
 from fleetlake.settings import OPTIONAL_COLUMNS
 from fleetlake.sources.landing import LandingZone
 from fleetlake.sources.scratch import materialize
@@ -22,13 +22,15 @@ def inject_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
     injected = drills.land_with_row_faults(
         LandingZone.scratch(spark), data.readings(), data.delivered("devices"), 0.02, SEED
     )
-    return injected.select("source_device_id", "source_ts", "fault", "copies", *KEY, *MEASURES)
+    return injected.select(
+        "source_device_id", "source_ts", "fault", "copies", *READING_KEY, *MEASURES
+    )
 
 
 def delay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its delivery day, after about 8% are made to arrive three days late."""
-    delayed = faults.delay_rows(History(spark, data_dir).readings(), 0.08, SEED)
-    return delayed.select(*KEY, "heart_rate", "device_drawn", "delivery_date")
+    delayed = faults.delay_rows(History(spark, data_dir).measures(), 0.08, SEED)
+    return delayed.select(*READING_KEY, "heart_rate", "device_drawn", "delivery_date")
 
 
 def drop_outages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +44,14 @@ def drop_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def fault_detection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spoil each day's on-time readings at 2% and at 8%, and see what the checks find."""
     data = History(spark, data_dir)
-    on_time = data.readings().where("batch_date = event_date")
+    on_time = data.measures().where("batch_date = event_date")
     return drills.fault_detection_drill(on_time, data.delivered("devices"), (2, 8), SEED)
 
 
 def all_faults_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality report of deliveries with outages, late rows, row faults and a new column."""
     data = History(spark, data_dir)
-    devices, on_time = data.delivered("devices"), data.readings().where("batch_date = event_date")
+    devices, on_time = data.delivered("devices"), data.measures().where("batch_date = event_date")
     spoiled = drills.spoil_deliveries(on_time, devices, 0.02, SEED, new_column_since=data.run_date)
     arrived = materialize(spoiled.where(on_days("dt", data.delivery_span)))
     tallies = quality.delivery_tallies(quality.track_tallies(arrived), devices)

@@ -20,7 +20,7 @@ START_OF_HISTORY = date(2000, 1, 1)
 def device_week_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each device's mean heart rate and steps per seven days, back from the latest delivery."""
     data = History(spark, data_dir)
-    return dashboards.device_week_summary(data.readings(), data.run_date)
+    return dashboards.device_week_summary(data.measures(), data.run_date)
 
 
 def device_daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +45,7 @@ def city_daily_from_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def city_daily_from_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean steps and sleep per city and day straight from silver, where no sleep stays unknown."""
     data = History(spark, data_dir)
-    user_days = user_day_activity(data.readings(), data.sessions(), data.current("devices"))
+    user_days = user_day_activity(data.measures(), data.sessions(), data.current("devices"))
     return dashboards.city_daily(user_days, data.current("users"))
 
 
@@ -70,5 +70,5 @@ def approx_heart_rate_percentiles(spark: SparkSession, data_dir: str) -> DataFra
     data = History(spark, data_dir)
     usual_range = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return heart_rate_percentiles(
-        data.readings(), data.current("devices"), data.current("users"), usual_range
+        data.measures(), data.current("devices"), data.current("users"), usual_range
     )

@@ -44,4 +44,4 @@ def device_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heart rate, oxygen and steps measured during each session."""
     data = History(spark, data_dir)
-    return sessions.session_vitals(data.sessions(), data.readings())
+    return sessions.session_vitals(data.sessions(), data.measures())

@@ -18,11 +18,11 @@ log = logging.getLogger(__name__)
 def battery_drain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device model, the battery drain in five minutes at rest and what each step adds."""
     data = History(spark, data_dir)
-    return models.battery_drain_model(data.readings(), data.current("devices"))
+    return models.battery_drain_model(data.measures(), data.current("devices"))
 
 
 def _predict_last_week(data: History) -> DataFrame:
-    signals = data.readings().select("device_id", "ts", "heart_rate", "steps", "spo2", "event_date")
+    signals = data.measures().select("device_id", "ts", "heart_rate", "steps", "spo2", "event_date")
     examples = materialize(label_readings(signals, data.sessions()))
     held_out = on_days("event_date", DayRange.lookback(data.run_date, 6))
     classifier = models.ActivityClassifier.fit(examples.where(~held_out))

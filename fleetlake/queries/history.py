@@ -37,10 +37,19 @@ class History(Dataset):
 
     def readings(self, event_days: DayRange | None = None) -> DataFrame:
         """The silver readings, of all days or of ``event_days``."""
+        return silver_readings(*self._raw_for(event_days))
+
+    def measures(self, event_days: DayRange | None = None) -> DataFrame:
+        """The same rows without the optional columns, which is much cheaper to compute."""
+        readings, devices = self._raw_for(event_days)
+        return silver_readings(readings.drop(*OPTIONAL_COLUMNS), devices)
+
+    def _raw_for(self, event_days: DayRange | None) -> tuple[DataFrame, DataFrame]:
         if event_days is None:
-            return silver_readings(self.delivered("readings"), self.delivered("devices"))
-        raw = self.deliveries(DayRange.since(event_days.first))
-        return silver_readings(raw.readings.where(during("ts", event_days)), raw.devices)
+            return self.delivered("readings"), self.delivered("devices")
+        deliveries = DayRange.since(event_days.first)
+        readings = self.delivered("readings", deliveries).where(during("ts", event_days))
+        return readings, self.delivered("devices", deliveries)
 
     def sessions(self) -> DataFrame:
         """The silver sessions."""
@@ -52,11 +61,11 @@ class History(Dataset):
 
     def user_metrics(self) -> DataFrame:
         """The user metrics of all days, by the current owners."""
-        return metrics.user_daily_metrics(self.readings(), self.sessions(), self.current("devices"))
+        return metrics.user_daily_metrics(self.measures(), self.sessions(), self.current("devices"))
 
     def device_health(self) -> DataFrame:
         """The health of the current devices on all days."""
-        stats = materialize(metrics.device_day_stats(self.readings()))
+        stats = materialize(metrics.device_day_stats(self.measures()))
         return metrics.device_health(stats, self.current("devices"), self.run_date)
 
     def tallies(self, days: DayRange | None = None) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from fleetlake.days import DayRange, on_days, shift
 from fleetlake.operators import constraints, metrics, table_rules
 from fleetlake.operators.frames import stack
-from fleetlake.operators.readings import KEY, MEASURES, classify_readings, rejected
+from fleetlake.operators.readings import classify_readings, rejected
 from fleetlake.operators.sessions import silver_sessions
 from fleetlake.operators.spend import cost_ledger
 from fleetlake.queries.history import History
+from fleetlake.schemas import MEASURES, READING_KEY
 from fleetlake.settings import LOOKBACK_DAYS
 from fleetlake.sources.dataset import Dataset
 from fleetlake.sources.scratch import materialize, materialize_each
@@ -19,8 +20,9 @@ from fleetlake.sources.scratch import materialize, materialize_each
 
 def expect_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw readings with a null device or time, once for each of the two."""
-    broken = constraints.expect_not_null(Dataset(spark, data_dir).delivered("readings"), KEY)
-    return broken.select("column_name", *KEY, *MEASURES, "dt")
+    readings = Dataset(spark, data_dir).delivered("readings")
+    broken = constraints.expect_not_null(readings, READING_KEY)
+    return broken.select("column_name", *READING_KEY, *MEASURES, "dt")
 
 
 def expect_unique(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +37,7 @@ def expect_unique_combination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys of the raw readings, with their number of deliveries and of versions."""
     readings = Dataset(spark, data_dir).delivered("readings")
     variety = {"deliveries": ["dt"], "versions": MEASURES}
-    return constraints.expect_unique_combination(readings, KEY, variety)
+    return constraints.expect_unique_combination(readings, READING_KEY, variety)
 
 
 def expect_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +59,7 @@ def expect_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw measure outside its bounds, and on which side."""
     readings = Dataset(spark, data_dir).delivered("readings")
     return constraints.expect_range(readings, table_rules.MEASURE_RULES).select(
-        *KEY, "dt", "column_name", F.col("bad_value").cast("bigint"), "side"
+        *READING_KEY, "dt", "column_name", F.col("bad_value").cast("bigint"), "side"
     )
 
 
@@ -94,7 +96,7 @@ def silver_constraint_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     recent = _recent_days(data)
     raw = data.deliveries(recent)
     facts = {
-        "readings": data.readings(recent),
+        "readings": data.measures(recent),
         "quarantine": rejected(classify_readings(raw.readings, raw.devices)),
         "sessions": _sessions_since(data, recent),
     }
@@ -107,7 +109,7 @@ def gold_constraint_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations of each of the 18 gold constraints, within the lookback window."""
     data = History(spark, data_dir)
     recent, devices = _recent_days(data), data.current("devices")
-    readings, sessions = materialize(data.readings(recent)), _sessions_since(data, recent)
+    readings, sessions = materialize(data.measures(recent)), _sessions_since(data, recent)
     ledger = cost_ledger(data.table("query_jobs"), data.table("table_partitions"))
     stats = metrics.device_day_stats(readings)
     gold = {

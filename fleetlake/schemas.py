@@ -1,4 +1,14 @@
-"""Declared schemas of the inputs, as DDL."""
+"""Declared schemas of the inputs, as DDL, and the roles of a reading's columns."""
+
+from collections.abc import Iterable
+
+READING_KEY = ("device_id", "ts")
+MEASURES = ("heart_rate", "steps", "spo2", "battery")
+
+# Inclusive bounds of the measures that every reading must have. Steps may be null, not negative.
+VITAL_RANGES = {"heart_rate": (30, 250), "spo2": (70, 100), "battery": (0, 100)}
+
+_BOOKKEEPING = ("dt", "batch_date", "event_date", "loaded_at", "quarantine_reason")
 
 # What every delivery of an entity is expected to hold, apart from its delivery day ``dt``.
 DELIVERED = {
@@ -48,3 +58,9 @@ INPUT_TABLES = {
         " modified_at timestamp"
     ),
 }
+
+
+def value_columns(reading_columns: Iterable[str]) -> list[str]:
+    """The measures, followed by the optional columns among ``reading_columns``."""
+    known = {*READING_KEY, *MEASURES, *_BOOKKEEPING}
+    return [*MEASURES, *(name for name in reading_columns if name not in known)]

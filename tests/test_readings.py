@@ -1,11 +1,15 @@
 """Judging readings, and the metrics and quality report of one delivery worked out by hand."""
 
+import random
+from datetime import timedelta
+
 import pytest
 
+from fleetlake.days import shift
 from fleetlake.operators import metrics, quality, readings
 from fleetlake.operators.frames import no_rows
 from fleetlake.operators.sessions import silver_sessions
-from tests.builders import at, batch, day, reading, rows_of, worked_example
+from tests.builders import at, batch, day, frame, reading, rows_of, worked_example
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +61,40 @@ def test_the_latest_delivery_wins_and_then_the_least_values(spark):
         ]
 
 
+@pytest.mark.parametrize(
+    ("lookback", "dropped"),
+    [(7, []), (7, ["skin_temp"]), (512, ["skin_temp"]), (513, ["skin_temp"])],
+)
+def test_winners_equal_brute_force_at_the_extremes_of_every_value(spark, lookback, dropped):
+    rng = random.Random(lookback)
+    extremes = {
+        "heart_rate": (30, 250),
+        "steps": (0, 2**31 - 1, None),
+        "spo2": (70, 100),
+        "battery": (0, 100),
+        "skin_temp": (-1.0, 40.0, None),
+    }
+    starts = (at(10, "23:00"), at(10, "23:00:00.000001"), at(-30000, "23:00"))
+    instants = [start + timedelta(minutes=5 * slot) for start in starts for slot in range(30)]
+    rows = [
+        reading("D1", ts, shift(ts.date(), rng.choice((0, 1, lookback))))
+        | {name: rng.choice(choices) for name, choices in extremes.items()}
+        for ts in instants
+        for _ in range(rng.choice((1, 3, 40)))
+    ]
+    values = [name for name in extremes if name not in dropped]
+
+    def rank(row):
+        return -row["dt"].toordinal(), [(row[name] is None, row[name]) for name in values]
+
+    winners = [min((row for row in rows if row["ts"] == ts), key=rank) for ts in sorted(instants)]
+    raw = frame(spark, "bronze_readings", rows).drop(*dropped)
+    found = readings.silver_readings(raw, raw.select("device_id", "dt").distinct(), lookback)
+    assert rows_of(found, "ts", *values, "batch_date") == [
+        tuple(row[name] for name in ("ts", *values, "dt")) for row in winners
+    ]
+
+
 def test_two_devices_of_one_user_are_not_added_up(example, silver):
     found = metrics.user_daily_metrics(silver, silver_sessions(example.sessions), example.devices)
     assert rows_of(found) == [

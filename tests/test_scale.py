@@ -11,6 +11,7 @@ from fleetlake.days import DayRange
 from fleetlake.operators import dashboards, quality, readings
 from fleetlake.queries import all_queries
 from fleetlake.queries.history import History
+from fleetlake.schemas import MEASURES
 from fleetlake.sources import scratch
 from fleetlake.sources.lake import READINGS
 from tests.builders import at, batch, day
@@ -41,7 +42,7 @@ def flooded(spark):
     rows = spark.range(60_000, numPartitions=8).selectExpr(
         "if(hash(id) < 0, 'D1', string(id)) AS device_id",
         f"timestamp_micros({int(at(10).timestamp())}000000 + id) AS ts",
-        *(f"80 AS {name}" for name in readings.MEASURES),
+        *(f"80 AS {name}" for name in MEASURES),
         f"DATE'{day(10)}' AS dt",
     )
     return batch(spark)._replace(readings=scratch.materialize(rows))
@@ -58,15 +59,21 @@ def test_a_hot_device_is_split_when_the_registry_is_too_large_to_broadcast(
 
 
 def test_copies_of_one_key_are_dropped_before_the_shuffle(flooded):
-    plan = plan_of(readings.silver_readings(flooded.readings, flooded.devices))
-    assert re.search(r"Exchange hashpartitioning\(device_id.*\n.*WindowGroupLimit.*Partial", plan)
+    extended = flooded.readings.selectExpr("*", "33.5D AS skin_temp")
+    plans = [
+        plan_of(readings.silver_readings(rows, flooded.devices))
+        for rows in (flooded.readings, extended)
+    ]
+    for plan in plans:
+        assert re.search(r"Exchange hashpartitioning\(device_id.*\n.*Aggregate.*partial_min", plan)
+    assert "Sort" not in plans[0]
 
 
 def test_a_full_day_of_a_device_is_tallied_in_six_rows(spark):
     rows = spark.range(288).selectExpr(
         "'D1' AS device_id",
         f"timestamp_seconds({int(at(10, '00:00').timestamp())} + id * 300) AS ts",
-        *(f"80 AS {name}" for name in readings.MEASURES),
+        *(f"80 AS {name}" for name in MEASURES),
         f"DATE'{day(10)}' AS dt",
     )
     assert quality.track_tallies(rows).count() == 6
