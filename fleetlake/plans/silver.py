@@ -20,6 +20,7 @@ from fleetlake.operators.readings import (
     silver_readings,
 )
 from fleetlake.operators.sessions import clean_sessions, merge_sessions, silver_sessions
+from fleetlake.plans.archive import stored_tiers
 from fleetlake.schemas import READING_KEY
 from fleetlake.session import concurrently, persisted
 from fleetlake.settings import DEFAULT_RULES, LoadRules
@@ -207,12 +208,14 @@ def rebuild_facts(lake: Lake, batch: Batch, rules: LoadRules = DEFAULT_RULES) ->
 def release_quarantine(lake: Lake) -> DataFrame:
     """Insert quarantined readings of devices that have been registered since; return those rows.
 
-    No silver row is overwritten. The quarantine stays as the record of what each delivery held.
+    A key that either tier already holds is left alone. The quarantine stays as the record of what
+    each delivery held, so reconciling such a delivery again counts its released rows twice.
     """
-    silver, key = lake[READINGS], list(READING_KEY)
+    key = list(READING_KEY)
     candidates = materialize(releasable_readings(lake[QUARANTINE].read(), lake[DEVICES].read()))
-    # Narrowing silver to the candidates' keys first spares it the shuffle while they are few.
-    taken = silver.scan(days_in(candidates, "event_date"), key).join(candidates, key, "left_semi")
+    stored = stored_tiers(lake, days_in(candidates, "event_date"))
+    # Narrowing the stored rows to the candidates first spares them a shuffle while those are few.
+    taken = stored.join(candidates, key, "left_semi")
     released = materialize(candidates.join(taken, key, "left_anti"))
-    silver.upsert(stamp(released, "loaded_at"), days_in(released, "event_date"))
+    lake[READINGS].upsert(stamp(released, "loaded_at"), days_in(released, "event_date"))
     return released

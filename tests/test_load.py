@@ -6,6 +6,7 @@ import pytest
 
 from fleetlake.days import DayRange
 from fleetlake.plans import gold, load, silver
+from fleetlake.plans.archive import run_archive
 from fleetlake.plans.workflow import run_workflow
 from fleetlake.sources import lake as tables
 from fleetlake.sources.landing import MissingDelivery
@@ -166,3 +167,5 @@ def test_a_release_adds_to_silver_once_and_overwrites_nothing(spark, lake):
     assert column_of(silver.release_quarantine(lake), "steps") == [1]
     assert column_of(lake[tables.READINGS].read(), "steps") == [1, 3]
     assert silver.release_quarantine(lake).isEmpty()
+    run_archive(lake, day(200))
+    assert silver.release_quarantine(lake).isEmpty()
