@@ -14,5 +14,5 @@ import sys
 
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need only NumPy and PyArrow.
+# Tasks carry this package's code with them, so executors need only NumPy, pandas and PyArrow.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

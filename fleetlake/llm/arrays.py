@@ -87,6 +87,11 @@ def merge_spans(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts[edge[:-1]], reach[edge[1:]]
 
 
+def unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1; zero rows stay zero."""
+    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
+
+
 def to_matrix(lists: pa.Array) -> np.ndarray:
     """One or more Arrow lists of equal length as the rows of a matrix."""
     return lists.flatten().to_numpy().reshape(len(lists), -1)

@@ -71,8 +71,9 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> Da
     Columns of ``rows`` with the same names are replaced.
     """
     added = [name for name in results.columns if name not in key]
-    packed = rows.select(F.struct("*").alias("row"), *(key[name].alias(name) for name in key))
-    joined = packed.join(results, list(key), "left").select("row.*", *added)
+    own = _numbered(rows).columns
+    keyed = rows.select("*", *key.values()).toDF(*own, *key)
+    joined = keyed.join(results, list(key), "left").select(*own, *added)
     return _without_replaced(joined, rows.columns, added)
 
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import mix, owners, salts, to_lists
+from fleetlake.llm.arrays import mix, owners, salts, to_lists, unit
 from fleetlake.llm.frames import Batches, Columns, annotate, map_batches, slices, whole_text
 
 UNDETERMINED = "und"
@@ -66,7 +66,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfi
     if len(bundled) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     vectors = np.array([row.vector for row in bundled], dtype=np.float32).reshape(-1, dimensions)
-    return LanguageProfiles([row.lang for row in bundled], _unit(vectors))
+    return LanguageProfiles([row.lang for row in bundled], unit(vectors))
 
 
 def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> DataFrame:
@@ -80,7 +80,7 @@ def identify_languages(documents: DataFrame, profiles: LanguageProfiles) -> Data
     def predict(texts: pa.Array) -> Columns:
         counted = _count_trigrams(texts, np.arange(len(texts)))
         vectors = _bundle(*counted, len(texts), profiles.prototypes.shape[1])
-        cosines = _unit(vectors) @ profiles.prototypes.T
+        cosines = unit(vectors) @ profiles.prototypes.T
         fallback = np.where(vectors.any(axis=1), -np.inf, np.inf)
         best = np.column_stack([cosines, fallback]).argmax(axis=1)
         return names[best], cosines.max(axis=1, initial=0).clip(0, 1).astype(float).round(5)
@@ -153,7 +153,3 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
         letters = (trigrams >> (_CODE_POINT_BITS * place)) & ((1 << _CODE_POINT_BITS) - 1)
         bits ^= np.roll(mix(letters.view(np.uint64)[:, None] + axes), place, axis=1)
     return (1 - 2 * np.unpackbits(bits.view(np.uint8), axis=1).view(np.int8)).astype(np.float32)
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)

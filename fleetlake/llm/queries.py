@@ -6,11 +6,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm.decontamination import find_benchmark_items
+from fleetlake.llm.embedding_dedup import find_similar_vectors
+from fleetlake.llm.html_extraction import extract_main_text
 from fleetlake.llm.language_id import identify_languages, learn_profiles
+from fleetlake.llm.line_dedup import remove_repeated_lines
+from fleetlake.llm.lm_scoring import score_documents, train_language_model
+from fleetlake.llm.minhash_dedup import find_near_duplicates
+from fleetlake.llm.mixing import cycling_weights, plan_mix
 from fleetlake.llm.substring_dedup import remove_repeated_passages
 from fleetlake.llm.suffix_dedup import remove_repeated_bytes
 from fleetlake.llm.words import WHITE_SPACE
 
+SOURCE_WEIGHTS = cycling_weights([1, 2, 3])
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` in ``data_dir``."""
@@ -22,6 +30,20 @@ def held_out(folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(2)
 
 
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that repeat an earlier one, exactly or nearly."""
+    return remove_repeated_lines(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_lines", "n_removed", "kept_text"
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars")
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 20 words that also start earlier."""
     spaced = F.trim(F.regexp_replace("kept_text", rf"[{WHITE_SPACE}]{{2,}}|[\x09-\x0D]", " "))
@@ -39,6 +61,21 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log10 probability of each document, by a model of six sevenths of them and by counts."""
+    documents = read_table(spark, data_dir, "documents")
+    model = train_language_model(documents.where(~held_out(7)))
+    return score_documents(documents, model).select(
+        "doc_id",
+        held_out(7).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds benchmark items, which ones, and how close the closest is."""
     marked = find_benchmark_items(
@@ -53,6 +90,27 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words that a mix of the corpus's size takes from each document."""
+    return plan_mix(read_table(spark, data_dir, "documents"), SOURCE_WEIGHTS).select(
+        "doc_id", "size", "source_size", "target", "taken", "copies", "rate"
+    )
+
+
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, and the group that they put it in."""
+    return find_similar_vectors(read_table(spark, data_dir, "embeddings")).select(
+        "vec_id", "n_links", "component_id", "kept"
+    )
+
+
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near copies, at a similarity of 0.75 on five-word shingles."""
+    return find_near_duplicates(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_shingles", "component_id", "kept"
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the runs of 400 bytes that also start elsewhere."""
     return remove_repeated_bytes(read_table(spark, data_dir, "documents")).select(
