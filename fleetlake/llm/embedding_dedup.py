@@ -106,7 +106,7 @@ def _search(
     width = math.ceil(longest / SUBSPACE_DIMENSIONS) * SUBSPACE_DIMENSIONS
     sample = _directions(_sample(vectors, count, max(1, sample_values // width)), width)
     n_lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
-    quantiser = fit_quantiser(sample, n_lists)
+    quantiser = fit_quantiser(sample, n_lists, min_cosine)
     n_probes = sufficient_probes(quantiser, sample, min_cosine, recall)
     shared = vectors.sparkSession.sparkContext.broadcast(tuple(quantiser))
 

@@ -42,6 +42,7 @@ _FURNITURE_NAMES = frozenset(
 # The part of a branch's importance that comes from its contents rather than its own presentation.
 _ATTENUATION = 0.9
 _MAX_LINK_SHARE = 0.7
+_WORTH_OF_REPEATED_TEXT = 0.1
 
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
@@ -156,26 +157,31 @@ class _RatedPage:
         removed = self._furniture()
         landmarks = {p for p, node in enumerate(self._nodes) if _is_landmark(node)} - removed
         region = self._with_descendants(landmarks or {0}) - removed
-        core = max(sorted(region), key=lambda p: self._unlinked[p] * (0.05 + self._content[p]))
+        headers = self._with_descendants({p for p in region if _is_header(self._nodes[p])})
+        core = max(sorted(region - headers or region), key=self._claim)
         spine = self._path_to(core)
         if articles := [p for p in spine if self._nodes[p].tag == "article"]:
             region &= self._with_descendants({min(articles)})
 
         importance, peak = self._importance(removed)
         title = self._title(region)
-        threshold = min_importance * importance[core]
+        threshold = min_importance * min(importance[core], self._content[core])
         weak = {p for p in region - spine - title if peak[p] < threshold or self._is_menu(p)}
         # A table stands or falls whole, unless it lays out the page around the core.
         cells = {p for p in weak if self._nodes[p].tag in ("td", "th", "tr")}
         weak -= {p for p in cells if self._nodes[p].parent not in spine}
         kept = region - self._with_descendants(weak)
-        headers = self._with_descendants({p for p in kept if _is_header(self._nodes[p])} - spine)
+        headers -= self._with_descendants({core}) if core in headers else set()
         return [
             block.text
             for block in self._blocks
             if block.container in kept and (block.container not in headers or _is_heading(block.tag))
         ]
 
+    def _claim(self, place: int) -> float:
+        """How much a container looks like the core. An article may stand on several pages."""
+        return self._unlinked[place] * (_WORTH_OF_REPEATED_TEXT + self._content[place])
+
     def _furniture(self) -> set[int]:
         """Marked branches, but for an article's own header and wrappers of the page's bulk."""
         landmarks = {p for p, node in enumerate(self._nodes) if _is_landmark(node)}

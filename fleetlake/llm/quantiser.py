@@ -51,10 +51,19 @@ class Quantiser(NamedTuple):
         return products
 
 
-def fit_quantiser(sample: np.ndarray, n_lists: int) -> Quantiser:
-    """Learn the lists, then the codebooks of the residuals, by k-means on unit vectors."""
+def fit_quantiser(sample: np.ndarray, n_lists: int, min_cosine: float) -> Quantiser:
+    """Learn the lists, then the codebooks of the residuals, by k-means on unit vectors.
+
+    Of centres within ``min_cosine`` of each other only the first stays. The others would cut up a
+    crowd of near copies, all of which must meet anyway.
+    """
     sample = sample.astype(np.float32)
-    coarse = Quantiser(_k_means(sample, n_lists), np.empty(0))
+    centres = _k_means(sample, n_lists)
+    directions, apart = unit(centres), np.ones(len(centres), dtype=bool)
+    for place, direction in enumerate(directions):
+        if apart[place]:
+            apart[place + 1 :] &= directions[place + 1 :] @ direction < min_cosine
+    coarse = Quantiser(centres[apart], np.empty(0))
     some = sample[: _CODES * _ROWS_PER_CODE]
     residuals = _subspaces(some - coarse.centres[coarse.nearest_lists(some, 1)[:, 0]])
     return coarse._replace(codebooks=np.stack([_k_means(part, _CODES) for part in residuals]))
@@ -66,8 +75,10 @@ def sufficient_probes(
     """The lists to probe so that ``recall`` of the hardest pairs, right at the threshold, meet.
 
     The pairs are made by turning sample vectors through the threshold's angle in a random direction.
-    A pair meets if either vector probes the list of the other.
+    A pair meets if either vector probes the list of the other. Only probing all gives a recall of 1.
     """
+    if recall >= 1:
+        return len(quantiser.centres)
     vectors = np.resize(sample, (_CALIBRATION_PAIRS, sample.shape[1]))
     aside = np.random.default_rng(0).standard_normal(vectors.shape)
     aside = unit(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
