@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import total
 from fleetlake.functions.times import utc_day
 from fleetlake.operators.frames import splittable_join, stack
-from fleetlake.sources.scratch import materialize
+from fleetlake.sources.scratch import materialize, scratch_folder
 
-# Each pass rewrites everything reached so far, so it pays to advance several edges in one.
+# Each pass is a job with a write of its own, so it pays to advance several edges in one.
 _HOPS_PER_PASS = 3
 
 
@@ -27,23 +29,24 @@ def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     ``starts`` holds the ``node`` or nodes from which each ``search`` sets out. The result has one
     row per search and reachable node: the fewest ``hops`` to it, and as ``origin`` the least start
     node at that distance. Only newly reached nodes are expanded, so cycles end the search. Each
-    pass is written to shared storage, which keeps the plan short and survives lost executors.
+    pass appends just its new pairs to shared storage, so every pair is written once, the plan stays
+    short and lost executors lose nothing.
     """
     edges = materialize(edges.selectExpr("source AS node", "target"))
-    starts = starts.selectExpr("search", "node", "0 AS hops", "node AS origin")
-    reached = materialize(starts.distinct())
-    frontier, depth = reached, 0
-    while not frontier.isEmpty():
-        found = [reached]
+    new = starts.selectExpr("search", "node", "0 AS hops", "node AS origin").distinct()
+    spark, folder = starts.sparkSession, scratch_folder(starts.sparkSession, "reached")
+    for depth in count(0, _HOPS_PER_PASS):
+        new.write.parquet(folder, mode="append", compression="zstd")
+        reached = spark.read.schema(new.schema).parquet(folder)
+        frontier, found = reached.where(F.col("hops") == depth), []
+        if frontier.isEmpty():
+            return reached
         for _ in range(_HOPS_PER_PASS):
-            frontier = _advance(frontier, edges)
+            frontier = _advance(frontier, edges).join(reached, ["search", "node"], "left_anti")
             found.append(frontier)
         nearest = F.min(F.struct("hops", "origin")).alias("nearest")
         best = stack(found).groupBy("search", "node").agg(nearest)
-        reached = materialize(best.select("search", "node", "nearest.*"))
-        depth += _HOPS_PER_PASS
-        frontier = reached.where(F.col("hops") == depth)
-    return reached
+        new = best.select("search", "node", "nearest.*")
 
 
 def _advance(frontier: DataFrame, edges: DataFrame) -> DataFrame:
