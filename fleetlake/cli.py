@@ -12,15 +12,16 @@ from pyspark.sql import SparkSession
 
 from fleetlake.days import DayRange, parse_day
 from fleetlake.operators.retention import MINIMUM_FILE_AGE, SNAPSHOT_LIFE
-from fleetlake.plans import archive, cleanup, load, silver, workflow
+from fleetlake.plans import archive, cleanup, load, purge, silver, workflow
 from fleetlake.plans.gold import Metering
 from fleetlake.queries import all_queries
 from fleetlake.session import build_session
-from fleetlake.settings import BLOCKING_RATE, HOT_DAYS, LOOKBACK_DAYS, LoadRules
+from fleetlake.settings import BLOCKING_RATE, HOT_DAYS, LOOKBACK_DAYS, RETENTION_DAYS, LoadRules
 from fleetlake.sources.dataset import Dataset
 from fleetlake.sources.lake import LAYER_TABLES, Lake
-from fleetlake.sources.landing import LandingZone, MissingDelivery
-from fleetlake.streaming.ingest import start_ingest
+from fleetlake.sources.landing import LandingZone, MissingDelivery, require_registries
+from fleetlake.streaming import device_stats, gate, signal_gaps
+from fleetlake.streaming.ingest import Ingest
 
 log = logging.getLogger("fleetlake")
 
@@ -34,6 +35,17 @@ _DATA_FAILURES = (
     archive.ArchiveMismatch,
 )
 
+_STREAM_STATE = (
+    gate.DELIVERY_PIECES,
+    gate.GATE_VERDICTS,
+    device_stats.TRACK_PIECES,
+    device_stats.DEVICE_TRACKS,
+    device_stats.DEVICE_STATS,
+    signal_gaps.SPAN_PIECES,
+    signal_gaps.SIGNAL_SPANS,
+    signal_gaps.SILENCES,
+)
+
 
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -50,6 +62,7 @@ _OPTIONS = {
     "lookback": {"type": int, "default": LOOKBACK_DAYS, "help": "days that a row may be late"},
     "blocking-rate": {"type": float, "default": BLOCKING_RATE, "help": "threshold of the gate"},
     "hot-days": {"type": int, "default": HOT_DAYS, "help": "age after which readings go cold"},
+    "retention-days": {"type": int, "default": RETENTION_DAYS, "help": "age at which days expire"},
     "chunk-days": {"type": int, "help": "days to archive at a time; by default all at once"},
     "now": {"type": _instant, "help": "the clock, in ISO format; by default the present"},
     "keep-days": {"type": float, "default": SNAPSHOT_LIFE.days, "help": "life of a snapshot"},
@@ -85,8 +98,9 @@ def _rules(args: Namespace) -> LoadRules:
 
 def _land(spark: SparkSession, args: Namespace) -> None:
     """Land the deliveries of a day, or of a range of days."""
-    days = DayRange(args.since or args.date, args.date)
-    LandingZone(spark, args.landing).land_batch(Dataset(spark, args.data).deliveries(), days)
+    days, source = DayRange(args.since or args.date, args.date), Dataset(spark, args.data)
+    require_registries(source.deliveries(), days)
+    LandingZone(spark, args.landing).land_batch(source.deliveries(), days)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -109,21 +123,29 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
 
 
 def _release(spark: SparkSession, args: Namespace) -> None:
-    """Move quarantined readings of devices that are now registered into silver."""
-    log.info("released %d readings", silver.release_quarantine(_lake(spark, args)).count())
+    """Move quarantined readings of devices that are now registered into silver and gold."""
+    log.info("released %d readings", load.run_release(_lake(spark, args)).count())
 
 
 def _archive(spark: SparkSession, args: Namespace) -> None:
     """Move old readings to the cold table."""
     moved = archive.run_archive(_lake(spark, args), args.date, args.hot_days, args.chunk_days)
-    log.info("archived %d days", len(moved))
+    log.info("archived %d readings of %d days", moved.row_count, len(moved.days))
+
+
+def _purge(spark: SparkSession, args: Namespace) -> None:
+    """Drop the days past the age limit from silver, gold and the streams' state."""
+    lake = _lake(spark, args)
+    tables = [spec for spec in (*purge.EXPIRING_TABLES, *_STREAM_STATE) if spec in lake]
+    report = purge.run_purge(lake, args.date, args.retention_days, tables)
+    report.where("expired").groupBy("table_name").sum("rows_before", "bytes_freed").show()
 
 
 def _retired(spark: SparkSession, args: Namespace) -> None:
-    """Print the folders of archived or emptied days, which no table reads any more."""
+    """Print the folders of archived, expired or emptied days, which no table reads any more."""
     lake = _lake(spark, args)
-    for spec in chain.from_iterable(LAYER_TABLES.values()):
-        for folder in lake[spec].retired_folders():
+    for spec in chain(*LAYER_TABLES.values(), _STREAM_STATE):
+        for folder in lake[spec].retired_folders() if spec in lake else ():
             print(folder)
 
 
@@ -141,13 +163,11 @@ def _workflow(spark: SparkSession, args: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, args: Namespace) -> None:
-    """Load whichever reading files have landed since the last time, as a stream."""
-    start_ingest(
-        *_places(spark, args),
-        rules=_rules(args),
-        files_per_batch=args.files_per_batch,
-        interval=args.every,
-    ).awaitTermination()
+    """Load whichever deliveries have become complete since the last time, as a stream."""
+    ingest = Ingest(*_places(spark, args), _metering(spark, args), rules=_rules(args))
+    ingest.start(args.files_per_batch, args.every).awaitTermination()
+    for day in ingest.waiting():
+        log.info("the delivery of %s still waits for its registries or its last files", day)
 
 
 def _cleanup(spark: SparkSession, args: Namespace) -> None:
@@ -177,9 +197,10 @@ _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "backfill": (_backfill, ("data", "landing", *_LAKE, "date", "since", *_RULES)),
     "release": (_release, _LAKE),
     "archive": (_archive, (*_LAKE, "date", "hot-days", "chunk-days")),
+    "purge": (_purge, (*_LAKE, "date", "retention-days")),
     "retired": (_retired, _LAKE),
     "workflow": (_workflow, ("data", "landing", *_LAKE, "date", *_RULES, "hot-days")),
-    "ingest": (_ingest, ("landing", *_LAKE, *_RULES, "every", "files-per-batch")),
+    "ingest": (_ingest, ("data", "landing", *_LAKE, *_RULES, "every", "files-per-batch")),
     "cleanup": (_cleanup, ("data", *_LAKE, "now", "keep-days", "min-age-hours")),
     "query": (_query, ("data", "name", "output")),
 }

@@ -71,6 +71,11 @@ ALL_DAYS = DayRange(date.min, date.max)
 Days = Collection[date]
 
 
+def reach_of(deliveries: Days, lookback_days: int) -> list[date]:
+    """The event days on which rows of ``deliveries`` may lie, in order."""
+    return sorted(set().union(*(DayRange.lookback(day, lookback_days) for day in deliveries)))
+
+
 def on_days(column: str, days: Days) -> Column:
     """Whether a date column is one of ``days``, in a form that prunes partitions and row groups."""
     if isinstance(days, DayRange):

@@ -19,14 +19,14 @@ SLOT_MICROS = 5 * MICROS_PER_MINUTE
 SLOTS_PER_TRACK = 48
 
 
-def slot_of(instant: str, slots: int = SLOTS_PER_TRACK) -> Column:
-    """The place of ``instant``, from 0, on its track of ``slots`` instants."""
-    return quotient(F.pmod(F.unix_micros(instant), SLOT_MICROS * slots), SLOT_MICROS)
+def slot_of(instant: str) -> Column:
+    """The place of ``instant``, from 0, on its track."""
+    return quotient(F.pmod(F.unix_micros(instant), SLOT_MICROS * SLOTS_PER_TRACK), SLOT_MICROS)
 
 
-def track_of(instant: str, slots: int = SLOTS_PER_TRACK) -> Column:
+def track_of(instant: str) -> Column:
     """The first instant of the track on which ``instant`` lies; both share their UTC day."""
-    return F.timestamp_micros(F.unix_micros(instant) - slot_of(instant, slots) * SLOT_MICROS)
+    return F.timestamp_micros(F.unix_micros(instant) - slot_of(instant) * SLOT_MICROS)
 
 
 def slot_bit(instant: str) -> Column:

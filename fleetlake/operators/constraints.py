@@ -169,28 +169,29 @@ def constraint_suite(
     rules of a table share one scan.
     """
     counts = (
-        frame.withColumn("table_name", F.lit(name))
+        count_violations(tables[name], table_rules, tables).withColumn("table_name", F.lit(name))
         for name, table_rules in rules.items()
-        for frame in _count_violations(tables[name], table_rules, tables)
     )
     return stack(counts).selectExpr(
         "table_name", "column_name", "rule", "violations", "violations = 0 AS passed"
     )
 
 
-def _count_violations(
+def count_violations(
     rows: DataFrame, rules: Sequence[Rule], tables: Mapping[str, DataFrame]
-) -> list[DataFrame]:
-    def report(source: DataFrame, counts: Mapping[Rule, Column]) -> DataFrame:
+) -> DataFrame:
+    """The ``violations`` of each rule of one table. Row-level rules also give ``rows_checked``."""
+
+    def report(source: DataFrame, counts: Mapping[Rule, Column], **more: Column) -> DataFrame:
         return source.select(
             one_row_each(
-                {"column_name": rule.column, "rule": rule.kind, "violations": count}
+                {"column_name": rule.column, "rule": rule.kind, "violations": count, **more}
                 for rule, count in counts.items()
             )
         )
 
     row_counts = {rule: F.count_if(rule.broken()) for rule in rules if isinstance(rule, RowRule)}
-    reports = [report(rows, row_counts)] if row_counts else []
+    reports = [report(rows, row_counts, rows_checked=F.count("*"))] if row_counts else []
     for rule in rules:
         if isinstance(rule, Unique):
             reports.append(report(expect_unique(rows, rule.columns), {rule: F.count("*")}))
@@ -198,4 +199,4 @@ def _count_violations(
             key = F.col(rule.parent_column or rule.column).alias(rule.column)
             missing = expect_relationship(rows, tables[rule.parent].select(key), [rule.column])
             reports.append(report(missing, {rule: total("row_count")}))
-    return reports
+    return stack(reports, fill_missing=True)

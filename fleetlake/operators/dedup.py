@@ -1,101 +1,27 @@
-"""Choosing one winner among the valid readings of each device and time.
-
-The winner is a minimum, so every task reduces its own copies before the shuffle, however many there
-are of one key. Readings travel as one row per device and hour, with one minimum per five-minute
-slot. That shuffles a twelfth of the rows and keeps each hour together for the next aggregation.
-"""
+"""Choosing one winner among the valid readings of each device and time."""
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import utc_day
-from fleetlake.functions.tracks import SLOT_MICROS, slot_of, track_of
-from fleetlake.schemas import MEASURES, VITAL_RANGES, value_columns
-
-_SLOTS_PER_HOUR = 12
-
-# Valid steps are non-negative 32-bit integers, so this stands for null and sorts after them all.
-_NULL_STEPS = 2**31
-_GREATEST = {"steps": _NULL_STEPS, **{name: high for name, (_, high) in VITAL_RANGES.items()}}
-_BITS = {name: _GREATEST[name].bit_length() for name in MEASURES}
-_MAX_PACKED_DELAY = 2 ** (63 - sum(_BITS.values()))
-
+from fleetlake.operators.frames import first_per_key
+from fleetlake.schemas import MEASURES, READING_KEY, value_columns
 
-class _Ranking(NamedTuple):
-    """A ``rank`` that is least for the winner, and how to read the row back from ``winner``."""
-
-    rank: Column
-    columns: list[str]
-
-
-def _as_struct(values: list[str]) -> _Ranking:
-    """Ranks readings with any columns."""
-    nulls_last = [part for name in values for part in (f"isnull(`{name}`)", f"`{name}`")]
-    return _Ranking(
-        F.expr(f"struct(-unix_date(batch_date) AS _age, {', '.join(nulls_last)})"),
-        [
-            *(f"bigint(winner.{name}) AS {name}" for name in MEASURES),
-            *(f"winner.`{name}`" for name in values if name not in MEASURES),
-            "date_from_unix_date(-winner._age) AS batch_date",
-        ],
-    )
 
-
-def _as_integer() -> _Ranking:
-    """Ranks readings that have the four measures only. A number aggregates without any sort."""
-    fields, columns, shift = [], {}, 0
-    for name in reversed(MEASURES):
-        stored = f"coalesce(steps, {_NULL_STEPS})" if name == "steps" else f"bigint({name})"
-        read = f"shiftright(winner, {shift}) & {2 ** _BITS[name] - 1}"
-        fields.append(f"shiftleft({stored}, {shift})")
-        columns[name] = f"nullif({read}, {_NULL_STEPS})" if name == "steps" else read
-        shift += _BITS[name]
-    earliness = F.datediff(utc_day("ts"), "batch_date").cast("bigint")
-    return _Ranking(
-        F.shiftleft(earliness, shift) + F.expr(" + ".join(fields)),
-        [
-            *(f"{columns[name]} AS {name}" for name in MEASURES),
-            f"date_sub(event_date, int(shiftright(winner, {shift}))) AS batch_date",
-        ],
-    )
-
-
-def _ranking_for(valid: DataFrame, lookback_days: int | None) -> _Ranking:
-    values = value_columns(valid.columns)
-    fits_an_integer = (
-        values == list(MEASURES)
-        and dict(valid.dtypes)["steps"] == "int"
-        and lookback_days is not None
-        and lookback_days <= _MAX_PACKED_DELAY
-    )
-    return _as_integer() if fits_an_integer else _as_struct(values)
-
-
-def dedup_readings(valid: DataFrame, lookback_days: int | None = None) -> DataFrame:
+def dedup_readings(valid: DataFrame) -> DataFrame:
     """One silver row per device and time, with its ``event_date``.
 
     The latest delivery wins. Within it the least values win, nulls last, so that the winner does
-    not depend on the order of the rows. Naming the ``lookback_days`` that the rows were validated
-    with allows a faster plan with the same result.
+    not depend on the order of the rows. Every task drops its own copies before the shuffle, however
+    many there are of one key.
     """
-    ranking = _ranking_for(valid, lookback_days)
-    candidates = valid.select(
-        "device_id",
-        track_of("ts", _SLOTS_PER_HOUR).alias("track"),
-        slot_of("ts", _SLOTS_PER_HOUR).alias("slot"),
-        ranking.rank.alias("rank"),
-    )
-    minima = ", ".join(f"min(rank) FILTER (WHERE slot = {n})" for n in range(_SLOTS_PER_HOUR))
-    return (
-        candidates.groupBy("device_id", "track")
-        .agg(F.expr(f"array({minima})").alias("winners"))
-        .select("device_id", "track", F.posexplode("winners").alias("slot", "winner"))
-        .where("winner IS NOT NULL")
-        .withColumn("ts", F.expr(f"timestamp_micros(unix_micros(track) + slot * {SLOT_MICROS}L)"))
-        .withColumn("event_date", utc_day("ts"))
-        .selectExpr("device_id", "ts", *ranking.columns, "event_date")
+    values = {name: F.col(f"`{name}`") for name in value_columns(valid.columns)}
+    preference = [F.desc("batch_date"), *(value.asc_nulls_last() for value in values.values())]
+    return first_per_key(valid, READING_KEY, preference).select(
+        *READING_KEY,
+        *(value.cast("bigint") if name in MEASURES else value for name, value in values.items()),
+        "batch_date",
+        utc_day("ts").alias("event_date"),
     )

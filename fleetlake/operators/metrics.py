@@ -1,7 +1,7 @@
 """The gold metrics: each user's activity and each device's health per UTC day.
 
 Readings collapse to one row per device and day before any join, so a device that floods the feed
-weighs no more in a shuffle than any other. ``devices`` is always the registry of a single day.
+weighs no more in a shuffle than any other. ``devices`` is the registry that names the owners.
 """
 
 from __future__ import annotations
@@ -115,8 +115,13 @@ def device_day_spine(devices: DataFrame, reported: DataFrame, last_day: date) ->
 
 def device_health(stats: DataFrame, devices: DataFrame, last_day: date) -> DataFrame:
     """The :func:`device_day_stats` of every expected day, so that silent days appear as rows."""
+    reported = stats.selectExpr("metric_date AS event_date")
+    return health_on(device_day_spine(devices, reported, last_day), stats)
+
+
+def health_on(spine: DataFrame, stats: DataFrame) -> DataFrame:
+    """Each device-day of ``spine`` with its statistics, completeness and signal."""
     count = or_zero("readings_count")
-    spine = device_day_spine(devices, stats.selectExpr("metric_date AS event_date"), last_day)
     return spine.join(stats, _DEVICE_DAY, "left").select(
         *spine.columns,
         count.alias("readings_count"),

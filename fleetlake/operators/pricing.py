@@ -3,20 +3,22 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import or_zero, quotient, total
 from fleetlake.functions.records import one_row_each
-from fleetlake.functions.times import elapsed_micros, partition_day
-from fleetlake.operators.frames import splittable_join
+from fleetlake.functions.times import MICROS_PER_HOUR, elapsed_micros, partition_day
+from fleetlake.operators.frames import splittable_join, stack
 from fleetlake.operators.running import exact_medians, range_totals
 from fleetlake.operators.spend import finished_queries
 from fleetlake.settings import GIB, LIST_PRICES, MIB, STORAGE_CLASSES, Prices, StorageClass
 
 _TABLE = ["dataset", "table_name"]
 _DAYS_PER_BLOCK = 1024
+_DAYS_PER_MONTH = 30
 
 # A day number beyond every date, which stands for an open bound.
 _ENDLESS = 2**32
@@ -87,6 +89,80 @@ def scan_estimate(
     )
 
 
+def archive_cutoff_tradeoff(
+    partitions: DataFrame,
+    requests: DataFrame,
+    age_limits: Sequence[int],
+    prices: Prices = LIST_PRICES,
+) -> DataFrame:
+    """Per silver table and age limit: the days that would go cold, their cost, the reads they meet.
+
+    A request reaches cold data exactly if the first stored day in its range would move. Requests
+    and days therefore meet on one timeline per table, which the calendar bounds, and never in
+    pairs.
+    """
+    long_term = F.col("storage_tier") == "LONG_TERM"
+    hot_price = F.when(long_term, prices.logical_long_term).otherwise(prices.logical_active)
+    days = partitions.where("dataset = 'silver'").withColumn("day", partition_day("partition_id"))
+    days = days.where("day IS NOT NULL").withColumn("age", F.datediff("captured_on", "day"))
+    asked = requests.where("dataset = 'silver'").select(
+        "table_name", F.coalesce("first_day", F.expr("DATE'0001-01-01'")).alias("day"), "last_day"
+    )
+    marks = days.select("table_name", "day", F.struct("day", "age").alias("stored"))
+    onwards = Window.partitionBy("table_name").orderBy(F.desc("day"))
+    timeline = (
+        stack([marks, asked.drop("last_day")], fill_missing=True)
+        .groupBy("table_name", "day")
+        .agg(F.min(F.min("stored")).over(onwards).alias("next"))
+    )
+    reads = splittable_join(asked, timeline, ["table_name", "day"], "inner").selectExpr(
+        "table_name", "if(last_day < next.day, NULL, next.age) AS age", "true AS is_read"
+    )
+    moves, is_day = F.col("age") > F.col("age_limit"), F.isnull("is_read")
+    return (
+        stack([days, reads], fill_missing=True)
+        .withColumn("age_limit", F.explode(F.lit(list(age_limits))))
+        .groupBy("table_name", "age_limit")
+        .agg(
+            F.count_if(moves & is_day).alias("days_moved"),
+            total(F.col("total_logical_bytes") / GIB * hot_price, moves).alias("hot_usd"),
+            (total("physical_bytes", moves) / GIB * prices.cold_files).alias("cold_usd"),
+            F.count("is_read").alias("requests"),
+            F.count_if(moves & ~is_day).alias("cold_requests"),
+            F.bool_or(is_day).alias("has_days"),
+        )
+        .where("has_days")
+        .drop("has_days")
+    )
+
+
+def early_deletion_fees(
+    doomed: DataFrame, now: datetime, classes: Sequence[StorageClass] = STORAGE_CLASSES
+) -> DataFrame:
+    """Per table and class with a minimum stay, what deleting the ``doomed`` files now would cost.
+
+    A file pays for the part of the stay that it has not served. One of unknown age pays nothing.
+    """
+    offers = one_row_each(
+        {"storage_class": kind.name, "stay": kind.minimum_days, "price": kind.store}
+        for kind in classes
+        if kind.minimum_days
+    )
+    unserved = F.col("stay") - elapsed_micros("modified_at", F.lit(now)) / (24 * MICROS_PER_HOUR)
+    fee = F.col("size_bytes") / GIB * F.col("price") * unserved / _DAYS_PER_MONTH
+    return (
+        doomed.select("*", offers)
+        .groupBy("table_name", "storage_class")
+        .agg(
+            F.count("*").alias("files"),
+            F.count_if(F.isnull("modified_at")).alias("unknown_age_files"),
+            F.count_if(unserved > 0).alias("early_files"),
+            total("size_bytes", unserved > 0).alias("early_bytes"),
+            total(fee, unserved > 0).alias("fee_usd"),
+        )
+    )
+
+
 def billing_model_cost(partitions: DataFrame, prices: Prices = LIST_PRICES) -> DataFrame:
     """Each table's monthly cost if billed by logical bytes, by physical bytes, or as cold files."""
     long_term = F.col("storage_tier").eqNullSafe("LONG_TERM")

@@ -7,6 +7,7 @@ meet the registry only as one row per device and delivery.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,7 +18,13 @@ from fleetlake.functions.records import one_row_each
 from fleetlake.functions.times import utc_day
 from fleetlake.functions.tracks import count_slots, slot_bit, track_of
 from fleetlake.operators.frames import stack
-from fleetlake.operators.readings import fault_counts, has_key, own_fault, reporting_days
+from fleetlake.operators.readings import (
+    fault_counts,
+    has_key,
+    of_registered_devices,
+    own_fault,
+    reporting_days,
+)
 from fleetlake.operators.registry import active_devices
 from fleetlake.settings import BLOCKING_RATE, LOOKBACK_DAYS
 
@@ -53,20 +60,27 @@ def _sums(*names: str) -> list[Column]:
     return [total(name).alias(name) for name in names]
 
 
-def track_tallies(readings: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Per delivery, device and track: row counts by own fault, and the times seen as bitmaps."""
+def track_tallies(
+    readings: DataFrame, lookback_days: int = LOOKBACK_DAYS, counted: Sequence[str] = ()
+) -> DataFrame:
+    """Per delivery, device and track: row counts by own fault, and the times seen as bitmaps.
+
+    Each of the ``counted`` columns becomes the number of its values.
+    """
     marked = readings.select(
         F.col("dt").alias("batch_date"),
         "device_id",
         track_of("ts").alias("track"),
         F.when(has_key(), slot_bit("ts")).alias("slot"),
         own_fault(lookback_days).alias("fault"),
+        *counted,
     )
     return marked.groupBy(*_TRACK_KEY).agg(
         F.count("*").alias("total_rows"),
         *(F.count_if(F.col("fault") == fault).alias(fault) for fault in _OWN_FAULTS),
         F.bit_or("slot").alias("keyed_slots"),
         F.bit_or(F.when(F.isnull("fault"), F.col("slot"))).alias("sound_slots"),
+        *(F.count(name).alias(name) for name in counted),
     )
 
 
@@ -90,11 +104,13 @@ def key_tallies(tracks: DataFrame) -> DataFrame:
     return _with_duplicates(per_delivery)
 
 
-def delivery_tallies(tracks: DataFrame, devices: DataFrame) -> DataFrame:
+def delivery_tallies(
+    tracks: DataFrame, devices: DataFrame, counted: Sequence[str] = ()
+) -> DataFrame:
     """Every count that the checks need, for each day with readings or with a registry."""
     late = utc_day("track") < F.col("batch_date")
     per_device = tracks.groupBy("batch_date", "device_id").agg(
-        *_sums(*_ROW_COUNTS),
+        *_sums(*_ROW_COUNTS, *counted),
         count_slots("keyed_slots").alias("keys"),
         count_slots("sound_slots").alias("sound_keys"),
         count_slots("sound_slots", late).alias("late_keys"),
@@ -109,7 +125,7 @@ def delivery_tallies(tracks: DataFrame, devices: DataFrame) -> DataFrame:
         per_device.join(listed, ["batch_date", "device_id"], "full")
         .groupBy("batch_date")
         .agg(
-            *_sums("total_rows", "null_key", "out_of_window", "keys"),
+            *_sums("total_rows", "null_key", "out_of_window", "keys", *counted),
             total(in_window, ~registered).alias("orphan_device"),
             total("out_of_range", registered).alias("out_of_range"),
             total(in_window - F.col("out_of_range"), registered).alias("valid_rows"),
@@ -192,12 +208,32 @@ def rows_per_delivery(rows: DataFrame) -> DataFrame:
     return rows.groupBy("batch_date").agg(F.count("*").alias("row_count"))
 
 
-def reconcile(tallies: DataFrame, silver: DataFrame, quarantine: DataFrame) -> DataFrame:
-    """Check that each delivery equals its silver rows, quarantined rows and removed duplicates.
+def superseded_keys(tracks: DataFrame, devices: DataFrame, silver: DataFrame) -> DataFrame:
+    """Per delivery, the ``row_count`` of its valid keys that silver holds from a later one."""
+    resent = (
+        silver.where("batch_date > event_date")
+        .groupBy("device_id", track_of("ts").alias("track"), F.col("batch_date").alias("resent_on"))
+        .agg(F.bit_or(slot_bit("ts")).alias("resent_slots"))
+    )
+    overtaken = tracks.join(resent, ["device_id", "track"]).where("resent_on > batch_date")
+    return (
+        of_registered_devices(overtaken.withColumn("dt", F.col("batch_date")), devices)
+        .groupBy("batch_date")
+        .agg(count_slots(F.expr("sound_slots & resent_slots")).alias("row_count"))
+    )
+
 
-    ``silver`` and ``quarantine`` hold row counts by ``batch_date`` of what the load accepts and
-    rejects; ``tallies`` come from the raw rows by another route. ``raw_balanced`` counts
-    copies among rejected rows as well, and so fails when quarantine holds copies.
+def reconcile(
+    tallies: DataFrame,
+    silver: DataFrame,
+    quarantine: DataFrame,
+    superseded: DataFrame | None = None,
+) -> DataFrame:
+    """Check that each delivery equals its silver, superseded, quarantined and duplicate rows.
+
+    All but the ``tallies``, which come from the raw rows, hold row counts by ``batch_date`` of what
+    is stored. ``unaccounted`` is the difference. ``raw_balanced`` counts copies among rejected rows
+    as well, and so fails when quarantine holds copies.
     """
     delivered = tallies.selectExpr(
         "batch_date",
@@ -205,15 +241,18 @@ def reconcile(tallies: DataFrame, silver: DataFrame, quarantine: DataFrame) -> D
         "valid_rows - valid_keys AS duplicates_removed",
         "duplicate_rows AS raw_duplicates",
     )
-    loaded = silver.selectExpr("batch_date", "row_count AS silver_rows")
-    held = quarantine.selectExpr("batch_date", "row_count AS quarantined_rows")
-    parts = ("silver_rows", "quarantined_rows", "duplicates_removed", "raw_duplicates")
-    unstored = F.expr("total_rows - silver_rows - quarantined_rows")
+    stored = {"silver_rows": silver, "quarantined_rows": quarantine, "superseded_rows": superseded}
+    counts = (
+        (silver.limit(0) if rows is None else rows).selectExpr("batch_date", f"row_count AS {name}")
+        for name, rows in stored.items()
+    )
+    unstored = F.expr(" - ".join(["total_rows", *stored]))
     return (
-        stack([delivered, loaded, held], fill_missing=True)
+        stack([delivered, *counts], fill_missing=True)
         .groupBy("batch_date")
-        .agg(*_sums("total_rows", *parts))
-        .withColumn("balanced", unstored == F.col("duplicates_removed"))
+        .agg(*_sums("total_rows", *stored, "duplicates_removed", "raw_duplicates"))
+        .withColumn("unaccounted", unstored - F.col("duplicates_removed"))
+        .withColumn("balanced", F.col("unaccounted") == 0)
         .withColumn("raw_balanced", unstored == F.col("raw_duplicates"))
     )
 

@@ -20,8 +20,12 @@ def active_devices(devices: DataFrame) -> DataFrame:
 
 
 def attach_owner(facts: DataFrame, devices: DataFrame) -> DataFrame:
-    """Add the ``user_id`` from one day's registry; rows of unlisted devices drop out."""
-    return facts.join(devices.select("device_id", "user_id"), "device_id")
+    """Add the ``user_id`` from one day's registry; rows of unlisted devices drop out.
+
+    If ``devices`` has a ``metric_date``, it holds a registry for each such day of the facts.
+    """
+    keys = [name for name in ("device_id", "metric_date") if name in devices.columns]
+    return facts.join(devices.select(*keys, "user_id"), keys)
 
 
 def attach_profile(facts: DataFrame, users: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.numbers import or_zero, quotient, total
 from fleetlake.functions.times import partition_day
 from fleetlake.operators.frames import first_per_key, splittable_join, stack
-from fleetlake.settings import HOT_DAYS, LAYERS
+from fleetlake.settings import HOT_DAYS, LAYERS, RETENTION_DAYS
 
 SNAPSHOT_LIFE = timedelta(days=7)
 
@@ -47,7 +47,7 @@ def archive_plan(partitions: DataFrame, hot_days: int = HOT_DAYS, chunk_size: in
     )
 
 
-def expired_partitions(partitions: DataFrame, retention_days: int = 400) -> DataFrame:
+def expired_partitions(partitions: DataFrame, retention_days: int = RETENTION_DAYS) -> DataFrame:
     """The day partitions of one capture that have outlived the limit. Cold data is exempt."""
     return partitions_older_than(partitions, LAYERS, retention_days).select(
         "dataset", "table_name", "partition_date", "age_days", "total_rows", "total_logical_bytes"
@@ -154,10 +154,66 @@ def orphan_files(
 def missing_files(snapshots: DataFrame, manifests: DataFrame, objects: DataFrame) -> DataFrame:
     """Files that a table's current snapshot needs but the store's listing lacks: lost data."""
     listed = objects.where("is_file").select(without_scheme("object_path").alias("path"))
-    named = manifests.withColumn("path", without_scheme("file_path"))
+    needed = splittable_join(manifests, current_snapshots(snapshots), ["snapshot_id"], "inner")
+    named = needed.withColumn("path", without_scheme("file_path"))
     absent = named.join(listed, "path", "left_anti")
-    return absent.join(current_snapshots(snapshots), "snapshot_id").select(
-        "table_name", "file_path", "data_day", "record_count", "file_size_bytes"
+    return absent.select("table_name", "file_path", "data_day", "record_count", "file_size_bytes")
+
+
+def commit_changes(
+    snapshots: DataFrame,
+    manifests: DataFrame,
+    objects: DataFrame,
+    now: datetime,
+    keep: timedelta = SNAPSHOT_LIFE,
+) -> DataFrame:
+    """The days on which each commit added or removed files, with their rows before and after.
+
+    Where files were removed, the earlier version is ``restorable`` if the parent commit has not
+    expired and the store still lists all its files of that day.
+    """
+    path = without_scheme("file_path").alias("path")
+    files = manifests.select("snapshot_id", "data_day", path, "record_count")
+    inherited = splittable_join(
+        files.withColumnsRenamed({"snapshot_id": "parent_id", "record_count": "before"}),
+        snapshots.select("snapshot_id", "parent_id"),
+        ["parent_id"],
+        "inner",
+    )
+    listed = objects.where("is_file").select(without_scheme("object_path").alias("path"), "is_file")
+    compared = (
+        stack([files, inherited], fill_missing=True)
+        .groupBy("snapshot_id", "data_day", "path")
+        .agg(
+            F.count("*").alias("entries"),
+            F.sum("before").alias("before"),
+            F.sum("record_count").alias("after"),
+        )
+    )
+    days = (
+        splittable_join(compared, listed.distinct(), ["path"], "left")
+        .groupBy("snapshot_id", "data_day")
+        .agg(
+            total("entries", F.isnull("before")).alias("files_added"),
+            total("entries", F.isnull("after")).alias("files_removed"),
+            total("before").alias("rows_before"),
+            total("after").alias("rows_after"),
+            F.bool_and(F.isnull("before") | F.isnotnull("is_file")).alias("is_intact"),
+        )
+        .where("files_added + files_removed > 0")
+    )
+    parents = snapshot_retention(snapshots, now, keep).select("snapshot_id", "expired")
+    commits = snapshots.join(parents.toDF("parent_id", "expired"), "parent_id", "left")
+    return splittable_join(days, commits, ["snapshot_id"], "inner").selectExpr(
+        "snapshot_id",
+        "data_day",
+        "table_name",
+        "files_added",
+        "files_removed",
+        "rows_before",
+        "rows_after",
+        "rows_after < rows_before AS shrunk",
+        "if(files_removed > 0, is_intact AND expired IS FALSE, NULL) AS restorable",
     )
 
 

@@ -35,6 +35,12 @@ STORAGE_METRICS = {
 
 LEDGER_KEY = ("cost_date", "category", "component", "metric")
 
+# The category, component and metric of the rows that every day of the ledger must have.
+REQUIRED_ENTRIES = (
+    *(("query", SCHEDULED, metric) for metric in QUERY_METRICS),
+    *(("storage", layer, metric) for layer in LAYERS for metric in STORAGE_METRICS),
+)
+
 
 def finished_queries(jobs: DataFrame) -> DataFrame:
     """Queries that ran to their end, failed ones included, with ``cost_date`` and ``origin``."""
@@ -134,11 +140,7 @@ def cost_ledger(
 
 def missing_ledger_rows(ledger: DataFrame) -> DataFrame:
     """The rows that a day of the ledger lacks: its scheduled queries, or a layer's storage."""
-    required = [
-        *(("query", SCHEDULED, metric) for metric in QUERY_METRICS),
-        *(("storage", layer, metric) for layer in LAYERS for metric in STORAGE_METRICS),
-    ]
-    entries = one_row_each(dict(zip(LEDGER_KEY[1:], entry)) for entry in required)
+    entries = one_row_each(dict(zip(LEDGER_KEY[1:], entry)) for entry in REQUIRED_ENTRIES)
     present = ledger.groupBy("cost_date").agg(
         F.collect_set(F.struct(*LEDGER_KEY[1:])).alias("present")
     )

@@ -3,15 +3,20 @@
 from __future__ import annotations
 
 from datetime import date, datetime, timezone
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.days import DayRange, Days, on_days, shift
-from fleetlake.operators.frames import align_schema, stack, stamp
+from fleetlake.days import DayRange, Days, days_in, on_days, shift
+from fleetlake.functions.records import same_values
+from fleetlake.operators.frames import align_schema, first_per_key, stack, stamp
 from fleetlake.schemas import READING_KEY, value_columns
+from fleetlake.session import concurrently
 from fleetlake.settings import HOT_DAYS
 from fleetlake.sources.lake import COLD_READINGS, READINGS, Lake
+from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import Table
 
 WRITE_MODES = ("merge", "replace")
@@ -21,6 +26,13 @@ class ArchiveMismatch(RuntimeError):
     """The cold table does not hold what was copied to it, so nothing may be purged."""
 
 
+class Archived(NamedTuple):
+    """The days that a run moved, and their number of readings."""
+
+    days: list[date]
+    row_count: int
+
+
 def days_due(lake: Lake, run_date: date, hot_days: int = HOT_DAYS) -> list[date]:
     """The hot table's days that lie more than ``hot_days`` before ``run_date``."""
     return lake[READINGS].days(DayRange.before(shift(run_date, -hot_days)))
@@ -30,7 +42,8 @@ def copy_to_cold(cold: Table, readings: DataFrame, days: Days, mode: str = "merg
     """Write the silver readings of ``days`` to the cold table and verify the copy.
 
     A day that is already cold may come back holding only its late rows. ``merge`` keeps that
-    day's other keys; ``replace`` makes the new rows its whole content. No other day is touched.
+    day's other keys and any version from a later delivery, and leaves a day alone that it would not
+    change. ``replace`` makes the new rows its whole content. No other day is touched.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -38,12 +51,28 @@ def copy_to_cold(cold: Table, readings: DataFrame, days: Days, mode: str = "merg
     now = datetime.now(timezone.utc)
     rows = align_schema(stamp(readings, "archived_at", now), cold.schema)
     if mode == "merge":
+        rows, days = _outstanding(cold, rows, days)
         cold.upsert(rows, days)
     else:
         cold.replace(rows, days)
     verify_copy(rows, cold.scan(days).where(F.col("archived_at") == now))
 
 
+def _outstanding(cold: Table, rows: DataFrame, days: Days) -> tuple[DataFrame, Days]:
+    """The rows that cold holds neither as they are nor in a later version, and their days."""
+    shared = cold.days(days)
+    if not shared:
+        return rows, days
+    values = [name for name in rows.columns if name != "archived_at"]
+    settled = same_values("new", "old", READING_KEY) & (
+        same_values("new", "old", values) | F.expr("old.batch_date > new.batch_date")
+    )
+    again = rows.where(on_days("event_date", shared)).alias("new")
+    changes = materialize(again.join(cold.scan(shared).alias("old"), settled, "left_anti"))
+    changed_days = set(days).difference(shared).union(days_in(changes, "event_date"))
+    return rows.where(~on_days("event_date", shared)).unionByName(changes), changed_days
+
+
 def verify_copy(original: DataFrame, copy: DataFrame) -> None:
     """Check that two sets of readings agree in each day's row count and checksum.
 
@@ -71,20 +100,23 @@ def verify_copy(original: DataFrame, copy: DataFrame) -> None:
 
 def run_archive(
     lake: Lake, run_date: date, hot_days: int = HOT_DAYS, chunk_days: int | None = None
-) -> list[date]:
-    """Move the days that are due to the cold table, and return them.
+) -> Archived:
+    """Move the days that are due to the cold table, and return what was moved.
 
     A day leaves the hot table only after its copy is verified and readable by the cold table's
-    name. A run that stops in between leaves the day in both tiers, and the next one merges it
-    again. All days go in one write, unless ``chunk_days`` asks for points to restart from.
+    name. A run that stops in between leaves the day in both tiers, and the next one verifies it
+    without copying it again. All days go in one write, unless ``chunk_days`` asks for points to
+    restart from.
     """
     hot, due = lake[READINGS], days_due(lake, run_date, hot_days)
-    size = chunk_days or len(due) or 1
+    size, row_count = chunk_days or len(due) or 1, 0
     for start in range(0, len(due), size):
         chunk = due[start : start + size]
-        copy_to_cold(lake[COLD_READINGS], hot.scan(chunk), chunk)
+        rows = hot.scan(chunk)
+        copy = partial(copy_to_cold, lake[COLD_READINGS], rows, chunk)
+        row_count += concurrently(lake.spark, rows.count, copy)[0]
         hot.clear(chunk)
-    return due
+    return Archived(due, row_count)
 
 
 def stored_tiers(lake: Lake, days: Days) -> DataFrame:
@@ -95,13 +127,12 @@ def stored_tiers(lake: Lake, days: Days) -> DataFrame:
 
 
 def read_history(lake: Lake, days: Days) -> DataFrame:
-    """Each reading of ``days`` once, from whichever tier holds it; hot wins where both do."""
-    hot = lake[READINGS]
+    """Each reading of ``days`` once. If both tiers hold it, the later delivery wins, then hot."""
     rows = stored_tiers(lake, days)
-    shared_days = lake[COLD_READINGS].days(hot.days(days))
+    shared_days = lake[COLD_READINGS].days(lake[READINGS].days(days))
     if not shared_days:
         return rows
-    contested = (F.col("tier") == "cold") & on_days("event_date", shared_days)
-    hot_keys = hot.scan(shared_days, READING_KEY)
-    only_cold = rows.where(contested).join(hot_keys, list(READING_KEY), "left_anti")
-    return rows.where(~contested).unionByName(only_cold)
+    contested = on_days("event_date", shared_days)
+    preference = [F.desc("batch_date"), F.col("tier") == "cold"]
+    winners = first_per_key(rows.where(contested), READING_KEY, preference)
+    return rows.where(~contested).unionByName(winners)

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.days import ALL_DAYS, DayRange, Days, during, on_days
+from fleetlake.days import DayRange, Days, during, on_days
 from fleetlake.operators import metrics, quality, spend
 from fleetlake.operators.frames import constant_rows, stack, stamp
+from fleetlake.plans.archive import read_history
 from fleetlake.session import concurrently
 from fleetlake.settings import DEFAULT_RULES, LIST_PRICES, LoadRules, Prices
 from fleetlake.sources.dataset import Batch, Dataset
@@ -38,15 +40,15 @@ class Metering(NamedTuple):
         return cls(data.table("query_jobs"), data.table("table_partitions"), prices)
 
 
-def record_cost(lake: Lake, metering: Metering, day: date) -> None:
-    """Replace one day of the cost ledger."""
+def record_cost(lake: Lake, metering: Metering, days: Days) -> None:
+    """Replace some days of the cost ledger."""
     ledger = spend.cost_ledger(
-        metering.jobs.where(during("creation_time", DayRange.single(day))),
-        metering.partitions.where(on_days("captured_on", [day])),
+        metering.jobs.where(during("creation_time", DayRange(min(days), max(days)))),
+        metering.partitions.where(on_days("captured_on", days)),
         metering.prices,
-        constant_rows(lake.spark, [{"cost_date": day}]),
+        constant_rows(lake.spark, [{"cost_date": day} for day in days]),
     )
-    lake[COST_DAILY].replace(ledger, [day])
+    lake[COST_DAILY].replace(ledger.where(on_days("cost_date", days)), days)
 
 
 def tally(batch: Batch, deliveries: Days, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
@@ -75,40 +77,84 @@ def record_quality(
     return blocked
 
 
-def _user_metrics(lake: Lake, devices: DataFrame, days: Days, run_date: date) -> DataFrame:
-    rows = metrics.user_daily_metrics(lake[READINGS].scan(days), lake[SESSIONS].scan(days), devices)
+def _user_metrics(
+    readings: DataFrame, sessions: DataFrame, devices: DataFrame, run_date: date
+) -> DataFrame:
+    rows = metrics.user_daily_metrics(readings, sessions, devices)
     return rows.withColumn("published_on", F.lit(run_date))
 
 
-def _device_health(lake: Lake, devices: DataFrame, days: Days, run_date: date) -> DataFrame:
-    stats = metrics.device_day_stats(lake[READINGS].scan(days))
-    rows = metrics.device_health(stats, devices, run_date).where(on_days("metric_date", days))
+def _device_health(readings: DataFrame, devices: DataFrame, run_date: date) -> DataFrame:
+    rows = metrics.device_health(metrics.device_day_stats(readings), devices, run_date)
     return rows.withColumn("published_on", F.lit(run_date))
 
 
 def publish_user_metrics(lake: Lake, devices: DataFrame, days: Days, run_date: date) -> None:
-    """Recompute the user metrics of ``days`` from silver and upsert them, so late rows count."""
-    lake[USER_METRICS].upsert(_user_metrics(lake, devices, days, run_date), days)
+    """Recompute the user metrics of ``days`` from both tiers, late rows included, and upsert."""
+    rows = _user_metrics(read_history(lake, days), lake[SESSIONS].scan(days), devices, run_date)
+    lake[USER_METRICS].upsert(rows, days)
 
 
 def publish_metrics(lake: Lake, devices: DataFrame, days: Days, run_date: date) -> None:
     """Recompute and upsert both gated tables. Recomputed days take the owners of ``devices``."""
+
+    def publish_health() -> None:
+        rows = _device_health(read_history(lake, days), devices, run_date)
+        lake[DEVICE_HEALTH].upsert(rows.where(on_days("metric_date", days)), days)
+
     concurrently(
-        lake.spark,
-        lambda: publish_user_metrics(lake, devices, days, run_date),
-        lambda: lake[DEVICE_HEALTH].upsert(_device_health(lake, devices, days, run_date), days),
+        lake.spark, lambda: publish_user_metrics(lake, devices, days, run_date), publish_health
     )
 
 
 def rebuild_user_metrics(lake: Lake, devices: DataFrame, run_date: date) -> None:
-    """Replace all user metrics with those of the stored silver tables."""
-    lake[USER_METRICS].replace(_user_metrics(lake, devices, ALL_DAYS, run_date))
+    """Replace all user metrics with those of the hot silver tables."""
+    readings, sessions = lake[READINGS].read(), lake[SESSIONS].read()
+    lake[USER_METRICS].replace(_user_metrics(readings, sessions, devices, run_date))
 
 
 def rebuild_metrics(lake: Lake, devices: DataFrame, run_date: date) -> None:
-    """Replace both gated tables whole."""
+    """Replace both gated tables whole, from the hot silver tables."""
+    health = _device_health(lake[READINGS].read(), devices, run_date)
     concurrently(
         lake.spark,
         lambda: rebuild_user_metrics(lake, devices, run_date),
-        lambda: lake[DEVICE_HEALTH].replace(_device_health(lake, devices, ALL_DAYS, run_date)),
+        lambda: lake[DEVICE_HEALTH].replace(health),
+    )
+
+
+def publishers_of(lake: Lake, days: Days) -> dict[date, date]:
+    """For those of ``days`` that have metrics, the latest delivery that published any."""
+    rows = stack(
+        lake[spec].scan(days, ["metric_date", "published_on"])
+        for spec in (USER_METRICS, DEVICE_HEALTH)
+    )
+    return dict(rows.groupBy("metric_date").agg(F.max("published_on")).collect())
+
+
+def republish(
+    lake: Lake,
+    publishers: Mapping[date, date],
+    readings: DataFrame,
+    sessions: DataFrame,
+    devices: DataFrame,
+) -> None:
+    """Replace days of both gated tables, each as its delivery in ``publishers`` would publish it.
+
+    ``readings`` and ``sessions`` are the silver rows that count, and ``devices`` holds each
+    publisher's registry under its ``dt``. One plan serves any number of days.
+    """
+    if not publishers:
+        return
+    # One row per day, whatever the size of the fleet.
+    entries = [{"metric_date": day, "published_on": by} for day, by in publishers.items()]
+    calendar = F.broadcast(constant_rows(lake.spark, entries))
+    owners = devices.withColumnRenamed("dt", "published_on").join(calendar, "published_on")
+    users = metrics.user_daily_metrics(readings, sessions, owners).join(calendar, "metric_date")
+    expected = owners.where("activated_on <= metric_date")
+    health = metrics.health_on(expected, metrics.device_day_stats(readings))
+    concurrently(
+        lake.spark,
+        lambda: lake[USER_METRICS].replace(users, publishers),
+        lambda: lake[DEVICE_HEALTH].replace(health, publishers),
     )

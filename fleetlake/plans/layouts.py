@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import replace
+from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetlake.functions.numbers import total
+from fleetlake.functions.records import all_of
 from fleetlake.operators.frames import constant_rows
 from fleetlake.session import map_concurrently
 from fleetlake.sources.lake import READINGS, ScratchLake
@@ -43,33 +48,65 @@ def trial_copies(readings: Table) -> Iterator[dict[str, Table]]:
             trials.drop(spec)
 
 
-def measure_scan(selection: DataFrame) -> dict[str, int]:
-    """Run a filter and projection of one table, and report what Spark's scan counted.
+class Question(NamedTuple):
+    """A read of some ``columns`` of the rows that lie within inclusive ``bounds``."""
 
-    Files and bytes are those left after partition pruning; ``rows_read`` are those decoded after
-    row groups and pages were skipped by their statistics.
+    columns: Sequence[str]
+    bounds: Mapping[str, tuple[Any, Any]]
+
+    def within(self, names: Iterable[str]) -> Column:
+        """Whether a row meets the bounds of those of ``names`` that have any."""
+        bounded = (F.col(name).between(*self.bounds[name]) for name in names if name in self.bounds)
+        return all_of([F.lit(True), *bounded])
+
+
+def measure_scan(table: Table, question: Question) -> dict[str, int]:
+    """The files, bytes and rows that a question reads from a table, and the rows that it matches.
+
+    Files are those left by partition pruning. Bytes are the compressed chunks of the needed columns
+    in the row groups that their statistics cannot rule out; tasks take them from the footers.
+    ``rows_read`` are those that Spark's scan decoded, after skipping pages as well.
     """
+    needed, bounds = {*question.columns, *question.bounds}, dict(question.bounds)
+
+    def may_match(chunk: pq.ColumnChunkMetaData) -> bool:
+        limits, seen = bounds.get(chunk.path_in_schema), chunk.statistics
+        known = limits and seen and seen.has_min_max
+        return not known or (seen.min <= limits[1] and limits[0] <= seen.max)
+
+    def bytes_to_read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for uri in (uri for batch in batches for uri in batch["file_path"].to_pylist()):
+            footer, size = pq.read_metadata(uri), 0
+            for group in map(footer.row_group, range(footer.num_row_groups)):
+                chunks = [group.column(place) for place in range(group.num_columns)]
+                if all(map(may_match, chunks)):
+                    wanted = (chunk for chunk in chunks if chunk.path_in_schema in needed)
+                    size += sum(chunk.total_compressed_size for chunk in wanted)
+            yield pa.record_batch({"bytes": [size]})
+
+    opened = table.read().where(question.within(table.spec.partition_columns))
+    files = opened.select("_metadata.file_path").distinct().mapInArrow(bytes_to_read, "bytes long")
+    files_read, bytes_read = files.agg(F.count("*"), total("bytes")).first()
+
+    selection = table.read().where(question.within(bounds)).select(*question.columns)
     execution = selection._jdf.queryExecution()
     matched = execution.toRdd().count()
-    scan = execution.executedPlan().collectLeaves().head().metrics()
-    counters = {"files_read": "numFiles", "bytes_read": "filesSize", "rows_read": "numOutputRows"}
-    counted = {name: scan.apply(key).value() for name, key in counters.items()}
-    return {**counted, "rows_matched": matched}
+    decoded = execution.executedPlan().collectLeaves().head().metrics().apply("numOutputRows")
+    read = {"files_read": files_read, "bytes_read": bytes_read, "rows_read": decoded.value()}
+    return {**read, "rows_matched": matched}
 
 
-def scan_savings(
-    tables: Mapping[str, Table], questions: Mapping[str, Callable[[DataFrame], DataFrame]]
-) -> DataFrame:
-    """What each question's selection reads from each layout, and the share that it is spared."""
+def scan_savings(tables: Mapping[str, Table], questions: Mapping[str, Question]) -> DataFrame:
+    """What each question reads from each layout, and the share of the table that it is spared."""
     spark = next(iter(tables.values())).spark
 
     def measure(layout: str) -> list[dict]:
-        rows = tables[layout].read()
-        whole = measure_scan(rows.select())
+        table = tables[layout]
+        whole = measure_scan(table, Question(table.schema.names, {}))
         size = {"table_bytes": whole["bytes_read"], "table_rows": whole["rows_read"]}
         return [
-            {"layout": layout, "question": question, **size, **measure_scan(select(rows))}
-            for question, select in questions.items()
+            {"layout": layout, "question": name, **size, **measure_scan(table, question)}
+            for name, question in questions.items()
         ]
 
     records = [record for found in map_concurrently(spark, measure, tables) for record in found]

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from fleetlake.days import ALL_DAYS, DayRange, Days, days_in, on_days, shift
+from fleetlake.days import ALL_DAYS, DayRange, Days, days_in, on_days, reach_of, shift
 from fleetlake.functions.times import utc_day
 from fleetlake.operators import drift
 from fleetlake.operators.dedup import dedup_readings
@@ -35,7 +34,7 @@ from fleetlake.sources.lake import (
     USERS,
     Lake,
 )
-from fleetlake.sources.landing import LandingZone, batch_days
+from fleetlake.sources.landing import LandingZone, batch_days, require_registries
 from fleetlake.sources.scratch import materialize
 from fleetlake.sources.tables import Table
 
@@ -43,14 +42,18 @@ from fleetlake.sources.tables import Table
 def log_new_columns(lake: Lake, zone: LandingZone, deliveries: Mapping[str, Days]) -> None:
     """Log, once ever, each column that an entity's landed days bring and its silver table lacks.
 
-    An empty silver table has nothing to compare with, so there the first delivery sets the columns.
+    The first delivery into an empty silver table logs nothing. It leaves the table with the
+    declared columns and the optional ones that it brings.
     """
     events = []
     for entity, days in deliveries.items():
         schemas = zone.schemas(entity, days)
         silver = lake[SILVER[entity]]
-        known = schemas[min(schemas)] if schemas and silver.is_empty() else silver.schema
-        events += drift.schema_events(f"silver_{entity}", known.names, schemas)
+        known = silver.schema.names
+        if schemas and silver.is_empty():
+            first = schemas.pop(min(schemas)).names
+            known = [*known, *(name for name in first if name.lower() in zone.optional_columns)]
+        events += drift.schema_events(f"silver_{entity}", known, schemas)
     if events:
         log = lake[SCHEMA_EVENTS]
         found = constant_rows(lake.spark, [event._asdict() for event in events])
@@ -61,7 +64,16 @@ def receive(
     lake: Lake, zone: LandingZone, deliveries: Mapping[str, Days], rules: LoadRules = DEFAULT_RULES
 ) -> dict[str, DataFrame]:
     """Read some landed days of each entity, log their drift, and give them the declared columns."""
-    landed = zone.read_entities(deliveries)
+    return _conformed(lake, zone, deliveries, zone.read_entities(deliveries), rules)
+
+
+def _conformed(
+    lake: Lake,
+    zone: LandingZone,
+    deliveries: Mapping[str, Days],
+    landed: Mapping[str, DataFrame],
+    rules: LoadRules,
+) -> dict[str, DataFrame]:
     drifted = {
         entity: deliveries[entity]
         for entity, rows in landed.items()
@@ -78,8 +90,9 @@ def receive_batch(
     lake: Lake, zone: LandingZone, days: DayRange, rules: LoadRules = DEFAULT_RULES
 ) -> Batch:
     """Receive the facts of a range of days with the registries of its last, which must be there."""
-    zone.require_registries(days.last)
-    return Batch(**receive(lake, zone, batch_days(days), rules))
+    landed = zone.read_entities(batch_days(days))
+    require_registries(Batch(**landed), [days.last])
+    return Batch(**_conformed(lake, zone, batch_days(days), landed, rules))
 
 
 def _accept_optional_columns(table: Table, readings: DataFrame, rules: LoadRules) -> None:
@@ -113,11 +126,11 @@ def load_readings(
         valid = accepted(classified)
         days = set(days_in(valid.select(utc_day("ts").alias("event_date")), "event_date"))
         if supersede:
-            days.update(reach_of(deliveries, rules))
+            days.update(reach_of(deliveries, rules.lookback_days))
         concurrently(
             lake.spark,
             lambda: lake[READINGS].upsert(
-                stamp(dedup_readings(valid, rules.lookback_days), "loaded_at"),
+                stamp(dedup_readings(valid), "loaded_at"),
                 days,
                 newest_by="batch_date",
                 discard=on_days("batch_date", deliveries) if supersede else None,
@@ -126,12 +139,6 @@ def load_readings(
         )
 
 
-def reach_of(deliveries: Days, rules: LoadRules) -> Sequence[date]:
-    """The event days on which rows of ``deliveries`` may lie, in order."""
-    windows = (DayRange.lookback(day, rules.lookback_days) for day in deliveries)
-    return sorted(set().union(*windows))
-
-
 def load_sessions(
     lake: Lake, sessions: DataFrame, deliveries: Days, rules: LoadRules = DEFAULT_RULES
 ) -> None:

@@ -5,18 +5,24 @@ from __future__ import annotations
 import logging
 from datetime import date
 
+from pyspark.sql import functions as F
+
 from fleetlake.days import parse_day
+from fleetlake.functions.numbers import or_zero
 from fleetlake.operators.frames import constant_rows, stamp
 from fleetlake.plans.archive import run_archive
 from fleetlake.plans.gold import Metering
-from fleetlake.plans.load import run_daily
+from fleetlake.plans.load import DeliveryBlocked, run_daily
 from fleetlake.settings import DEFAULT_RULES, HOT_DAYS, LoadRules
 from fleetlake.sources.dataset import Batch
-from fleetlake.sources.lake import RUN_LOG, Lake
-from fleetlake.sources.landing import LandingZone
+from fleetlake.sources.lake import COLD_READINGS, READINGS, RUN_LOG, Lake
+from fleetlake.sources.landing import LandingZone, MissingDelivery, require_registries
 
 log = logging.getLogger(__name__)
 
+# What the run log calls the failures that come from the data. Any other is an "error".
+_FAILURES = {MissingDelivery: "missing_delivery", DeliveryBlocked: "quality_gate"}
+
 
 def run_workflow(
     lake: Lake,
@@ -27,29 +33,44 @@ def run_workflow(
     rules: LoadRules = DEFAULT_RULES,
     hot_days: int = HOT_DAYS,
 ) -> None:
-    """Run all stages for a ``YYYY-MM-DD`` date and record the outcome in the lake's run log.
+    """Run all stages for a ``YYYY-MM-DD`` date and add the attempt to the lake's run log.
 
-    A bad date is refused before anything is written. A stage that fails stops the later ones, and
-    its error is raised again once it is recorded. Every stage can be repeated, so a rerun simply
-    starts from the first.
+    A bad date is refused before anything is written, and a day that was never delivered changes
+    nothing but the log. A stage that fails stops the later ones, and its error is raised again once
+    it is recorded. Every stage can be repeated, so a rerun simply starts from the first.
     """
     day = parse_day(run_date)
-    stages = {
-        "land": lambda: zone.land_batch(source, [day]),
-        "load": lambda: run_daily(lake, zone, metering, day, rules),
-        "archive": lambda: run_archive(lake, day, hot_days),
-    }
-    for stage, run in stages.items():
-        log.info("%s: starting to %s", day, stage)
+    figures = {"archived_rows": 0, "deleted_rows": 0}
+
+    def land() -> None:
+        require_registries(source, [day])
+        landed = zone.land_batch(source, [day])
+        figures.update({f"{entity}_rows": count for entity, count in landed.items()})
+
+    def load() -> None:
+        run_daily(lake, zone, metering, day, rules)
+
+    def archive() -> None:
+        moved = run_archive(lake, day, hot_days).row_count
+        figures.update(archived_rows=moved, deleted_rows=moved)
+
+    for stage in (land, load, archive):
+        log.info("%s: starting to %s", day, stage.__name__)
         try:
-            run()
+            stage()
         except Exception as error:
-            _record(lake, day, outcome="failed", failed_stage=stage, error=repr(error))
+            why = {"failure": _FAILURES.get(type(error), "error"), "error": repr(error)}
+            _record(lake, day, outcome="failed", failed_stage=stage.__name__, **why, **figures)
             raise
-    _record(lake, day, outcome="succeeded")
+    _record(lake, day, outcome="succeeded", **figures)
 
 
-def _record(lake: Lake, day: date, **fields: str) -> None:
+def _record(lake: Lake, day: date, **fields: str | int) -> None:
     log.info("%s: the run %s", day, fields["outcome"])
-    entry = constant_rows(lake.spark, [{"run_date": day, **fields}])
-    lake[RUN_LOG].replace(stamp(entry, "finished_at"), [day])
+    standing = {
+        "attempt": lake[RUN_LOG].read().agg(or_zero(F.max("attempt")) + 1).scalar(),
+        "hot_rows": lake[READINGS].read().agg(F.count("*")).scalar(),
+        "cold_rows": lake[COLD_READINGS].read().agg(F.count("*")).scalar(),
+    }
+    entry = constant_rows(lake.spark, [{"run_date": day, **fields}]).withColumns(standing)
+    lake[RUN_LOG].append(stamp(entry, "finished_at"))

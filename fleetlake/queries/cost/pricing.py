@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import pricing
-from fleetlake.operators.retention import live_table_sizes
+from fleetlake.operators.retention import live_table_sizes, orphan_files
+from fleetlake.plans.cleanup import ColdStore
+from fleetlake.queries.clock import AS_OF
 from fleetlake.sources.dataset import Dataset
 
 
@@ -27,6 +29,19 @@ def storage_class_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.storage_class_cost(sizes, scale=40, read_share=1 / 9)
 
 
+def archive_cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For five archive limits, the storage cost that would move and the reads that would follow."""
+    data = Dataset(spark, data_dir)
+    partitions, requests = data.latest_capture(), data.table("scan_requests")
+    return pricing.archive_cutoff_tradeoff(partitions, requests, (30, 60, 90, 180, 365))
+
+
+def early_deletion_fees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the cold store's cleanup would pay in each class for deleting files too young."""
+    doomed = orphan_files(*ColdStore.of(Dataset(spark, data_dir)), AS_OF)
+    return pricing.early_deletion_fees(doomed, AS_OF)
+
+
 def billing_model_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each table's monthly storage cost under logical, physical and cold billing."""
     return pricing.billing_model_cost(Dataset(spark, data_dir).latest_capture())

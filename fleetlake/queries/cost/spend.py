@@ -19,7 +19,7 @@ def cost_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     ledger = lake[COST_DAILY]
     ledger.overwrite(spend.cost_ledger(*metering))
     if days := ledger.days():
-        record_cost(lake, metering, days[-1])
+        record_cost(lake, metering, days[-1:])
     return ledger.read().select(*spend.LEDGER_KEY, "value", "unit")
 
 

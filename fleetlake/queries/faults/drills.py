@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fleetlake.days import on_days
+from fleetlake.days import days_in
 from fleetlake.operators import drift, faults, quality
+from fleetlake.operators.frames import stack
 from fleetlake.plans import drills
 from fleetlake.queries.history import History
 from fleetlake.schemas import MEASURES, READING_KEY
@@ -49,10 +51,17 @@ def fault_detection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def all_faults_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quality report of deliveries with outages, late rows, row faults and a new column."""
+    """The quality report of deliveries with outages, late rows, row faults and a new column.
+
+    The clean input is the readings that came on time. Every row that is held back is scored: those
+    of the last days form further deliveries, which are judged by the latest registry.
+    """
     data = History(spark, data_dir)
-    devices, on_time = data.delivered("devices"), data.measures().where("batch_date = event_date")
-    spoiled = drills.spoil_deliveries(on_time, devices, 0.02, SEED, new_column_since=data.run_date)
-    arrived = materialize(spoiled.where(on_days("dt", data.delivery_span)))
-    tallies = quality.delivery_tallies(quality.track_tallies(arrived), devices)
-    return quality.quality_report(tallies, drift.first_values(arrived, OPTIONAL_COLUMNS))
+    devices = data.delivered("devices", data.delivery_span)
+    on_time = data.measures().where("batch_date = event_date")
+    spoiled = materialize(drills.spoil_deliveries(on_time, devices, 0.02, SEED, data.run_date))
+    further = [day for day in days_in(spoiled, "dt") if day > data.run_date]
+    carried_on = (data.current("devices").withColumn("dt", F.lit(day)) for day in further)
+    registries = stack([devices, *carried_on])
+    tallies = quality.delivery_tallies(quality.track_tallies(spoiled), registries)
+    return quality.quality_report(tallies, drift.first_values(spoiled, OPTIONAL_COLUMNS))

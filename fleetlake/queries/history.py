@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 from functools import cached_property
 
@@ -14,7 +15,7 @@ from fleetlake.operators.frames import stamp
 from fleetlake.operators.readings import reporting_days, silver_readings
 from fleetlake.operators.sessions import silver_sessions
 from fleetlake.session import concurrently
-from fleetlake.settings import HOT_DAYS, OPTIONAL_COLUMNS
+from fleetlake.settings import HOT_DAYS, LOOKBACK_DAYS, OPTIONAL_COLUMNS
 from fleetlake.sources.dataset import Batch, Dataset
 from fleetlake.sources.lake import COLD_READINGS, READINGS, Lake, ScratchLake
 from fleetlake.sources.scratch import materialize
@@ -40,14 +41,15 @@ class History(Dataset):
         return silver_readings(*self._raw_for(event_days))
 
     def measures(self, event_days: DayRange | None = None) -> DataFrame:
-        """The same rows without the optional columns, which is much cheaper to compute."""
+        """The same rows without the optional columns, which then need not be read."""
         readings, devices = self._raw_for(event_days)
         return silver_readings(readings.drop(*OPTIONAL_COLUMNS), devices)
 
     def _raw_for(self, event_days: DayRange | None) -> tuple[DataFrame, DataFrame]:
         if event_days is None:
             return self.delivered("readings"), self.delivered("devices")
-        deliveries = DayRange.since(event_days.first)
+        latest = shift(min(event_days.last, shift(date.max, -LOOKBACK_DAYS)), LOOKBACK_DAYS)
+        deliveries = DayRange(event_days.first, latest)
         readings = self.delivered("readings", deliveries).where(during("ts", event_days))
         return readings, self.delivered("devices", deliveries)
 
@@ -68,16 +70,18 @@ class History(Dataset):
         stats = materialize(metrics.device_day_stats(self.measures()))
         return metrics.device_health(stats, self.current("devices"), self.run_date)
 
-    def tallies(self, days: DayRange | None = None) -> DataFrame:
-        """The quality counts of each delivery of readings."""
-        tracks = quality.track_tallies(self.delivered("readings", days))
-        tallies = quality.delivery_tallies(tracks, self.delivered("devices", days))
+    def tallies(self, counted: Sequence[str] = ()) -> DataFrame:
+        """The quality counts of each delivery, and its number of values in ``counted`` columns."""
+        tracks = quality.track_tallies(self.delivered("readings"), counted=counted)
+        tallies = quality.delivery_tallies(tracks, self.delivered("devices"), counted)
         return tallies.where("total_rows > 0")
 
-    def quality_report(self, days: DayRange | None = None) -> DataFrame:
-        """The quality report of each delivery of readings."""
-        new_columns = drift.first_values(self.delivered("readings"), OPTIONAL_COLUMNS)
-        return quality.quality_report(self.tallies(days), new_columns)
+    def quality_report(self) -> DataFrame:
+        """The quality report of each delivery, from one scan of the readings."""
+        tallies = materialize(self.tallies(OPTIONAL_COLUMNS))
+        filled = (F.nullifzero(name).alias(name) for name in OPTIONAL_COLUMNS)
+        deliveries = tallies.select(F.col("batch_date").alias("dt"), *filled)
+        return quality.quality_report(tallies, drift.first_values(deliveries, OPTIONAL_COLUMNS))
 
     @cached_property
     def first_skin_temp(self) -> date | None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.days import DayRange, shift
-from fleetlake.plans import silver
+from fleetlake.plans import load, silver
 from fleetlake.queries.history import READING_COLUMNS, History
 from fleetlake.session import concurrently
 from fleetlake.sources.dataset import Dataset, span_of
@@ -70,7 +70,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: silver.rebuild_readings_and_quarantine(lake, raw.readings, raw.devices),
         lambda: lake[DEVICES].overwrite(data.current("devices")),
     )
-    return silver.release_quarantine(lake).select(*READING_COLUMNS)
+    return load.run_release(lake).select(*READING_COLUMNS)
 
 
 def range_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -114,7 +114,7 @@ def gold_constraint_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = metrics.device_day_stats(readings)
     gold = {
         "cost_daily": ledger.where(on_days("cost_date", recent)),
-        "quality_report": data.quality_report(recent),
+        "quality_report": data.quality_report().where(on_days("batch_date", recent)),
         "user_daily_metrics": metrics.user_daily_metrics(readings, sessions, devices),
         "device_health": metrics.device_health(stats, devices, data.run_date),
     }

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import quality, readings
 from fleetlake.operators.frames import lead_with, stamp
+from fleetlake.plans.audit import reconcile_deliveries
+from fleetlake.plans.silver import rebuild_readings_and_quarantine
 from fleetlake.queries.history import History
 from fleetlake.sources.dataset import Dataset
-from fleetlake.sources.lake import QUALITY_REPORT
+from fleetlake.sources.lake import QUALITY_REPORT, ScratchLake
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,13 +40,22 @@ def quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each delivery equals the rows that its load accepts, rejects and drops as copies."""
-    data = History(spark, data_dir)
-    raw, devices = data.delivered("readings"), data.delivered("devices")
-    return quality.reconcile(
-        data.tallies(),
-        readings.accepted_key_counts(raw, devices),
-        readings.rejections_by_reason(raw, devices),
+    """Whether each delivery equals its rows in stored silver and quarantine, plus its copies.
+
+    A row that a later delivery has replaced since counts as the silver row that it was.
+    """
+    data, lake = History(spark, data_dir), ScratchLake(spark)
+    raw = data.deliveries()
+    rebuild_readings_and_quarantine(lake, raw.readings, raw.devices)
+    return reconcile_deliveries(lake, raw, data.tallies(), data.delivery_span).selectExpr(
+        "batch_date",
+        "total_rows",
+        "silver_rows + superseded_rows AS silver_rows",
+        "quarantined_rows",
+        "duplicates_removed",
+        "raw_duplicates",
+        "balanced",
+        "raw_balanced",
     )
 
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.days import DayRange, on_days
+from fleetlake.days import DayRange, on_days, shift
 from fleetlake.operators.dashboards import device_summary
 from fleetlake.operators.frames import stack, stamp
 from fleetlake.operators.pricing import billing_model_cost
 from fleetlake.plans.capture import capture_partitions
-from fleetlake.plans.layouts import scan_savings, trial_copies
+from fleetlake.plans.layouts import Question, scan_savings, trial_copies
 from fleetlake.queries.fleet.dashboards import SAMPLE_DEVICE
 from fleetlake.queries.history import History
 from fleetlake.sources.lake import COLD_READINGS, ScratchLake
@@ -32,11 +32,10 @@ def layout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def layout_scan_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files, bytes and rows that a week's summary and a device lookup read in each layout."""
     data, lake = History(spark, data_dir), ScratchLake(spark)
-    week, month = (on_days("event_date", DayRange.lookback(data.run_date, n)) for n in (6, 29))
-    one_device = month & (F.col("device_id") == SAMPLE_DEVICE)
+    week, month = ({"event_date": (shift(data.run_date, -n), data.run_date)} for n in (6, 29))
     questions = {
-        "week": lambda rows: rows.where(week).select("device_id", "heart_rate", "steps"),
-        "one_device": lambda rows: rows.where(one_device).select("event_date", "heart_rate"),
+        "week": Question(["device_id", "heart_rate", "steps"], week),
+        "one_device": Question(["heart_rate"], month | {"device_id": (SAMPLE_DEVICE,) * 2}),
     }
     hot, cold = data.store_hot(lake), lake[COLD_READINGS]
     cold.overwrite(stamp(hot.read(), "archived_at"))

@@ -4,11 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetlake.days import shift
 from fleetlake.operators import retention
+from fleetlake.operators.frames import stamp
+from fleetlake.operators.spend import cost_ledger
+from fleetlake.plans import archive, gold, purge, silver
 from fleetlake.plans.cleanup import ColdStore, run_cleanup
 from fleetlake.queries.clock import AS_OF
+from fleetlake.queries.history import History
+from fleetlake.session import concurrently
 from fleetlake.sources.dataset import Dataset
-from fleetlake.sources.lake import ScratchLake
+from fleetlake.sources.lake import COST_DAILY, QUALITY_REPORT, ScratchLake
 
 
 def archive_plan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +50,26 @@ def missing_cold_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.missing_files(*ColdStore.of(Dataset(spark, data_dir)))
 
 
+def cold_commit_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days that each cold commit added or rewrote, and whether a rewrite can be undone."""
+    return retention.commit_changes(*ColdStore.of(Dataset(spark, data_dir)), AS_OF)
+
+
+def retention_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and archive all tables, purge them 370 days on, and report what each day lost."""
+    data, lake = History(spark, data_dir), ScratchLake(spark)
+    ledger = cost_ledger(data.table("query_jobs"), data.table("table_partitions"))
+    concurrently(
+        spark,
+        lambda: silver.rebuild_facts(lake, data.deliveries()),
+        lambda: lake[QUALITY_REPORT].overwrite(stamp(data.quality_report(), "checked_at")),
+        lambda: lake[COST_DAILY].overwrite(ledger),
+    )
+    gold.rebuild_metrics(lake, data.current("devices"), data.run_date)
+    archive.run_archive(lake, data.run_date)
+    return purge.run_purge(lake, shift(data.run_date, 370))
+
+
 def cold_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the cold store's upkeep, and sum up per table what it expires and would free."""
     return run_cleanup(ScratchLake(spark), ColdStore.of(Dataset(spark, data_dir)), AS_OF)

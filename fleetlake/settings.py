@@ -7,6 +7,7 @@ from dataclasses import dataclass
 LOOKBACK_DAYS = 7
 BLOCKING_RATE = 0.05
 HOT_DAYS = 90
+RETENTION_DAYS = 400
 
 MIB = 2**20
 GIB = 2**30
@@ -51,19 +52,23 @@ class Prices:
 
 @dataclass(frozen=True)
 class StorageClass:
-    """An object storage class: dollars per GiB to keep data for a month, and to read it."""
+    """An object storage class: dollars per GiB to keep data for a month, and to read it.
+
+    A file that is deleted before its ``minimum_days`` is billed for the rest of them.
+    """
 
     name: str
     store: float
     read: float
+    minimum_days: int = 0
 
 
 # List prices of the object storage classes, from the warmest to the coldest.
 STORAGE_CLASSES = (
     StorageClass("standard", store=0.020, read=0.0),
-    StorageClass("nearline", store=0.010, read=0.01),
-    StorageClass("coldline", store=0.004, read=0.02),
-    StorageClass("archive", store=0.0012, read=0.05),
+    StorageClass("nearline", store=0.010, read=0.01, minimum_days=30),
+    StorageClass("coldline", store=0.004, read=0.02, minimum_days=90),
+    StorageClass("archive", store=0.0012, read=0.05, minimum_days=365),
 )
 
 DEFAULT_RULES = LoadRules()

@@ -36,6 +36,18 @@ class Folders:
         """Put an empty file named ``marker`` into ``folder``."""
         self._store.createNewFile(self._path(f"{folder}/{marker}"))
 
+    def post(self, folder: str, text: str) -> None:
+        """Add a file of a new name to ``folder``, which readers see whole or not at all."""
+        name = uuid4().hex
+        hidden = self._path(f"{folder}/_{name}")
+        file = self._store.create(hidden)
+        try:
+            file.write(bytearray(text.encode()))
+        finally:
+            file.close()
+        if not self._store.rename(hidden, self._path(f"{folder}/{name}")):
+            raise OSError(f"could not add a file to {folder}")
+
     def marked(self, marker: str) -> list[str]:
         """The folders directly under the root that hold a file named ``marker``."""
         literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.root)

@@ -88,12 +88,15 @@ COLD_READINGS = TableSpec(
 )
 AUDIT_FINDINGS = TableSpec(
     "audit_findings",
-    "table_name string, column_name string, rule string, violations bigint, passed boolean",
+    "table_name string, column_name string, rule string, rows_checked bigint, violations bigint,"
+    " passed boolean",
     day_column="run_date",
 )
 RUN_LOG = TableSpec(
     "run_log",
-    "outcome string, failed_stage string, error string, finished_at timestamp",
+    "attempt int, outcome string, failure string, readings_rows bigint, sessions_rows bigint,"
+    " devices_rows bigint, users_rows bigint, archived_rows bigint, deleted_rows bigint,"
+    " hot_rows bigint, cold_rows bigint, failed_stage string, error string, finished_at timestamp",
     day_column="run_date",
 )
 
@@ -133,6 +136,9 @@ class Lake:
                 self._tables[spec] = self._open(spec)
             return self._tables[spec]
 
+    def __contains__(self, spec: TableSpec) -> bool:
+        return self._folders.exists(self.folder(spec))
+
     def folder(self, spec: TableSpec) -> str:
         """The folder that holds a table's files."""
         return f"{self.root}/{spec.name}"

@@ -82,6 +82,20 @@ class TableSpec:
         writer = self.sort(self.distribute(rows)).write.options(**_WRITE_OPTIONS)
         writer.partitionBy(*self.partition_columns).parquet(folder, mode="overwrite")
 
+    def inventory(self, rows: DataFrame, **row_amounts: Column) -> DataFrame:
+        """The :meth:`Table.inventory` of ``rows`` that come straight from files in this layout."""
+        day = list(self.partition_columns)
+        file = (f"_metadata.file_{detail}" for detail in ("name", "size", "modification_time"))
+        amounts = {"row_count": F.lit(1), **row_amounts}
+        sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+        files = rows.groupBy(*day, *file).agg(*sums).dropna(subset=day)
+        return files.groupBy(*day).agg(
+            *(F.sum(name).alias(name) for name in amounts),
+            F.count("*").alias("file_count"),
+            F.sum("file_size").alias("size_bytes"),
+            F.max("file_modification_time").alias("modified_at"),
+        )
+
     @property
     def ddl(self) -> str:
         """DDL of all columns, with the day column last."""
@@ -144,21 +158,16 @@ class Table:
 
         Each of ``row_amounts`` is summed over the rows as a further column.
         """
-        day = list(self.spec.partition_columns)
-        file = (f"_metadata.file_{detail}" for detail in ("name", "size", "modification_time"))
-        amounts = {"row_count": F.lit(1), **row_amounts}
-        sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
-        files = self.read().groupBy(*day, *file).agg(*sums).dropna(subset=day)
-        return files.groupBy(*day).agg(
-            *(F.sum(name).alias(name) for name in amounts),
-            F.count("*").alias("file_count"),
-            F.sum("file_size").alias("size_bytes"),
-            F.max("file_modification_time").alias("modified_at"),
-        )
+        return self.spec.inventory(self.read(), **row_amounts)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` to what is stored."""
-        self._insert(self.spec.distribute(self._align(rows)), overwrite=False)
+        """Add ``rows`` to what is stored. A retired day starts anew, without its former rows."""
+        rows = self._align(rows)
+        if retired := self._retired_days():
+            on_retired = on_days(self.spec.day_column, retired).eqNullSafe(True)
+            self.overwrite(rows.where(on_retired))
+            rows = rows.where(~on_retired)
+        self._insert(self.spec.distribute(rows), overwrite=False)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the days that occur in ``rows``, or all of an unpartitioned table."""
@@ -231,7 +240,10 @@ class Table:
         """Make the files now in the table's folder readable by its name, whoever wrote them."""
         if self.spec.day_column:
             self.spark.sql(f"REPAIR TABLE {self.name} SYNC PARTITIONS")
-        self._drop_partitions(folder.rsplit("=", 1)[1] for folder in self.retired_folders())
+        self._drop_partitions(map(str, self._retired_days()))
+
+    def _retired_days(self) -> list[date]:
+        return [date.fromisoformat(folder.rsplit("=", 1)[1]) for folder in self.retired_folders()]
 
     def _drop_partitions(self, days: Iterable[str]) -> None:
         partitions = ", ".join(f"PARTITION ({self.spec.day_column} = '{day}')" for day in days)

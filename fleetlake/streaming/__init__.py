@@ -5,6 +5,9 @@ is handled twice after a failure leaves the same tables.
 
 None of them uses a watermark. A reading is late by its delivery day, not by the order in which
 files happen to arrive, and a watermark would drop rows unseen instead of quarantining them. State
-that grows with the fleet is kept in day-partitioned tables, of which a batch reads only the days
-that it touches, so no state store has to hold it.
+that grows with the fleet is kept in day-partitioned tables, so no state store has to hold it.
+
+A batch costs what it brings: it only appends its own summary. A delivery's summaries are merged
+into the result tables once, when a batch passes without more of it. Until then the reader of each
+result merges them in, so what it returns is current after every batch.
 """

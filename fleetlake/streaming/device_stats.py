@@ -6,13 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from fleetlake.days import days_in, on_days
 from fleetlake.functions.times import utc_day
 from fleetlake.functions.tracks import count_slots, slot_bit, track_of
 from fleetlake.operators.readings import sound_readings
 from fleetlake.settings import LOOKBACK_DAYS
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import TableSpec
-from fleetlake.streaming.sinks import fold_into, start_stream, validated
+from fleetlake.streaming.sinks import append_piece, fold_quiet_pieces, start_stream, validated
 
 _EXTREMES = "hr_min bigint, hr_max bigint, battery_min bigint, last_reading_at timestamp"
 
@@ -21,8 +22,9 @@ DEVICE_TRACKS = TableSpec(
     f"device_id string, track timestamp, slots bigint, {_EXTREMES}",
     day_column="event_date",
 )
-LIVE_DEVICE_STATS = TableSpec(
-    "live_device_stats",
+TRACK_PIECES = TableSpec("track_pieces", DEVICE_TRACKS.ddl, day_column="dt")
+DEVICE_STATS = TableSpec(
+    "device_stats",
     f"device_id string, readings_count bigint, {_EXTREMES}",
     day_column="metric_date",
     order=("device_id",),
@@ -60,16 +62,27 @@ def update_device_stats(
         F.col("ts").alias("last_reading_at"),
     )
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _merge_tracks(stored.unionByName(validated(arrived, devices)), "event_date")
+    def fold(arrived: DataFrame) -> None:
+        tracks, days = lake[DEVICE_TRACKS], days_in(arrived, "event_date")
+        tracks.overwrite(_merge_tracks(tracks.scan(days).unionByName(arrived), "event_date"))
+        lake[DEVICE_STATS].overwrite(_day_stats(tracks.scan(days)))
 
-    tracks = lake[DEVICE_TRACKS]
     summary = _merge_tracks(singles, "dt").withColumn("event_date", utc_day("track"))
-    days = fold_into(tracks, summary, combine)
-    if days:
-        per_day = tracks.scan(days).groupBy("device_id", F.col("event_date").alias("metric_date"))
-        stats = per_day.agg(count_slots("slots").alias("readings_count"), *_extremes())
-        lake[LIVE_DEVICE_STATS].replace(stats, days)
+    fold_quiet_pieces(lake[TRACK_PIECES], append_piece(lake[TRACK_PIECES], summary), devices, fold)
+
+
+def live_device_stats(lake: Lake, devices: DataFrame) -> DataFrame:
+    """The statistics of every device and day, as of the last batch."""
+    arrived = validated(lake[TRACK_PIECES], lake[TRACK_PIECES].days(), devices)
+    days = days_in(arrived, "event_date")
+    tracks = _merge_tracks(lake[DEVICE_TRACKS].scan(days).unionByName(arrived), "event_date")
+    settled = lake[DEVICE_STATS].read().where(~on_days("metric_date", days))
+    return settled.unionByName(_day_stats(tracks))
+
+
+def _day_stats(tracks: DataFrame) -> DataFrame:
+    per_day = tracks.groupBy("device_id", F.col("event_date").alias("metric_date"))
+    return per_day.agg(count_slots("slots").alias("readings_count"), *_extremes())
 
 
 def start_device_stats(
@@ -79,7 +92,7 @@ def start_device_stats(
     lookback_days: int = LOOKBACK_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``live_device_stats`` current over a stream of raw readings."""
+    """Keep :func:`live_device_stats` current over a stream of raw readings."""
     return start_stream(
         readings,
         lambda batch, _batch_id: update_device_stats(lake, batch, devices, lookback_days),

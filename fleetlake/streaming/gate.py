@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.days import on_days
+from fleetlake.days import Days, on_days
 from fleetlake.operators import quality
 from fleetlake.settings import DEFAULT_RULES, LoadRules
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import TableSpec
-from fleetlake.streaming.sinks import fold_into, start_stream
+from fleetlake.streaming.sinks import append_piece, start_stream
 
 DELIVERY_PIECES = TableSpec(
     "delivery_pieces",
@@ -19,8 +21,8 @@ DELIVERY_PIECES = TableSpec(
     " out_of_window bigint, out_of_range bigint, keyed_slots bigint, sound_slots bigint",
     day_column="batch_date",
 )
-LIVE_GATE = TableSpec(
-    "live_gate",
+GATE_VERDICTS = TableSpec(
+    "gate_verdicts",
     "total_rows bigint, null_key bigint, out_of_window bigint, orphan_device bigint,"
     " out_of_range bigint, duplicate_rows bigint, blocked boolean",
     day_column="batch_date",
@@ -37,19 +39,35 @@ def update_gate(
 ) -> None:
     """Add one batch of raw readings to the verdicts of the deliveries that it belongs to.
 
-    Its tallies are stored under ``batch_id``, so a repeated batch replaces them instead of adding.
+    Its tallies are appended under ``batch_id``, so a repeated batch adds only rows that are equal
+    to those already there. Deliveries that have gone quiet are compacted and get a stored verdict.
     """
+    pieces, verdicts = lake[DELIVERY_PIECES], lake[GATE_VERDICTS]
+    tallied = quality.track_tallies(readings, rules.lookback_days)
+    touched = append_piece(pieces, tallied.withColumn("batch_id", F.lit(batch_id)))
+    verdicts.clear(touched)
+    if quiet := [day for day in _open_deliveries(lake) if day not in touched]:
+        pieces.overwrite(_merged(lake, quiet))
+        verdicts.overwrite(_verdicts(pieces.scan(quiet), devices, quiet, rules))
 
-    def keep_other_pieces(stored: DataFrame, piece: DataFrame) -> DataFrame:
-        return stored.where(F.col("batch_id") != batch_id).unionByName(piece)
 
-    pieces = lake[DELIVERY_PIECES]
-    tallied = quality.track_tallies(readings, rules.lookback_days)
-    days = fold_into(pieces, tallied.withColumn("batch_id", F.lit(batch_id)), keep_other_pieces)
-    if days:
-        tracks = quality.merge_track_tallies(pieces.scan(days))
-        tallies = quality.delivery_tallies(tracks, devices.where(on_days("dt", days)))
-        lake[LIVE_GATE].replace(quality.gate_verdicts(tallies, rules.blocking_rate), days)
+def live_gate(lake: Lake, devices: DataFrame, rules: LoadRules = DEFAULT_RULES) -> DataFrame:
+    """The fault counts and verdict of every delivery, as of the last batch."""
+    stored, days = lake[GATE_VERDICTS].read(), _open_deliveries(lake)
+    return stored.union(_verdicts(_merged(lake, days), devices, days, rules).select(stored.columns))
+
+
+def _open_deliveries(lake: Lake) -> list[date]:
+    return sorted(set(lake[DELIVERY_PIECES].days()) - set(lake[GATE_VERDICTS].days()))
+
+
+def _merged(lake: Lake, days: Days) -> DataFrame:
+    return quality.merge_track_tallies(lake[DELIVERY_PIECES].scan(days).distinct())
+
+
+def _verdicts(tracks: DataFrame, devices: DataFrame, days: Days, rules: LoadRules) -> DataFrame:
+    tallies = quality.delivery_tallies(tracks, devices.where(on_days("dt", days)))
+    return quality.gate_verdicts(tallies, rules.blocking_rate)
 
 
 def start_gate(
@@ -59,7 +77,7 @@ def start_gate(
     rules: LoadRules = DEFAULT_RULES,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``live_gate`` current over a stream of raw readings, in any order."""
+    """Keep :func:`live_gate` current over a stream of raw readings, in any order."""
     return start_stream(
         readings,
         lambda batch, batch_id: update_gate(lake, batch, batch_id, devices, rules),

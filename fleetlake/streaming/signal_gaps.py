@@ -12,13 +12,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from fleetlake.days import DayRange, on_days, shift
+from fleetlake.days import DayRange, days_in, on_days, shift
 from fleetlake.functions.times import MICROS_PER_HOUR, elapsed_micros, utc_day, whole_minutes
 from fleetlake.operators.readings import sound_readings
 from fleetlake.settings import LOOKBACK_DAYS
 from fleetlake.sources.lake import Lake
 from fleetlake.sources.tables import TableSpec
-from fleetlake.streaming.sinks import fold_into, start_stream, validated
+from fleetlake.streaming.sinks import append_piece, fold_quiet_pieces, start_stream, validated
 
 GAP_MICROS = 24 * MICROS_PER_HOUR
 
@@ -30,6 +30,7 @@ SIGNAL_SPANS = TableSpec(
     "device_id string, first_at timestamp, last_at timestamp",
     day_column="event_date",
 )
+SPAN_PIECES = TableSpec("span_pieces", SIGNAL_SPANS.ddl, day_column="dt")
 SILENCES = TableSpec(
     "silences",
     "device_id string, silent_from timestamp, resumed_at timestamp, gap_minutes bigint",
@@ -60,23 +61,22 @@ def silences_between(spans: DataFrame) -> DataFrame:
     )
 
 
-def _recompute_silences(lake: Lake, first_day: date) -> None:
-    """Rewrite the silences that end on ``first_day`` or later, reading no older history.
+def _silences_with(lake: Lake, arrived: DataFrame, changed: DayRange) -> DataFrame:
+    """The silences that end on ``changed`` days once the ``arrived`` spans count too.
 
-    A device's last reading before ``first_day`` lies either on the day before, or so far back that
-    a stored silence starts with it.
+    No older history is read. A device's last reading before those days lies either on the day
+    before, or so far back that a stored silence starts with it.
     """
-    changed = DayRange.since(first_day)
-    eve = shift(first_day, -1)
-    silences = lake[SILENCES]
+    eve = shift(changed.first, -1)
     last_heard = (
-        silences.scan(changed)
+        lake[SILENCES]
+        .scan(changed)
         .where(utc_day("silent_from") < eve)
         .selectExpr("device_id", "silent_from AS first_at", "silent_from AS last_at")
     )
-    spans = lake[SIGNAL_SPANS].scan(DayRange.since(eve), last_heard.columns)
-    found = silences_between(spans.unionByName(last_heard))
-    silences.replace(found.where(on_days("resumed_on", changed)), changed)
+    spans = _merge_spans(lake[SIGNAL_SPANS].scan(DayRange.since(eve)).unionByName(arrived))
+    found = silences_between(spans.select(last_heard.columns).unionByName(last_heard))
+    return found.where(on_days("resumed_on", changed))
 
 
 def update_signal_gaps(
@@ -87,17 +87,25 @@ def update_signal_gaps(
         {"event_date": utc_day("ts"), "first_at": F.col("ts"), "last_at": F.col("ts")}
     )
 
-    def combine(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-        return _merge_spans(stored.unionByName(validated(arrived, devices)))
+    def fold(arrived: DataFrame) -> None:
+        if days := days_in(arrived, "event_date"):
+            spans, changed = lake[SIGNAL_SPANS], DayRange.since(min(days))
+            lake[SILENCES].replace(_silences_with(lake, arrived, changed), changed)
+            spans.overwrite(_merge_spans(spans.scan(days).unionByName(arrived)))
 
-    days = fold_into(lake[SIGNAL_SPANS], _merge_spans(singles, "dt"), combine)
-    if days:
-        _recompute_silences(lake, min(days))
+    touched = append_piece(lake[SPAN_PIECES], _merge_spans(singles, "dt"))
+    fold_quiet_pieces(lake[SPAN_PIECES], touched, devices, fold)
 
 
-def signal_gaps(lake: Lake) -> DataFrame:
-    """The stored silences that have ended."""
-    return lake[SILENCES].scan(DayRange.before(STILL_SILENT)).drop("resumed_on")
+def signal_gaps(lake: Lake, devices: DataFrame) -> DataFrame:
+    """The silences that have ended, as of the last batch."""
+    silences = lake[SILENCES].read()
+    arrived = validated(lake[SPAN_PIECES], lake[SPAN_PIECES].days(), devices)
+    if days := days_in(arrived, "event_date"):
+        changed = DayRange.since(min(days))
+        settled = silences.where(~on_days("resumed_on", changed))
+        silences = settled.unionByName(_silences_with(lake, arrived, changed))
+    return silences.where("resumed_at IS NOT NULL").drop("resumed_on")
 
 
 def start_signal_gaps(
@@ -107,7 +115,7 @@ def start_signal_gaps(
     lookback_days: int = LOOKBACK_DAYS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Keep the table ``silences`` current over a stream of raw readings."""
+    """Keep :func:`signal_gaps` current over a stream of raw readings."""
     return start_stream(
         readings,
         lambda batch, _batch_id: update_signal_gaps(lake, batch, devices, lookback_days),

@@ -53,6 +53,8 @@ def configure(spark):
 @pytest.fixture(scope="session")
 def test_data():
     """The folder that holds the input tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -10,6 +10,8 @@ from fleetlake.operators.readings import silver_readings
 from fleetlake.operators.retention import orphan_files
 from fleetlake.plans import archive
 from fleetlake.plans.capture import capture_partitions
+from fleetlake.plans.layouts import Question, measure_scan, trial_copies
+from fleetlake.plans.purge import run_purge
 from fleetlake.queries.statements import expand
 from fleetlake.queries.tiering.layouts import layout_scan_savings, tier_storage_cost
 from fleetlake.sources.files import list_files
@@ -37,8 +39,9 @@ def tiers(lake):
 
 @pytest.mark.parametrize("chunk_days", [None, 2])
 def test_days_strictly_older_than_the_limit_move_once(spark, filled, chunk_days):
-    assert archive.run_archive(filled, day(94), chunk_days=chunk_days) == [day(1), day(2), day(3)]
-    assert archive.run_archive(filled, day(94)) == []
+    moved = archive.run_archive(filled, day(94), chunk_days=chunk_days)
+    assert moved == ([day(1), day(2), day(3)], 3)
+    assert archive.run_archive(filled, day(94)) == ([], 0)
     assert tiers(filled) == [(1, "cold"), (2, "cold"), (3, "cold"), (4, "hot")]
     by_name = f"SELECT count(archived_at), count(skin_temp) FROM {filled.database}.cold_readings"
     assert tuple(spark.sql(by_name).first()) == (3, 0)
@@ -76,7 +79,51 @@ def test_day_partitions_read_less_for_the_same_answer(spark, data_dir):
     assert len({(row.question, row.rows_matched, row.table_rows) for row in figures}) == 2
     for row in figures:
         assert 0 < row.rows_matched <= row.rows_read <= row.table_rows
-        assert row.bytes_saving == 0 if row.layout == "flat" else row.bytes_saving > 0.5
+        assert row.bytes_saving > (0 if row.layout == "flat" else 0.5)
+
+
+def test_fewer_columns_and_clustered_row_groups_mean_fewer_bytes(spark, lake):
+    rows = spark.range(40 * 288).selectExpr(
+        "format_string('D%02d', id % 40) AS device_id",
+        f"timestamp_seconds({int(at(1, '00:00').timestamp())} + id div 40 * 300) AS ts",
+        "pmod(hash(id), 200) AS heart_rate",
+        "pmod(hash(id, 1), 999) AS steps",
+        f"DATE'{day(1)}' AS event_date",
+    )
+    one_device = Question(["heart_rate"], {"device_id": ("D07", "D07")})
+    spark.conf.set("parquet.block.size", "4096")
+    try:
+        lake[READINGS].overwrite(rows)
+        with trial_copies(lake[READINGS]) as tables:
+            read = {name: measure_scan(tables[name], one_device)["bytes_read"] for name in tables}
+    finally:
+        spark.conf.unset("parquet.block.size")
+    assert 0 < 3 * read["clustered"] < read["by_day"]
+    wider = measure_scan(lake[READINGS], one_device._replace(columns=["heart_rate", "steps"]))
+    assert wider["bytes_read"] > read["clustered"]
+    assert wider["rows_matched"] == 288
+
+
+def test_a_restart_does_not_copy_verified_days_again(filled):
+    due, cold = archive.days_due(filled, day(94)), filled[COLD_READINGS]
+    archive.copy_to_cold(cold, filled[READINGS].scan(due), due)
+    files = set(cold.read().inputFiles())
+    assert archive.run_archive(filled, day(94)).days == due
+    assert set(cold.read().inputFiles()) == files
+
+
+def test_a_purge_retires_the_expired_days_of_a_given_lake_and_spares_cold(filled):
+    archive.run_archive(filled, day(92))
+    report = run_purge(filled, day(404), tables=[READINGS])
+    assert rows_of(report, "table_name", "partition_date", "expired", "bytes_freed") == [
+        ("cold_readings", day(1), False, 0),
+        ("readings", day(2), True, 0),
+        ("readings", day(3), True, 0),
+        ("readings", day(4), False, 0),
+    ]
+    assert tiers(filled) == [(1, "cold"), (4, "hot")]
+    assert len(filled[READINGS].retired_folders()) == 3
+    assert run_purge(filled, day(404), tables=[READINGS]).where("expired").isEmpty()
 
 
 def test_a_capture_of_the_lake_sizes_every_partition(spark, filled):

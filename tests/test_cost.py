@@ -65,7 +65,7 @@ def test_a_rerun_with_other_prices_replaces_only_its_day(spark, lake):
     captures = [stored | {"captured_on": day(number)} for number in (1, 2)]
     logs = jobs_of(spark), frame(spark, "table_partitions", captures)
     for number, price in ((1, 1.0), (2, 1.0), (2, 3.0)):
-        record_cost(lake, Metering(*logs, Prices(logical_active=price)), day(number))
+        record_cost(lake, Metering(*logs, Prices(logical_active=price)), [day(number)])
     ledger = lake[COST_DAILY].read()
     assert ledger.count() == 18
     priced = ledger.where("unit = 'usd' AND value > 0")
@@ -77,3 +77,13 @@ def test_a_search_follows_a_long_cycle_once_and_takes_shortcuts(spark):
     edges = frame(spark, "source string, target string", [*ring, ("t00", "t03")])
     reached = lineage.shortest_hops(frame(spark, "search int, node string", [(1, "t00")]), edges)
     assert [hops for _, hops in rows_of(reached, "node", "hops")] == [0, 1, 2, *range(1, 10)]
+
+
+def test_a_long_cycle_is_searched_with_each_pair_written_once(spark):
+    size = 30
+    ring = [(f"t{n:03}", f"t{(n + 1) % size:03}") for n in range(size)]
+    edges = frame(spark, "source string, target string", ring)
+    reached = lineage.shortest_hops(edges.selectExpr("source AS search", "source AS node"), edges)
+    expected = [(a, b, (int(b[1:]) - int(a[1:])) % size) for a, _ in ring for b, _ in ring]
+    folder = reached.inputFiles()[0].rsplit("/", 1)[0]
+    assert rows_of(spark.read.parquet(folder), "search", "node", "hops") == expected

@@ -4,9 +4,10 @@ from pathlib import Path
 
 import pytest
 
-from fleetlake.days import DayRange
+from fleetlake.days import ALL_DAYS, DayRange
 from fleetlake.plans import gold, load, silver
-from fleetlake.plans.archive import run_archive
+from fleetlake.plans.archive import read_history, run_archive
+from fleetlake.plans.audit import audit_load
 from fleetlake.plans.workflow import run_workflow
 from fleetlake.sources import lake as tables
 from fleetlake.sources.landing import MissingDelivery
@@ -93,10 +94,12 @@ def test_a_blocked_delivery_reaches_silver_but_neither_gold_nor_the_archive(spar
     run(13)
     assert steps_by_day(lake) == [(day(10), 12, day(13))]
     assert (lake[tables.READINGS].days(), lake[tables.COLD_READINGS].days()) == ([], [day(10)])
-    assert rows_of(lake[tables.RUN_LOG].read(), "run_date", "outcome", "failed_stage") == [
-        (day(10), "succeeded", None),
-        (day(12), "failed", "load"),
-        (day(13), "succeeded", None),
+    figures = ("readings_rows", "archived_rows", "hot_rows", "cold_rows")
+    logged = ("attempt", "run_date", "outcome", "failed_stage", "failure", *figures)
+    assert rows_of(lake[tables.RUN_LOG].read(), *logged) == [
+        (1, day(10), "succeeded", None, None, 1, 0, 1, 0),
+        (2, day(12), "failed", "load", "quality_gate", 2, 0, 2, 0),
+        (3, day(13), "succeeded", None, None, 0, 2, 0, 2),
     ]
 
 
@@ -112,9 +115,66 @@ def test_a_day_without_its_registries_is_not_loaded(spark, lake, zone):
         load.run_daily(lake, zone, no_metering(spark), day(10))
 
 
-def test_an_empty_delivery_passes_all_eight_checks(spark, lake, zone):
-    run_workflow(lake, zone, batch(spark, days=[]), no_metering(spark), str(day(10)))
-    assert column_of(lake[tables.QUALITY_REPORT].read(), "status") == ["pass"] * 8
+def test_a_day_without_readings_passes_but_one_never_delivered_changes_nothing(spark, lake, zone):
+    delivered = batch(spark, [reading("D1", at(9))], days=[9, 10])
+    silver.load_readings(lake, delivered.readings, delivered.devices, [day(9)])
+    run_workflow(lake, zone, delivered, no_metering(spark), str(day(10)))
+    report = lake[tables.QUALITY_REPORT].read()
+    assert column_of(report, "status") == ["pass"] * 7 + ["warn"]
+    assert column_of(report.where("status = 'warn'"), "check_name") == ["silent_devices"]
+
+    def everything():
+        landed = sorted(Path(zone.root.removeprefix("file:")).rglob("*"))
+        return state(lake), lake[tables.COLD_READINGS].days(), landed
+
+    before = everything()
+    for source, number in ((delivered, 400), (batch(spark, days=[]), 10)):
+        with pytest.raises(MissingDelivery):
+            run_workflow(lake, zone, source, no_metering(spark), str(day(number)))
+    assert everything() == before
+    failures = column_of(lake[tables.RUN_LOG].read(), "failure")
+    assert failures == [None, "missing_delivery", "missing_delivery"]
+
+
+def test_replaying_an_archived_date_changes_neither_gold_nor_cold(spark, lake, zone):
+    rows = [
+        reading("D1", at(10), steps=1000),
+        reading("D1", at(10, "20:00"), day(11), steps=7),
+        reading("D1", at(10, "20:00"), day(12), steps=8),
+    ]
+    delivered = batch(spark, rows)
+    silver.rebuild_facts(lake, delivered)
+    run_archive(lake, day(200))
+    zone.land_batch(delivered, [day(11)])
+    load.run_daily(lake, zone, no_metering(spark), day(11))
+    assert column_of(lake[tables.USER_METRICS].read(), "steps") == [1008]
+    reconciled = lake[tables.AUDIT_FINDINGS].read().where("rule = 'reconciliation'")
+    assert rows_of(reconciled, "rows_checked", "passed") == [(1, True)]
+    assert run_archive(lake, day(200)) == ([day(10)], 1)
+    assert column_of(lake[tables.COLD_READINGS].read(), "steps") == [8, 1000]
+
+
+def test_a_backfill_leaves_no_stale_row_in_cold(spark, lake, zone):
+    silver.rebuild_facts(lake, batch(spark, [reading("D1", at(1)), reading("D2", at(10))]))
+    run_archive(lake, day(200))
+    zone.land_batch(batch(spark, [reading("D1", at(10))], days=[11]))
+    load.run_backfill(lake, zone, no_metering(spark), DayRange(day(10), day(11)))
+    run_archive(lake, day(200))
+    history = rows_of(read_history(lake, ALL_DAYS), "device_id", "batch_date", "tier")
+    assert history == [("D1", day(1), "cold"), ("D1", day(11), "cold")]
+
+
+def test_the_audit_notices_a_stored_reading_that_is_lost(spark, lake):
+    delivered = batch(spark, [reading("D1", at(10)), reading("D2", at(10))], days=[10])
+    silver.load_facts(lake, delivered, [day(10)])
+    stored = lake[tables.READINGS]
+    stored.replace(stored.read().where("device_id = 'D1'"))
+    audit_load(lake, delivered, gold.tally(delivered, [day(10)]), [day(10)])
+    findings = lake[tables.AUDIT_FINDINGS].read().where("rule IN ('coverage', 'reconciliation')")
+    assert rows_of(findings, "rule", "rows_checked", "violations", "passed") == [
+        ("coverage", 13, 13, False),
+        ("reconciliation", 2, 1, False),
+    ]
 
 
 def test_a_backfill_takes_very_late_rows_and_forgets_earlier_content(spark, lake, zone):
@@ -169,3 +229,14 @@ def test_a_release_adds_to_silver_once_and_overwrites_nothing(spark, lake):
     assert silver.release_quarantine(lake).isEmpty()
     run_archive(lake, day(200))
     assert silver.release_quarantine(lake).isEmpty()
+
+
+def test_a_release_restates_gold_without_the_rows_of_later_deliveries(spark, lake):
+    early = batch(spark, [reading("D1", at(9)), reading("D2", at(9), steps=50)], (), {"D1": "U1"})
+    silver.load_readings(lake, early.readings, early.devices, [day(9)])
+    gold.publish_metrics(lake, early.on([day(9)]).devices, [day(9)], day(9))
+    withheld = batch(spark, [reading("D2", at(9, "20:00"), day(10), steps=900)], days=[10])
+    silver.load_readings(lake, withheld.readings, withheld.devices, [day(10)])
+    silver.load_registries(lake, withheld.devices, withheld.users)
+    assert column_of(load.run_release(lake), "steps") == [50]
+    assert steps_by_day(lake) == [(day(9), 50, day(9))]

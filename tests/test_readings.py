@@ -156,5 +156,6 @@ def test_reconciliation_notices_a_lost_row(example, silver):
     def balance(stored):
         return rows_of(quality.reconcile(tallies, *map(quality.rows_per_delivery, (stored, held))))
 
-    assert balance(silver) == [(day(30), 14, 4, 9, 1, 1, True, True)]
-    assert balance(silver.where("device_id != 'D2'")) == [(day(30), 14, 3, 9, 1, 1, False, False)]
+    assert balance(silver) == [(day(30), 14, 4, 9, 0, 1, 1, 0, True, True)]
+    one_lost = silver.where("device_id != 'D2'")
+    assert balance(one_lost) == [(day(30), 14, 3, 9, 0, 1, 1, 1, False, False)]

@@ -65,8 +65,25 @@ def test_copies_of_one_key_are_dropped_before_the_shuffle(flooded):
         for rows in (flooded.readings, extended)
     ]
     for plan in plans:
-        assert re.search(r"Exchange hashpartitioning\(device_id.*\n.*Aggregate.*partial_min", plan)
-    assert "Sort" not in plans[0]
+        assert re.search(r"Exchange hashpartitioning\(device_id.*\n.*GroupLimit.*Partial", plan)
+        assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_a_slice_of_history_reads_only_the_deliveries_that_can_hold_it(spark, data_dir):
+    plan = plan_of(History(spark, data_dir).readings(DayRange.before(day(10))), "formatted")
+    assert f"LessThanOrEqual(dt,{day(16)})" in plan
+
+
+def test_the_quality_report_scans_the_readings_once(spark, data_dir, monkeypatch):
+    plans = []
+
+    def recorded(rows):
+        plans.append(plan_of(rows))
+        return scratch.materialize(rows)
+
+    monkeypatch.setattr("fleetlake.queries.history.materialize", recorded)
+    plans.append(plan_of(History(spark, data_dir).quality_report()))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*\bts#", "".join(plans))) == 1
 
 
 def test_a_full_day_of_a_device_is_tallied_in_six_rows(spark):

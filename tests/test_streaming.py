@@ -3,15 +3,33 @@
 import random
 from datetime import timedelta
 from itertools import pairwise
+from pathlib import Path
+from uuid import uuid4
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from fleetlake.plans import gold
+from fleetlake.plans import gold, load
+from fleetlake.session import concurrently
 from fleetlake.sources import lake as tables
+from fleetlake.sources.landing import LandingZone
 from fleetlake.streaming import device_stats, gate, signal_gaps
-from fleetlake.streaming.ingest import start_ingest
-from tests.builders import at, batch, column_of, day, frame, reading, rows_of, session
+from fleetlake.streaming.ingest import Ingest
+from tests.builders import at, batch, column_of, day, frame, no_metering, reading, rows_of, session
+
+# Three deliveries. The last resends a reading and is blocked by its final row, which has no time.
+DELIVERED = [
+    reading("D1", at(10), steps=5),
+    reading("D2", at(10, "09:00"), steps=700),
+    reading("D1", at(11), steps=6),
+    reading("D1", at(10, "20:00"), day(11), steps=7),
+    reading("D7", at(11)),
+    reading("D1", at(10), day(12), steps=900),
+    reading("D1", at(12)),
+    reading("D1", None, day(12)),
+]
+SESSIONS = [session("S1", at(10), at(10, "09:00")), session("S1", at(10), at(10, "11:00"), day(12))]
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +44,7 @@ def raw(spark):
 
 def test_the_gate_sees_copies_across_batches_but_not_a_repeated_batch(lake, devices, raw):
     def verdict():
-        return rows_of(lake[gate.LIVE_GATE].read(), "total_rows", "duplicate_rows", "blocked")
+        return rows_of(gate.live_gate(lake, devices), "total_rows", "duplicate_rows", "blocked")
 
     first = raw(reading("D1", at(10)), reading("D7", at(10)))
     for _ in range(2):
@@ -34,6 +52,32 @@ def test_the_gate_sees_copies_across_batches_but_not_a_repeated_batch(lake, devi
     assert verdict() == [(2, 0, False)]
     gate.update_gate(lake, raw(reading("D1", at(10), steps=9)), 1, devices)
     assert verdict() == [(3, 1, True)]
+    for batch_id, number in ((2, 11), (2, 11), (3, 10), (3, 10)):
+        gate.update_gate(lake, raw(reading("D1", at(number))), batch_id, devices)
+    assert verdict() == [(1, 0, False), (4, 2, True)]
+
+
+def test_a_day_in_twenty_pieces_is_written_once_and_then_compacted(spark, lake, devices, raw):
+    def feed(batch_id, rows):
+        concurrently(
+            spark,
+            lambda: gate.update_gate(lake, rows, batch_id, devices),
+            lambda: device_stats.update_device_stats(lake, rows, devices),
+            lambda: signal_gaps.update_signal_gaps(lake, rows, devices),
+        )
+
+    seen = set()
+    for piece in range(20):
+        feed(piece, raw(reading("D1", at(10) + timedelta(minutes=5 * piece))))
+        new = set(Path(lake.root.removeprefix("file:")).rglob("*.parquet")) - seen
+        assert sum(pq.read_metadata(path).num_rows for path in new) == 3
+        seen |= new
+    feed(20, raw(reading("D1", at(11))))
+    assert lake[gate.DELIVERY_PIECES].scan([day(10)]).count() == 1
+    assert column_of(lake[gate.GATE_VERDICTS].read(), "total_rows") == [20]
+    assert column_of(lake[device_stats.DEVICE_STATS].read(), "readings_count") == [20]
+    for spec in (device_stats.TRACK_PIECES, signal_gaps.SPAN_PIECES):
+        assert lake[spec].days() == [day(11)]
 
 
 def test_statistics_take_late_rows_after_a_time_far_in_the_future(lake, devices, raw):
@@ -41,7 +85,7 @@ def test_statistics_take_late_rows_after_a_time_far_in_the_future(lake, devices,
     late = raw(resent, reading("D1", at(10, "09:01"), day(17)))
     for rows in (raw(reading("D1", at(10)), reading("D1", at(900), day(10))), late, late):
         device_stats.update_device_stats(lake, rows, devices)
-    assert rows_of(lake[device_stats.LIVE_DEVICE_STATS].read()) == [
+    assert rows_of(device_stats.live_device_stats(lake, devices)) == [
         ("D1", 2, 50, 70, 50, at(10, "09:01"), day(10))
     ]
 
@@ -57,7 +101,7 @@ def test_gaps_are_right_after_every_batch_in_any_order(lake, devices, raw):
         for device_id, ts in arrivals:
             heard[device_id].add(ts)
         signal_gaps.update_signal_gaps(lake, raw(*(reading(*row) for row in arrivals)), devices)
-        assert rows_of(signal_gaps.signal_gaps(lake)) == [
+        assert rows_of(signal_gaps.signal_gaps(lake, devices)) == [
             (device_id, start, end, (end - start) // timedelta(minutes=1))
             for device_id, times in heard.items()
             for start, end in pairwise(sorted(times))
@@ -67,10 +111,16 @@ def test_gaps_are_right_after_every_batch_in_any_order(lake, devices, raw):
 
 def test_a_late_reading_withdraws_the_gap_that_it_fills(lake, devices, raw):
     signal_gaps.update_signal_gaps(lake, raw(reading("D1", at(10)), reading("D1", at(12))), devices)
-    assert column_of(signal_gaps.signal_gaps(lake), "gap_minutes") == [2880]
+    assert column_of(signal_gaps.signal_gaps(lake, devices), "gap_minutes") == [2880]
     for _ in range(2):
         signal_gaps.update_signal_gaps(lake, raw(reading("D1", at(11), day(13))), devices)
-        assert signal_gaps.signal_gaps(lake).isEmpty()
+        assert signal_gaps.signal_gaps(lake, devices).isEmpty()
+
+
+def drain(lake, zone):
+    ingest = Ingest(lake, zone, no_metering(lake.spark))
+    ingest.start().awaitTermination()
+    return ingest
 
 
 def test_ingest_resumes_after_a_failed_batch_and_withholds_blocked_rows(
@@ -83,11 +133,12 @@ def test_ingest_resumes_after_a_failed_batch_and_withholds_blocked_rows(
     sleep = [session("S1", at(10), at(10, "09:00"))]
     zone.land_batch(batch(spark, first_piece, sleep, days=[10, 11]))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(gold, "publish_metrics", fail)
-        start_ingest(lake, zone).awaitTermination()
+        patch.setattr(gold, "republish", fail)
+        drain(lake, zone)
     blocked = [reading("D1", at(10, "23:00"), day(11), steps=100), reading("D1", None, day(11))]
     zone.add_files("readings", raw(reading("D1", at(10, "12:00"), skin_temp=33.0), *blocked))
-    start_ingest(lake, zone).awaitTermination()
+    zone.close("readings", [day(11)])
+    drain(lake, zone)
 
     stored = rows_of(lake[tables.READINGS].read(), "steps", "skin_temp")
     assert stored == [(1, 33.0), (9, None), (100, None)]
@@ -97,3 +148,60 @@ def test_ingest_resumes_after_a_failed_batch_and_withholds_blocked_rows(
     null_keys = lake[tables.QUALITY_REPORT].read().where("check_name = 'null_key'")
     assert rows_of(null_keys, "rows_evaluated", "status") == [(2, "fail"), (3, "pass")]
     assert column_of(lake[tables.DEVICES].read(), "device_id") == ["D1", "D2"]
+
+
+def contents(lake):
+    specs = tables.LAYER_TABLES["silver"] + tables.LAYER_TABLES["gold"]
+    return {spec.name: rows_of(lake[spec].read().drop("loaded_at", "checked_at")) for spec in specs}
+
+
+@pytest.fixture(scope="module")
+def loaded_daily(spark, tmp_path_factory):
+    lake = tables.Lake(spark, str(tmp_path_factory.mktemp("lake")), f"test_{uuid4().hex}")
+    zone = LandingZone(spark, str(tmp_path_factory.mktemp("landing")))
+    zone.land_batch(batch(spark, DELIVERED, SESSIONS, days=[10, 11, 12]))
+    for number in (10, 11):
+        load.run_daily(lake, zone, no_metering(spark), day(number))
+    with pytest.raises(load.DeliveryBlocked):
+        load.run_daily(lake, zone, no_metering(spark), day(12))
+    return contents(lake)
+
+
+@pytest.mark.parametrize(
+    "stragglers", [[], [7], [1]], ids=["all at once", "a verdict flips", "an old day grows"]
+)
+def test_ingest_equals_daily_loads_however_the_files_are_split(
+    spark, lake, zone, raw, loaded_daily, stragglers
+):
+    on_time = [row for place, row in enumerate(DELIVERED) if place not in stragglers]
+    zone.land_batch(batch(spark, on_time, SESSIONS, days=[10, 11, 12]))
+    drain(lake, zone)
+    for place in stragglers:
+        zone.add_files("readings", raw(DELIVERED[place]))
+        drain(lake, zone)
+    assert contents(lake) == loaded_daily
+    findings = lake[tables.AUDIT_FINDINGS].read()
+    assert column_of(findings.where("rule = 'reconciliation'"), "passed") == [True] * 3
+    assert findings.where(findings.run_date == day(12)).count() == 43
+
+
+def test_a_delivery_waits_for_its_receipt_and_registries_and_can_be_landed_again_empty(
+    spark, lake, zone
+):
+    delivered = batch(spark, [reading("D1", at(10))], days=[10])
+    zone.add_files("readings", delivered.readings)
+    so_far = drain(lake, zone).current_report().where("check_name = 'null_key'")
+    assert column_of(so_far, "rows_evaluated") == [1]
+    zone.close("readings", [day(10)])
+    assert drain(lake, zone).waiting() == [day(10)]
+    assert lake[tables.READINGS].is_empty() and lake[tables.QUARANTINE].is_empty()
+
+    for entity in ("devices", "users"):
+        zone.land(entity, getattr(delivered, entity))
+    assert drain(lake, zone).waiting() == []
+    assert column_of(lake[tables.USER_METRICS].read(), "steps") == [1]
+
+    zone.land("readings", delivered.readings.limit(0), [day(10)])
+    emptied = drain(lake, zone).current_report().where("check_name = 'null_key'")
+    assert column_of(emptied, "rows_evaluated") == [0]
+    assert lake[tables.READINGS].is_empty() and lake[tables.USER_METRICS].is_empty()

@@ -83,6 +83,13 @@ def test_a_cleared_day_keeps_its_files_but_its_rows_never_return(spark, lake, ta
     assert table.retired_folders() == []
 
 
+def test_appending_to_a_cleared_day_does_not_bring_its_rows_back(table, rows):
+    table.clear([day(2)])
+    table.append(rows(("y", 9, 2), ("z", 9, 3)))
+    table.refresh()
+    assert content(table) == [("a", 1, 1), ("a", 1, 3), ("y", 9, 2), ("z", 9, 3)]
+
+
 def test_a_row_outside_the_named_days_fails_the_write_and_changes_nothing(table, rows):
     before = content(table)
     with pytest.raises(PySparkException, match="outside the days"):
