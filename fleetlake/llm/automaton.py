@@ -61,7 +61,8 @@ def build_automaton(words: Iterable[Hashable]) -> SuffixAutomaton:
         if lengths[target] == lengths[state] + 1:
             links[last] = target
             continue
-        clone = add_state(moves[target].copy(), links[target], lengths[state] + 1, first_ends[target])
+        length = lengths[state] + 1
+        clone = add_state(moves[target].copy(), links[target], length, first_ends[target])
         links[target] = links[last] = clone
         while state >= 0 and moves[state][word] == target:
             moves[state][word] = clone

@@ -1,10 +1,10 @@
 """Near-duplicate embeddings by product quantisation.
 
 Every distinct vector is filed in the inverted list of its nearest coarse centre, with a short code
-for its residual, and searches as many of the nearest lists as the wanted recall takes. Within a list
-the cosines are estimated from the codes by table lookups. An estimate is off by no more than what
-its code lost, which is stored with it, so the filter never drops a true pair. What passes is ranked
-again by exact cosine in double precision.
+for its residual, and searches as many of the nearest lists as the wanted recall takes. Within a
+list the cosines are estimated from the codes by table lookups. An estimate is off by no more than
+what its code lost, which is stored with it, so the filter never drops a true pair. What passes is
+ranked again by exact cosine in double precision.
 
 Lists are searched in tiles of bounded size, so a crowded one spreads over many tasks. A tile gives
 out a count per vector and a spanning forest of its links, never the pairs themselves.
@@ -52,7 +52,8 @@ def find_similar_vectors(
     Adds ``n_links``, the other rows linked directly, ``component_id``, the least ``vec_id`` that
     links reach, and ``kept``, which says that it is the row's own. About ``recall`` of the pairs
     right at the threshold are found, and more of the closer ones. The quantiser is fitted on a
-    sample of at most ``sample_values`` numbers, which bounds what is broadcast; every row is indexed.
+    sample of at most ``sample_values`` numbers, which bounds what is broadcast; every row is
+    indexed.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing. Nor
     do rows without an id, whose ``component_id`` is null, or vectors of different lengths. Equal
@@ -63,11 +64,8 @@ def find_similar_vectors(
     vec_id, vector = F.col("vec_id").cast("long"), F.col("embedding")
     key = {"id": F.when(vec_id.isNotNull() & _is_usable(vector), F.xxhash64(vector))}
     rows = embeddings.select(key["id"].alias("id"), vec_id.alias("vec_id"), vector.alias("vector"))
-    distinct = store(
-        rows.where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.first("vector").alias("vector"), F.min("vec_id").alias("least"), F.count("*").alias("n"))
-    )
+    merged = F.first("vector").alias("vector"), F.min("vec_id").alias("least")
+    distinct = store(rows.dropna(subset="id").groupBy("id").agg(*merged, F.count("*").alias("n")))
     found = store(_search(distinct, min_cosine, recall, sample_values, tile_vectors))
 
     degrees = found.groupBy("id").agg(F.sum("n_links").alias("to_others"))
@@ -147,7 +145,7 @@ def _index(shared: Broadcast, n_probes: int, batches: Batches) -> Iterator[Colum
 
 
 def _seats(indexed: DataFrame, tile_vectors: int) -> DataFrame:
-    """Cut each list's members and its queries into chunks, and seat each pair of chunks in a tile."""
+    """Cut each list's members and queries into chunks, and seat each pair of chunks in a tile."""
     members = indexed.withColumns({"list": F.col("lists")[0], "is_member": F.lit(True)})
     queries = indexed.withColumn("list", F.explode("lists")).withColumn("is_member", F.lit(False))
     both, is_member = members.unionByName(queries), F.col("is_member")
@@ -160,12 +158,12 @@ def _seats(indexed: DataFrame, tile_vectors: int) -> DataFrame:
         return F.when(is_member, F.col(for_members)).otherwise(F.col(for_queries))
 
     partners = F.sequence(F.lit(0), by_role("of_queries", "of_members") - 1)
+    tile = F.xxhash64("list", by_role("chunk", "partner"), by_role("partner", "chunk"))
     return (
         splittable_join(both, chunks.where("of_members > 0"), ["list"], "inner")
         .withColumn("chunk", F.pmod("id", by_role("of_members", "of_queries")))
         .withColumn("partner", F.explode(partners))
-        .withColumn("tile", F.xxhash64("list", by_role("chunk", "partner"), by_role("partner", "chunk")))
-        .select("tile", *both.columns)
+        .select(tile.alias("tile"), *both.columns)
     )
 
 
@@ -180,7 +178,7 @@ def _search_tiles(shared: Broadcast, min_cosine: float, batches: Batches) -> Ite
 def _links(
     quantiser: Quantiser, members: pa.RecordBatch, queries: pa.RecordBatch, min_cosine: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The linked members and queries. A pair that meets twice counts where the query's id is less."""
+    """Linked members and queries. A pair that meets twice counts where the query's id is less."""
     width = quantiser.centres.shape[1]
     asking = _directions(queries["vector"], width)
     codes = to_matrix(members["codes"]).view(np.uint8)
@@ -196,7 +194,8 @@ def _links(
     meets_twice = np.zeros(len(first), dtype=bool)
     for probed in to_matrix(members["lists"]).T:
         meets_twice |= probed[first] == query_homes
-    counts_here = ~meets_twice | (queries["id"].to_numpy()[second] < members["id"].to_numpy()[first])
+    member_ids, query_ids = members["id"].to_numpy(), queries["id"].to_numpy()
+    counts_here = ~meets_twice | (query_ids[second] < member_ids[first])
     lengths = [side["vector"].value_lengths().to_numpy() for side in (members, queries)]
     counts_here &= lengths[0][first] == lengths[1][second]
     return first[counts_here], second[counts_here]
@@ -207,7 +206,8 @@ def _summarise(
 ) -> Columns:
     seated = pa.concat_batches([members.select(["id", "n"]), queries.select(["id", "n"])])
     ids, copies, second = seated["id"].to_numpy(), seated["n"].to_numpy(), second + len(members)
-    n_links = np.bincount(first, copies[second], len(ids)) + np.bincount(second, copies[first], len(ids))
+    n_links = np.bincount(first, copies[second], len(ids))
+    n_links += np.bincount(second, copies[first], len(ids))
     linked = np.flatnonzero(n_links)
     roots = local_components(len(ids), first, second)
     return ids[linked], n_links[linked].astype(np.int64), ids[roots[linked]]

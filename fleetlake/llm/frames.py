@@ -66,7 +66,7 @@ def keyed_texts(documents: DataFrame) -> DataFrame:
 
 
 def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> DataFrame:
-    """Add the other columns of ``results`` to the rows whose ``key`` it holds, and null to the rest.
+    """Add the other columns of ``results`` by ``key``; they are null where it lacks the key.
 
     Columns of ``rows`` with the same names are replaced.
     """
@@ -80,7 +80,7 @@ def attach(rows: DataFrame, results: DataFrame, key: Mapping[str, Column]) -> Da
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[Columns]], ddl: str
 ) -> DataFrame:
-    """Run ``work`` over each partition. It yields plain columns, which take the types in ``ddl``."""
+    """Run ``work`` over each partition. It yields plain columns for the schema ``ddl``."""
     schema = StructType.fromDDL(ddl)
     layout = to_arrow_schema(schema)
 

@@ -33,10 +33,10 @@ from fleetlake.operators.frames import splittable_join
 # Elements, and words in class names, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments "
-    "complementary consent contentinfo cookie cookies footer header masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo related replies reply share sharing "
-    "sidebar social sponsor sponsored subscribe undisplayed widget".split()
+    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
+    "comments complementary consent contentinfo cookie cookies footer header masthead menu modal "
+    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
+    "share sharing sidebar social sponsor sponsored subscribe undisplayed widget".split()
 )
 
 # The part of a branch's importance that comes from its contents rather than its own presentation.
@@ -60,7 +60,8 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     address = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#]*@)?([^/?#:]*)"
     host = F.regexp_extract(F.lower(F.col("url").cast("string")), address, 1)
-    key = {"site": F.xxhash64(F.coalesce(F.nullif(host, F.lit("")), html)), "page": F.xxhash64(html)}
+    site = F.coalesce(F.nullif(host, F.lit("")), html)
+    key = {"site": F.xxhash64(site), "page": F.xxhash64(html)}
 
     keyed = pages.select(*(key[name].alias(name) for name in key), html.alias("html"))
     described = map_batches(
@@ -73,7 +74,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
         *key, F.posexplode("nodes").alias("place", "described")
     )
     nodes = nodes.select(*key, "place", "described.*")
-    rated = splittable_join(nodes.drop("style", "blocks"), site_style_tree(nodes), ["node"], "inner")
+    rated = splittable_join(nodes, site_style_tree(nodes), ["node"], "inner")
     listed = F.collect_list(F.struct("place", "presentation", "content")).alias("text")
     return annotate(
         attach(pages, store(rated.groupBy(*key).agg(listed)), key),
@@ -104,14 +105,17 @@ def site_style_tree(nodes: DataFrame) -> DataFrame:
 
     merged = styles.where("n_pages > 1").join(blocks, "node", "left")
     return merged.select(
-        "node", importance("of_style").alias("presentation"), importance("of_block").alias("content")
+        "node",
+        importance("of_style").alias("presentation"),
+        importance("of_block").alias("content"),
     )
 
 
 def _describe_pages(batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, column="html"):
         pages = zip(batch["site"].to_pylist(), batch["html"].to_pylist())
-        yield batch["site"], batch["page"], [_describe(site, PageTree(html)) for site, html in pages]
+        nodes = [_describe(site, PageTree(html)) for site, html in pages]
+        yield batch["site"], batch["page"], nodes
 
 
 def _describe(site: int, tree: PageTree) -> list[tuple]:
@@ -175,7 +179,8 @@ class _RatedPage:
         return [
             block.text
             for block in self._blocks
-            if block.container in kept and (block.container not in headers or _is_heading(block.tag))
+            if block.container in kept
+            if block.container not in headers or _is_heading(block.tag)
         ]
 
     def _claim(self, place: int) -> float:

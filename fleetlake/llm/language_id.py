@@ -3,7 +3,8 @@
 Every letter has a random vector of signs. A trigram's vector binds those of its three letters: each
 is rotated by its place in the trigram, and the three are multiplied. A text's profile bundles, that
 is adds up, the vectors of its trigrams, and a language's prototype does the same for all its
-training text. A document gets the language whose prototype has the greatest cosine with its profile.
+training text. A document gets the language whose prototype has the greatest cosine with its
+profile.
 
 Trigrams are weighted by the square root of their count, so that a few very common ones do not drown
 the rest. Equal trigrams are counted first, which turns bundling into a matrix product.

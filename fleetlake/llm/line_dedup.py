@@ -1,9 +1,9 @@
 """Removing lines that repeat across a corpus, exactly or nearly.
 
 Lines are normalised to their words, without case or punctuation, and equal ones are merged. Each
-distinct line gets a SimHash of its words, which is cut into blocks. By the pigeonhole principle, two
-fingerprints that differ in at most ``radius`` bits agree in all but ``radius`` of the blocks, so
-lines are joined on every choice of that many. The candidates' edit similarity decides which are
+distinct line gets a SimHash of its words, which is cut into blocks. By the pigeonhole principle,
+two fingerprints that differ in at most ``radius`` bits agree in all but ``radius`` of the blocks,
+so lines are joined on every choice of that many. The candidates' edit similarity decides which are
 linked, and each connected group keeps its first occurrence.
 """
 
@@ -129,8 +129,8 @@ def remove_repeated_lines(documents: DataFrame, settings: FuzzyLines = FuzzyLine
     which the other lines stand unchanged. Lines end at line feeds.
 
     Lines without words, such as blank lines and rules, always stay. A null or empty text has no
-    lines and an empty ``kept_text``. Rows without an id lose nothing, and rows that repeat an id and
-    its text are the same occurrence.
+    lines and an empty ``kept_text``. Rows without an id lose nothing, and rows that repeat an id
+    and its text are the same occurrence.
     """
     texts = keyed_texts(documents)
     lines = store(_fingerprinted_lines(texts, settings))

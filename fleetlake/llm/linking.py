@@ -54,7 +54,7 @@ def similar_groups(
     likeness: Likeness,
     chunk_items: int = 256,
 ) -> DataFrame:
-    """For each ``id`` that is linked to a smaller one, however indirectly, its least as ``component``.
+    """For each ``id`` whose links lead to a smaller one, the smallest as ``component``.
 
     ``items`` is a stored table with a unique ``id``, a ``sketch`` of 64-bit words and whatever the
     buckets are made from. ``add_texts`` gives some of those rows their ``text``.
@@ -98,8 +98,8 @@ def _tree_links(trees: DataFrame, items: DataFrame, likeness: Likeness) -> DataF
             similar = batch.filter(pa.array(map(likeness.confirm, *texts), pa.bool_()))
             yield similar["first"], similar["second"]
 
-    differing = F.zip_with("first_sketch", "second_sketch", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    distance = F.aggregate(differing, F.lit(0), lambda so_far, bits: so_far + bits)
+    differing = F.zip_with("first_sketch", "second_sketch", lambda a, b: a.bitwiseXOR(b))
+    distance = F.aggregate(differing, F.lit(0), lambda so_far, bits: so_far + F.bit_count(bits))
     sketched = with_both(trees.select("first", "second").distinct(), "sketch")
     close = sketched.where(distance <= likeness.max_distance).select("first", "second")
     return map_batches(with_both(close, "text"), confirm, _LINKS)
@@ -208,7 +208,7 @@ def _link_close_pairs(likeness: Likeness, batches: Batches) -> Iterator[Columns]
         texts, groups = likeness.prepare(seats["text"]), seats["component"].to_pylist()
         merged_into: dict[int, int] = {}
         for first, second in zip(*(rows.tolist() for rows in _close_pairs(seats, likeness))):
-            low, high = sorted((_root(merged_into, groups[first]), _root(merged_into, groups[second])))
+            low, high = sorted(_root(merged_into, groups[row]) for row in (first, second))
             if low != high and likeness.confirm(texts[first], texts[second]):
                 merged_into[high] = low
         yield list(merged_into), list(merged_into.values())

@@ -2,12 +2,13 @@
 
 Tokens are a text's words, with A to Z in lower case, and then one end token. The most frequent have
 a symbol of their own in the network. Every other word shares a symbol with the words of its shape,
-its first and last bytes, and takes its part of that symbol's probability by its count plus one. Each
-shape also keeps one count for unseen words, so the model is a proper distribution over all of them.
+its first and last bytes, and takes its part of that symbol's probability by its count plus one.
+Each shape also keeps one count for unseen words, so the model is a proper distribution over all of
+them.
 
 Training reads every training document once, in rounds. In a round each task starts from the same
-broadcast weights and learns from its own documents, and Spark averages the results. Counts cover the
-whole vocabulary: the common words' are broadcast, and the others are joined.
+broadcast weights and learns from its own documents, and Spark averages the results. Counts cover
+the whole vocabulary: the common words' are broadcast, and the others are joined.
 """
 
 from __future__ import annotations
@@ -103,7 +104,8 @@ def train_language_model(
         rate = settings.learning_rate * (1 - finished / settings.rounds)
         learn = partial(_learn, layout, context.broadcast(parameters), common, settings, rate)
         parameters = _average(map_batches(share, learn, "n long, values array<float>"), parameters)
-    return LanguageModel(layout, parameters, common, counts, int(n_tokens.sum()), int(n_distinct.sum()))
+    totals = int(n_tokens.sum()), int(n_distinct.sum())
+    return LanguageModel(layout, parameters, common, counts, *totals)
 
 
 def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -175,8 +177,8 @@ def _choose_symbols(
     counts: DataFrame, shape_masses: np.ndarray, settings: ModelSettings
 ) -> tuple[Layout, tuple[np.ndarray, ...]]:
     """Number the symbols by falling mass, in classes of equal summed square roots of it."""
-    end_first = F.col("token") != _END_TOKEN
-    common = counts.orderBy(end_first, F.desc("n"), "token").limit(settings.broadcast_words).toArrow()
+    end_first = counts.orderBy(F.col("token") != _END_TOKEN, F.desc("n"), "token")
+    common = end_first.limit(settings.broadcast_words).toArrow()
     tokens, n = (column.to_numpy() if len(column) else np.array([0]) for column in common.columns)
 
     n_own = min(settings.own_symbols, len(tokens))

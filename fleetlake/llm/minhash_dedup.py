@@ -1,10 +1,10 @@
 """Near-duplicate documents by MinHash bands and odd sketches.
 
 A document's MinHash samples are used twice. Bands of them are the buckets in which candidates meet.
-And each sample flips one bit of a parity bitmap, the odd sketch (Mitzenmacher, Pagh and Pham, 2014).
-Samples that two documents share cancel in the XOR of their bitmaps, so its population count measures
-the samples in which they differ, most precisely when these are few. Only candidates that pass this
-test of 128 bytes have their texts compared, on the full shingle sets.
+And each sample flips one bit of a parity bitmap, the odd sketch (Mitzenmacher, Pagh and Pham,
+2014). Samples that two documents share cancel in the XOR of their bitmaps, so its population count
+measures the samples in which they differ, most precisely when these are few. Only candidates that
+pass this test of 128 bytes have their texts compared, on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -169,8 +169,5 @@ def _signatures(texts: DataFrame, settings: OddSketches) -> DataFrame:
                     to_lists(settings.sketches(samples)),
                 )
 
-    return map_batches(
-        texts,
-        sign,
-        "doc_id long, version long, id long, n_shingles long, bands array<long>, sketch array<long>",
-    )
+    signature = "id long, n_shingles long, bands array<long>, sketch array<long>"
+    return map_batches(texts, sign, f"doc_id long, version long, {signature}")

@@ -1,10 +1,11 @@
 """Mixing sources to target weights by entropy balancing, with DataFrame operations only.
 
 Among all sampling rates that give each source its target of words, entropy balancing chooses those
-nearest to 1 in relative entropy. They have the form ``exp(tilt * size)``, cut off at the most copies
-allowed, with one tilt per source. The tilts minimise a convex dual whose gradient is the gap between
-expected and target words. A document belongs to one source, so the dual's Hessian is diagonal and a
-Newton step for all sources is a single aggregation. The rates are then rounded to whole copies.
+nearest to 1 in relative entropy. They have the form ``exp(tilt * size)``, cut off at the most
+copies allowed, with one tilt per source. The tilts minimise a convex dual whose gradient is the gap
+between expected and target words. A document belongs to one source, so the dual's Hessian is
+diagonal and a Newton step for all sources is a single aggregation. The rates are then rounded to
+whole copies.
 
 Sources stay in DataFrames throughout, so there may be as many of them as there are documents.
 """
@@ -34,8 +35,8 @@ def cycling_weights(cycle: Sequence[float]) -> Weights:
 
     def weigh(sources: DataFrame) -> DataFrame:
         order = F.asc_nulls_last("source")
-        blocks = store(sources.repartitionByRange(order).withColumn("block", F.spark_partition_id()))
-        ranked = _with_sum_before(blocks.withColumn("all", F.lit(0)), "all", order, F.lit(1))
+        blocks = sources.repartitionByRange(order).withColumn("block", F.spark_partition_id())
+        ranked = _with_sum_before(store(blocks).withColumn("all", F.lit(0)), "all", order, F.lit(1))
         place = (F.col("before") % len(cycle)).cast("int")
         return ranked.select("source", F.lit([float(w) for w in cycle])[place].alias("weight"))
 
@@ -50,8 +51,8 @@ def plan_mix(
     ``weights`` gives a table of the distinct ``source`` values a ``weight`` column. Sources share
     the mix by weight, but none gets over ``max_copies`` times its own words; the excess goes to the
     others by weight. Adds ``size`` in words, ``source_size``, the source's ``target``, ``rate``,
-    ``copies`` and ``taken``, which is ``copies * size``. Copies are the rate rounded up or down, and
-    a source misses its target by less than one of its documents. Reruns agree.
+    ``copies`` and ``taken``, which is ``copies * size``. Copies are the rate rounded up or down,
+    and a source misses its target by less than one of its documents. Reruns agree.
 
     A null source is a source of its own, and one without a positive weight gives no words. Null and
     wordless texts have size 0 and one copy. Rows that agree in ``doc_id``, even a null one, source
@@ -78,11 +79,12 @@ def _source_key(source: Column) -> Column:
 
 
 def _targets(histogram: DataFrame, weights: Weights, share: float, max_copies: int) -> DataFrame:
-    """Raise the words per unit of weight until the sources that are not full take all that is left."""
+    """Raise the words per unit of weight until the sources with room take all that is left."""
     words = F.col("n") * F.col("size")
+    squares = words.cast("decimal(19, 0)") * F.col("size")
     sources = histogram.groupBy("source_key").agg(
         F.sum(words).alias("source_size"),
-        F.try_divide(F.sum(words.cast("double") * F.col("size")), F.sum(words)).alias("typical_size"),
+        F.try_divide(F.sum(squares).cast("double"), F.sum(words)).alias("typical_size"),
         F.min(F.nullifzero("size")).alias("least_size"),
     )
     name = F.when(F.col("source_key") != "", F.substr("source_key", F.lit(2)))
@@ -108,7 +110,7 @@ def _rate(max_copies: int) -> Column:
 
 
 def _balance(histogram: DataFrame, targets: DataFrame, max_copies: int) -> DataFrame:
-    """Each source's tilt, by Newton steps that give way to bisection when they leave their bracket."""
+    """Each source's tilt, by Newton steps, or by bisection where a step leaves its bracket."""
     tilt, target, size = F.col("tilt"), F.col("target"), F.col("size")
     low = F.coalesce(-50 / F.col("least_size"), F.lit(0.0))
     high = F.coalesce(math.log(max_copies + 1) / F.col("least_size"), F.lit(0.0))
@@ -172,7 +174,8 @@ def _round(rated: DataFrame) -> DataFrame:
             .select("row_key", "source_key", F.lit(1).alias("more"))
         )
         joined = rows.join(raised, ["row_key", "source_key"], "left")
-        rows = store(joined.withColumn("copies", F.col("copies") + F.zeroifnull("more")).drop("more"))
+        copies = F.col("copies") + F.zeroifnull("more")
+        rows = store(joined.withColumn("copies", copies).drop("more"))
     return rows
 
 
@@ -181,7 +184,7 @@ def _logit(probability: Column) -> Column:
 
 
 def _with_sum_before(rows: DataFrame, group: str, order: Column, amount: Column) -> DataFrame:
-    """Add ``before``, the group's ``amount`` in earlier rows, sorting only within each ``block``."""
+    """Add ``before``, the group's ``amount`` in earlier rows, sorting only within a ``block``."""
 
     def earlier(value: Column, *keys: str, by: Column) -> Column:
         window = Window.partitionBy(*keys).orderBy(by).rowsBetween(Window.unboundedPreceding, -1)

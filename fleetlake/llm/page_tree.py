@@ -13,9 +13,14 @@ _CONTAINERS = frozenset(
     "address article aside center details dialog div dl fieldset figure footer form header main "
     "menu nav ol section table td th tr ul".split()
 )
-_BLOCKS = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split())
+_BLOCKS = frozenset(
+    "blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre summary".split()
+)
 _BREAKS = frozenset("body br hr html".split())
-_UNREAD = "audio button canvas iframe noscript object script select style svg template textarea title"
+_UNREAD = (
+    "audio button canvas iframe noscript object script select style svg template textarea title "
+    "video"
+)
 _UNREAD_ENDS = {name: re.compile(rf"</{name}\s*>", re.I) for name in _UNREAD.split()}
 # The open elements that a start tag ends without their own end tag.
 _IMPLIED_ENDS = {"td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}

@@ -36,7 +36,7 @@ class Quantiser(NamedTuple):
         return np.concatenate(found).astype(np.int32)
 
     def encode(self, vectors: np.ndarray, lists: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The codes of the vectors' residuals in their ``lists``, and the length of what is lost."""
+        """The codes of the residuals in the vectors' ``lists``, and the length that each loses."""
         residuals = _subspaces(vectors - self.centres[lists])
         codes = np.stack([_nearest(*pair) for pair in zip(residuals, self.codebooks)])
         lost = residuals - np.take_along_axis(self.codebooks, codes[:, :, None], axis=1)
@@ -74,8 +74,9 @@ def sufficient_probes(
 ) -> int:
     """The lists to probe so that ``recall`` of the hardest pairs, right at the threshold, meet.
 
-    The pairs are made by turning sample vectors through the threshold's angle in a random direction.
-    A pair meets if either vector probes the list of the other. Only probing all gives a recall of 1.
+    The pairs are made by turning sample vectors through the threshold's angle in a random
+    direction. A pair meets if either vector probes the list of the other. Only probing all gives a
+    recall of 1.
     """
     if recall >= 1:
         return len(quantiser.centres)

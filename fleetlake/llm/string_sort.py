@@ -29,7 +29,7 @@ def sort_strings(strings: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _multikey_quicksort(keys: np.ndarray) -> np.ndarray:
-    """Split each partition in three around a pivot's key; only the equal part moves a key deeper."""
+    """Split each partition in three around a pivot's key; the equal part moves a key deeper."""
     order = np.arange(len(keys))
     starts, sizes, depths = np.array([0]), np.array([len(keys)]), np.array([0])
     while len(starts):

@@ -54,8 +54,8 @@ def remove_repeated_bytes(
 
     All occurrences go, the first too, whether in other documents or in the same one, overlapping or
     not. Matches never cross documents and are judged on the input. Adds ``n_bytes``, ``n_removed``,
-    ``removed_spans`` (maximal, in bytes of UTF-8) and ``kept_bytes``, which is binary because a span
-    may end inside a character.
+    ``removed_spans`` (maximal, in bytes of UTF-8) and ``kept_bytes``, which is binary because a
+    span may end inside a character.
 
     A null text has no bytes. Rows without an id lose nothing, and a repeated row is a copy like any
     other. A task sorts about ``bucket_suffixes`` at once, which does not change the result.
@@ -69,7 +69,8 @@ def remove_repeated_bytes(
         map_batches(
             suffixes.repartitionByRange(n_buckets, "suffix", "doc_id", F.col("offsets")[0]),
             partial(_compare_in_bucket, min_bytes),
-            f"doc_id long, version long, spans {SPAN_LIST}, edge_starts array<long>, digests binary",
+            f"doc_id long, version long, spans {SPAN_LIST}, "
+            "edge_starts array<long>, digests binary",
         )
     )
     spans = compared.select(*DOCUMENT_KEY, F.inline("spans"))
@@ -83,7 +84,7 @@ def remove_repeated_bytes(
 
 
 def _shared_suffixes(texts: DataFrame, min_bytes: int) -> DataFrame:
-    """Where the suffixes with shared leading bytes start, and the range that their windows cover."""
+    """Where the suffixes with shared leading bytes start, and what their windows cover."""
 
     def records(batches: Batches) -> Iterator[np.ndarray]:
         for batch in slices(batches):

@@ -35,7 +35,7 @@ def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
 def test_items_of_any_length_are_found_wherever_they_stand(spark, index_bytes):
     rng = random.Random(1)
     items = {n: prose(rng, n) for n in (3, 5, 14, 16, 26, 59, 400)}
-    texts = {n: f"{prose(rng, 4090)}\n{item.upper().replace(' ', ', ')}!" for n, item in items.items()}
+    texts = {n: f"{prose(rng, 4090)}\n{items[n].upper().replace(' ', ', ')}!" for n in items}
     half = len(items[59]) // 2
     texts |= {-1: f"{items[14]} {items[26]}", -2: items[59][:half], -3: items[59][half:], -4: None}
     benchmark = frame(spark, ITEMS, [*items.items(), (14, items[14]), (1, None), (2, "?")])

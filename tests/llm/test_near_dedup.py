@@ -108,7 +108,7 @@ def test_each_connected_group_of_lines_keeps_its_first_occurrence(spark):
 
     texts = {start: "\n".join(lines[start : start + 4]) for start in range(0, len(lines), 4)}
     assert by_id(remove_repeated_lines(documents(spark, texts)), "kept_text") == {
-        start: "\n".join(lines[n] for n in range(start, start + 4) if n in firsts) for start in texts
+        at: "\n".join(lines[n] for n in range(at, at + 4) if n in firsts) for at in texts
     }
 
 

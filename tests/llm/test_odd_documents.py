@@ -31,7 +31,8 @@ CLASHING = "version id count row_key component score kept matches size removed_s
 
 
 def leaks(docs):
-    return find_benchmark_items(docs, frame(docs.sparkSession, "item_id int, text string", [(None, TEXT)]))
+    benchmark = frame(docs.sparkSession, "item_id int, text string", [(None, TEXT)])
+    return find_benchmark_items(docs, benchmark)
 
 
 CASES = {

@@ -27,7 +27,7 @@ def folder(spark, tmp_path):
         8: prose(rng, 20_000),
         None: prose(rng, 80),
     }
-    rows = [(n, text, "xa" if n == 8 else None, "big" if n == 8 else None) for n, text in texts.items()]
+    rows = [(n, text, "xa", "big") if n == 8 else (n, text) for n, text in texts.items()]
     docs = frame(spark, DOCUMENTS, [*rows, rows[0]]).selectExpr("*", "7 AS score", "8 AS kept")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     benchmark = frame(spark, "item_id long, text string", [(1, item)])

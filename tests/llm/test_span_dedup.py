@@ -51,7 +51,7 @@ def test_what_remains_keeps_its_spacing(spark):
 
 
 @pytest.mark.parametrize(("min_bytes", "bucket_suffixes"), [(400, 40), (24, 900)])
-def test_bytes_that_occur_twice_are_removed_across_buckets(spark, corpus, min_bytes, bucket_suffixes):
+def test_repeated_bytes_are_removed_across_buckets(spark, corpus, min_bytes, bucket_suffixes):
     result = remove_repeated_bytes(
         documents(spark, corpus), min_bytes=min_bytes, bucket_suffixes=bucket_suffixes
     )
@@ -61,4 +61,5 @@ def test_bytes_that_occur_twice_are_removed_across_buckets(spark, corpus, min_by
 def test_byte_matches_do_not_cross_documents_and_touching_spans_are_one(spark):
     texts = {1: "..ab", 2: "cd..", 3: "abcd", 4: "wxyzWXYZ-wxyz", 5: "WXYZ"}
     result = remove_repeated_bytes(documents(spark, texts).coalesce(1), min_bytes=4)
-    assert by_id(result, "removed_spans") == {1: [], 2: [], 3: [], 4: [(0, 8), (9, 13)], 5: [(0, 4)]}
+    spans = by_id(result, "removed_spans")
+    assert spans == {1: [], 2: [], 3: [], 4: [(0, 8), (9, 13)], 5: [(0, 4)]}
