@@ -73,7 +73,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix itself: each row once for each of its copies, which ``copy`` numbers from 0.
 
-    A null source is a source of its own, and a null text has one copy. A given ``copy`` is replaced.
+    A null source is a source of its own, and a null text has one copy. A given ``copy`` is
+    replaced.
     """
     docs = docs.drop("copy")
     planned = plan_mix(_shielded(docs), SOURCE_WEIGHTS).where("copies > 0")
