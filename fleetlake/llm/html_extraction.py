@@ -16,7 +16,6 @@ The merge is an aggregation by node, so no task ever holds a whole host.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from hashlib import blake2b
@@ -27,23 +26,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import Batches, Columns, annotate, attach, map_batches, slices, store
-from fleetlake.llm.page_tree import Container, PageTree
+from fleetlake.llm.page_pruning import RatedPage
+from fleetlake.llm.page_tree import PageTree
 from fleetlake.operators.frames import splittable_join
 
-# Elements, and words in class names, ids and roles, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment "
-    "comments complementary consent contentinfo cookie cookies footer header masthead menu modal "
-    "nav navbar navigation newsletter notice pager pagination popup promo related replies reply "
-    "share sharing sidebar social sponsor sponsored subscribe undisplayed widget".split()
-)
-
-# The part of a branch's importance that comes from its contents rather than its own presentation.
-_ATTENUATION = 0.9
-_MAX_LINK_SHARE = 0.7
-_WORTH_OF_REPEATED_TEXT = 0.1
-
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, learning each site from all its pages.
@@ -75,7 +61,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     )
     nodes = nodes.select(*key, "place", "described.*")
     rated = splittable_join(nodes, site_style_tree(nodes), ["node"], "inner")
-    listed = F.collect_list(F.struct("place", "presentation", "content")).alias("text")
+    listed = F.collect_list(F.struct("place", "n_pages", "of_style", "of_block")).alias("text")
     return annotate(
         attach(pages, store(rated.groupBy(*key).agg(listed)), key),
         [html, F.col("text")],
@@ -85,7 +71,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
 
 
 def site_style_tree(nodes: DataFrame) -> DataFrame:
-    """The ``presentation`` and ``content`` importance of each node that several pages have."""
+    """Each node that several pages have, with the sums behind its two entropies."""
 
     def mean_log_pages(weight: Column) -> Column:
         return F.sum(weight * F.log("pages")) / F.sum(weight)
@@ -99,16 +85,7 @@ def site_style_tree(nodes: DataFrame) -> DataFrame:
     blocks = blocks.groupBy("node").agg(
         mean_log_pages(F.col("pages") * F.col("length")).alias("of_block")
     )
-
-    def importance(mean_log: str) -> Column:
-        return F.round(1 - F.zeroifnull(mean_log) / F.log("n_pages"), 6)
-
-    merged = styles.where("n_pages > 1").join(blocks, "node", "left")
-    return merged.select(
-        "node",
-        importance("of_style").alias("presentation"),
-        importance("of_block").alias("content"),
-    )
+    return styles.where("n_pages > 1").join(blocks, "node", "left").fillna({"of_block": 0.0})
 
 
 def _describe_pages(batches: Batches) -> Iterator[Columns]:
@@ -135,129 +112,6 @@ def _describe(site: int, tree: PageTree) -> list[tuple]:
 def _extract(min_importance: float, htmls: pa.Array, ratings: pa.Array) -> Columns:
     texts = []
     for html, rated in zip(htmls.to_pylist(), ratings.to_pylist()):
-        page = _RatedPage(PageTree(html), rated or [])
+        page = RatedPage(PageTree(html), rated or [])
         texts.append("\n".join(page.main_blocks(min_importance)))
     return [texts]
-
-
-class _RatedPage:
-    """One page's tree with the importance that its site gives each container."""
-
-    def __init__(self, tree: PageTree, ratings: list[dict]) -> None:
-        self._nodes, self._blocks = tree.containers, tree.blocks
-        self._presentation, self._content = [1.0] * len(self._nodes), [1.0] * len(self._nodes)
-        for rating in ratings:
-            self._presentation[rating["place"]] = rating["presentation"]
-            self._content[rating["place"]] = rating["content"]
-        self._own, linked = Counter(), Counter()
-        for block in self._blocks:
-            self._own[block.container] += len(block.text)
-            linked[block.container] += block.linked
-        self._chars, self._linked = self._branch_sums(self._own), self._branch_sums(linked)
-        self._unlinked = self._own - linked
-
-    def main_blocks(self, min_importance: float) -> list[str]:
-        """The blocks left in the article once furniture and unimportant branches are gone."""
-        removed = self._furniture()
-        landmarks = {p for p, node in enumerate(self._nodes) if _is_landmark(node)} - removed
-        region = self._with_descendants(landmarks or {0}) - removed
-        headers = self._with_descendants({p for p in region if _is_header(self._nodes[p])})
-        core = max(sorted(region - headers or region), key=self._claim)
-        spine = self._path_to(core)
-        if articles := [p for p in spine if self._nodes[p].tag == "article"]:
-            region &= self._with_descendants({min(articles)})
-
-        importance, peak = self._importance(removed)
-        title = self._title(region)
-        threshold = min_importance * min(importance[core], self._content[core])
-        weak = {p for p in region - spine - title if peak[p] < threshold or self._is_menu(p)}
-        # A table stands or falls whole, unless it lays out the page around the core.
-        cells = {p for p in weak if self._nodes[p].tag in ("td", "th", "tr")}
-        weak -= {p for p in cells if self._nodes[p].parent not in spine}
-        kept = region - self._with_descendants(weak)
-        headers -= self._with_descendants({core}) if core in headers else set()
-        return [
-            block.text
-            for block in self._blocks
-            if block.container in kept
-            if block.container not in headers or _is_heading(block.tag)
-        ]
-
-    def _claim(self, place: int) -> float:
-        """How much a container looks like the core. An article may stand on several pages."""
-        return self._unlinked[place] * (_WORTH_OF_REPEATED_TEXT + self._content[place])
-
-    def _furniture(self) -> set[int]:
-        """Marked branches, but for an article's own header and wrappers of the page's bulk."""
-        landmarks = {p for p, node in enumerate(self._nodes) if _is_landmark(node)}
-        in_landmark = self._with_descendants(landmarks)
-        anchors = Counter(block.container for block in self._blocks if block.tag == "h1")
-        anchors.update(p for p in landmarks if self._nodes[p].tag == "main")
-        anchored = self._branch_sums(anchors or Counter(sorted(landmarks)[:1]))
-        marked = {
-            place
-            for place, node in enumerate(self._nodes)
-            if node.tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(node.names)
-            if not (_is_header(node) and place in in_landmark)
-            if node.tag not in ("article", "div", "form", "main", "section")
-            or not (anchored[place] and 2 * self._chars[place] > self._chars[0])
-        }
-        return self._with_descendants(marked)
-
-    def _importance(self, removed: set[int]) -> tuple[list[float], list[float]]:
-        """Each branch's composite importance, and the greatest of any branch within it."""
-        chars = [0 if p in removed else self._own[p] for p in range(len(self._nodes))]
-        weighted = [own * content for own, content in zip(chars, self._content)]
-        importance, peak = [0.0] * len(chars), [0.0] * len(chars)
-        for place in reversed(range(len(chars))):
-            if chars[place]:
-                inside, style = weighted[place] / chars[place], self._presentation[place]
-                importance[place] = _ATTENUATION * inside + (1 - _ATTENUATION) * style
-                peak[place] = max(peak[place], importance[place])
-            if (parent := self._nodes[place].parent) >= 0:
-                chars[parent] += chars[place]
-                weighted[parent] += chars[place] * importance[place]
-                peak[parent] = max(peak[parent], peak[place])
-        return importance, peak
-
-    def _title(self, region: set[int]) -> set[int]:
-        """The path to the first main heading, unless the site has the same on most pages."""
-        for block in self._blocks:
-            if block.tag == "h1" and block.container in region:
-                return self._path_to(block.container) if self._content[block.container] else set()
-        return set()
-
-    def _is_menu(self, place: int) -> bool:
-        return self._linked[place] > _MAX_LINK_SHARE * self._chars[place]
-
-    def _branch_sums(self, own: Counter) -> Counter:
-        sums = own.copy()
-        for place in range(len(self._nodes) - 1, 0, -1):
-            sums[self._nodes[place].parent] += sums[place]
-        return sums
-
-    def _with_descendants(self, places: set[int]) -> set[int]:
-        found = set(places)
-        for place, node in enumerate(self._nodes):
-            if node.parent in found:
-                found.add(place)
-        return found
-
-    def _path_to(self, place: int) -> set[int]:
-        path = set()
-        while place >= 0:
-            path.add(place)
-            place = self._nodes[place].parent
-        return path
-
-
-def _is_landmark(node: Container) -> bool:
-    return node.tag in ("article", "main")
-
-
-def _is_header(node: Container) -> bool:
-    return node.tag == "header" or _FURNITURE_NAMES.intersection(node.names) == {"header"}
-
-
-def _is_heading(tag: str) -> bool:
-    return tag in ("h1", "h2", "h3", "h4", "h5", "h6")

@@ -66,6 +66,27 @@ def test_marked_furniture_goes_even_where_it_varies_and_the_article_does_not(spa
     assert set(extracted(spark, pages).values()) == {f"Title\n{story}\nOne\nTwo"}
 
 
+def test_layouts_with_meaningless_names_and_an_article_that_stands_twice(spark):
+    rng = random.Random(4)
+    layouts = [
+        ("<div class=a>TOP</div><div class=b><h1>HEAD</h1>BODY</div><div class=c>TALK</div>", "p"),
+        ("<div>TOP</div><div><h1>HEAD</h1><div class=k>BODY</div><div class=m>TALK", "p"),
+        ("<table><tr><td>TOP<tr><td><h1>HEAD</h1>BODY<td>TALK</table>", "p class=t"),
+        ("<article><h1>HEAD</h1>BODY<div><h3>Have your say</h3>TALK</div></article>", "section"),
+        ("<div><h1>TOP</h1></div><div id=z><h2>HEAD</h2>BODY</div><div>TALK</div>", "div"),
+    ]
+    pages, expected = [], {}
+    for site, (layout, tag) in enumerate(layouts):
+        stories = [[prose(rng, rng.randint(3, 60)) for _ in range(5 + n)] for n in range(8)]
+        for head, *paragraphs in [*stories, stories[-1]]:
+            body = "".join(f"<{tag}>{text}</{tag.split()[0]}>" for text in paragraphs)
+            talk = "".join(f"<div><p>{prose(rng, 12)}</div>" for _ in range(rng.randint(1, 4)))
+            html = layout.replace("HEAD", head).replace("BODY", body).replace("TALK", talk)
+            expected[len(pages)] = "\n".join([head, *paragraphs])
+            pages.append((len(pages), f"http://s{site}.example/", html))
+    assert extracted(spark, pages) == expected
+
+
 def test_odd_pages_have_a_defined_text(spark):
     long = prose(random.Random(3), 100_000)
     rows = [
