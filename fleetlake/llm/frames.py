@@ -49,6 +49,19 @@ def total(rows: DataFrame, amount: Column | str) -> int:
     return rows.agg(F.sum(amount)).first()[0] or 0
 
 
+def contenders(rows: DataFrame, amount: str, count: int) -> Column:
+    """A filter that keeps the ``count`` rows of greatest positive ``amount``, and few others.
+
+    Without it, each task would send ``count`` rows of its own to the one that picks the greatest.
+    """
+    magnitude, seen = F.floor(4 * F.log2(amount)), 0
+    for least, size in sorted(rows.groupBy(magnitude).count().collect(), reverse=True):
+        seen += size
+        if seen >= count:
+            return magnitude >= least
+    return F.lit(True)
+
+
 def whole_text() -> Column:
     """A document's text, with null as empty."""
     return F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -53,6 +53,7 @@ def learn_profiles(labelled: DataFrame, dimensions: int = 2048) -> LanguageProfi
         map_batches(rows.dropna(), _count_by_language, "lang string, trigram long, n long")
         .groupBy("lang", "trigram")
         .agg(F.sum("n").alias("n"))
+        .sortWithinPartitions("lang")
     )
     bundled = (
         map_batches(counts, partial(_bundle_by_language, dimensions), "lang string, v array<float>")

@@ -28,7 +28,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import bounds_of, mix, row_sums, run_bounds, to_lists
-from fleetlake.llm.frames import Batches, Columns, attach, map_batches, slices, store, whole_text
+from fleetlake.llm.frames import (
+    Batches,
+    Columns,
+    attach,
+    contenders,
+    map_batches,
+    slices,
+    store,
+    whole_text,
+)
 from fleetlake.llm.gru import Layout, Network, initial_parameters
 from fleetlake.llm.words import split_words
 from fleetlake.operators.frames import splittable_join
@@ -141,7 +150,7 @@ def score_documents(documents: DataFrame, model: LanguageModel) -> DataFrame:
         (by_counts - F.col("n_tokens") * log_total).alias("base_score"),
         (by_counts + F.col("by_symbols")).alias("score"),
     )
-    return attach(documents, results, key)
+    return attach(documents, store(results), key)
 
 
 def _tokenize(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -177,9 +186,11 @@ def _choose_symbols(
     counts: DataFrame, shape_masses: np.ndarray, settings: ModelSettings
 ) -> tuple[Layout, tuple[np.ndarray, ...]]:
     """Number the symbols by falling mass, in classes of equal summed square roots of it."""
-    end_first = counts.orderBy(F.col("token") != _END_TOKEN, F.desc("n"), "token")
-    common = end_first.limit(settings.broadcast_words).toArrow()
-    tokens, n = (column.to_numpy() if len(column) else np.array([0]) for column in common.columns)
+    is_end = F.col("token") == _END_TOKEN
+    frequent = counts.where(is_end | contenders(counts, "n", settings.broadcast_words))
+    common = frequent.orderBy(~is_end, F.desc("n"), "token").limit(settings.broadcast_words)
+    columns = common.toArrow().columns
+    tokens, n = (column.to_numpy() if len(column) else np.array([0]) for column in columns)
 
     n_own = min(settings.own_symbols, len(tokens))
     own_masses = n[:n_own] + 1.0
