@@ -7,6 +7,8 @@ are not compared with others, and an empty table stays empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,7 @@ from fleetlake.llm.line_dedup import remove_repeated_lines
 from fleetlake.llm.minhash_dedup import find_near_duplicates
 from fleetlake.llm.mixing import plan_mix
 from fleetlake.llm.queries import SOURCE_WEIGHTS, read_table
+from fleetlake.session import build_session
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -107,3 +110,17 @@ def _shielded(docs: DataFrame) -> DataFrame:
 
 def _restored(result: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
     return result.select(*_shielded(docs).columns, *added).toDF(*docs.columns, *added)
+
+
+def main() -> None:
+    """Write the mix of the documents in one folder to another."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of documents and benchmark")
+    parser.add_argument("--output", required=True, help="new folder for the mix as Parquet")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine")
+    args = parser.parse_args()
+    run(build_session(args.local), args.data).write.parquet(args.output, compression="zstd")
+
+
+if __name__ == "__main__":
+    main()
