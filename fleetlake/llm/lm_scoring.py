@@ -52,7 +52,7 @@ _LEAST_UPDATES = 100
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """The sizes of the network and of its training. Only ``broadcast_words`` reach the driver."""
+    """The sizes of the network and of its training. Only ``broadcast_words`` are collected."""
 
     units: int = 16
     own_symbols: int = 1792
