@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.frames import Batches, Columns, annotate, attach, map_batches, slices, store
 from fleetlake.llm.page_pruning import RatedPage
-from fleetlake.llm.page_tree import PageTree
+from fleetlake.llm.page_tree import PageTree, read_page, unpack_page
 from fleetlake.operators.frames import splittable_join
 
+_PACKED = "tree: binary, site: long, page: long"
+
 
 def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFrame:
     """Add ``text``, the article in each page's ``html``, learning each site from all its pages.
@@ -37,7 +39,7 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     A site is the host in ``url``. A branch goes if nothing in it has ``min_importance`` times the
     importance of the page's core; the paragraphs of the core itself always stay. Character
     references are decoded, white space within a block becomes one space, and blocks are joined in
-    page order by line feeds.
+    page order by line feeds. ``site_ratings`` has what the site says of the page's containers.
 
     Null or empty html, and a page that is all furniture, give an empty text. Pages without a host
     and a host's only page are judged by their markup alone. Rows with the same host and html count
@@ -61,13 +63,14 @@ def extract_main_text(pages: DataFrame, min_importance: float = 0.5) -> DataFram
     )
     nodes = nodes.select(*key, "place", "described.*")
     rated = splittable_join(nodes, site_style_tree(nodes), ["node"], "inner")
-    listed = F.collect_list(F.struct("place", "n_pages", "of_style", "of_block")).alias("text")
-    return annotate(
-        attach(pages, store(rated.groupBy(*key).agg(listed)), key),
-        [html, F.col("text")],
-        partial(_extract, min_importance),
-        "text string",
-    )
+    listed = F.collect_list(F.struct("place", "n_pages", "of_style", "of_block"))
+    ratings = store(rated.groupBy(*key).agg(listed.alias("site_ratings")))
+
+    # A page meets its ratings as a packed tree, so html is shuffled only if the caller keeps it.
+    packed = annotate(pages, [html, *key.values()], _pack_pages, f"text struct<{_PACKED}>")
+    joined = attach(packed, ratings, {name: F.col("text")[name] for name in key})
+    inputs = [F.col("text.tree"), F.col("site_ratings")]
+    return annotate(joined, inputs, partial(_extract, min_importance), "text string")
 
 
 def site_style_tree(nodes: DataFrame) -> DataFrame:
@@ -91,7 +94,7 @@ def site_style_tree(nodes: DataFrame) -> DataFrame:
 def _describe_pages(batches: Batches) -> Iterator[Columns]:
     for batch in slices(batches, column="html"):
         pages = zip(batch["site"].to_pylist(), batch["html"].to_pylist())
-        nodes = [_describe(site, PageTree(html)) for site, html in pages]
+        nodes = [_describe(site, read_page(html)) for site, html in pages]
         yield batch["site"], batch["page"], nodes
 
 
@@ -109,9 +112,14 @@ def _describe(site: int, tree: PageTree) -> list[tuple]:
     return described
 
 
-def _extract(min_importance: float, htmls: pa.Array, ratings: pa.Array) -> Columns:
+def _pack_pages(htmls: pa.Array, sites: pa.Array, pages: pa.Array) -> Columns:
+    trees = [read_page(html).pack() for html in htmls.to_pylist()]
+    return [list(zip(trees, sites.to_pylist(), pages.to_pylist()))]
+
+
+def _extract(min_importance: float, trees: pa.Array, ratings: pa.Array) -> Columns:
     texts = []
-    for html, rated in zip(htmls.to_pylist(), ratings.to_pylist()):
-        page = RatedPage(PageTree(html), rated or [])
+    for tree, rated in zip(trees.to_pylist(), ratings.to_pylist()):
+        page = RatedPage(unpack_page(tree), rated or [])
         texts.append("\n".join(page.main_blocks(min_importance)))
     return [texts]

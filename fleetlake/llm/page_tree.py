@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import pickle
 import re
+import zlib
 from collections import Counter
-from dataclasses import dataclass, field
 from html import unescape
 from typing import NamedTuple
 
@@ -35,15 +36,14 @@ _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:$|[\s=])|display\s*:\s*none", re.I)
 
 
-@dataclass(slots=True)
-class Container:
+class Container(NamedTuple):
     """An element that arranges others. ``names`` are the words of its class, id and role."""
 
     tag: str
     names: tuple[str, ...]
     parent: int
     ordinal: int
-    child_labels: list[str] = field(default_factory=list)
+    child_labels: list[str]
 
     @property
     def label(self) -> str:
@@ -60,21 +60,39 @@ class Block(NamedTuple):
     linked: int
 
 
-class PageTree:
-    """The ``containers`` of a page, parents first with the page itself as 0, and its ``blocks``.
+class PageTree(NamedTuple):
+    """The containers of a page, parents first with the page itself as 0, and its blocks."""
 
-    Missing and stray end tags are tolerated, and nesting of any depth is read without recursion.
-    """
+    containers: list[Container]
+    blocks: list[Block]
 
-    def __init__(self, html: str) -> None:
-        self.containers = [Container("html", (), -1, 0)]
+    def pack(self) -> bytes:
+        """The tree in a form that is much smaller than the html, for a shuffle."""
+        return zlib.compress(pickle.dumps([list(zip(*rows)) for rows in self]))
+
+
+def unpack_page(packed: bytes) -> PageTree:
+    """The tree that :meth:`PageTree.pack` was called on."""
+    containers, blocks = (zip(*columns) for columns in pickle.loads(zlib.decompress(packed)))
+    return PageTree(list(map(Container._make, containers)), list(map(Block._make, blocks)))
+
+
+def read_page(html: str) -> PageTree:
+    """Missing and stray end tags are tolerated, and any depth is read without recursion."""
+    reader = _Reader()
+    reader.read(html)
+    return PageTree(reader.containers, reader.blocks)
+
+
+class _Reader:
+    def __init__(self) -> None:
+        self.containers = [Container("html", (), -1, 0, [])]
         self.blocks: list[Block] = []
         self._open, self._open_tags, self._siblings = [0], Counter(), Counter()
         self._pieces: list[str] = []
         self._block_tag, self._in_link, self._linked = "", False, 0
-        self._read(html)
 
-    def _read(self, html: str) -> None:
+    def read(self, html: str) -> None:
         at, never_ended = 0, set()
         while markup := _MARKUP.search(html, at):
             if markup.start() > at:
@@ -85,7 +103,10 @@ class PageTree:
             if tag in _BLOCKS or tag in _CONTAINERS:
                 self._end_block()
                 self._block_tag = "" if closing else tag
-                self._close(tag) if closing else self._start(tag, attributes)
+                if closing:
+                    self._close(tag)
+                else:
+                    self._start(tag, attributes)
             elif tag == "a":
                 self._in_link = not closing and "href" in attributes.lower()
             elif tag in _BREAKS:
@@ -125,7 +146,7 @@ class PageTree:
         if names or tag in _CONTAINERS:
             self._open.append(len(self.containers))
             self._open_tags[tag] += 1
-            self.containers.append(Container(tag, names, parent, self._siblings[parent, label]))
+            self.containers.append(Container(tag, names, parent, self._siblings[parent, label], []))
             self._siblings[parent, label] += 1
 
     def _close(self, tag: str) -> None:

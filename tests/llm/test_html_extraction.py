@@ -5,7 +5,7 @@ import random
 import pytest
 
 from fleetlake.llm.html_extraction import extract_main_text
-from fleetlake.llm.page_tree import PageTree
+from fleetlake.llm.page_tree import read_page, unpack_page
 from tests.builders import frame, rows_of
 from tests.llm.texts import by_id, prose
 
@@ -28,7 +28,9 @@ def extracted(spark, pages):
     ids=["text", "markup", "unread", "table", "deep"],
 )
 def test_blocks_are_read_from_any_markup(html, blocks):
-    assert [block.text for block in PageTree(html).blocks] == blocks
+    tree = read_page(html)
+    assert [block.text for block in tree.blocks] == blocks
+    assert unpack_page(tree.pack()) == tree
 
 
 def test_entropy_alone_removes_a_template_that_has_no_telling_markup(spark):
