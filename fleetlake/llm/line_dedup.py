@@ -60,6 +60,10 @@ class FuzzyLines:
     Every pair within ``radius`` bits is compared, and so is any other that shares a key. A key has
     ``bits * (blocks - radius) / blocks`` bits, 32 by default; raise ``bits`` once a corpus has
     billions of distinct lines, so that unrelated lines still rarely meet.
+
+    One changed word moves a short line's fingerprint far. With the defaults, such a pair is
+    compared about 4 times in 10 at 16 words, 7 at 32 and 9 at 64. A ``radius`` of 7 makes that 8 in
+    10 at 16 words, but its keys of 16 bits suit only small corpora.
     """
 
     min_percent: int = 80
