@@ -11,11 +11,13 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.llm.arrays import mix, run_bounds
 from fleetlake.llm.frames import Batches, Columns, map_batches, partition_count
 
+PARCELS = "part int, width int, n_records int, content binary"
+
 # Integers that a task holds at once, when it packs records and when it sorts them.
 _CELLS_PER_DEAL = 2_000_000
 _CELLS_PER_PARTITION = 6_000_000
@@ -31,8 +33,8 @@ def pair_equal_keys(
     """Pair each record with one of the same key and no greater holder, wherever there is one.
 
     ``make_records`` yields int64 matrices with a column per record: first the key, a hash, then the
-    holder. ``n_cells`` estimates their total size. ``report`` gets the later and the earlier records
-    of the pairs as two such matrices and returns the columns ``ddl``.
+    holder. ``n_cells`` estimates their total size. ``report`` gets the later and the earlier
+    records of the pairs as two such matrices and returns the columns ``ddl``.
 
     Every holder but a key's least is paired with a lesser one, so the pairs connect all holders of
     a key while their number stays linear. A hot key is spread out: of its records in one deal only
@@ -40,21 +42,42 @@ def pair_equal_keys(
 
     ``rows`` must be sorted within partitions, so that a repeated task deals the same parcels.
     """
-    n_parts = partition_count(rows.sparkSession, n_cells, _CELLS_PER_PARTITION)
+    n_parts = parts_for(rows.sparkSession, n_cells)
 
     def deal(batches: Batches) -> Iterator[Columns]:
         for records in _gathered(make_records(batches)):
-            yield _parcels(records, n_parts)
+            yield pack_records(*_with_detours(records, n_parts))
+
+    def match(records: np.ndarray) -> Columns:
+        later, earlier = _repeats(records)
+        return report(records[:, later], records[:, earlier])
+
+    return receive_records(map_batches(rows, deal, PARCELS), n_parts, match, ddl)
+
+
+def parts_for(spark: SparkSession, n_cells: int) -> int:
+    """The partitions over which records of ``n_cells`` integers in all are spread."""
+    return partition_count(spark, n_cells, _CELLS_PER_PARTITION)
+
+
+def pack_records(records: np.ndarray, parts: np.ndarray) -> Columns:
+    """The :data:`PARCELS` that take each record to its partition."""
+    order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
+    bounds = run_bounds(parts[order])
+    contents = [_pack(records.take(order[start:end], axis=1)) for start, end in pairwise(bounds)]
+    return parts[order[bounds[:-1]]], [len(records)] * len(contents), np.diff(bounds), contents
+
+
+def receive_records(
+    parcels: DataFrame, n_parts: int, work: Callable[[np.ndarray], Columns], ddl: str
+) -> DataFrame:
+    """Shuffle the parcels, and let ``work`` turn each partition's records into ``ddl``."""
 
-    def match(batches: Batches) -> Iterator[Columns]:
-        parcels = [parcel for batch in batches for parcel in batch.to_pylist()]
-        if parcels:
-            records = _unpack(parcels)
-            later, earlier = _repeats(records)
-            yield report(records[:, later], records[:, earlier])
+    def receive(batches: Batches) -> Iterator[Columns]:
+        if arrived := [parcel for batch in batches for parcel in batch.to_pylist()]:
+            yield work(_unpack(arrived))
 
-    dealt = map_batches(rows, deal, "part int, width int, n_records int, content binary")
-    return map_batches(dealt.repartitionById(n_parts, "part"), match, ddl)
+    return map_batches(parcels.repartitionById(n_parts, "part"), receive, ddl)
 
 
 def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -80,18 +103,15 @@ def _repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return shared[shared != least], least[shared != least]
 
 
-def _parcels(records: np.ndarray, n_parts: int) -> Columns:
+def _with_detours(records: np.ndarray, n_parts: int) -> tuple[np.ndarray, np.ndarray]:
+    """The records, a copy of each that others repeat, and the partitions of them all."""
     later, earlier = _repeats(records)
-    chosen = np.concatenate([np.arange(records.shape[1]), np.unique(earlier)])
+    extended = np.concatenate([records, records[:, np.unique(earlier)]], axis=1)
     detour = int(mix(records[:, 0].astype(np.uint64)).sum() % n_parts)
-    parts = records[0][chosen] % n_parts
+    parts = extended[0] % n_parts
     for diverted in (later, slice(records.shape[1], None)):
         parts[diverted] = (parts[diverted] + detour) % n_parts
-    order = np.argsort(parts.astype(np.min_scalar_type(n_parts)), kind="stable")
-    parts, chosen = parts[order], chosen[order]
-    bounds = run_bounds(parts)
-    contents = [_pack(records.take(chosen[start:end], axis=1)) for start, end in pairwise(bounds)]
-    return parts[bounds[:-1]], [len(records)] * len(contents), np.diff(bounds), contents
+    return extended, parts
 
 
 def _pack(records: np.ndarray) -> bytes:

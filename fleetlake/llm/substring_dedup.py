@@ -16,18 +16,23 @@ from __future__ import annotations
 
 import pickle
 from collections.abc import Iterator
-from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import merge_spans, owners, ranges, run_bounds, window_hashes
+from fleetlake.llm.arrays import merge_spans, mix, owners, ranges, run_bounds, window_hashes
 from fleetlake.llm.automaton import NO_MATCH, SuffixAutomaton, build_automaton
-from fleetlake.llm.exchange import pair_equal_keys
+from fleetlake.llm.exchange import (
+    PARCELS,
+    pack_records,
+    pair_equal_keys,
+    parts_for,
+    receive_records,
+)
 from fleetlake.llm.frames import (
     DOCUMENT_KEY,
     Batches,
@@ -97,40 +102,46 @@ def _routes(texts: DataFrame, min_words: int) -> DataFrame:
             doc_ids = np.repeat(batch["doc_id"].to_numpy(), counts)
             yield np.stack([keys.view(np.int64), doc_ids, ranges(0, counts)])
 
-    def hulls(later: np.ndarray, earlier: np.ndarray) -> Columns:
+    def hops(later: np.ndarray, earlier: np.ndarray) -> Columns:
         pairs = np.concatenate([later[1:], earlier[1:]])[:, (later != earlier).any(axis=0)]
-        doc_ids, starts, source_ids, source_starts = pairs[:, np.lexsort(pairs[[2, 0]])]
+        doc_ids, starts, source_ids, source_starts = pairs
         route = doc_ids, starts // _PIECE_WINDOWS, source_ids, source_starts // _PIECE_WINDOWS
-        firsts = run_bounds(*route)[:-1]
-        columns = [column[firsts] for column in route]
-        for places in (starts, source_starts):
-            columns.append(np.minimum.reduceat(places, firsts))
-            columns.append(np.maximum.reduceat(places, firsts) + min_words)
-        return columns
-
-    pairs = pair_equal_keys(
-        texts.sortWithinPartitions(*DOCUMENT_KEY),
-        windows,
-        3 * total(texts, F.octet_length("text")) // _BYTES_PER_WORD,
-        hulls,
+        ends = starts + min_words, source_starts + min_words
+        routes = _hulls(np.stack([*route, starts, source_starts, *ends]))
+        pieces = mix(mix(routes[0].view(np.uint64)) + routes[1].view(np.uint64))
+        return pack_records(routes, (pieces % n_parts).view(np.int64))
+
+    # The windows of a route scatter over all partitions, so they travel packed until they are one.
+    n_cells = 3 * total(texts, F.octet_length("text")) // _BYTES_PER_WORD
+    n_parts = parts_for(texts.sparkSession, n_cells)
+    ordered = texts.sortWithinPartitions(*DOCUMENT_KEY)
+    return receive_records(
+        pair_equal_keys(ordered, windows, n_cells, hops, PARCELS),
+        n_parts,
+        _hulls,
         "doc_id long, piece int, source_id long, source_piece int, "
-        "start int, end int, source_start int, source_end int",
+        "start int, source_start int, end int, source_end int",
     )
-    return pairs.groupBy("doc_id", "piece", *_SOURCE).agg(*_hull(""), *_hull("source_"))
 
 
-def _hull(prefix: str) -> list[Column]:
-    start, end = f"{prefix}start", f"{prefix}end"
-    return [F.min(start).alias(start), F.max(end).alias(end)]
+def _hulls(routes: np.ndarray) -> np.ndarray:
+    """Merge the records that join the same two pieces into one with the least range for all."""
+    keys, starts, ends = np.split(routes.take(np.lexsort(routes[3::-1]), axis=1), [4, 6])
+    firsts = run_bounds(*keys)[:-1]
+    hulls = np.minimum.reduceat(starts, firsts, axis=1), np.maximum.reduceat(ends, firsts, axis=1)
+    return np.ascontiguousarray(np.concatenate([keys[:, firsts], *hulls]))
 
 
 def _assign_shards(
     routes: DataFrame, min_words: int, shard_words: int, broadcast_words: int
 ) -> DataFrame:
-    """The ranges of words that each shard holds or is asked about. Broadcast shards are negative."""
+    """The ranges of words that each shard holds or is asked about. Broadcast ones are below 0."""
     size = F.col("source_end") - F.col("source_start")
-    demand = F.sum(F.col("end") - F.col("start")).alias("demand")
-    sources = routes.groupBy(*_SOURCE).agg(*_hull("source_"), demand)
+    sources = routes.groupBy(*_SOURCE).agg(
+        F.min("source_start").alias("source_start"),
+        F.max("source_end").alias("source_end"),
+        F.sum(F.col("end") - F.col("start")).alias("demand"),
+    )
 
     by_demand = [F.desc("demand"), *_SOURCE]
     popular = (
@@ -141,7 +152,8 @@ def _assign_shards(
         .select(*_SOURCE, (-F.ceil(F.col("filled") / shard_words)).alias("broadcast_shard"))
     )
     copies = F.when(F.isnull("broadcast_shard"), F.ceil(F.col("demand") / shard_words)).otherwise(1)
-    sources = store(sources.join(F.broadcast(popular), _SOURCE, "left").withColumn("copies", copies))
+    sources = sources.join(F.broadcast(popular), _SOURCE, "left")
+    sources = store(sources.withColumn("copies", copies))
 
     load = total(sources, F.greatest(size * F.col("copies"), F.floor(F.col("demand") / 4)))
     n_shards = partition_count(routes.sparkSession, load, shard_words)
@@ -204,7 +216,8 @@ class _Shard(NamedTuple):
             holders = self.doc_ids[seen]
             earlier = (holders < doc_id) | ((holders == doc_id) & (self.places[seen] < places))
             ends = places[earlier] + 1
-            found += [(doc_id, version, *span) for span in zip(*merge_spans(ends - min_words, ends))]
+            spans = zip(*merge_spans(ends - min_words, ends))
+            found += [(doc_id, version, *span) for span in spans]
         return np.array(found, dtype=np.int64).reshape(-1, 4).T
 
 
