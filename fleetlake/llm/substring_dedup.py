@@ -38,6 +38,7 @@ from fleetlake.llm.frames import (
     Batches,
     Columns,
     annotate,
+    contenders,
     each_group,
     keyed_texts,
     map_batches,
@@ -143,10 +144,11 @@ def _assign_shards(
         F.sum(F.col("end") - F.col("start")).alias("demand"),
     )
 
-    by_demand = [F.desc("demand"), *_SOURCE]
+    by_demand, most_pieces = [F.desc("demand"), *_SOURCE], broadcast_words // min_words
     popular = (
-        sources.orderBy(*by_demand)
-        .limit(broadcast_words // min_words)
+        sources.where(contenders(sources, "demand", most_pieces))
+        .orderBy(*by_demand)
+        .limit(most_pieces)
         .withColumn("filled", F.sum(size).over(Window.orderBy(*by_demand)))
         .where(F.col("filled") <= broadcast_words)
         .select(*_SOURCE, (-F.ceil(F.col("filled") / shard_words)).alias("broadcast_shard"))
