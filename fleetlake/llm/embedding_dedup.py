@@ -159,8 +159,9 @@ def _seats(indexed: DataFrame, tile_vectors: int) -> DataFrame:
 
     partners = F.sequence(F.lit(0), by_role("of_queries", "of_members") - 1)
     tile = F.xxhash64("list", by_role("chunk", "partner"), by_role("partner", "chunk"))
+    # One row per list, and the sample bounds the number of lists.
     return (
-        splittable_join(both, chunks.where("of_members > 0"), ["list"], "inner")
+        both.join(F.broadcast(chunks.where("of_members > 0")), "list")
         .withColumn("chunk", F.pmod("id", by_role("of_members", "of_queries")))
         .withColumn("partner", F.explode(partners))
         .select(tile.alias("tile"), *both.columns)
