@@ -7,7 +7,7 @@ arrays are laid out as (step, unit, lane).
 
 from __future__ import annotations
 
-from itertools import pairwise
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +16,8 @@ from fleetlake.llm.arrays import bounds_of
 
 _SCORED_AT_ONCE = 8192
 _ADAM_DECAYS = 0.9, 0.99
+# Keeps the exponentials and their sums within single precision.
+_MAX_LOGIT = 40
 
 
 class Layout(NamedTuple):
@@ -53,6 +55,45 @@ class _Window(NamedTuple):
     after: np.ndarray
 
 
+class _Softmax:
+    """For each token, a softmax over the rows of ``layer`` between the two bounds around its own.
+
+    Tokens come sorted by their ``wanted`` row. All their odds lie in one array, so that only the
+    matrix products are made group by group.
+    """
+
+    def __init__(
+        self, layer: np.ndarray, bounds: np.ndarray, states: np.ndarray, wanted: np.ndarray
+    ) -> None:
+        self._layer, self._states, self._groups = layer, states, []
+        firsts = np.searchsorted(wanted, bounds)
+        starts = bounds_of(np.repeat(np.diff(bounds), np.diff(firsts)))
+        self._wanted = starts[:-1] + wanted - np.repeat(bounds[:-1], np.diff(firsts))
+        self._odds = np.zeros(starts[-1], dtype=layer.dtype)
+        spans = (starmap(slice, pairwise(at.tolist())) for at in (bounds, firsts, starts[firsts]))
+        for rows, tokens, cells in zip(*spans):
+            if (width := rows.stop - rows.start) > 1 and tokens.stop > tokens.start:
+                odds = self._odds[cells].reshape(-1, width)
+                np.matmul(states[tokens], layer[rows].T, out=odds)
+                self._groups.append((rows, tokens, odds))
+        np.exp(self._odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=self._odds), out=self._odds)
+        self._sums = np.add.reduceat(self._odds, starts[:-1])
+
+    def log_probabilities(self) -> np.ndarray:
+        """The log probability of each token's wanted row."""
+        return np.log(self._odds[self._wanted]) - np.log(self._sums)
+
+    def backward(self, slopes: np.ndarray) -> np.ndarray:
+        """Write the loss's gradient by the layer to ``slopes``; return that by the states."""
+        self._odds[self._wanted] -= self._sums
+        scale = (1 / self._sums)[:, None]
+        scaled, by_states = self._states * scale, np.zeros_like(self._states[:, :-1])
+        for rows, tokens, errors in self._groups:
+            np.matmul(errors.T, scaled[tokens], out=slopes[rows])
+            np.matmul(errors, self._layer[rows, :-1], out=by_states[tokens])
+        return np.multiply(by_states, scale, out=by_states)
+
+
 def as_weights(layout: Layout, vector: np.ndarray) -> Weights:
     """Name the parts of a flat vector of parameters or gradients."""
     shapes = layout.shapes()
@@ -79,6 +120,8 @@ class Network:
     def __init__(self, layout: Layout, parameters: np.ndarray) -> None:
         self.layout, self.parameters = layout, parameters
         self._weights = as_weights(layout, parameters)
+        self._gradient = np.zeros_like(parameters)
+        self._slopes = as_weights(layout, self._gradient)
         self._moments, self._n_updates = np.zeros((2, len(parameters)), parameters.dtype), 0
 
     def zero_state(self, n_lanes: int) -> np.ndarray:
@@ -114,7 +157,8 @@ class Network:
             real = np.flatnonzero(steps < lengths[:n_lanes])
             targets = symbols[places.ravel()[real]]
             order = np.argsort(targets, kind="stable")
-            logs = self._log_probabilities(_as_rows(after)[real[order]], targets[order])
+            both = self._softmaxes(_as_rows(after).take(real[order], axis=0), targets[order])
+            logs = both[0].log_probabilities() + both[1].log_probabilities()
             totals[longest_first[:n_lanes]] += np.bincount(real[order] % n_lanes, logs, n_lanes)
             state, done = after[-1], done + len(steps)
         return totals
@@ -123,22 +167,18 @@ class Network:
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The gradient of one window's summed cross-entropy, and the state that it ends in."""
-        vector = np.zeros_like(self.parameters)
-        slopes, window = as_weights(self.layout, vector), self._forward(inputs, state)
+        self._gradient.fill(0)
+        slopes, window = self._slopes, self._forward(inputs, state)
         order = np.argsort(targets, axis=None, kind="stable")
         states = _as_rows(window.after).take(order, axis=0)
-        by_target = np.zeros_like(states)
-        for layer, rows, tokens, wanted in self._softmaxes(targets.ravel()[order]):
-            matrix = getattr(self._weights, layer)[rows]
-            errors = _softmax(matrix @ states[tokens].T)
-            errors[wanted, np.arange(len(wanted))] -= 1
-            np.matmul(errors, states[tokens], out=getattr(slopes, layer)[rows])
-            by_target[tokens] += errors.T @ matrix
-        by_place = np.empty_like(by_target)
-        by_place[order] = by_target
-        from_above = by_place.reshape(*targets.shape, -1)[:, :, :-1].transpose(0, 2, 1)
+        of_classes, of_symbols = self._softmaxes(states, targets.ravel()[order])
+        by_target = of_classes.backward(slopes.to_class) + of_symbols.backward(slopes.to_symbol)
+        rank = np.empty_like(order)
+        rank[order] = np.arange(len(order))
+        by_place = by_target.take(rank, axis=0)
+        from_above = by_place.reshape(*targets.shape, -1).transpose(0, 2, 1)
         self._backward(inputs, window, np.ascontiguousarray(from_above), slopes)
-        return vector, window.after[-1]
+        return self._gradient, window.after[-1]
 
     def _forward(self, inputs: np.ndarray, state: np.ndarray) -> _Window:
         weights, units, dtype = self._weights, self.layout.units, self.parameters.dtype
@@ -190,35 +230,31 @@ class Network:
         for unit, column in enumerate(slopes.embedding.T):
             column[:] = np.bincount(symbols.ravel(), of_embedded[:, unit].ravel(), len(column))
 
-    def _softmaxes(self, targets: np.ndarray) -> list[tuple[str, slice, slice, np.ndarray]]:
-        """For sorted targets, each softmax's layer, its rows, its tokens and their wanted rows."""
-        bounds = self.layout.class_bounds
-        firsts = np.searchsorted(targets, bounds)
-        classes = np.repeat(np.arange(len(bounds) - 1), np.diff(firsts))
-        return [("to_class", slice(None), slice(None), classes)] + [
-            ("to_symbol", slice(low, high), slice(first, last), targets[first:last] - low)
-            for (low, high), (first, last) in zip(pairwise(bounds), pairwise(firsts))
-            if high - low > 1 and last > first
-        ]
-
-    def _log_probabilities(self, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        logs = np.zeros(len(targets))
-        for layer, rows, tokens, wanted in self._softmaxes(targets):
-            logits = getattr(self._weights, layer)[rows] @ states[tokens].T
-            logits -= logits.max(axis=0)
-            logs[tokens] += logits[wanted, np.arange(len(wanted))]
-            logs[tokens] -= np.log(np.exp(logits, out=logits).sum(axis=0))
-        return logs
+    def _softmaxes(self, states: np.ndarray, targets: np.ndarray) -> tuple[_Softmax, _Softmax]:
+        """For tokens sorted by target, the softmax over classes and those within their classes."""
+        bounds, weights = self.layout.class_bounds, self._weights
+        classes = np.repeat(np.arange(len(bounds) - 1), np.diff(np.searchsorted(targets, bounds)))
+        return (
+            _Softmax(weights.to_class, np.array([0, len(bounds) - 1]), states, classes),
+            _Softmax(weights.to_symbol, bounds, states, targets),
+        )
 
     def _adam_step(self, gradient: np.ndarray, learning_rate: float) -> None:
         self._n_updates += 1
         (mean, square), (mean_decay, square_decay) = self._moments, _ADAM_DECAYS
         # The floor keeps the moments of unused weights out of the slow subnormal numbers.
         gradient += 1e-12
-        mean += (1 - mean_decay) * (gradient - mean)
-        square += (1 - square_decay) * (gradient * gradient - square)
-        unbiased = (1 - square_decay**self._n_updates) ** 0.5 / (1 - mean_decay**self._n_updates)
-        self.parameters -= learning_rate * unbiased * mean / (np.sqrt(square) + 1e-3)
+        mean *= mean_decay
+        mean += gradient
+        square *= square_decay
+        square += np.square(gradient, out=gradient)
+        # The moments are held as decaying sums, which these factors turn into means.
+        to_mean, to_square = ((1 - decay) / (1 - decay**self._n_updates) for decay in _ADAM_DECAYS)
+        step = np.sqrt(square, out=gradient)
+        step += 1e-2
+        np.divide(mean, step, out=step)
+        step *= learning_rate * to_mean / to_square**0.5
+        self.parameters -= step
 
 
 def _as_rows(states: np.ndarray) -> np.ndarray:
@@ -227,10 +263,3 @@ def _as_rows(states: np.ndarray) -> np.ndarray:
     rows = np.ones((n_steps, n_lanes, units + 1), dtype=states.dtype)
     rows[:, :, :-1] = states.transpose(0, 2, 1)
     return rows.reshape(-1, units + 1)
-
-
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(logits, out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits

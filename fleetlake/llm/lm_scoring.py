@@ -45,7 +45,8 @@ from fleetlake.operators.frames import splittable_join
 # A token is a hash of its word, whose lowest bits are replaced by the word's shape.
 _N_SHAPES = 256
 _END_TOKEN = 0
-_TOKENS_AT_ONCE = 1_500_000
+# The longest text among them sets the number of steps, so few large runs are cheaper than many.
+_TOKENS_AT_ONCE = 4_000_000
 # A task with little text learns in fewer lanes, so that it still takes about this many steps.
 _LEAST_UPDATES = 100
 
