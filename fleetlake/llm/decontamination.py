@@ -5,7 +5,8 @@
    fingerprinted with a 64-bit SimHash of its words.
 2. Every window of those sizes in every document is fingerprinted too, from running sums.
 3. Fingerprints are cut into four blocks. Two that are within the radius differ in some block by at
-   most a quarter of it, so an index of the items' blocks and their near values finds all such pairs.
+   most a quarter of it, so an index of the items' blocks and their near values finds all such
+   pairs.
 4. The stretch of the document that lines up with the whole item is compared with it exactly, on
    weighted word shingles.
 
@@ -18,7 +19,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cache, cached_property, partial
 from itertools import pairwise
 
 import numpy as np
@@ -82,7 +83,7 @@ def window_size(n_words: int) -> int:
 
 
 class RunningBits:
-    """Running counts of each bit over a sequence of word hashes, which give any window's SimHash."""
+    """Running counts of each bit over some word hashes, which give any window's SimHash."""
 
     def __init__(self, hashes: np.ndarray, widest: int) -> None:
         # Several counters share a 64-bit sum. Carries between them cancel in a window's difference.
@@ -105,38 +106,42 @@ class HammingIndex:
         self._fingerprints, self._radius = fingerprints, radius
         values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
         flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        self._tables = []
-        for block in self._blocks(fingerprints):
-            near = (block[:, None] ^ flips).ravel()
-            counts = np.bincount(near, minlength=_BLOCK_VALUES)
-            entries = (np.argsort(near) // len(flips)).astype(np.int32)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+        near = (self._blocks(fingerprints)[:, None] ^ flips).ravel()
+        counts = np.bincount(near, minlength=_BLOCKS * _BLOCK_VALUES)
+        self._filled, self._bounds = counts > 0, bounds_of(counts).astype(np.int32)
+        self._entries = (np.argsort(near) // (_BLOCKS * len(flips))).astype(np.int32)
 
     @staticmethod
     def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-        return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T.astype(np.intp, order="C")
+        """The blocks of one fingerprint after the other, each with a range of values of its own."""
+        places = np.tile(_BLOCK_VALUES * np.arange(_BLOCKS), len(fingerprints))
+        return np.add(places, fingerprints.view(np.uint16), out=places)
 
     def search(self, fingerprints: np.ndarray) -> set[tuple[int, int]]:
         """The places of each given and stored fingerprint that are within the radius."""
-        found = set()
-        for block, (filled, bounds, entries) in zip(self._blocks(fingerprints), self._tables):
-            asked = np.flatnonzero(filled[block])
-            starts = bounds[block[asked]]
-            counts = bounds[block[asked] + 1] - starts
-            asked, stored = np.repeat(asked, counts), entries[ranges(starts, counts)]
-            near = np.bitwise_count(fingerprints[asked] ^ self._fingerprints[stored]) <= self._radius
-            found.update(zip(asked[near].tolist(), stored[near].tolist()))
-        return found
+        blocks = self._blocks(fingerprints)
+        hits = np.flatnonzero(self._filled.take(blocks))
+        starts = self._bounds.take(blocks[hits])
+        counts = self._bounds.take(blocks[hits] + 1) - starts
+        asked, stored = np.repeat(hits // _BLOCKS, counts), self._entries[ranges(starts, counts)]
+        distances = np.bitwise_count(fingerprints[asked] ^ self._fingerprints.take(stored))
+        near = np.flatnonzero(distances <= self._radius)
+        return set(zip(asked[near].tolist(), stored[near].tolist()))
 
 
 @dataclass(eq=False)
 class _Item:
+    """An item's word hashes, the words per shingle, and the weight of each of its shingles."""
+
     item_id: int | None
     words: np.ndarray
-    shingle_words: int
+    width: int
+    weights: dict[int, float]
 
-    def shingles(self, words: np.ndarray) -> set[int]:
-        return set(window_hashes(words, min(self.shingle_words, len(self.words))).tolist())
+    def similarity(self, shingles: np.ndarray) -> float:
+        """The share of the item's weight that lies on ``shingles``."""
+        held = self.weights.keys() & shingles.tolist()
+        return math.fsum(map(self.weights.get, held)) / math.fsum(self.weights.values())
 
 
 @dataclass
@@ -151,17 +156,15 @@ class _Finder:
     @cached_property
     def _items(self) -> list[_Item]:
         words = plain_words(pa.array([text for _, text in self.shard.value], pa.string()))
-        hashes = words.hashes()
-        return [
-            _Item(item_id, hashes[start:end], self.shingle_words)
-            for (item_id, _), (start, end) in zip(self.shard.value, pairwise(words.bounds))
-            if end > start
-        ]
-
-    @cached_property
-    def _weights(self) -> dict[int, float]:
-        holders = Counter(shingle for item in self._items for shingle in item.shingles(item.words))
-        return {shingle: math.log1p(len(self._items) / n) for shingle, n in holders.items()}
+        hashes, items = words.hashes(), []
+        for (item_id, _), (start, end) in zip(self.shard.value, pairwise(words.bounds.tolist())):
+            if width := min(self.shingle_words, end - start):
+                shingles = window_hashes(hashes[start:end], width).tolist()
+                items.append(_Item(item_id, hashes[start:end], width, dict.fromkeys(shingles)))
+        holders = Counter(shingle for item in items for shingle in item.weights)
+        for item in items:
+            item.weights = {key: math.log1p(len(items) / holders[key]) for key in item.weights}
+        return items
 
     @cached_property
     def _indexes(self) -> dict[int, tuple[HammingIndex, list[tuple[_Item, int]]]]:
@@ -179,9 +182,10 @@ class _Finder:
     def add_matches(self, texts: pa.Array, earlier: pa.Array) -> Columns:
         words = plain_words(texts)
         hashes = words.hashes()
+        shingles = cache(partial(window_hashes, hashes))
         best: dict[tuple[int, _Item], tuple[float, int, int]] = {}
         for row, item, start, end in self._candidates(hashes, words.bounds):
-            similarity = self._similarity(item, hashes[start:end])
+            similarity = item.similarity(shingles(item.width)[start : max(end - item.width + 1, 0)])
             if similarity >= self.min_similarity:
                 ranked = (-similarity, start - int(words.bounds[row]), end - start)
                 best[row, item] = min(ranked, best.get((row, item), ranked))
@@ -207,8 +211,3 @@ class _Finder:
                     end = min(start + len(item.words), int(bounds[row + 1]))
                     found.add((row, item, max(start, int(bounds[row])), end))
             yield from found
-
-    def _similarity(self, item: _Item, words: np.ndarray) -> float:
-        wanted = item.shingles(item.words)
-        held = wanted & item.shingles(words)
-        return math.fsum(map(self._weights.get, held)) / math.fsum(map(self._weights.get, wanted))
