@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from collections import defaultdict
 
+_ANCHOR_LETTERS = 12
+
 
 def within_distance(first: str, second: str, limit: int) -> bool:
-    """Whether ``limit`` insertions, deletions and substitutions can turn one text into the other."""
+    """Whether ``limit`` insertions, deletions and substitutions turn one text into the other."""
     if abs(len(first) - len(second)) > limit:
         return False
-    for _ in ("front", "back"):
-        shared = _common_prefix(first, second)
-        first, second = first[shared:][::-1], second[shared:][::-1]
-    return max(len(first), len(second)) <= limit or edit_distance(first, second) <= limit
+    return _guided_distance(first, second) <= limit or edit_distance(first, second) <= limit
 
 
 def edit_distance(first: str, second: str) -> int:
@@ -31,8 +30,28 @@ def edit_distance(first: str, second: str) -> int:
     return len(second) + rises.bit_count() - falls.bit_count()
 
 
+def _guided_distance(first: str, second: str) -> int:
+    """The edits of one quickly found alignment, which is at or near the distance for similar texts.
+
+    Equal ends are trimmed, and what is left is split where its middle occurs in the other text.
+    """
+    edits, pending = 0, [(first, second)]
+    while pending:
+        first, second = pending.pop()
+        for _ in ("front", "back"):
+            shared = _common_prefix(first, second)
+            first, second = first[shared:][::-1], second[shared:][::-1]
+        middle = (len(first) - _ANCHOR_LETTERS) // 2
+        found = second.find(first[middle : middle + _ANCHOR_LETTERS]) if middle > 0 else -1
+        if found < 0:
+            edits += max(len(first), len(second))
+        else:
+            pending += [(first[:middle], second[:found]), (first[middle:], second[found:])]
+    return edits
+
+
 def _common_prefix(first: str, second: str) -> int:
-    low, high = 0, min(len(first), len(second))
+    low, high = 0, min(len(first), len(second)) if first[:1] == second[:1] else 0
     while low < high:
         middle = (low + high + 1) // 2
         if first[low:middle] == second[low:middle]:
