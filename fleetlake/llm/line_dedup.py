@@ -5,6 +5,11 @@ distinct line gets a SimHash of its words, which is cut into blocks. By the pige
 two fingerprints that differ in at most ``radius`` bits agree in all but ``radius`` of the blocks,
 so lines are joined on every choice of that many. The candidates' edit similarity decides which are
 linked, and each connected group keeps its first occurrence.
+
+One changed word moves a short line's SimHash far, so the same principle is also applied to the line
+itself. Its *outline* has a hash for each eighth of its words, and lines are joined on every choice
+of seven. An eighth is left out only if the similarity allows all of it to differ, so lines that
+meet this way are linked, and a template with a long variable part does not crowd a bucket.
 """
 
 from __future__ import annotations
@@ -45,10 +50,14 @@ from fleetlake.llm.frames import (
     whole_text,
 )
 from fleetlake.llm.linking import similar_groups
-from fleetlake.llm.words import plain_words
+from fleetlake.llm.words import Words, plain_words
 from fleetlake.operators.frames import splittable_join
 
 _PLACE = [*DOCUMENT_KEY, "line_no"]
+_SIGNATURE = ["sketch", "outline"]
+_OUTLINE_PARTS = 8
+# With fewer words, the rest of an outline has too few bits to tell unrelated lines apart.
+_OUTLINE_MIN_WORDS = 4
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
 _BYTE_LIMIT = 255
 
@@ -61,9 +70,10 @@ class FuzzyLines:
     ``bits * (blocks - radius) / blocks`` bits, 32 by default; raise ``bits`` once a corpus has
     billions of distinct lines, so that unrelated lines still rarely meet.
 
-    One changed word moves a short line's fingerprint far. With the defaults, such a pair is
-    compared about 4 times in 10 at 16 words, 7 at 32 and 9 at 64. A ``radius`` of 7 makes that 8 in
-    10 at 16 words, but its keys of 16 bits suit only small corpora.
+    Lines that differ in one replaced word nearly always meet by their outlines. Other edits rest on
+    the SimHash: with the defaults, a pair is compared about 4 times in 10 if one word in 16
+    differs, 7 times if one in 32 and 9 times if one in 64. A ``radius`` of 7 makes the first 8 in
+    10, but its keys of 16 bits suit only small corpora.
     """
 
     min_percent: int = 80
@@ -80,7 +90,7 @@ class FuzzyLines:
     @property
     def n_buckets(self) -> int:
         """The keys per line."""
-        return math.comb(self.blocks, self.radius)
+        return math.comb(self.blocks, self.radius) + _OUTLINE_PARTS
 
     @property
     def max_distance(self) -> int:
@@ -107,9 +117,28 @@ class FuzzyLines:
                 column |= (2 * ones + bit % 2 > sizes[:, None]).view(np.uint64).ravel() << bit
         return prints.view(np.int64)
 
+    def outlines(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """For each line, a 16-bit hash of each part, which is odd if the part may differ freely."""
+        counts, firsts = words.counts[:, None], words.bounds[:-1, None]
+        cuts = np.append(firsts + counts * np.arange(_OUTLINE_PARTS) // _OUTLINE_PARTS, len(hashes))
+        spaced = np.diff(bounds_of(words.ends - words.starts + 1)[cuts]).reshape(len(counts), -1)
+        allowed = (spaced.sum(axis=1, keepdims=True) - 1) * (100 - self.min_percent) // 100
+        is_free = (spaced > 0) & (spaced - 1 <= allowed) & (counts >= _OUTLINE_MIN_WORDS)
+        parts = row_hashes(hashes, cuts).astype(np.uint16).reshape(spaced.shape)
+        return (parts << 1 | is_free).view(np.int64)
+
     def buckets(self, items: pa.RecordBatch) -> np.ndarray:
+        """The keys of each line's SimHash and of its outline."""
+        parts = to_matrix(items["outline"]).view(np.uint16)
+        hashed = mix(parts + salts(_OUTLINE_PARTS, seed=1))
+        others = (hashed.sum(axis=1, keepdims=True) - hashed).view(np.int64)
+        # Where a part must not be left out, the line's id makes a key that no other line has.
+        others += np.where(parts & 1, 0, items["id"].to_numpy()[:, None])
+        return np.hstack([self.block_keys(to_matrix(items["sketch"])), others])
+
+    def block_keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """One key for each choice of all but ``radius`` blocks."""
-        blocks = to_matrix(items["sketch"]).view(f"u{self.bits // self.blocks // 8}")
+        blocks = fingerprints.view(f"u{self.bits // self.blocks // 8}")
         hashed = mix(blocks + salts(self.blocks))
         choices = np.array(list(combinations(range(self.blocks), self.blocks - self.radius)))
         return sum(hashed[:, chosen] for chosen in choices.T).view(np.int64)
@@ -138,14 +167,14 @@ def remove_repeated_lines(documents: DataFrame, settings: FuzzyLines = FuzzyLine
     """
     texts = keyed_texts(documents)
     lines = store(_fingerprinted_lines(texts, settings))
-    first = F.min(F.struct(*_PLACE, "sketch")).alias("first")
+    first = F.min(F.struct(*_PLACE, *_SIGNATURE)).alias("first")
     distinct = lines.groupBy("id").agg(first, F.count("*").alias("n"))
     distinct = store(distinct.select("id", "n", "first.*"))
 
     groups = store(similar_groups(distinct, lambda rows: _add_line_texts(rows, texts), settings))
     keepers = _keepers(distinct, groups)
     removed = (
-        splittable_join(lines.drop("sketch"), keepers, ["id"], "inner")
+        splittable_join(lines.drop(*_SIGNATURE), keepers, ["id"], "inner")
         .where(F.struct(*_PLACE) != F.col("keeper"))
         .groupBy(*DOCUMENT_KEY)
         .agg(F.sort_array(F.collect_set("line_no")).alias("removed_lines"))
@@ -154,7 +183,7 @@ def remove_repeated_lines(documents: DataFrame, settings: FuzzyLines = FuzzyLine
 
 
 def _fingerprinted_lines(texts: DataFrame, settings: FuzzyLines) -> DataFrame:
-    """The place and SimHash of each line with words, and a hash of its normal form as ``id``."""
+    """Place, SimHash and outline of each line with words, and its normal form's hash as ``id``."""
 
     def fingerprint(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
@@ -167,14 +196,16 @@ def _fingerprinted_lines(texts: DataFrame, settings: FuzzyLines) -> DataFrame:
                     ranges(0, n_lines)[worded],
                     row_hashes(hashes, words.bounds)[worded].view(np.int64),
                     to_lists(settings.fingerprints(hashes, words.counts[worded])),
+                    to_lists(settings.outlines(words, hashes)[worded]),
                 )
 
-    ddl = "doc_id long, version long, line_no int, id long, sketch array<long>"
+    ddl = "doc_id long, version long, line_no int, id long, sketch array<long>, outline array<long>"
     return map_batches(texts, fingerprint, ddl)
 
 
 def _add_line_texts(lines: DataFrame, texts: DataFrame) -> DataFrame:
-    wanted = lines.groupBy(*DOCUMENT_KEY).agg(F.collect_list(F.struct("line_no", "id", "sketch")))
+    line = F.struct("line_no", "id", *_SIGNATURE)
+    wanted = lines.groupBy(*DOCUMENT_KEY).agg(F.collect_list(line))
     joined = texts.join(wanted.toDF(*DOCUMENT_KEY, "wanted"), DOCUMENT_KEY)
     split = joined.dropDuplicates(DOCUMENT_KEY).select("wanted", F.split("text", "\n").alias("all"))
     # The one-element array makes Spark split a text once, not once per wanted line.

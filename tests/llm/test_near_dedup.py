@@ -80,11 +80,28 @@ def test_fingerprints_within_the_radius_always_share_a_key():
     prints = salts(2000).reshape(-1, 2)
     flips = rng.permuted(np.tile(np.arange(128) < settings.radius, (1000, 1)), axis=1)
     near = prints ^ np.packbits(flips, axis=1).view(np.uint64)
-    first, second = (
-        settings.buckets(pa.record_batch({"sketch": to_lists(rows.view(np.int64))}))
-        for rows in (prints, near)
-    )
-    assert (first == second).any(axis=1).all()
+    assert (settings.block_keys(prints) == settings.block_keys(near)).any(axis=1).all()
+
+
+def test_an_outline_leaves_out_a_short_variable_part_but_not_a_long_one():
+    lines = [f"posted in the news by {name}" for name in ("kim", "alex", "a" * 30, "b" * 30)]
+    settings, words = FuzzyLines(), plain_words(pa.array(lines))
+    columns = {
+        "id": salts(len(lines)).view(np.int64),
+        "sketch": to_lists(salts(2 * len(lines)).view(np.int64).reshape(-1, 2)),
+        "outline": to_lists(settings.outlines(words, words.hashes())),
+    }
+    keys = settings.buckets(pa.record_batch(columns))
+    assert [(a, b) for a, b in combinations(range(4), 2) if {*keys[a]} & {*keys[b]}] == [(0, 1)]
+
+
+def test_a_mistyped_word_is_found_in_lines_of_any_length(spark):
+    rng, texts = random.Random(7), {}
+    for n_words in (8, 16, 32, 64):
+        lines = [prose(rng, n_words) for _ in range(100)]
+        texts[n_words] = "\n".join(lines + [line.replace("a", "e", 1) for line in lines])
+    removed = by_id(remove_repeated_lines(documents(spark, texts)), "removed_lines")
+    assert all(min(numbers) >= 100 and len(numbers) >= 95 for numbers in removed.values())
 
 
 def test_each_connected_group_of_lines_keeps_its_first_occurrence(spark):
@@ -97,10 +114,12 @@ def test_each_connected_group_of_lines_keeps_its_first_occurrence(spark):
 
     words = plain_words(pa.array(lines))
     blocks = settings.fingerprints(words.hashes(), words.counts).view(np.uint16)
+    eighth_of_word = np.searchsorted(30 * np.arange(8) // 8, np.arange(30), side="right")
+    table = np.array([line.split() for line in lines])
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if (blocks[a] == blocks[b]).sum() >= 2
+        if ((blocks[a] == blocks[b]).sum() >= 2 or len({*eighth_of_word[table[a] != table[b]]}) < 2)
         and 5 * brute_force.edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
     ]
     firsts = set(brute_force.components(range(len(lines)), links).values())
