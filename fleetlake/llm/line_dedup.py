@@ -70,10 +70,10 @@ class FuzzyLines:
     ``bits * (blocks - radius) / blocks`` bits, 32 by default; raise ``bits`` once a corpus has
     billions of distinct lines, so that unrelated lines still rarely meet.
 
-    Lines that differ in one replaced word nearly always meet by their outlines. Other edits rest on
-    the SimHash: with the defaults, a pair is compared about 4 times in 10 if one word in 16
-    differs, 7 times if one in 32 and 9 times if one in 64. A ``radius`` of 7 makes the first 8 in
-    10, but its keys of 16 bits suit only small corpora.
+    Similar lines that differ in one replaced word mostly meet by their outlines: about 8 in 10 at 8
+    to 10 words, 19 in 20 at 16 and nearly all from 32 on. Other edits rest on the SimHash, which by
+    default finds about 4 pairs in 10 if one word in 16 differs, 7 if one in 32 and 9 if one in 64.
+    A ``radius`` of 7 makes the first 8 in 10, but its keys of 16 bits suit only small corpora.
     """
 
     min_percent: int = 80
