@@ -50,6 +50,26 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edge)
 
 
+def repeated_places(hashes: np.ndarray) -> np.ndarray:
+    """The places of the int64 ``hashes`` that occur more than once.
+
+    Sorting values is much faster than sorting places by them, so each hash first gives up its low
+    bits for its place. Only those that then agree with a neighbour are compared in full.
+    """
+    low = (1 << len(hashes).bit_length()) - 1
+    tagged = (hashes & ~low) | np.arange(len(hashes))
+    tagged.sort()
+    alike = tagged[_has_equal_neighbour(tagged | low)] & low
+    alike = alike[np.argsort(hashes[alike], kind="stable")]
+    return alike[_has_equal_neighbour(hashes[alike])]
+
+
+def _has_equal_neighbour(values: np.ndarray) -> np.ndarray:
+    equal = np.zeros(len(values) + 1, dtype=bool)
+    equal[1:-1] = values[1:] == values[:-1]
+    return equal[:-1] | equal[1:]
+
+
 def row_sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """The sum of each row's values; 0 for an empty row."""
     filled = np.flatnonzero(np.diff(bounds))

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.llm.arrays import mix, run_bounds
+from fleetlake.llm.arrays import mix, repeated_places, run_bounds
 from fleetlake.llm.frames import Batches, Columns, map_batches, partition_count
 
 PARCELS = "part int, width int, n_records int, content binary"
@@ -94,9 +94,7 @@ def _gathered(pieces: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
 
 def _repeats(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of all records but the least of each key, and of that least one for each."""
-    order = np.argsort(records[0])
-    sizes = np.diff(run_bounds(records[0][order]))
-    shared = order[np.repeat(sizes > 1, sizes)]
+    shared = repeated_places(records[0])
     shared = shared[np.lexsort(records[::-1].take(shared, axis=1))]
     bounds = run_bounds(records[0][shared])
     least = np.repeat(shared[bounds[:-1]], np.diff(bounds))
