@@ -33,7 +33,7 @@ def edit_distance(first: str, second: str) -> int:
 def _guided_distance(first: str, second: str) -> int:
     """The edits of one quickly found alignment, which is at or near the distance for similar texts.
 
-    Equal ends are trimmed, and what is left is split where its middle occurs in the other text.
+    Equal ends are trimmed, and what is left is split where a piece of it occurs in both texts.
     """
     edits, pending = 0, [(first, second)]
     while pending:
@@ -41,15 +41,23 @@ def _guided_distance(first: str, second: str) -> int:
         for _ in ("front", "back"):
             shared = _common_prefix(first, second)
             first, second = first[shared:][::-1], second[shared:][::-1]
-        middle = (len(first) - _ANCHOR_LETTERS) // 2
-        found = second.find(first[middle : middle + _ANCHOR_LETTERS]) if middle > 0 else -1
-        if found < 0:
-            edits += max(len(first), len(second))
+        if anchor := _anchor(first, second):
+            here, there = anchor
+            pending += [(first[:here], second[:there]), (first[here:], second[there:])]
         else:
-            pending += [(first[:middle], second[:found]), (first[middle:], second[found:])]
+            edits += max(len(first), len(second))
     return edits
 
 
+def _anchor(first: str, second: str) -> tuple[int, int] | None:
+    """Where a piece from inside ``first`` starts in each text. An edit may spoil any one piece."""
+    for quarters in (2, 1, 3):
+        here = (len(first) - _ANCHOR_LETTERS) * quarters // 4
+        if here > 0 and (there := second.find(first[here : here + _ANCHOR_LETTERS])) >= 0:
+            return here, there
+    return None
+
+
 def _common_prefix(first: str, second: str) -> int:
     low, high = 0, min(len(first), len(second)) if first[:1] == second[:1] else 0
     while low < high:
