@@ -27,6 +27,7 @@ from fleetlake.llm.arrays import to_lists, to_matrix, unit
 from fleetlake.llm.components import connected_components, local_components
 from fleetlake.llm.frames import Batches, Columns, attach, each_group, map_batches, store
 from fleetlake.llm.quantiser import (
+    CALIBRATION_PAIRS,
     SUBSPACE_DIMENSIONS,
     Quantiser,
     fit_quantiser,
@@ -52,8 +53,8 @@ def find_similar_vectors(
     Adds ``n_links``, the other rows linked directly, ``component_id``, the least ``vec_id`` that
     links reach, and ``kept``, which says that it is the row's own. About ``recall`` of the pairs
     right at the threshold are found, and more of the closer ones. The quantiser is fitted on a
-    sample of at most ``sample_values`` numbers, which bounds what is broadcast; every row is
-    indexed.
+    sample of at most ``sample_values`` numbers, which bounds what is broadcast, and the lists to
+    probe are counted on other rows; every row is indexed.
 
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing. Nor
     do rows without an id, whose ``component_id`` is null, or vectors of different lengths. Equal
@@ -102,10 +103,13 @@ def _search(
     if not count:
         return vectors.select("id", F.col("n").alias("n_links"), F.col("id").alias("root"))
     width = math.ceil(longest / SUBSPACE_DIMENSIONS) * SUBSPACE_DIMENSIONS
-    sample = _directions(_sample(vectors, count, max(1, sample_values // width)), width)
+    n_spare = count - min(CALIBRATION_PAIRS, count // 2)
+    n_fitted = max(1, min(sample_values // width, n_spare))
+    drawn = _directions(_sample(vectors, count, n_fitted + CALIBRATION_PAIRS), width)
+    sample, held_out = drawn[:n_fitted], drawn[n_fitted:]
     n_lists = max(1, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST))
     quantiser = fit_quantiser(sample, n_lists, min_cosine)
-    n_probes = sufficient_probes(quantiser, sample, min_cosine, recall)
+    n_probes = sufficient_probes(quantiser, held_out, min_cosine, recall)
     shared = vectors.sparkSession.sparkContext.broadcast(tuple(quantiser))
 
     indexed = map_batches(

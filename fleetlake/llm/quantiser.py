@@ -10,12 +10,12 @@ import numpy as np
 from fleetlake.llm.arrays import unit
 
 SUBSPACE_DIMENSIONS = 4
+CALIBRATION_PAIRS = 4000
 
 _CODES = 256
 _ROWS_PER_CODE = 32
 _LLOYD_STEPS = 8
 _CELLS_AT_ONCE = 1 << 20
-_CALIBRATION_PAIRS = 4000
 
 
 class Quantiser(NamedTuple):
@@ -70,17 +70,18 @@ def fit_quantiser(sample: np.ndarray, n_lists: int, min_cosine: float) -> Quanti
 
 
 def sufficient_probes(
-    quantiser: Quantiser, sample: np.ndarray, min_cosine: float, recall: float
+    quantiser: Quantiser, held_out: np.ndarray, min_cosine: float, recall: float
 ) -> int:
     """The lists to probe so that ``recall`` of the hardest pairs, right at the threshold, meet.
 
-    The pairs are made by turning sample vectors through the threshold's angle in a random
-    direction. A pair meets if either vector probes the list of the other. Only probing all gives a
-    recall of 1.
+    The pairs are made by turning ``held_out`` vectors through the threshold's angle in a random
+    direction. The quantiser must not have been fitted on them: a vector lies far closer to a centre
+    that it helped to form than other rows do. A pair meets if either vector probes the list of the
+    other. Only probing all gives a recall of 1.
     """
-    if recall >= 1:
+    if recall >= 1 or not len(held_out):
         return len(quantiser.centres)
-    vectors = np.resize(sample, (_CALIBRATION_PAIRS, sample.shape[1]))
+    vectors = np.resize(held_out, (CALIBRATION_PAIRS, held_out.shape[1]))
     aside = np.random.default_rng(0).standard_normal(vectors.shape)
     aside = unit(aside - vectors * (aside * vectors).sum(axis=1, keepdims=True))
     turned = min_cosine * vectors + math.sqrt(1 - min_cosine**2) * aside

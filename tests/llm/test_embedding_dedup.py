@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from fleetlake.llm.arrays import unit
 from fleetlake.llm.embedding_dedup import find_similar_vectors
@@ -43,6 +44,19 @@ def test_pairs_just_above_the_threshold_are_found_and_none_below(spark):
     assert all(found[n] == (0, n) for n in range(2700, 3000))
 
 
+@pytest.mark.parametrize("width", [64, 768])
+def test_recall_holds_on_a_table_many_times_the_size_of_the_sample(spark, width):
+    rng = np.random.default_rng(3)
+    base = unit(rng.standard_normal((1500, width)))
+    vectors = np.vstack([base, at_cosine(rng, base, 0.9001)])
+    expected = (vectors @ vectors.T >= 0.9).sum(axis=1) - 1
+    found = searched(spark, vectors, sample_values=200 * width)
+    n_links = np.array([found[n][0] for n in range(len(vectors))])
+    assert (n_links <= expected).all()
+    recall = n_links.sum() / expected.sum()
+    assert recall >= 0.98
+
+
 def test_a_crowded_list_counts_every_link_once(spark):
     rng = np.random.default_rng(2)
     centre = unit(rng.standard_normal((1, 10))).repeat(150, axis=0)
