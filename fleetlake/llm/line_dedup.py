@@ -10,6 +10,10 @@ One changed word moves a short line's SimHash far, so the same principle is also
 itself. Its *outline* has a hash for each eighth of its words, and lines are joined on every choice
 of seven. An eighth is left out only if the similarity allows all of it to differ, so lines that
 meet this way are linked, and a template with a long variable part does not crowd a bucket.
+
+Neither key survives scattered edits or an added word. So a line's *sketch* also has min-hash
+samples of its *grams*, its runs of a few bytes, which an edit spoils only where it stands. Lines
+are joined on triples of these samples too.
 """
 
 from __future__ import annotations
@@ -31,6 +35,7 @@ from fleetlake.llm.arrays import (
     owners,
     ranges,
     row_hashes,
+    row_sums,
     run_bounds,
     salts,
     to_lists,
@@ -60,20 +65,24 @@ _OUTLINE_PARTS = 8
 _OUTLINE_MIN_WORDS = 4
 _LOWEST_BIT_OF_EACH_BYTE = 0x0101010101010101
 _BYTE_LIMIT = 255
+_LONGEST_GRAM = 8
+_GRAM_SAMPLES = 128
+_SAMPLE_BITS = 16
+# The gaps between these all differ, so two triples share at most one sample.
+_TRIPLE = (0, 1, 3)
 
 
 @dataclass(frozen=True)
 class FuzzyLines:
     """The edit similarity that links lines, and the shape of the fingerprints that find them.
 
-    Every pair within ``radius`` bits is compared, and so is any other that shares a key. A key has
-    ``bits * (blocks - radius) / blocks`` bits, 32 by default; raise ``bits`` once a corpus has
-    billions of distinct lines, so that unrelated lines still rarely meet.
+    Every pair within ``radius`` bits meets, and so does any other that shares a key. A SimHash key
+    has ``bits * (blocks - radius) / blocks`` bits, 32 by default; raise ``bits`` once a corpus has
+    billions of distinct lines.
 
-    Similar lines that differ in one replaced word mostly meet by their outlines: about 8 in 10 at 8
-    to 10 words, 19 in 20 at 16 and nearly all from 32 on. Other edits rest on the SimHash, which by
-    default finds about 4 pairs in 10 if one word in 16 differs, 7 if one in 32 and 9 if one in 64.
-    A ``radius`` of 7 makes the first 8 in 10, but its keys of 16 bits suit only small corpora.
+    The search is by chance, the comparison exact. At 80 percent, nearly all pairs that differ in
+    replaced, added or dropped words meet. Pairs with typos in most of their words, more than about
+    one letter in ten, share few grams and are often missed.
     """
 
     min_percent: int = 80
@@ -90,12 +99,20 @@ class FuzzyLines:
     @property
     def n_buckets(self) -> int:
         """The keys per line."""
-        return math.comb(self.blocks, self.radius) + _OUTLINE_PARTS
+        return math.comb(self.blocks, self.radius) + _OUTLINE_PARTS + _GRAM_SAMPLES
 
     @property
     def max_distance(self) -> int:
-        """Fingerprints that are further apart than this share their key by chance."""
-        return max(self.radius, self.bits // 4)
+        """How far apart sketches lie if all allowed edits are single letters at random places."""
+        unspoiled = (self.min_percent / 100) ** _LONGEST_GRAM
+        # Sketches are noisy, so even a strict similarity allows half of the samples to differ.
+        agreeing = min(unspoiled / (2 - unspoiled), 0.5)
+        return math.ceil((self.bits + _GRAM_SAMPLES * _SAMPLE_BITS * (1 - agreeing)) / 2)
+
+    def sketches(self, words: Words, hashes: np.ndarray) -> np.ndarray:
+        """For each line with words, its SimHash followed by the samples of its grams."""
+        prints = self.fingerprints(hashes, words.counts[words.counts > 0])
+        return np.hstack([prints, _gram_samples(words).view(np.int64)])
 
     def fingerprints(self, words: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """The SimHash of the distinct words of each line; ``counts`` are the lines' lengths."""
@@ -128,13 +145,14 @@ class FuzzyLines:
         return (parts << 1 | is_free).view(np.int64)
 
     def buckets(self, items: pa.RecordBatch) -> np.ndarray:
-        """The keys of each line's SimHash and of its outline."""
+        """The keys of each line's SimHash, of its outline and of its grams."""
         parts = to_matrix(items["outline"]).view(np.uint16)
         hashed = mix(parts + salts(_OUTLINE_PARTS, seed=1))
         others = (hashed.sum(axis=1, keepdims=True) - hashed).view(np.int64)
         # Where a part must not be left out, the line's id makes a key that no other line has.
         others += np.where(parts & 1, 0, items["id"].to_numpy()[:, None])
-        return np.hstack([self.block_keys(to_matrix(items["sketch"])), others])
+        prints, samples = np.hsplit(to_matrix(items["sketch"]), [self.bits // 64])
+        return np.hstack([self.block_keys(prints), others, _gram_keys(samples.view(np.uint16))])
 
     def block_keys(self, fingerprints: np.ndarray) -> np.ndarray:
         """One key for each choice of all but ``radius`` blocks."""
@@ -182,8 +200,40 @@ def remove_repeated_lines(documents: DataFrame, settings: FuzzyLines = FuzzyLine
     return _without_lines(attach(documents, store(removed), document_key()))
 
 
+def _gram_samples(words: Words) -> np.ndarray:
+    """For each line with words, 16 bits of its least gram under each of many hash functions.
+
+    Longer lines take longer grams, or unrelated ones would share too many. The two halves of the
+    samples change their gram size at different lengths, so similar lines agree on one at least.
+    """
+    spaced = words.ends - words.starts + 1
+    letters = np.append(words.data, np.uint8(0))[ranges(words.starts, spaced)]
+    letters[np.cumsum(spaced) - 1] = ord(" ")
+    padded = np.pad(letters, (0, _LONGEST_GRAM))
+    eight_from = np.ndarray(len(letters), dtype="<u8", buffer=padded, strides=(1,))
+    lengths = row_sums(spaced, words.bounds)[words.counts > 0]
+    doublings = np.frexp(lengths)[1]
+
+    samples = []
+    for half, factors in enumerate(salts(_GRAM_SAMPLES, seed=2).astype(np.uint32).reshape(2, -1)):
+        sizes = np.minimum(doublings - (doublings + half) % 2, _LONGEST_GRAM)
+        n_grams = lengths - sizes + 1
+        surplus = np.repeat((64 - 8 * sizes).astype(np.uint64), n_grams)
+        grams = mix(eight_from[ranges(bounds_of(lengths)[:-1], n_grams)] << surplus)
+        grams, firsts = grams.astype(np.uint32), bounds_of(n_grams)[:-1]
+        samples += [np.minimum.reduceat(grams * factor, firsts) for factor in factors | 1]
+    return np.stack(samples, axis=1).astype(np.uint16)
+
+
+def _gram_keys(samples: np.ndarray) -> np.ndarray:
+    """One key for each sample together with two others of its half."""
+    halves = np.hsplit(mix(samples + salts(samples.shape[1], seed=3)), 2)
+    keys = [sum(np.roll(half, step, axis=1) for step in _TRIPLE) for half in halves]
+    return np.hstack(keys).view(np.int64)
+
+
 def _fingerprinted_lines(texts: DataFrame, settings: FuzzyLines) -> DataFrame:
-    """Place, SimHash and outline of each line with words, and its normal form's hash as ``id``."""
+    """Place, sketch and outline of each line with words, and its normal form's hash as ``id``."""
 
     def fingerprint(batches: Batches) -> Iterator[Columns]:
         for batch in slices(batches):
@@ -195,7 +245,7 @@ def _fingerprinted_lines(texts: DataFrame, settings: FuzzyLines) -> DataFrame:
                     *(batch[name].take(owners(n_lines)[worded]) for name in DOCUMENT_KEY),
                     ranges(0, n_lines)[worded],
                     row_hashes(hashes, words.bounds)[worded].view(np.int64),
-                    to_lists(settings.fingerprints(hashes, words.counts[worded])),
+                    to_lists(settings.sketches(words, hashes)),
                     to_lists(settings.outlines(words, hashes)[worded]),
                 )
 

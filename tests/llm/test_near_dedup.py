@@ -1,7 +1,7 @@
 """Groups of similar documents and lines, against brute force."""
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import salts, to_lists
 from fleetlake.llm.components import connected_components
+from fleetlake.llm.edit_distance import edit_distance
 from fleetlake.llm.frames import store
 from fleetlake.llm.line_dedup import FuzzyLines, remove_repeated_lines
 from fleetlake.llm.linking import similar_groups
@@ -104,23 +105,40 @@ def test_a_mistyped_word_is_found_in_lines_of_any_length(spark):
     assert all(min(numbers) >= 100 and len(numbers) >= 95 for numbers in removed.values())
 
 
+def test_scattered_edits_and_shifts_are_found_down_to_the_threshold(spark):
+    # The lines and their corruptions are made up for the test.
+    rng, texts = random.Random(8), {}
+    changes = [
+        lambda word: prose(rng, 1),
+        lambda word: f"{word} {prose(rng, 1)}",
+        lambda word: "",
+        lambda word: rng.choice([prose(rng, 1), f"{prose(rng, 1)} {word}", "", f"x{word[1:]}"]),
+    ]
+    for change, n_words, _ in product(changes, (8, 16, 32, 64), range(20)):
+        line = altered = prose(rng, n_words)
+        while 5 * edit_distance(line, altered) <= max(len(line), len(altered)):
+            furthest, words = altered, altered.split()
+            place = rng.randrange(len(words))
+            words[place : place + 1] = change(words[place]).split()
+            altered = " ".join(words)
+        texts[len(texts)] = f"{line}\n{furthest}"
+    removed = list(by_id(remove_repeated_lines(documents(spark, texts)), "removed_lines").values())
+    assert all(numbers in ([], [1]) for numbers in removed)
+    assert removed.count([1]) >= 0.98 * len(texts)
+
+
 def test_each_connected_group_of_lines_keeps_its_first_occurrence(spark):
-    rng, settings = random.Random(5), FuzzyLines()
+    rng = random.Random(5)
     lines = [prose(rng, 30) for _ in range(10)]
     lines += [" ".join(rng.sample(line.split(), 30)) for line in lines[:3]]
     while len(lines) < 60:
         lines.append(edited(rng, rng.choice(lines), rng.choice((0, 1, 1))))
     rng.shuffle(lines)
 
-    words = plain_words(pa.array(lines))
-    blocks = settings.fingerprints(words.hashes(), words.counts).view(np.uint16)
-    eighth_of_word = np.searchsorted(30 * np.arange(8) // 8, np.arange(30), side="right")
-    table = np.array([line.split() for line in lines])
     links = [
         (a, b)
         for a, b in combinations(range(len(lines)), 2)
-        if ((blocks[a] == blocks[b]).sum() >= 2 or len({*eighth_of_word[table[a] != table[b]]}) < 2)
-        and 5 * brute_force.edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
+        if 5 * brute_force.edit_distance(lines[a], lines[b]) <= max(len(lines[a]), len(lines[b]))
     ]
     firsts = set(brute_force.components(range(len(lines)), links).values())
     assert len(firsts) < len(set(lines)) - 10
