@@ -1,14 +1,9 @@
-"""Finding benchmark items inside documents by the SimHash of item-sized windows.
-
-1. Each item is given a window size, the largest on a ladder that it fills. The rungs are a quarter
-   apart, so a few sizes serve items of every length. Every window of that size in the item is
-   fingerprinted with a 64-bit SimHash of its words.
-2. Every window of those sizes in every document is fingerprinted too, from running sums.
-3. Fingerprints are cut into four blocks. Two that are within the radius differ in some block by at
-   most a quarter of it, so an index of the items' blocks and their near values finds all such
-   pairs.
-4. The stretch of the document that lines up with the whole item is compared with it exactly, on
-   weighted word shingles.
+"""Finding benchmark items inside documents by their weighted word shingles.
+
+1. An item's *anchors* are its heaviest shingles, so many that the others together weigh too little
+   for a match. Every match holds one, however the item was shortened or edited.
+2. Every shingle of every document is looked up among the anchors.
+3. Where a document holds an anchor, all its stretches of that item's length are weighed exactly.
 
 The items are broadcast and the documents are never shuffled.
 """
@@ -19,7 +14,7 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache, cached_property, partial
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -28,13 +23,13 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.arrays import bounds_of, mix, ranges, window_hashes
+from fleetlake.llm.arrays import run_bounds, window_hashes
 from fleetlake.llm.frames import Columns, annotate, store, total, whole_text
 from fleetlake.llm.words import plain_words
 
-_BLOCKS = 4
-_BLOCK_VALUES = 1 << 16
-_WINDOWS_AT_ONCE = 4096
+_FILTER_SLOTS = 1 << 21
+# Weights are whole numbers, so that no rounding in a sum decides a match at the threshold.
+_WEIGHT_SCALE = 1 << 40
 _MATCHES = "array<struct<item_id: long, first_word: long, n_words: long, similarity: double>>"
 
 
@@ -42,7 +37,6 @@ def find_benchmark_items(
     documents: DataFrame,
     benchmark: DataFrame,
     *,
-    radius: int = 7,
     shingle_words: int = 5,
     min_similarity: float = 0.75,
     index_bytes: int = 1 << 20,
@@ -52,20 +46,23 @@ def find_benchmark_items(
     Words are compared without case or punctuation. A match has the ``item_id``, where the best
     stretch lies, in such words, and its similarity: the share of the item's shingle weight that the
     stretch holds. A shingle weighs less the more items have it, so that a prompt common to many
-    items says little. An item shorter than a shingle must be there whole.
+    items says little. An item shorter than a shingle must be there whole. A stretch has as many
+    words as the item, or is the whole text if that has fewer.
 
     Items without words match nothing, nor do null or empty documents. An item without an id is
     reported with a null one, and repeated items count once. Of equally good stretches the first is
     reported. A benchmark of more than ``index_bytes`` is broadcast in shards of about that size,
     with one pass over the documents for each; shingles are weighed within their shard.
     """
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     n_shards = max(1, math.ceil(total(items, F.octet_length("text") + 8) / index_bytes))
     marked = documents.withColumn("matches", F.array().cast(_MATCHES))
     for shard in range(n_shards):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
         shared = documents.sparkSession.sparkContext.broadcast(list(map(tuple, part.collect())))
-        finder = _Finder(shared, radius, shingle_words, min_similarity)
+        finder = _Finder(shared, shingle_words, min_similarity)
         inputs = [whole_text(), F.col("matches")]
         marked = store(marked) if shard else marked
         marked = annotate(marked, inputs, finder.add_matches, f"matches {_MATCHES}")
@@ -74,74 +71,81 @@ def find_benchmark_items(
     )
 
 
-def window_size(n_words: int) -> int:
-    """The largest rung that an item of ``n_words`` fills. Rungs are odd, so no bit is ever tied."""
-    size = 1
-    while (larger := max(size + 2, (size * 5 // 4) | 1)) <= n_words:
-        size = larger
-    return size
-
-
-class RunningBits:
-    """Running counts of each bit over some word hashes, which give any window's SimHash."""
-
-    def __init__(self, hashes: np.ndarray, widest: int) -> None:
-        # Several counters share a 64-bit sum. Carries between them cancel in a window's difference.
-        self._counter = np.min_scalar_type(widest)
-        bits = np.unpackbits(mix(hashes).view(np.uint8)).astype(self._counter, copy=False)
-        packed = bits.view(np.uint64).reshape(-1, 8 * self._counter.itemsize)
-        self._sums = np.zeros((len(hashes) + 1, packed.shape[1]), dtype=np.uint64)
-        np.cumsum(packed, axis=0, out=self._sums[1:])
-
-    def fingerprints(self, size: int) -> np.ndarray:
-        """The SimHash of every window of ``size`` words, by its first word."""
-        counts = (self._sums[size:] - self._sums[:-size]).view(self._counter)
-        return np.packbits(counts > size // 2).view(np.uint64)
-
-
-class HammingIndex:
-    """A multi-index that finds every stored fingerprint within ``radius`` bits of a given one."""
-
-    def __init__(self, fingerprints: np.ndarray, radius: int) -> None:
-        self._fingerprints, self._radius = fingerprints, radius
-        values = np.arange(_BLOCK_VALUES, dtype=np.uint16)
-        flips = values[np.bitwise_count(values) <= radius // _BLOCKS]
-        near = (self._blocks(fingerprints)[:, None] ^ flips).ravel()
-        counts = np.bincount(near, minlength=_BLOCKS * _BLOCK_VALUES)
-        self._filled, self._bounds = counts > 0, bounds_of(counts).astype(np.int32)
-        self._entries = (np.argsort(near) // (_BLOCKS * len(flips))).astype(np.int32)
-
-    @staticmethod
-    def _blocks(fingerprints: np.ndarray) -> np.ndarray:
-        """The blocks of one fingerprint after the other, each with a range of values of its own."""
-        places = np.tile(_BLOCK_VALUES * np.arange(_BLOCKS), len(fingerprints))
-        return np.add(places, fingerprints.view(np.uint16), out=places)
-
-    def search(self, fingerprints: np.ndarray) -> set[tuple[int, int]]:
-        """The places of each given and stored fingerprint that are within the radius."""
-        blocks = self._blocks(fingerprints)
-        hits = np.flatnonzero(self._filled.take(blocks))
-        starts = self._bounds.take(blocks[hits])
-        counts = self._bounds.take(blocks[hits] + 1) - starts
-        asked, stored = np.repeat(hits // _BLOCKS, counts), self._entries[ranges(starts, counts)]
-        distances = np.bitwise_count(fingerprints[asked] ^ self._fingerprints.take(stored))
-        near = np.flatnonzero(distances <= self._radius)
-        return set(zip(asked[near].tolist(), stored[near].tolist()))
+def _shingled(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, set[int]]]:
+    """For each item, its number of words and its shingles."""
+    words = plain_words(texts)
+    hashes = words.hashes()
+    for start, end in pairwise(words.bounds.tolist()):
+        width = max(1, min(shingle_words, end - start))
+        yield end - start, set(window_hashes(hashes[start:end], width).view(np.int64).tolist())
 
 
 @dataclass(eq=False)
 class _Item:
-    """An item's word hashes, the words per shingle, and the weight of each of its shingles."""
+    """An item's length and the weight of each of its shingles."""
 
     item_id: int | None
-    words: np.ndarray
-    width: int
-    weights: dict[int, float]
+    n_words: int
+    weights: dict[int, int]
+
+    def anchors(self, min_similarity: float) -> Iterator[int]:
+        """The heaviest shingles, until the others cannot reach ``min_similarity``."""
+        left = whole = sum(self.weights.values())
+        for shingle in sorted(self.weights, key=self.weights.get, reverse=True):
+            if left / whole < min_similarity:
+                return
+            left -= self.weights[shingle]
+            yield shingle
+
+    def best_stretch(self, places: dict[int, list[int]], width: int) -> tuple[float, int]:
+        """Similarity and first word of the best stretch in a text with shingles at ``places``."""
+        hits = sorted((at, key) for key in self.weights.keys() & places for at in places[key])
+        inside: Counter[int] = Counter()
+        held = oldest = most = first_word = 0
+        # Weight is gained only where a shingle ends, so no other stretch is the first of the best.
+        for place, entering in hits:
+            start = max(place + width - self.n_words, 0)
+            held += 0 if inside[entering] else self.weights[entering]
+            inside[entering] += 1
+            while hits[oldest][0] < start:
+                leaving = hits[oldest][1]
+                inside[leaving] -= 1
+                held -= 0 if inside[leaving] else self.weights[leaving]
+                oldest += 1
+            if held > most:
+                most, first_word = held, start
+        return most / sum(self.weights.values()), first_word
+
+
+class _Index:
+    """The shingles and anchors of the items whose shingles have ``width`` words."""
+
+    def __init__(self, items: list[_Item], width: int, min_similarity: float) -> None:
+        self.width = width
+        self._shingles = np.unique([shingle for item in items for shingle in item.weights])
+        self._filled = np.zeros(_FILTER_SLOTS, dtype=bool)
+        self._filled[self._shingles & (_FILTER_SLOTS - 1)] = True
+        self._anchored = defaultdict(list)
+        for item in items:
+            for shingle in item.anchors(min_similarity):
+                self._anchored[shingle].append(item)
 
-    def similarity(self, shingles: np.ndarray) -> float:
-        """The share of the item's weight that lies on ``shingles``."""
-        held = self.weights.keys() & shingles.tolist()
-        return math.fsum(map(self.weights.get, held)) / math.fsum(self.weights.values())
+    def candidates(
+        self, hashes: np.ndarray, bounds: np.ndarray
+    ) -> Iterator[tuple[int, _Item, dict[int, list[int]]]]:
+        """Each text and item with a common anchor, and where the text has the items' shingles."""
+        shingles = window_hashes(hashes, self.width).view(np.int64)
+        hits = np.flatnonzero(self._filled.take(shingles & (_FILTER_SLOTS - 1)))
+        known = self._shingles.take(self._shingles.searchsorted(shingles[hits]), mode="clip")
+        rows = bounds.searchsorted(hits, side="right") - 1
+        is_held = (known == shingles[hits]) & (hits + self.width <= bounds[rows + 1])
+        hits, rows = hits[is_held], rows[is_held]
+        for start, end in pairwise(run_bounds(rows)):
+            row, own, places = int(rows[start]), hits[start:end], defaultdict(list)
+            for shingle, place in zip(shingles[own].tolist(), (own - bounds[row]).tolist()):
+                places[shingle].append(place)
+            for item in {item for shingle in places for item in self._anchored.get(shingle, ())}:
+                yield row, item, places
 
 
 @dataclass
@@ -149,65 +153,37 @@ class _Finder:
     """Searches documents for a broadcast shard of items. Its index is built where it is used."""
 
     shard: Broadcast
-    radius: int
     shingle_words: int
     min_similarity: float
 
-    @cached_property
-    def _items(self) -> list[_Item]:
-        words = plain_words(pa.array([text for _, text in self.shard.value], pa.string()))
-        hashes, items = words.hashes(), []
-        for (item_id, _), (start, end) in zip(self.shard.value, pairwise(words.bounds.tolist())):
-            if width := min(self.shingle_words, end - start):
-                shingles = window_hashes(hashes[start:end], width).tolist()
-                items.append(_Item(item_id, hashes[start:end], width, dict.fromkeys(shingles)))
-        holders = Counter(shingle for item in items for shingle in item.weights)
-        for item in items:
-            item.weights = {key: math.log1p(len(items) / holders[key]) for key in item.weights}
-        return items
+    def _items(self) -> Iterator[_Item]:
+        rows = self.shard.value
+        texts = pa.array([text for _, text in rows], pa.string())
+        shingled = list(_shingled(texts, self.shingle_words))
+        n_items = sum(n_words > 0 for n_words, _ in shingled)
+        holders = Counter(shingle for _, shingles in shingled for shingle in shingles)
+
+        def weight(shingle: int) -> int:
+            return round(_WEIGHT_SCALE * math.log1p(n_items / holders[shingle]))
+
+        for (item_id, _), (n_words, shingles) in zip(rows, shingled):
+            if n_words:
+                yield _Item(item_id, n_words, {shingle: weight(shingle) for shingle in shingles})
 
     @cached_property
-    def _indexes(self) -> dict[int, tuple[HammingIndex, list[tuple[_Item, int]]]]:
-        """By window size, the index and each of its entries' item and offset in that item."""
-        fingerprints, entries = defaultdict(list), defaultdict(list)
-        for item in self._items:
-            size = window_size(len(item.words))
-            fingerprints[size].append(RunningBits(item.words, size).fingerprints(size))
-            entries[size] += [(item, offset) for offset in range(len(item.words) - size + 1)]
-        return {
-            size: (HammingIndex(np.concatenate(fingerprints[size]), self.radius), entries[size])
-            for size in entries
-        }
+    def _indexes(self) -> list[_Index]:
+        by_width = defaultdict(list)
+        for item in self._items():
+            by_width[min(self.shingle_words, item.n_words)].append(item)
+        return [_Index(items, width, self.min_similarity) for width, items in by_width.items()]
 
     def add_matches(self, texts: pa.Array, earlier: pa.Array) -> Columns:
         words = plain_words(texts)
-        hashes = words.hashes()
-        shingles = cache(partial(window_hashes, hashes))
-        best: dict[tuple[int, _Item], tuple[float, int, int]] = {}
-        for row, item, start, end in self._candidates(hashes, words.bounds):
-            similarity = item.similarity(shingles(item.width)[start : max(end - item.width + 1, 0)])
-            if similarity >= self.min_similarity:
-                ranked = (-similarity, start - int(words.bounds[row]), end - start)
-                best[row, item] = min(ranked, best.get((row, item), ranked))
-        matches = earlier.to_pylist()
-        for (row, item), (negated, first_word, n_words) in best.items():
-            where = {"first_word": first_word, "n_words": n_words}
-            matches[row].append({"item_id": item.item_id, **where, "similarity": -negated})
+        hashes, lengths, matches = words.hashes(), words.counts.tolist(), earlier.to_pylist()
+        for index in self._indexes:
+            for row, item, places in index.candidates(hashes, words.bounds):
+                share, first_word = item.best_stretch(places, index.width)
+                if share >= self.min_similarity:
+                    where = {"first_word": first_word, "n_words": min(item.n_words, lengths[row])}
+                    matches[row].append({"item_id": item.item_id, **where, "similarity": share})
         return [matches]
-
-    def _candidates(
-        self, hashes: np.ndarray, bounds: np.ndarray
-    ) -> Iterator[tuple[int, _Item, int, int]]:
-        """Each text and item with near fingerprints, and the words that line up with the item."""
-        widest = max(self._indexes, default=1)
-        for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
-            running = RunningBits(hashes[first : first + _WINDOWS_AT_ONCE + widest - 1], widest)
-            found = set()
-            for size, (index, entries) in self._indexes.items():
-                for place, entry in index.search(running.fingerprints(size)[:_WINDOWS_AT_ONCE]):
-                    item, offset = entries[entry]
-                    row = int(bounds.searchsorted(first + place + size // 2, side="right")) - 1
-                    start = first + place - offset
-                    end = min(start + len(item.words), int(bounds[row + 1]))
-                    found.add((row, item, max(start, int(bounds[row])), end))
-            yield from found

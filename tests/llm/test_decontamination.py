@@ -1,34 +1,62 @@
 """Benchmark items planted in documents. The items are made up for the tests."""
 
+import math
 import random
+from collections import Counter
 
-import numpy as np
 import pytest
 
-from fleetlake.llm.arrays import mix, salts
-from fleetlake.llm.decontamination import HammingIndex, RunningBits, find_benchmark_items
+from fleetlake.llm.decontamination import find_benchmark_items
 from tests.builders import frame
+from tests.llm.brute_force import shingle_set
 from tests.llm.texts import by_id, documents, edited, prose
 
 ITEMS = "item_id long, text string"
 
 
-@pytest.mark.parametrize("size", [1, 13, 255, 601])
-def test_running_sums_give_the_simhash_of_every_window(size):
-    words = np.concatenate([salts(700), np.full(700, 5, dtype=np.uint64)])
-    bits = np.unpackbits(mix(words).view(np.uint8)).reshape(-1, 64)
-    votes = np.lib.stride_tricks.sliding_window_view(bits, size, axis=0).sum(axis=2)
-    expected = np.packbits(2 * votes > size).view(np.uint64)
-    assert np.array_equal(RunningBits(words, size).fingerprints(size), expected)
+def scanned(texts, items, min_similarity=0.75):
+    """The similarity of each document and item that match, from a scan of every stretch."""
+    shingles = {item_id: shingle_set(text) for item_id, text in items.items() if text}
+    holders = Counter(shingle for own in shingles.values() for shingle in own)
 
+    def weight(some):
+        return math.fsum(math.log1p(len(shingles) / holders[shingle]) for shingle in some)
 
-@pytest.mark.parametrize("radius", [0, 3, 7, 9])
-def test_the_index_finds_exactly_the_fingerprints_within_the_radius(radius):
-    stored = salts(300)
-    noise = np.packbits(np.random.default_rng(0).random((3000, 64)) < 0.08).view(np.uint64)
-    asked = np.tile(stored, 10) ^ noise
-    near = np.bitwise_count(asked[:, None] ^ stored) <= radius
-    assert HammingIndex(stored, radius).search(asked) == set(zip(*near.nonzero())) != set()
+    found = {}
+    for doc_id, text in texts.items():
+        words, held = text.split(), shingle_set(text)
+        for item_id, own in shingles.items():
+            if own & held:
+                size = len(items[item_id].split())
+                stretches = (" ".join(words[at : at + size]) for at in range(len(words)))
+                best = max(weight(own & shingle_set(stretch)) for stretch in stretches)
+                found[doc_id, item_id] = round(best / weight(own), 12)
+    return {pair: share for pair, share in found.items() if share >= min_similarity}
+
+
+def searched(spark, texts, items, **settings):
+    benchmark = frame(spark, ITEMS, items.items())
+    matches = by_id(find_benchmark_items(documents(spark, texts), benchmark, **settings), "matches")
+    return {(n, match.item_id): match.similarity for n in matches for match in matches[n]}
+
+
+@pytest.mark.parametrize("min_similarity", [0.75, 0.4])
+def test_shortened_and_edited_items_match_as_in_a_scan_of_every_stretch(spark, min_similarity):
+    rng, texts = random.Random(3), {}
+    items = {n: prose(rng, n) for n in range(15, 60)} | {0: " ".join([prose(rng, 7)] * 4)}
+    for item in items.values():
+        words = item.split()
+        cuts = [len(words) * percent // 100 for percent in (70, 80, 85, 90)]
+        parts = [words[:cut] for cut in cuts] + [words[-cut:] for cut in cuts]
+        parts += [edited(rng, item, 1).split(), words[:8] + words[9:], words[: cuts[0]] * 2]
+        parts += [[*words[:8], prose(rng, gap), *words[8:]] for gap in (1, 60)]
+        for part in parts:
+            before, after = (prose(rng, rng.choice((0, 20))) for _ in range(2))
+            texts[len(texts)] = " ".join([before, *part, after])
+    found = searched(spark, texts, items, min_similarity=min_similarity)
+    expected = scanned(texts, items, min_similarity)
+    assert len(found) == len(expected) > 200
+    assert found == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("index_bytes", [1 << 20, 3000], ids=["one shard", "several shards"])
