@@ -24,7 +24,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.llm.arrays import run_bounds, window_hashes
-from fleetlake.llm.frames import Columns, annotate, store, total, whole_text
+from fleetlake.llm.frames import (
+    Batches,
+    Columns,
+    annotate,
+    map_batches,
+    slices,
+    store,
+    total,
+    whole_text,
+)
 from fleetlake.llm.words import plain_words
 
 _FILTER_SLOTS = 1 << 21
@@ -52,16 +61,21 @@ def find_benchmark_items(
     Items without words match nothing, nor do null or empty documents. An item without an id is
     reported with a null one, and repeated items count once. Of equally good stretches the first is
     reported. A benchmark of more than ``index_bytes`` is broadcast in shards of about that size,
-    with one pass over the documents for each; shingles are weighed within their shard.
+    with one pass over the documents for each; shingles are weighed over the whole benchmark.
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text")).distinct()
     n_shards = max(1, math.ceil(total(items, F.octet_length("text") + 8) / index_bytes))
+    items = items.withColumn("shard", F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)))
+    n_items, holders = _count_holders(items, shingle_words)
     marked = documents.withColumn("matches", F.array().cast(_MATCHES))
     for shard in range(n_shards):
-        part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_shards)) == shard)
-        shared = documents.sparkSession.sparkContext.broadcast(list(map(tuple, part.collect())))
+        rows, counts = (
+            list(map(tuple, table.where(F.col("shard") == shard).drop("shard").collect()))
+            for table in (items, holders)
+        )
+        shared = documents.sparkSession.sparkContext.broadcast((rows, n_items, dict(counts)))
         finder = _Finder(shared, shingle_words, min_similarity)
         inputs = [whole_text(), F.col("matches")]
         marked = store(marked) if shard else marked
@@ -71,6 +85,20 @@ def find_benchmark_items(
     )
 
 
+def _count_holders(items: DataFrame, shingle_words: int) -> tuple[int, DataFrame]:
+    """How many items have words, and how many hold each shard's shingles, where several do."""
+
+    def shingle(batches: Batches) -> Iterator[Columns]:
+        for batch in slices(batches):
+            yield batch["shard"], [list(own) for _, own in _shingled(batch["text"], shingle_words)]
+
+    shingled = store(map_batches(items, shingle, "shard long, shingles array<long>"))
+    held = shingled.select("shard", F.explode("shingles").alias("shingle"))
+    repeated = held.groupBy("shingle").count().where("count > 1")
+    holders = held.distinct().join(repeated, "shingle").select("shard", "shingle", "count")
+    return shingled.where(F.size("shingles") > 0).count(), store(holders)
+
+
 def _shingled(texts: pa.Array, shingle_words: int) -> Iterator[tuple[int, set[int]]]:
     """For each item, its number of words and its shingles."""
     words = plain_words(texts)
@@ -157,16 +185,13 @@ class _Finder:
     min_similarity: float
 
     def _items(self) -> Iterator[_Item]:
-        rows = self.shard.value
+        rows, n_items, holders = self.shard.value
         texts = pa.array([text for _, text in rows], pa.string())
-        shingled = list(_shingled(texts, self.shingle_words))
-        n_items = sum(n_words > 0 for n_words, _ in shingled)
-        holders = Counter(shingle for _, shingles in shingled for shingle in shingles)
 
         def weight(shingle: int) -> int:
-            return round(_WEIGHT_SCALE * math.log1p(n_items / holders[shingle]))
+            return round(_WEIGHT_SCALE * math.log1p(n_items / holders.get(shingle, 1)))
 
-        for (item_id, _), (n_words, shingles) in zip(rows, shingled):
+        for (item_id, _), (n_words, shingles) in zip(rows, _shingled(texts, self.shingle_words)):
             if n_words:
                 yield _Item(item_id, n_words, {shingle: weight(shingle) for shingle in shingles})
 

@@ -89,6 +89,17 @@ def test_edited_items_are_found_but_a_shared_prompt_or_the_same_words_are_not(sp
     assert sum(found.values()) >= 48
 
 
+@pytest.mark.parametrize("index_bytes", [1 << 20, 2000], ids=["one shard", "several shards"])
+def test_shingles_are_weighed_over_the_whole_benchmark(spark, index_bytes):
+    rng = random.Random(4)
+    passages = [prose(rng, 12) for _ in range(5)]
+    texts = {n: prose(rng, 22 + n) for n in range(20)}
+    items = {n: f"{passages[n % 5]} {text}" for n, text in texts.items()} | {20: ""}
+    found, expected = searched(spark, texts, items, index_bytes=index_bytes), scanned(texts, items)
+    assert len(found) == len(expected) < len(texts)
+    assert found == pytest.approx(expected)
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     result = find_benchmark_items(documents(spark, {1: "a b"}), frame(spark, ITEMS, []))
     assert by_id(result, "contaminated") == {1: False}
