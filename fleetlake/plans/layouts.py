@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import total
 from fleetlake.functions.records import all_of
+from fleetlake.functions.times import MICROS_PER_HOUR
 from fleetlake.operators.frames import constant_rows
 from fleetlake.session import map_concurrently
 from fleetlake.sources.lake import READINGS, ScratchLake
@@ -31,13 +32,18 @@ def trial_copies(readings: Table) -> Iterator[dict[str, Table]]:
     """Copy the clustered silver table into the trial layouts, and drop the copies afterwards.
 
     The copies live in a scratch lake of their own. All three tables are given by layout name.
+    Each task reorders the files that it reads, so a copy needs no shuffle.
     """
     trials = ScratchLake(readings.spark)
 
     def copy(spec: TableSpec) -> Table:
         table = trials[spec]
         table.add_columns(readings.schema)
-        table.overwrite(readings.read())
+        rows = readings.read()
+        if not spec.sort_columns:
+            # The time of day interleaves days and devices, so the source's clustering is lost.
+            rows = rows.sortWithinPartitions(F.unix_micros("ts") % (24 * MICROS_PER_HOUR))
+        table.overwrite(rows, distributed=True)
         return table
 
     try:

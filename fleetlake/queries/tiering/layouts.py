@@ -38,7 +38,7 @@ def layout_scan_savings(spark: SparkSession, data_dir: str) -> DataFrame:
         "one_device": Question(["heart_rate"], month | {"device_id": (SAMPLE_DEVICE,) * 2}),
     }
     hot, cold = data.store_hot(lake), lake[COLD_READINGS]
-    cold.overwrite(stamp(hot.read(), "archived_at"))
+    cold.overwrite(stamp(hot.read(), "archived_at"), distributed=True)
     with trial_copies(hot) as tables:
         return scan_savings(tables | {"cold": cold}, questions)
 

@@ -11,10 +11,14 @@ from pyspark.sql import functions as F
 
 from fleetlake.days import DayRange, Days, on_days
 from fleetlake.schemas import ENTITIES, INPUT_TABLES
+from fleetlake.session import fit_tasks
 
 # Stands in for the latest day of a table without rows, so that every selection comes out empty.
 _NO_DAY = date(1970, 1, 1)
 
+# A reading takes about 4 bytes in a file and 130 in a sort, so a usual split would spill.
+_READING_BYTES_PER_TASK = 10 << 20
+
 
 class Batch(NamedTuple):
     """The four entities of one or more deliveries. Each row carries its delivery day as ``dt``."""
@@ -51,6 +55,9 @@ class Dataset:
     def delivered(self, entity: str, days: Days | None = None) -> DataFrame:
         """The raw rows of one entity, from all deliveries or from those of ``days``."""
         rows = self.table(f"bronze_{entity}")
+        if entity == "readings":
+            size = rows._jdf.queryExecution().analyzed().stats().sizeInBytes()
+            fit_tasks(self.spark, int(str(size)), _READING_BYTES_PER_TASK)
         return rows if days is None else rows.where(on_days("dt", days))
 
     def deliveries(self, days: Days | None = None) -> Batch:

@@ -169,13 +169,17 @@ class Table:
             rows = rows.where(~on_retired)
         self._insert(self.spec.distribute(rows), overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the days that occur in ``rows``, or all of an unpartitioned table."""
-        self._insert(self.spec.distribute(self._align(rows)))
+    def overwrite(self, rows: DataFrame, distributed: bool = False) -> None:
+        """Replace the days that occur in ``rows``, or all of an unpartitioned table.
 
-    def replace(self, rows: DataFrame, days: Days = ALL_DAYS) -> None:
+        Rows that are ``distributed`` in slices of days already, as those read from another table
+        of such slices are, are written without a shuffle.
+        """
+        self._insert(self._spread(self._align(rows), distributed))
+
+    def replace(self, rows: DataFrame, days: Days = ALL_DAYS, distributed: bool = False) -> None:
         """Make ``rows`` the content of exactly ``days``; a day that gets no row is emptied."""
-        rows = self.spec.distribute(self._confine(self._align(rows), days))
+        rows = self._spread(self._confine(self._align(rows), days), distributed)
         self._insert_and_clear(rows, self.days(days))
 
     def upsert(
@@ -184,6 +188,7 @@ class Table:
         days: Days,
         newest_by: str | None = None,
         discard: Column | None = None,
+        distributed: bool = False,
     ) -> None:
         """Replace the stored rows whose key recurs in ``rows`` and insert the others.
 
@@ -195,13 +200,14 @@ class Table:
             days: The days that may change.
             newest_by: A column whose greater value keeps a stored row from being replaced.
             discard: Selects stored rows of ``days`` to delete first.
+            distributed: As for :meth:`overwrite`; it counts if none of ``days`` is stored yet.
         """
         if not self.spec.unique:
             raise ValueError(f"{self.name} has no key to upsert by")
         incoming = self._confine(self._align(rows), days)
         stored_days = self.days(days)
         if not stored_days:
-            self._insert(self.spec.distribute(incoming))
+            self._insert(self._spread(incoming, distributed))
             return
         stored = self.scan(stored_days)
         if discard is not None:
@@ -251,6 +257,9 @@ class Table:
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partitions}")
         self.spark.catalog.refreshTable(self.name)
 
+    def _spread(self, rows: DataFrame, distributed: bool) -> DataFrame:
+        return rows if distributed else self.spec.distribute(rows)
+
     def _align(self, rows: DataFrame) -> DataFrame:
         return align_schema(rows, self.schema)
 
