@@ -18,8 +18,9 @@ from fleetlake.functions.numbers import quotient, share_of
 from fleetlake.functions.times import utc_hour
 from fleetlake.operators.frames import splittable_join, stack
 from fleetlake.operators.metrics import READINGS_PER_DAY
-from fleetlake.operators.running import shuffle_within
+from fleetlake.operators.running import shuffle_days_coarsely, shuffle_within
 from fleetlake.schemas import READING_KEY
+from fleetlake.sources.scratch import materialize
 
 ROW_FAULTS = ("duplicate", "out_of_range", "null_key", "orphan_device")
 
@@ -46,9 +47,25 @@ def _exact(rate: float) -> Fraction:
     return Fraction(rate).limit_denominator(10**6)
 
 
-def shuffle_readings(readings: DataFrame, seed: int) -> DataFrame:
-    """Put each day's readings in a random order, from which faults at any rate can be dealt."""
-    return shuffle_within(readings, ["event_date"], READING_KEY, seed, "row faults")
+def shuffle_readings(readings: DataFrame, seed: int, rate: float | None = None) -> DataFrame:
+    """Put each day's readings in a random order, from which faults at any rate can be dealt.
+
+    For a known ``rate`` far fewer rows need their exact place, and the faults stay the same: those
+    near a change of fault or variant, and the orphans, whose ids are made from it.
+    """
+    if rate is None:
+        return shuffle_within(readings, ["event_date"], READING_KEY, seed, "row faults")
+    share = _exact(rate)
+
+    def matters(first: Column, last: Column, size: Column) -> Column:
+        quota, orphans = share_of(size, share), ROW_FAULTS.index("orphan_device")
+        needed = (last > quota * orphans) & (first <= quota * (orphans + 1))
+        for number in range(len(ROW_FAULTS)):
+            for change in (quota * number + quotient(quota, 2), quota * (number + 1)):
+                needed |= (first <= change) & (change < last)
+        return needed
+
+    return shuffle_days_coarsely(readings, "event_date", READING_KEY, seed, "row faults", matters)
 
 
 def assign_faults(shuffled: DataFrame, rate: float) -> DataFrame:
@@ -108,7 +125,8 @@ def spoil_readings(assigned: DataFrame, devices: DataFrame, seed: int) -> DataFr
 
 def inject_row_faults(readings: DataFrame, devices: DataFrame, rate: float, seed: int) -> DataFrame:
     """One row per clean reading: its ``fault``, its values afterwards and its ``copies``."""
-    return spoil_readings(assign_faults(shuffle_readings(readings, seed), rate), devices, seed)
+    shuffled = shuffle_readings(readings, seed, rate)
+    return spoil_readings(assign_faults(shuffled, rate), devices, seed)
 
 
 def count_faults(injected: DataFrame) -> DataFrame:
@@ -129,7 +147,8 @@ def as_deliveries(injected: DataFrame) -> DataFrame:
 def delay_rows(readings: DataFrame, rate: float, seed: int, days: int = LATE_DAYS) -> DataFrame:
     """Hold back the afternoons of enough devices per day that about ``rate`` of the rows is late.
 
-    Adds ``device_drawn`` and the ``delivery_date``.
+    Adds ``device_drawn`` and the ``delivery_date``. ``readings`` are read twice: the drawn devices
+    are stored first, so that Spark sees how few they are and need not shuffle the readings.
     """
     sizes = readings.groupBy(*_DEVICE_DAY).agg(F.count("*").alias("readings"))
     shuffled = shuffle_within(sizes, ["event_date"], ["device_id"], seed, "delay", "readings")
@@ -139,7 +158,7 @@ def delay_rows(readings: DataFrame, rate: float, seed: int, days: int = LATE_DAY
     )
     late = F.col("device_drawn") & (utc_hour("ts") >= LATE_FROM_HOUR)
     return (
-        splittable_join(readings, drawn, _DEVICE_DAY, "left")
+        splittable_join(readings, materialize(drawn), _DEVICE_DAY, "left")
         .fillna({"device_drawn": False})
         .withColumn("delivery_date", F.date_add("event_date", F.when(late, days).otherwise(0)))
     )

@@ -7,7 +7,7 @@ group, so a key that holds a third of the rows is spread like any other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from fleetlake.functions.draws import ticket
 from fleetlake.functions.numbers import or_zero, quotient
 from fleetlake.operators.frames import splittable_join
+from fleetlake.sources.scratch import materialize
 
 _DRAW_BLOCKS_PER_TASK = 4
+_MIN_COARSE_BITS = 9
 
 # A block of the value histogram spans a factor of e ** (1 / 256), about 0.4%.
 _HISTOGRAM_RESOLUTION = 256
@@ -76,12 +78,10 @@ def shuffle_within(
     ``amounts``. ``identity`` must tell the rows of a group apart. The number of blocks follows the
     cluster's size and does not affect the result.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block_bits = (tasks * _DRAW_BLOCKS_PER_TASK - 1).bit_length()
     ticketed = rows.withColumns(
         {"_ticket": ticket(seed, purpose, [*keys, *identity]), "_one": F.lit(1)}
     )
-    block = F.shiftright("_ticket", 64 - block_bits)
+    block = F.shiftright("_ticket", 64 - _block_bits(rows))
     return running_totals(ticketed, keys, block, ["_ticket", *identity], ["_one", *amounts]).select(
         *rows.columns,
         F.col("_one_so_far").alias("draw"),
@@ -90,6 +90,40 @@ def shuffle_within(
     )
 
 
+def shuffle_days_coarsely(
+    rows: DataFrame,
+    day: str,
+    identity: Sequence[str],
+    seed: int,
+    purpose: str,
+    matters: Callable[[Column, Column, Column], Column],
+) -> DataFrame:
+    """:func:`shuffle_within` each ``day``, with an exact ``draw`` only where the order matters.
+
+    ``matters`` is asked about the first and last draw of a block and the size of its day. Only the
+    blocks that it accepts are shuffled. Other rows stay where they are and get their block's first
+    draw. ``rows`` are read three times.
+    """
+    ticketed = rows.withColumn("_ticket", ticket(seed, purpose, [day, *identity]))
+    bits = max(_block_bits(rows), _MIN_COARSE_BITS)
+    blocked = ticketed.withColumn("_block", F.shiftright("_ticket", 64 - bits))
+    piece, whole_day = [day, "_block"], Window.partitionBy(day)
+    last, size = (F.sum("count").over(span) for span in (whole_day.orderBy("_block"), whole_day))
+    first = last - F.col("count") + 1
+    places = {"draw": first, "group_size": size, "_matters": matters(first, last, size)}
+    blocks = materialize(blocked.groupBy(*piece).count().withColumns(places).drop("count"))
+    # The blocks grow with the calendar and the cluster, not with the rows.
+    placed = blocked.join(F.broadcast(blocks), piece)
+    inside = F.row_number().over(Window.partitionBy(*piece).orderBy("_ticket", *identity))
+    ordered = placed.where("_matters").withColumn("draw", F.col("draw") + inside - 1)
+    return placed.where("NOT _matters").union(ordered).select(*rows.columns, "draw", "group_size")
+
+
+def _block_bits(rows: DataFrame) -> int:
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (tasks * _DRAW_BLOCKS_PER_TASK - 1).bit_length()
+
+
 def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Per group, the number of non-null integer ``values`` and their ``median``.
 

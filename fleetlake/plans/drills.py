@@ -69,7 +69,7 @@ def spoil_deliveries(
     """
     clean = materialize(readings.select(*READING_KEY, *MEASURES, "event_date"))
     dated = clean.withColumn("dt", F.col("event_date"))
-    heard = faults.without_outages(dated, faults.draw_outages(dated, rate, seed))
+    heard = faults.without_outages(dated, materialize(faults.draw_outages(dated, rate, seed)))
     timed = materialize(faults.delay_rows(heard.drop("dt"), rate, seed))
     late = F.col("delivery_date") > F.col("event_date")
     on_time = timed.where(~late).select(clean.columns)

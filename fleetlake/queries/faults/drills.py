@@ -59,9 +59,11 @@ def all_faults_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     data = History(spark, data_dir)
     devices = data.delivered("devices", data.delivery_span)
     on_time = data.measures().where("batch_date = event_date")
-    spoiled = materialize(drills.spoil_deliveries(on_time, devices, 0.02, SEED, data.run_date))
-    further = [day for day in days_in(spoiled, "dt") if day > data.run_date]
+    spoiled = drills.spoil_deliveries(on_time, devices, 0.02, SEED, data.run_date)
+    tracks = materialize(quality.track_tallies(spoiled, counted=OPTIONAL_COLUMNS))
+    further = [day for day in days_in(tracks, "batch_date") if day > data.run_date]
     carried_on = (data.current("devices").withColumn("dt", F.lit(day)) for day in further)
-    registries = stack([devices, *carried_on])
-    tallies = quality.delivery_tallies(quality.track_tallies(spoiled), registries)
-    return quality.quality_report(tallies, drift.first_values(spoiled, OPTIONAL_COLUMNS))
+    tallies = quality.delivery_tallies(tracks, stack([devices, *carried_on]))
+    filled = (F.nullifzero(name).alias(name) for name in OPTIONAL_COLUMNS)
+    deliveries = tracks.select(F.col("batch_date").alias("dt"), *filled)
+    return quality.quality_report(tallies, drift.first_values(deliveries, OPTIONAL_COLUMNS))
