@@ -2,26 +2,55 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import utc_day
+from fleetlake.functions.tracks import track_of
 from fleetlake.operators.frames import first_per_key
 from fleetlake.schemas import MEASURES, READING_KEY, value_columns
 
+Step = Callable[[DataFrame], DataFrame]
+
+# More copies of one key than this would slow down the task that gets them all.
+_FLOOD_COPIES = 200_000
+_PROBED_SHARE = 0.001
+
 
-def dedup_readings(valid: DataFrame) -> DataFrame:
+def dedup_readings(valid: DataFrame, layout: Step | None = None, flooded: bool = True) -> DataFrame:
     """One silver row per device and time, with its ``event_date``.
 
     The latest delivery wins. Within it the least values win, nulls last, so that the winner does
-    not depend on the order of the rows. Every task drops its own copies before the shuffle, however
-    many there are of one key.
+    not depend on the order of the rows. Neither option affects the rows.
+
+    Args:
+        valid: The valid readings, with their ``batch_date``.
+        layout: Distributes the result by day, device and time, as a table wants it.
+        flooded: Whether a key may have very many copies. Every task then drops its own before a
+            shuffle by key, which scatters the rows. Otherwise copies meet in the layout's shuffle,
+            or in one by track, where neighbouring readings stay together and compress well.
     """
     values = {name: F.col(f"`{name}`") for name in value_columns(valid.columns)}
     preference = [F.desc("batch_date"), *(value.asc_nulls_last() for value in values.values())]
-    return first_per_key(valid, READING_KEY, preference).select(
+    rows, key = valid.withColumn("event_date", utc_day("ts")), READING_KEY
+    if not flooded and layout:
+        rows, key = layout(rows), ("event_date", *READING_KEY)
+    elif not flooded:
+        rows = rows.withColumn("_track", track_of("ts")).repartition("_track", "device_id")
+        key = ("_track", *READING_KEY)
+    winners = first_per_key(rows, key, preference).select(
         *READING_KEY,
         *(value.cast("bigint") if name in MEASURES else value for name, value in values.items()),
         "batch_date",
-        utc_day("ts").alias("event_date"),
+        "event_date",
     )
+    return layout(winners) if flooded and layout else winners
+
+
+def is_flooded(readings: DataFrame) -> bool:
+    """Whether some key seems to have too many copies for one task. This only chooses a plan."""
+    probed = readings.select(*READING_KEY).sample(_PROBED_SHARE, seed=0).dropna()
+    (most,) = probed.groupBy(*READING_KEY).count().agg(F.max("count")).first()
+    return (most or 0) > _FLOOD_COPIES * _PROBED_SHARE

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.records import all_of
 from fleetlake.functions.times import in_lookback, utc_day
-from fleetlake.operators.dedup import dedup_readings
+from fleetlake.operators.dedup import Step, dedup_readings
 from fleetlake.operators.frames import splittable_join
 from fleetlake.schemas import READING_KEY, VITAL_RANGES, value_columns
 from fleetlake.settings import LOOKBACK_DAYS
@@ -94,10 +94,17 @@ def valid_readings(
 
 
 def silver_readings(
-    readings: DataFrame, devices: DataFrame, lookback_days: int = LOOKBACK_DAYS
+    readings: DataFrame,
+    devices: DataFrame,
+    lookback_days: int = LOOKBACK_DAYS,
+    layout: Step | None = None,
+    flooded: bool = True,
 ) -> DataFrame:
-    """What an empty silver table holds after loading all deliveries of ``readings`` in order."""
-    return dedup_readings(valid_readings(readings, devices, lookback_days))
+    """What an empty silver table holds after loading all deliveries of ``readings`` in order.
+
+    ``layout`` and ``flooded`` choose the plan of :func:`dedup_readings`.
+    """
+    return dedup_readings(valid_readings(readings, devices, lookback_days), layout, flooded)
 
 
 def reporting_days(

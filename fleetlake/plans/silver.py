@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from fleetlake.days import ALL_DAYS, DayRange, Days, days_in, on_days, reach_of, shift
 from fleetlake.functions.times import utc_day
 from fleetlake.operators import drift
-from fleetlake.operators.dedup import dedup_readings
+from fleetlake.operators.dedup import dedup_readings, is_flooded
 from fleetlake.operators.frames import constant_rows, missing_fields, stamp
 from fleetlake.operators.readings import (
     accepted,
@@ -21,7 +21,7 @@ from fleetlake.operators.readings import (
 from fleetlake.operators.sessions import clean_sessions, merge_sessions, silver_sessions
 from fleetlake.plans.archive import stored_tiers
 from fleetlake.schemas import READING_KEY
-from fleetlake.session import concurrently, persisted
+from fleetlake.session import concurrently
 from fleetlake.settings import DEFAULT_RULES, LoadRules
 from fleetlake.sources.dataset import Batch
 from fleetlake.sources.lake import (
@@ -35,7 +35,7 @@ from fleetlake.sources.lake import (
     Lake,
 )
 from fleetlake.sources.landing import LandingZone, batch_days, require_registries
-from fleetlake.sources.scratch import materialize
+from fleetlake.sources.scratch import materialize, materialized
 from fleetlake.sources.tables import Table
 
 
@@ -122,18 +122,20 @@ def load_readings(
     """
     for spec in (QUARANTINE, READINGS):
         _accept_optional_columns(lake[spec], readings, rules)
-    with persisted(classify_readings(readings, devices, rules.lookback_days)) as classified:
+    with materialized(classify_readings(readings, devices, rules.lookback_days)) as classified:
         valid = accepted(classified)
         days = set(days_in(valid.select(utc_day("ts").alias("event_date")), "event_date"))
         if supersede:
             days.update(reach_of(deliveries, rules.lookback_days))
+        layout = None if lake[READINGS].days(days) else READINGS.distribute
         concurrently(
             lake.spark,
             lambda: lake[READINGS].upsert(
-                stamp(dedup_readings(valid), "loaded_at"),
+                stamp(dedup_readings(valid, layout, is_flooded(valid)), "loaded_at"),
                 days,
                 newest_by="batch_date",
                 discard=on_days("batch_date", deliveries) if supersede else None,
+                distributed=layout is not None,
             ),
             lambda: lake[QUARANTINE].replace(stamp(rejected(classified), "loaded_at"), deliveries),
         )
@@ -170,8 +172,9 @@ def rebuild_readings(
 ) -> None:
     """Make silver hold these deliveries and nothing else, in one plan for all their days."""
     _accept_optional_columns(lake[READINGS], readings, rules)
-    rows = silver_readings(readings, devices, rules.lookback_days)
-    lake[READINGS].replace(stamp(rows, "loaded_at"))
+    layout, flooded = READINGS.distribute, is_flooded(readings)
+    rows = silver_readings(readings, devices, rules.lookback_days, layout, flooded)
+    lake[READINGS].replace(stamp(rows, "loaded_at"), distributed=True)
 
 
 def replace_quarantine(

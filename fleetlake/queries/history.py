@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.days import DayRange, during, shift
 from fleetlake.operators import drift, metrics, quality
+from fleetlake.operators.dedup import Step, is_flooded
 from fleetlake.operators.frames import stamp
 from fleetlake.operators.readings import reporting_days, silver_readings
 from fleetlake.operators.sessions import silver_sessions
@@ -36,14 +37,16 @@ READING_COLUMNS = (
 class History(Dataset):
     """Silver and gold derived from all deliveries at once, under the default rules."""
 
-    def readings(self, event_days: DayRange | None = None) -> DataFrame:
-        """The silver readings, of all days or of ``event_days``."""
-        return silver_readings(*self._raw_for(event_days))
+    def readings(self, event_days: DayRange | None = None, layout: Step | None = None) -> DataFrame:
+        """The silver readings, of all days or of ``event_days``, in a ``layout`` if given."""
+        readings, devices = self._raw_for(event_days)
+        return silver_readings(readings, devices, layout=layout, flooded=is_flooded(readings))
 
     def measures(self, event_days: DayRange | None = None) -> DataFrame:
         """The same rows without the optional columns, which then need not be read."""
         readings, devices = self._raw_for(event_days)
-        return silver_readings(readings.drop(*OPTIONAL_COLUMNS), devices)
+        measures = readings.drop(*OPTIONAL_COLUMNS)
+        return silver_readings(measures, devices, flooded=is_flooded(readings))
 
     def _raw_for(self, event_days: DayRange | None) -> tuple[DataFrame, DataFrame]:
         if event_days is None:
@@ -104,10 +107,10 @@ class History(Dataset):
 
     def store_hot(self, lake: Lake, event_days: DayRange | None = None) -> Table:
         """Write the silver readings, of all days or of ``event_days``, as the lake's hot table."""
-        rows = self.readings(event_days)
+        rows = self.readings(event_days, READINGS.distribute)
         table = lake[READINGS]
         table.add_columns(rows.schema)
-        table.overwrite(stamp(rows, "loaded_at"))
+        table.overwrite(stamp(rows, "loaded_at"), distributed=True)
         return table
 
     @property
@@ -118,10 +121,10 @@ class History(Dataset):
     def store_tiers(self) -> Lake:
         """A scratch lake with every silver reading in the tier that its age calls for."""
         lake = ScratchLake(self.spark)
-        old = self.readings(DayRange.before(self.first_hot_day))
+        old = self.readings(DayRange.before(self.first_hot_day), COLD_READINGS.distribute)
         concurrently(
             self.spark,
             lambda: self.store_hot(lake, DayRange.since(self.first_hot_day)),
-            lambda: lake[COLD_READINGS].overwrite(stamp(old, "archived_at")),
+            lambda: lake[COLD_READINGS].overwrite(stamp(old, "archived_at"), distributed=True),
         )
         return lake
