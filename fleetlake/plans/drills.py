@@ -16,7 +16,7 @@ from fleetlake.schemas import MEASURES, READING_KEY
 from fleetlake.session import map_concurrently
 from fleetlake.settings import DEFAULT_RULES, LoadRules
 from fleetlake.sources.landing import LandingZone
-from fleetlake.sources.scratch import materialize, materialize_each
+from fleetlake.sources.scratch import materialize, materialize_each, materialized
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +28,8 @@ def land_with_row_faults(
 
     Returns what became of each reading, as the answer key for whatever checks the deliveries.
     """
-    injected = materialize(faults.inject_row_faults(readings, devices, rate, seed))
+    with materialized(readings) as clean:
+        injected = materialize(faults.inject_row_faults(clean, devices, rate, seed))
     zone.land("readings", faults.as_deliveries(injected))
     for fault, count in injected.dropna(subset="fault").groupBy("fault").count().collect():
         log.info("injected %d faults of the kind %s", count, fault)
