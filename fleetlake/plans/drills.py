@@ -90,9 +90,10 @@ def fault_detection_drill(
 
     The checks see the spoiled rows as a raw delivery, with no mark of which ones were spoiled.
     """
-    shuffled = materialize(faults.shuffle_readings(clean, seed))
+    clean = materialize(clean)
 
     def drill(percent: int) -> DataFrame:
+        shuffled = faults.shuffle_readings(clean, seed, percent / 100)
         assigned = faults.assign_faults(shuffled, percent / 100)
         planted = faults.count_faults(assigned).selectExpr(
             "event_date AS batch_date", "clean_rows", "duplicate AS injected"
