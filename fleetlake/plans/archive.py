@@ -38,12 +38,15 @@ def days_due(lake: Lake, run_date: date, hot_days: int = HOT_DAYS) -> list[date]
     return lake[READINGS].days(DayRange.before(shift(run_date, -hot_days)))
 
 
-def copy_to_cold(cold: Table, readings: DataFrame, days: Days, mode: str = "merge") -> None:
+def copy_to_cold(
+    cold: Table, readings: DataFrame, days: Days, mode: str = "merge", distributed: bool = False
+) -> None:
     """Write the silver readings of ``days`` to the cold table and verify the copy.
 
     A day that is already cold may come back holding only its late rows. ``merge`` keeps that
     day's other keys and any version from a later delivery, and leaves a day alone that it would not
     change. ``replace`` makes the new rows its whole content. No other day is touched.
+    Readings that come straight from the hot table are ``distributed`` and need no shuffle.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -52,9 +55,9 @@ def copy_to_cold(cold: Table, readings: DataFrame, days: Days, mode: str = "merg
     rows = align_schema(stamp(readings, "archived_at", now), cold.schema)
     if mode == "merge":
         rows, days = _outstanding(cold, rows, days)
-        cold.upsert(rows, days)
+        cold.upsert(rows, days, distributed=distributed)
     else:
-        cold.replace(rows, days)
+        cold.replace(rows, days, distributed)
     verify_copy(rows, cold.scan(days).where(F.col("archived_at") == now))
 
 
@@ -67,8 +70,10 @@ def _outstanding(cold: Table, rows: DataFrame, days: Days) -> tuple[DataFrame, D
     settled = same_values("new", "old", READING_KEY) & (
         same_values("new", "old", values) | F.expr("old.batch_date > new.batch_date")
     )
-    again = rows.where(on_days("event_date", shared)).alias("new")
-    changes = materialize(again.join(cold.scan(shared).alias("old"), settled, "left_anti"))
+    sides = rows.where(on_days("event_date", shared)), cold.scan(shared)
+    unlike = list(_differing_days(*(side.select(values) for side in sides)))
+    again = rows.where(on_days("event_date", unlike)).alias("new")
+    changes = materialize(again.join(cold.scan(unlike).alias("old"), settled, "left_anti"))
     changed_days = set(days).difference(shared).union(days_in(changes, "event_date"))
     return rows.where(~on_days("event_date", shared)).unionByName(changes), changed_days
 
@@ -81,9 +86,16 @@ def verify_copy(original: DataFrame, copy: DataFrame) -> None:
     Raises:
         ArchiveMismatch: A day differs.
     """
+    if differing := _differing_days(original, copy):
+        details = (f"{day} ({missing} rows missing)" for day, missing in sorted(differing.items()))
+        raise ArchiveMismatch(f"the cold copy differs on {', '.join(details)}")
+
+
+def _differing_days(original: DataFrame, copy: DataFrame) -> dict[date, int]:
+    """The days whose row count or checksum differs, with the number of rows that the copy lacks."""
 
     def fingerprint(rows: DataFrame, sign: int) -> DataFrame:
-        digest = F.xxhash64(*original.columns)
+        digest = F.xxhash64(*original.columns, *map(F.isnull, original.columns))
         return rows.select("event_date", F.lit(sign).alias("sign"), digest.alias("digest"))
 
     differing = (
@@ -93,9 +105,7 @@ def verify_copy(original: DataFrame, copy: DataFrame) -> None:
         .where("missing_rows != 0 OR residue != 0")
         .collect()
     )
-    if differing:
-        details = (f"{day} ({missing} rows missing)" for day, missing, _ in sorted(differing))
-        raise ArchiveMismatch(f"the cold copy differs on {', '.join(details)}")
+    return {day: missing for day, missing, _ in differing}
 
 
 def run_archive(
@@ -113,7 +123,7 @@ def run_archive(
     for start in range(0, len(due), size):
         chunk = due[start : start + size]
         rows = hot.scan(chunk)
-        copy = partial(copy_to_cold, lake[COLD_READINGS], rows, chunk)
+        copy = partial(copy_to_cold, lake[COLD_READINGS], rows, chunk, distributed=True)
         row_count += concurrently(lake.spark, rows.count, copy)[0]
         hot.clear(chunk)
     return Archived(due, row_count)
