@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.days import ALL_DAYS, DayRange, days_in, shift
 from fleetlake.operators.dashboards import monthly_row_counts
+from fleetlake.operators.dedup import is_flooded
 from fleetlake.operators.frames import stack, stamp
 from fleetlake.operators.readings import silver_readings
 from fleetlake.plans import archive
@@ -39,9 +40,10 @@ def archive_replayed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     colds = {
         mode: lake[replace(COLD_READINGS, name=f"cold_{mode}")] for mode in archive.WRITE_MODES
     }
-    archived = silver_readings(earlier.readings, earlier.devices)
-    colds["merge"].overwrite(stamp(archived, "archived_at"))
-    colds["replace"].overwrite(colds["merge"].read())
+    layout, flooded = COLD_READINGS.distribute, is_flooded(earlier.readings)
+    archived = silver_readings(earlier.readings, earlier.devices, layout=layout, flooded=flooded)
+    colds["merge"].overwrite(stamp(archived, "archived_at"), distributed=True)
+    colds["replace"].overwrite(colds["merge"].read(), distributed=True)
     loaded = silver_readings(latest.readings, latest.devices)
     late = materialize(loaded.where(F.col("event_date") < run_date))
     late_days = days_in(late, "event_date")
