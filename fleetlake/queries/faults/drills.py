@@ -31,7 +31,7 @@ def inject_row_faults(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its delivery day, after about 8% are made to arrive three days late."""
-    delayed = faults.delay_rows(History(spark, data_dir).measures(), 0.08, SEED)
+    delayed = faults.delay_rows(materialize(History(spark, data_dir).measures()), 0.08, SEED)
     return delayed.select(*READING_KEY, "heart_rate", "device_drawn", "delivery_date")
 
 
