@@ -38,15 +38,12 @@ def days_due(lake: Lake, run_date: date, hot_days: int = HOT_DAYS) -> list[date]
     return lake[READINGS].days(DayRange.before(shift(run_date, -hot_days)))
 
 
-def copy_to_cold(
-    cold: Table, readings: DataFrame, days: Days, mode: str = "merge", distributed: bool = False
-) -> None:
+def copy_to_cold(cold: Table, readings: DataFrame, days: Days, mode: str = "merge") -> None:
     """Write the silver readings of ``days`` to the cold table and verify the copy.
 
     A day that is already cold may come back holding only its late rows. ``merge`` keeps that
     day's other keys and any version from a later delivery, and leaves a day alone that it would not
     change. ``replace`` makes the new rows its whole content. No other day is touched.
-    Readings that come straight from the hot table are ``distributed`` and need no shuffle.
     """
     if mode not in WRITE_MODES:
         raise ValueError(f"unknown write mode {mode!r}")
@@ -55,9 +52,9 @@ def copy_to_cold(
     rows = align_schema(stamp(readings, "archived_at", now), cold.schema)
     if mode == "merge":
         rows, days = _outstanding(cold, rows, days)
-        cold.upsert(rows, days, distributed=distributed)
+        cold.upsert(rows, days)
     else:
-        cold.replace(rows, days, distributed)
+        cold.replace(rows, days)
     verify_copy(rows, cold.scan(days).where(F.col("archived_at") == now))
 
 
@@ -123,7 +120,7 @@ def run_archive(
     for start in range(0, len(due), size):
         chunk = due[start : start + size]
         rows = hot.scan(chunk)
-        copy = partial(copy_to_cold, lake[COLD_READINGS], rows, chunk, distributed=True)
+        copy = partial(copy_to_cold, lake[COLD_READINGS].taking_distributed_rows(), rows, chunk)
         row_count += concurrently(lake.spark, rows.count, copy)[0]
         hot.clear(chunk)
     return Archived(due, row_count)

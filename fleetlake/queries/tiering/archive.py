@@ -27,7 +27,7 @@ def archive_to_cold(spark: SparkSession, data_dir: str) -> DataFrame:
     later = shift(data.run_date, 60)
     # Copying without purging leaves the lake as a run that stops between the two would.
     due = archive.days_due(lake, later)
-    archive.copy_to_cold(lake[COLD_READINGS], hot.scan(due), due, distributed=True)
+    archive.copy_to_cold(lake[COLD_READINGS].taking_distributed_rows(), hot.scan(due), due)
     archive.run_archive(lake, later)
     return archive.stored_tiers(lake, ALL_DAYS).select("tier", *READING_COLUMNS)
 

@@ -9,6 +9,7 @@ time.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from copy import copy
 from dataclasses import dataclass
 from datetime import date
 
@@ -115,6 +116,7 @@ class Table:
         self.spark = spark
         self.spec = spec
         self.name = f"`{database}`.`{spec.name}`"
+        self._takes_distributed_rows = False
         self._external = Folders(spark, location) if location else None
         options = ", ".join(f"{key} '{value}'" for key, value in _WRITE_OPTIONS.items())
         spark.sql(
@@ -160,6 +162,12 @@ class Table:
         """
         return self.spec.inventory(self.read(), **row_amounts)
 
+    def taking_distributed_rows(self) -> Table:
+        """The same table for a job whose rows are all ``distributed``; see :meth:`overwrite`."""
+        table = copy(self)
+        table._takes_distributed_rows = True
+        return table
+
     def append(self, rows: DataFrame) -> None:
         """Add ``rows`` to what is stored. A retired day starts anew, without its former rows."""
         rows = self._align(rows)
@@ -258,7 +266,7 @@ class Table:
         self.spark.catalog.refreshTable(self.name)
 
     def _spread(self, rows: DataFrame, distributed: bool) -> DataFrame:
-        return rows if distributed else self.spec.distribute(rows)
+        return rows if distributed or self._takes_distributed_rows else self.spec.distribute(rows)
 
     def _align(self, rows: DataFrame) -> DataFrame:
         return align_schema(rows, self.schema)
