@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.numbers import total
 from fleetlake.functions.records import one_row_each, same_values
 from fleetlake.functions.tracks import slot_bit, track_of
-from fleetlake.operators.frames import splittable_join, stack
+from fleetlake.operators.frames import as_lookup, splittable_join, stack
 from fleetlake.schemas import READING_KEY
 from fleetlake.sources.scratch import materialize
 
@@ -213,4 +213,4 @@ def _on_tracks_with_copies(readings: DataFrame) -> DataFrame:
     track = ["device_id", "track"]
     copies = (F.count("*") - F.bit_count(F.bit_or(slot_bit("ts")))).alias("copies")
     crowded = materialize(keys.groupBy(*track).agg(copies).where("copies > 0"))
-    return splittable_join(keys, crowded, track, "left_semi")
+    return splittable_join(keys, as_lookup(crowded.select(track)), track, "left_semi")

@@ -2,8 +2,8 @@
 
 Raw readings and the device registry both carry their delivery day ``dt``. A reading is judged by
 the window and the registry of its own delivery, so the same plan serves one day or a whole history.
-The registry holds one row per device and day. It grows with the fleet, so no join forces it into a
-broadcast.
+The registry holds one row per device and day. A large one is folded into bitmaps of days, which are
+broadcast up to a fixed number and shuffled beyond it.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 from fleetlake.functions.records import all_of
 from fleetlake.functions.times import in_lookback, utc_day
 from fleetlake.operators.dedup import Step, dedup_readings
-from fleetlake.operators.frames import splittable_join
+from fleetlake.operators.frames import as_lookup, lead_with, looks_small, splittable_join
 from fleetlake.schemas import READING_KEY, VITAL_RANGES, value_columns
 from fleetlake.settings import LOOKBACK_DAYS
 
 # Why a reading is rejected. Of several reasons, the first in this order is recorded.
 REASONS = ("null_key", "out_of_window", "orphan_device", "out_of_range")
 
+_DAYS_PER_BITMAP = 64
+
 
 def has_key() -> Column:
     """Whether a reading names both its device and its time."""
@@ -48,15 +50,33 @@ def sound_readings(readings: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> D
     return readings.where(has_key() & is_plausible() & in_lookback("ts", "dt", lookback_days))
 
 
+def _join_registry(rows: DataFrame, devices: DataFrame, how: str) -> DataFrame:
+    """Join each row with a true ``registered`` if its device is listed on its ``dt``."""
+    key, registered = ["device_id", "dt"], F.lit(True).alias("registered")
+    if looks_small(listed := devices.select(*key, registered)):
+        return splittable_join(rows, listed, key, how)
+    place = F.pmod(F.unix_date("dt"), _DAYS_PER_BITMAP)
+    since, bit = F.unix_date("dt") - place, F.call_function("shiftleft", F.expr("1L"), place)
+    stretches = listed.groupBy(F.col("device_id").alias("_device_id"), since.alias("_since"))
+    bitmaps = as_lookup(stretches.agg(F.bit_or(bit).alias("_days"), registered))
+    is_listed = [
+        # The hash keeps a hot device splittable, as in splittable_join.
+        F.hash("device_id", since) == F.hash("_device_id", "_since"),
+        F.col("device_id") == F.col("_device_id"),
+        since == F.col("_since"),
+        F.col("_days").bitwiseAND(bit) != 0,
+    ]
+    return lead_with(rows.join(bitmaps, is_listed, how).drop("_device_id", "_since", "_days"), *key)
+
+
 def of_registered_devices(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Rows, raw or already aggregated, whose device is in the registry of their delivery."""
-    return splittable_join(rows, devices, ["device_id", "dt"], "left_semi")
+    return _join_registry(rows, devices, "left_semi")
 
 
 def flag_registered(rows: DataFrame, devices: DataFrame) -> DataFrame:
     """Add ``registered``: whether the row's device is in the registry of its delivery."""
-    listed = devices.select("device_id", "dt", F.lit(True).alias("registered"))
-    return splittable_join(rows, listed, ["device_id", "dt"], "left").fillna({"registered": False})
+    return _join_registry(rows, devices, "left").fillna({"registered": False})
 
 
 def _settle_reason(faulted: DataFrame, devices: DataFrame) -> DataFrame:
