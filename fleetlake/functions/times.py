@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetlake.functions.numbers import quotient
+from fleetlake.functions.numbers import or_zero, quotient
 
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
@@ -23,6 +23,11 @@ def utc_hour(instant: Column | str) -> Column:
     return quotient(F.pmod(F.unix_seconds(instant), SECONDS_PER_DAY), SECONDS_PER_HOUR).cast("int")
 
 
+def hour_number(instant: Column | str) -> Column:
+    """Whole hours since 1970. It is never null, so joins on it push no filter into their input."""
+    return or_zero(quotient(F.unix_micros(instant), MICROS_PER_HOUR))
+
+
 def elapsed_micros(start: Column | str, end: Column | str) -> Column:
     """Microseconds from ``start`` to ``end``."""
     return F.unix_micros(end) - F.unix_micros(start)

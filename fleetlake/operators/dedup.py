@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.times import utc_day
@@ -13,24 +13,29 @@ from fleetlake.operators.frames import first_per_key
 from fleetlake.schemas import MEASURES, READING_KEY, value_columns
 
 Step = Callable[[DataFrame], DataFrame]
+Period = Callable[[str], Column]
 
 # More copies of one key than this would slow down the task that gets them all.
 _FLOOD_COPIES = 200_000
 _PROBED_SHARE = 0.001
 
 
-def dedup_readings(valid: DataFrame, layout: Step | None = None, flooded: bool = True) -> DataFrame:
+def dedup_readings(
+    valid: DataFrame, layout: Step | None = None, flooded: bool = True, period: Period = track_of
+) -> DataFrame:
     """One silver row per device and time, with its ``event_date``.
 
     The latest delivery wins. Within it the least values win, nulls last, so that the winner does
-    not depend on the order of the rows. Neither option affects the rows.
+    not depend on the order of the rows. No option affects the rows.
 
     Args:
         valid: The valid readings, with their ``batch_date``.
         layout: Distributes the result by day, device and time, as a table wants it.
         flooded: Whether a key may have very many copies. Every task then drops its own before a
             shuffle by key, which scatters the rows. Otherwise copies meet in the layout's shuffle,
-            or in one by track, where neighbouring readings stay together and compress well.
+            or in one by period, where neighbouring readings stay together and compress well.
+        period: Names the times of a device that stay together without a layout. Later steps by
+            device and the same period need no shuffle of their own.
     """
     values = {name: F.col(f"`{name}`") for name in value_columns(valid.columns)}
     preference = [F.desc("batch_date"), *(value.asc_nulls_last() for value in values.values())]
@@ -38,8 +43,9 @@ def dedup_readings(valid: DataFrame, layout: Step | None = None, flooded: bool =
     if not flooded and layout:
         rows, key = layout(rows), ("event_date", *READING_KEY)
     elif not flooded:
-        rows = rows.withColumn("_track", track_of("ts")).repartition("_track", "device_id")
-        key = ("_track", *READING_KEY)
+        derived = {"_period": period("ts"), "event_date": utc_day("ts")}
+        rows = valid.repartition(period("ts"), "device_id").withColumns(derived)
+        key = ("_period", *READING_KEY)
     winners = first_per_key(rows, key, preference).select(
         *READING_KEY,
         *(value.cast("bigint") if name in MEASURES else value for name, value in values.items()),

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.records import all_of
 from fleetlake.functions.times import in_lookback, utc_day
-from fleetlake.operators.dedup import Step, dedup_readings
+from fleetlake.functions.tracks import track_of
+from fleetlake.operators.dedup import Period, Step, dedup_readings
 from fleetlake.operators.frames import as_lookup, lead_with, looks_small, splittable_join
 from fleetlake.schemas import READING_KEY, VITAL_RANGES, value_columns
 from fleetlake.settings import LOOKBACK_DAYS
@@ -119,12 +120,13 @@ def silver_readings(
     lookback_days: int = LOOKBACK_DAYS,
     layout: Step | None = None,
     flooded: bool = True,
+    period: Period = track_of,
 ) -> DataFrame:
     """What an empty silver table holds after loading all deliveries of ``readings`` in order.
 
-    ``layout`` and ``flooded`` choose the plan of :func:`dedup_readings`.
+    ``layout``, ``flooded`` and ``period`` choose the plan of :func:`dedup_readings`.
     """
-    return dedup_readings(valid_readings(readings, devices, lookback_days), layout, flooded)
+    return dedup_readings(valid_readings(readings, devices, lookback_days), layout, flooded, period)
 
 
 def reporting_days(

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.numbers import quotient, total
 from fleetlake.functions.records import one_row_each
-from fleetlake.functions.times import MICROS_PER_HOUR, in_lookback, utc_day, whole_minutes
+from fleetlake.functions.times import (
+    MICROS_PER_HOUR,
+    hour_number,
+    in_lookback,
+    utc_day,
+    whole_minutes,
+)
 from fleetlake.operators.frames import first_per_key
 from fleetlake.operators.running import range_totals, running_totals
 from fleetlake.settings import LOOKBACK_DAYS
@@ -17,6 +23,8 @@ KINDS = ("sleep", "day", "workout")
 # Workouts and naps lie inside the day session, so the more specific kind labels a reading.
 LABEL_PRIORITY = ("workout", "sleep", "day")
 
+_DEVICE_HOUR = ["_hour", "device_id"]
+
 
 def clean_sessions(sessions: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> DataFrame:
     """One row per session id and delivery, the earliest to start, with its duration.
@@ -69,6 +77,29 @@ def merge_sessions(
     return _drop_superseded(versions, ["batch_date", "_incoming"], lookback_days).drop("_incoming")
 
 
+def _pooled(readings: DataFrame, sessions: DataFrame, amounts: list[str]) -> DataFrame:
+    """Sum the readings before an hour's first session bound, and those from its last one on.
+
+    No session tells them apart, so each pool counts as one point ``at`` its earliest reading.
+    """
+    bounds = sessions.select("device_id", F.explode(F.array("started_at", "ended_at")).alias("ts"))
+    hours = _with_hour(bounds.dropna()).groupBy(*_DEVICE_HOUR).agg(*_first_and_last_bound())
+    placed = _with_hour(readings).join(hours.hint("shuffle_hash"), _DEVICE_HOUR, "left")
+    pool = F.when(F.col("ts") >= F.col("_first"), F.least("ts", "_last"))
+    pools = placed.groupBy(*_DEVICE_HOUR, pool).agg(
+        F.unix_micros(F.min("ts")).alias("at"), *(F.sum(name).alias(name) for name in amounts)
+    )
+    return pools.select("device_id", "at", *amounts)
+
+
+def _with_hour(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_hour", hour_number("ts"))
+
+
+def _first_and_last_bound() -> list[Column]:
+    return [F.min("ts").alias("_first"), F.max("ts").alias("_last")]
+
+
 def session_vitals(sessions: DataFrame, readings: DataFrame) -> DataFrame:
     """Each silver session with the heart rate, oxygen and steps that its device saw during it."""
     spans = sessions.select(
@@ -79,14 +110,9 @@ def session_vitals(sessions: DataFrame, readings: DataFrame) -> DataFrame:
         F.unix_micros("started_at").alias("start"),
         F.unix_micros("ended_at").alias("stop"),
     )
-    points = readings.withColumns(
-        {
-            "at": F.unix_micros("ts"),
-            "readings": F.lit(1),
-            "with_steps": F.col("steps").isNotNull().cast("int"),
-        }
-    )
+    counts = {"readings": F.lit(1), "with_steps": F.col("steps").isNotNull().cast("int")}
     amounts = ["readings", "heart_rate", "spo2", "steps", "with_steps"]
+    points = _pooled(readings.withColumns(counts), sessions, amounts)
     return range_totals(spans, points, ["device_id"], amounts, MICROS_PER_HOUR).select(
         "session_id",
         "batch_date",

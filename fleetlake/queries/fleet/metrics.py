@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetlake.functions.times import hour_number
 from fleetlake.operators import metrics, sessions
 from fleetlake.queries.history import History
 from fleetlake.sources.lake import DEVICE_HEALTH, USER_METRICS
@@ -44,4 +45,4 @@ def device_outage_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def session_vitals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The heart rate, oxygen and steps measured during each session."""
     data = History(spark, data_dir)
-    return sessions.session_vitals(data.sessions(), data.measures())
+    return sessions.session_vitals(data.sessions(), data.measures(period=hour_number))

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.days import DayRange, during, shift
+from fleetlake.functions.tracks import track_of
 from fleetlake.operators import drift, metrics, quality
-from fleetlake.operators.dedup import Step, is_flooded
+from fleetlake.operators.dedup import Period, Step, is_flooded
 from fleetlake.operators.frames import stamp
 from fleetlake.operators.readings import reporting_days, silver_readings
 from fleetlake.operators.sessions import silver_sessions
@@ -42,11 +43,11 @@ class History(Dataset):
         readings, devices = self._raw_for(event_days)
         return silver_readings(readings, devices, layout=layout, flooded=is_flooded(readings))
 
-    def measures(self, event_days: DayRange | None = None) -> DataFrame:
+    def measures(self, event_days: DayRange | None = None, period: Period = track_of) -> DataFrame:
         """The same rows without the optional columns, which then need not be read."""
         readings, devices = self._raw_for(event_days)
         measures = readings.drop(*OPTIONAL_COLUMNS)
-        return silver_readings(measures, devices, flooded=is_flooded(readings))
+        return silver_readings(measures, devices, flooded=is_flooded(readings), period=period)
 
     def _raw_for(self, event_days: DayRange | None) -> tuple[DataFrame, DataFrame]:
         if event_days is None:
