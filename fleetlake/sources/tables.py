@@ -272,10 +272,15 @@ class Table:
         return align_schema(rows, self.schema)
 
     def _confine(self, rows: DataFrame, days: Days) -> DataFrame:
-        """Fail the write on a row outside ``days``, as it would replace its whole day."""
+        """Fail the write on a row outside ``days``, as it would replace its whole day.
+
+        The check is tied to a column outside the table's order, so sorted rows need no second sort.
+        """
         day = self.spec.day_column
+        name = next((name for name in rows.columns if name not in self.spec.sort_columns), day)
         refusal = F.raise_error(f"a row lies outside the days being written to {self.name}")
-        return rows.withColumn(day, F.when(on_days(day, days), F.col(day)).otherwise(refusal))
+        checked = F.when(on_days(day, days), F.col(f"`{name}`")).otherwise(refusal)
+        return rows.withColumn(name, checked)
 
     def _insert(self, distributed: DataFrame, overwrite: bool = True) -> None:
         self.spec.sort(distributed).write.insertInto(self.name, overwrite=overwrite)
