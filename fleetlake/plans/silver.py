@@ -10,7 +10,7 @@ from fleetlake.days import ALL_DAYS, DayRange, Days, days_in, on_days, reach_of,
 from fleetlake.functions.times import utc_day
 from fleetlake.operators import drift
 from fleetlake.operators.dedup import dedup_readings, is_flooded
-from fleetlake.operators.frames import constant_rows, missing_fields, stamp
+from fleetlake.operators.frames import as_lookup, constant_rows, missing_fields, stamp
 from fleetlake.operators.readings import (
     accepted,
     classify_readings,
@@ -38,6 +38,8 @@ from fleetlake.sources.landing import LandingZone, batch_days, require_registrie
 from fleetlake.sources.scratch import materialize, materialized
 from fleetlake.sources.tables import Table
 
+_DEVICE_DAY = ["event_date", "device_id"]
+
 
 def log_new_columns(lake: Lake, zone: LandingZone, deliveries: Mapping[str, Days]) -> None:
     """Log, once ever, each column that an entity's landed days bring and its silver table lacks.
@@ -99,6 +101,10 @@ def _accept_optional_columns(table: Table, readings: DataFrame, rules: LoadRules
     table.add_columns(drift.optional_fields(readings, rules.optional_columns))
 
 
+def _device_days(readings: DataFrame) -> DataFrame:
+    return readings.select(utc_day("ts").alias("event_date"), "device_id").distinct()
+
+
 def load_registries(lake: Lake, devices: DataFrame, users: DataFrame) -> None:
     """Replace the stored devices and users with those of one delivery. No history is kept."""
     concurrently(
@@ -224,8 +230,9 @@ def release_quarantine(lake: Lake) -> DataFrame:
     key = list(READING_KEY)
     candidates = materialize(releasable_readings(lake[QUARANTINE].read(), lake[DEVICES].read()))
     stored = stored_tiers(lake, days_in(candidates, "event_date"))
-    # Narrowing the stored rows to the candidates first spares them a shuffle while those are few.
-    taken = stored.join(candidates, key, "left_semi")
+    # Narrowing the stored rows to the candidates' device-days first spares the others a shuffle.
+    taken = stored.join(as_lookup(_device_days(candidates)), _DEVICE_DAY, "left_semi")
     released = materialize(candidates.join(taken, key, "left_anti"))
-    lake[READINGS].upsert(stamp(released, "loaded_at"), days_in(released, "event_date"))
+    days = days_in(released, "event_date")
+    lake[READINGS].upsert(stamp(released, "loaded_at"), days, touched=_device_days(released))
     return released

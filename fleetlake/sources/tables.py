@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from fleetlake.days import ALL_DAYS, Days, on_days
 from fleetlake.functions.records import sql_literal
-from fleetlake.operators.frames import align_schema, first_per_key, missing_fields
+from fleetlake.operators.frames import align_schema, first_per_key, fits_broadcast, missing_fields
 from fleetlake.sources.files import Folders
 
 _WRITE_OPTIONS = {"compression": "zstd", "partitionOverwriteMode": "dynamic"}
@@ -197,6 +197,7 @@ class Table:
         newest_by: str | None = None,
         discard: Column | None = None,
         distributed: bool = False,
+        touched: DataFrame | None = None,
     ) -> None:
         """Replace the stored rows whose key recurs in ``rows`` and insert the others.
 
@@ -209,6 +210,9 @@ class Table:
             newest_by: A column whose greater value keeps a stored row from being replaced.
             discard: Selects stored rows of ``days`` to delete first.
             distributed: As for :meth:`overwrite`; it counts if none of ``days`` is stored yet.
+            touched: Every combination of the day and some other key columns that ``rows`` hold,
+                none of them null. If they are few, the stored rows of other combinations stay in
+                their slices without a shuffle, and the merged rows get files of their own.
         """
         if not self.spec.unique:
             raise ValueError(f"{self.name} has no key to upsert by")
@@ -220,12 +224,19 @@ class Table:
         stored = self.scan(stored_days)
         if discard is not None:
             stored = stored.where(~discard.eqNullSafe(True))
+        spared = stored.limit(0)
+        if touched is not None:
+            touched = touched.where(on_days(self.spec.day_column, stored_days))
+            if fits_broadcast(touched):
+                spared = stored.join(F.broadcast(touched), touched.columns, "left_anti")
+                stored = stored.join(F.broadcast(touched), touched.columns, "left_semi")
         versions = stored.withColumn("_incoming", F.lit(False)).unionByName(
             incoming.withColumn("_incoming", F.lit(True))
         )
         preference = [F.desc(name) for name in (newest_by, "_incoming") if name]
         merged = first_per_key(self.spec.distribute(versions), self.spec.sort_columns, preference)
-        self._insert_and_clear(merged.drop("_incoming"), [] if discard is None else stored_days)
+        rewritten = merged.select(*(f"`{name}`" for name in incoming.columns)).unionByName(spared)
+        self._insert_and_clear(rewritten, [] if discard is None else stored_days)
 
     def clear(self, days: Days) -> None:
         """Take all rows of ``days`` out of the table, as whole partitions and without a job.
