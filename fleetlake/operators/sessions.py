@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.numbers import quotient, total
+from fleetlake.functions.numbers import or_zero, total
 from fleetlake.functions.records import one_row_each
 from fleetlake.functions.times import (
     MICROS_PER_HOUR,
@@ -14,7 +14,7 @@ from fleetlake.functions.times import (
     utc_day,
     whole_minutes,
 )
-from fleetlake.operators.frames import first_per_key
+from fleetlake.operators.frames import first_per_key, stack
 from fleetlake.operators.running import range_totals, running_totals
 from fleetlake.settings import LOOKBACK_DAYS
 
@@ -129,6 +129,8 @@ def label_readings(readings: DataFrame, sessions: DataFrame) -> DataFrame:
 
     A session adds one to its kind's count when it starts and takes one off when it ends. Running
     totals then say which kinds are open at each reading, without pairing it with any session.
+    The totals at an hour's start and end settle all its readings but those between its first and
+    last change, and only these are sorted in among the changes.
     """
     usable = sessions.where(
         F.col("kind").isin(*KINDS) & F.expr("device_id IS NOT NULL AND started_at < ended_at")
@@ -141,12 +143,33 @@ def label_readings(readings: DataFrame, sessions: DataFrame) -> DataFrame:
         .groupBy("device_id", "ts")
         .agg(*(total("turn", F.col("kind") == kind).alias(f"open_{kind}") for kind in KINDS))
     )
-    timeline = changes.withColumn("_is_reading", F.lit(False)).unionByName(
-        readings.withColumn("_is_reading", F.lit(True)), allowMissingColumns=True
-    )
-    hour = quotient(F.unix_micros("ts"), MICROS_PER_HOUR)
+    changes, hourly = _with_hour(changes), _with_hour(readings)
     counts = [f"open_{kind}" for kind in KINDS]
-    swept = running_totals(timeline, ["device_id"], hour, ["ts", "_is_reading"], counts)
-    label = F.coalesce(*(F.when(F.col(f"open_{kind}_so_far") > 0, kind) for kind in LABEL_PRIORITY))
-    labelled = swept.where("_is_reading").select(*readings.columns, label.alias("label"))
-    return labelled.where("label IS NOT NULL")
+    placed = hourly.join(_hourly_totals(hourly, changes, counts).hint("shuffle_hash"), _DEVICE_HOUR)
+    is_between, is_after = F.expr("ts >= _first AND ts < _last"), F.expr("ts >= _last")
+    settled = placed.where(~is_between.eqNullSafe(True)).withColumns(
+        {name: F.when(is_after, F.col(name)) for name in counts}
+    )
+    between = placed.where(is_between).drop(*counts).withColumn("_is_reading", F.lit(True))
+    timeline = stack([between, changes.withColumn("_is_reading", F.lit(False))], fill_missing=True)
+    in_order = Window.partitionBy(*_DEVICE_HOUR).orderBy("ts", "_is_reading")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
+    swept = timeline.withColumns({name: F.sum(name).over(so_far) for name in counts})
+    counted = stack([settled, swept.where("_is_reading").drop("_is_reading")])
+    n_open = {kind: F.col(f"open_{kind}_before") + or_zero(f"open_{kind}") for kind in KINDS}
+    label = F.coalesce(*(F.when(n_open[kind] > 0, kind) for kind in LABEL_PRIORITY))
+    return counted.select(*readings.columns, label.alias("label")).where("label IS NOT NULL")
+
+
+def _hourly_totals(readings: DataFrame, changes: DataFrame, counts: list[str]) -> DataFrame:
+    """Per device and hour: its first and last change, and each count's sum in and before it."""
+    reported = readings.select(*_DEVICE_HOUR).distinct()
+    hours = (
+        stack([changes, reported], fill_missing=True)
+        .groupBy(*_DEVICE_HOUR)
+        .agg(*_first_and_last_bound(), *(F.sum(name).alias(name) for name in counts))
+    )
+    in_order = Window.partitionBy("device_id").orderBy("_hour")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    carried = {f"{name}_before": or_zero(F.sum(name).over(before)) for name in counts}
+    return hours.withColumns(carried)

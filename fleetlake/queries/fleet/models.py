@@ -7,6 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.days import DayRange, on_days
+from fleetlake.functions.times import hour_number
 from fleetlake.operators import models
 from fleetlake.operators.sessions import label_readings
 from fleetlake.queries.history import History
@@ -22,7 +23,8 @@ def battery_drain_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _predict_last_week(data: History) -> DataFrame:
-    signals = data.measures().select("device_id", "ts", "heart_rate", "steps", "spo2", "event_date")
+    measures = data.measures(period=hour_number)
+    signals = measures.select("device_id", "ts", "heart_rate", "steps", "spo2", "event_date")
     examples = materialize(label_readings(signals, data.sessions()))
     held_out = on_days("event_date", DayRange.lookback(data.run_date, 6))
     classifier = models.ActivityClassifier.fit(examples.where(~held_out))

@@ -32,3 +32,14 @@ def test_a_session_counts_the_readings_that_it_covers(night):
     spans, heard, silver, readings = night
     expected = sorted((span[0], sum(covers(span, *key) for key in heard)) for span in spans)
     assert rows_of(sessions.session_vitals(silver, readings), "session_id", "readings") == expected
+
+
+def test_a_reading_takes_the_first_kind_that_covers_it(night):
+    spans, heard, silver, readings = night
+    expected = [
+        (*key, min(kinds, key=sessions.LABEL_PRIORITY.index))
+        for key in heard
+        if (kinds := [span[2] for span in spans if covers(span, *key)])
+    ]
+    labelled = sessions.label_readings(readings, silver)
+    assert rows_of(labelled, "device_id", "ts", "label") == expected
