@@ -142,6 +142,7 @@ def load_readings(
                 newest_by="batch_date",
                 discard=on_days("batch_date", deliveries) if supersede else None,
                 distributed=layout is not None,
+                touched=_device_days(valid),
             ),
             lambda: lake[QUARANTINE].replace(stamp(rejected(classified), "loaded_at"), deliveries),
         )

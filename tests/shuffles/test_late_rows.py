@@ -31,3 +31,10 @@ def test_a_release_leaves_other_devices_unshuffled(spark, loaded):
     loaded[tables.DEVICES].overwrite(batch(spark, (), (), {"new": "U1", "D7": "U1"}, [12]).devices)
     assert shuffled_rows(spark, lambda: silver.release_quarantine(loaded)) < N_ROWS / 20
     assert stored(loaded) == (N_ROWS + 1, [("new", at(10))])
+
+
+def test_a_late_delivery_leaves_other_devices_unshuffled(spark, loaded):
+    keys = [("D1", at(10)), ("D2", at(10, "08:01"))]
+    late = [reading(*key, day(11)) for key in keys]
+    assert shuffled_rows(spark, lambda: load_late(loaded, *late)) < N_ROWS / 20
+    assert stored(loaded) == (N_ROWS + 1, keys)
