@@ -38,3 +38,10 @@ def test_a_late_delivery_leaves_other_devices_unshuffled(spark, loaded):
     late = [reading(*key, day(11)) for key in keys]
     assert shuffled_rows(spark, lambda: load_late(loaded, *late)) < N_ROWS / 20
     assert stored(loaded) == (N_ROWS + 1, keys)
+
+
+def test_a_reload_removes_the_rows_of_devices_that_it_does_not_shuffle(spark, loaded):
+    load_late(loaded, reading("D1", at(10), day(11)))
+    corrected = reading("D2", at(10), day(11))
+    assert shuffled_rows(spark, lambda: load_late(loaded, corrected, supersede=True)) < N_ROWS / 20
+    assert stored(loaded) == (N_ROWS - 1, [("D2", at(10))])
