@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.draws import integer_between, normal
 from fleetlake.functions.numbers import quotient, share_of
 from fleetlake.functions.times import utc_hour
-from fleetlake.operators.frames import splittable_join, stack
+from fleetlake.operators.frames import as_lookup, splittable_join, stack
 from fleetlake.operators.metrics import READINGS_PER_DAY
 from fleetlake.operators.running import shuffle_days_coarsely, shuffle_within
 from fleetlake.schemas import READING_KEY
@@ -176,7 +176,7 @@ def draw_outages(readings: DataFrame, rate: float, seed: int) -> DataFrame:
 def without_outages(rows: DataFrame, outages: DataFrame) -> DataFrame:
     """The rows, unchanged, whose ``dt`` no outage of their device covers."""
     covered = F.sequence("dt", F.date_add("dt", F.col("outage_days") - 1))
-    silent = outages.select("device_id", F.explode(covered).alias("dt"))
+    silent = as_lookup(outages.select("device_id", F.explode(covered).alias("dt")))
     return splittable_join(rows, silent, _DEVICE_DELIVERY, "left_anti").select(*rows.columns)
 
 

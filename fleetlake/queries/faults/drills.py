@@ -12,6 +12,7 @@ from fleetlake.plans import drills
 from fleetlake.queries.history import History
 from fleetlake.schemas import MEASURES, READING_KEY
 from fleetlake.settings import OPTIONAL_COLUMNS
+from fleetlake.sources.lake import READINGS
 from fleetlake.sources.landing import LandingZone
 from fleetlake.sources.scratch import materialize
 
@@ -38,9 +39,8 @@ def delay_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def drop_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land deliveries in which 2% of the devices start an outage each day, and show the losses."""
     data = History(spark, data_dir)
-    return drills.land_with_outages(
-        LandingZone.scratch(spark), data.readings(), data.sessions(), 0.08, SEED
-    )
+    by_day = data.readings(layout=READINGS.distribute)
+    return drills.land_with_outages(LandingZone.scratch(spark), by_day, data.sessions(), 0.08, SEED)
 
 
 def fault_detection_drill(spark: SparkSession, data_dir: str) -> DataFrame:
