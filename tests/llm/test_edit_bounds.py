@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from fleetlake.llm.edit_distance import edit_distance, may_be_within
+from fleetlake.llm.edit_distance import edit_distance, may_be_within, within_distance
 from tests.llm.texts import SYLLABLES, edited, prose
 
 
@@ -26,3 +26,21 @@ def test_the_bound_keeps_every_similar_pair_and_stops_unrelated_ones():
     assert passing(similar).all()
     assert passing(unrelated).mean() < 0.02
     assert not len(passing([]))
+
+
+def test_one_unrelated_pair_is_rejected_by_its_beginnings(monkeypatch):
+    # The lines and their corruptions are made up for the test.
+    rng, read = random.Random(2), []
+    line, unrelated = (prose(rng, 200, "xb")[:1000] for _ in range(2))
+    for other in (line[200:], "#" * 200 + line[200:], "#" * 100 + line[:900]):
+        distance = edit_distance(line, other)
+        assert within_distance(line, other, distance) and within_distance(other, line, distance)
+        assert not within_distance(line, other, distance - 1)
+
+    def counting(first, second):
+        read.append(len(first))
+        return edit_distance(first, second)
+
+    monkeypatch.setattr("fleetlake.llm.edit_distance.edit_distance", counting)
+    assert not within_distance(line, unrelated, 200)
+    assert sum(read) < len(line) / 2

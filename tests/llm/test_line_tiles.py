@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 
 from fleetlake.llm import line_linking
 from fleetlake.llm.frames import store
@@ -46,3 +47,25 @@ def test_a_run_in_chunks_loses_no_link(spark, monkeypatch):
     monkeypatch.setattr(line_linking, "_CHUNK_LETTERS", 300)
     found, numbers = groups_in_one_bucket(spark, texts), range(len(texts))
     assert {n: found.get(n, n) for n in numbers} == brute_force.components(numbers, links)
+
+
+def test_near_copies_are_compared_once_each():
+    compared = []
+
+    class Counting(FuzzyLines):
+        def may_link(self, texts, first, second):
+            compared.extend(first)
+            return super().may_link(texts, first, second)
+
+        def confirm(self, first, second):
+            compared.append(first)
+            return super().confirm(first, second)
+
+    rng, ids = random.Random(3), list(range(60))
+    line = prose(rng, 40)
+    texts = sorted((edited(rng, line, 1) for _ in ids), key=len)
+    rows = [{"tile": 1, "id": n, "text": texts[n], "component": n, "members": None} for n in ids]
+    rows += [{"tile": 1, "members": run} for run in (ids, ids[:30], ids[29:])]
+    ((merged, _),) = line_linking._confirmed(Counting(), [pa.RecordBatch.from_pylist(rows)])
+    assert sorted(merged) == ids[1:]
+    assert len(compared) == len(merged)
