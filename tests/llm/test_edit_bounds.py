@@ -1,6 +1,7 @@
 """Ruling out pairs in bulk before their edit distance is computed."""
 
 import random
+from itertools import product
 
 import numpy as np
 
@@ -44,3 +45,25 @@ def test_one_unrelated_pair_is_rejected_by_its_beginnings(monkeypatch):
     monkeypatch.setattr("fleetlake.llm.edit_distance.edit_distance", counting)
     assert not within_distance(line, unrelated, 200)
     assert sum(read) < len(line) / 2
+
+
+def test_pairs_on_either_side_of_the_limit_are_told_apart_in_bulk():
+    # The lines and their corruptions are made up for the test.
+    rng, texts = random.Random(3), []
+    for length, _ in product((20, 64, 65, 150, 400), range(30)):
+        line, limit = "".join(rng.choices("abcdefgh", k=length)), length // 5
+        n_edits = limit + rng.randint(-2, 4)
+        half, scattered = n_edits // 2, list(line)
+        for place in rng.sample(range(length), n_edits):
+            scattered[place] = rng.choice(("", "z"))
+        for other in (
+            line[n_edits:],
+            line[:-n_edits] + "z" * n_edits,
+            line[half:] + "z" * half,
+            "z" * half + line[:-half],
+            "".join(scattered),
+        ):
+            texts += rng.sample([line, other], 2)
+    pairs = zip(texts[::2], texts[1::2])
+    expected = [5 * edit_distance(*pair) <= max(map(len, pair)) for pair in pairs]
+    assert may_be_within(texts, *np.arange(len(texts)).reshape(-1, 2).T, 20).tolist() == expected

@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from fleetlake.llm import line_linking
 from fleetlake.llm.frames import store
@@ -69,3 +70,26 @@ def test_near_copies_are_compared_once_each():
     ((merged, _),) = line_linking._confirmed(Counting(), [pa.RecordBatch.from_pylist(rows)])
     assert sorted(merged) == ids[1:]
     assert len(compared) == len(merged)
+
+
+@pytest.mark.parametrize("crowd, rows_per_line", [(3, 2.5), (2, 3.5)])
+def test_texts_are_not_shuffled_to_learn_their_groups(spark, configure, crowd, rows_per_line):
+    class GivenKey(FuzzyLines):
+        n_buckets = 1
+
+        def buckets(self, items, chosen=None):
+            return items["key"].to_numpy()[:, None]
+
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    n_lines, found = 5000, {}
+    lines = spark.range(n_lines, numPartitions=1).selectExpr(
+        "id",
+        "format_string('line number %04d', id) AS text",
+        "16L AS length",
+        "array(0L) AS sketch",
+        "if(id < 5, id div 3, id) AS key",
+    )
+    given = (lines := store(lines)), lines.drop("text"), GivenKey(), crowd
+    moved = shuffled_rows(spark, lambda: found.update(line_linking.similar_lines(*given).collect()))
+    assert found == {1: 0, 2: 0, 4: 3}
+    assert moved < rows_per_line * n_lines
